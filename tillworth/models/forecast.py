@@ -13,7 +13,6 @@ This is the published hypergeometric formula after Euler's transformation, with
 out; unlike the original it stays finite for large x, at a = 1 and at c = 0.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple
 
@@ -34,7 +33,7 @@ WEEKS_PER_SALES_MONTH = 4
 # first terms of the series are written out, and a loop adds more only on the rows that need them.
 _COMPILED_TERMS = 16
 # The series is cut off where its terms fall below e to the minus this power.
-_LOG_PRECISION = 36
+_LOG_PRECISION = 34
 
 
 def _parameters(model: Model | str, kind: type[Model]) -> list[str]:
@@ -45,8 +44,8 @@ def _parameters(model: Model | str, kind: type[Model]) -> list[str]:
 
 def model_array(models: Sequence[Model]) -> Column:
     """A constant array of parameter structs, from which each row can pick its model."""
-    fields = ", ".join(f"{name} double" for name in models[0].parameter_names())
-    return F.from_json(F.lit(json.dumps([asdict(model) for model in models])), f"array<struct<{fields}>>")
+    structs = (", ".join(f"{sql_double(value)} AS {name}" for name, value in asdict(model).items()) for model in models)
+    return F.expr(f"array({', '.join(f'struct({fields})' for fields in structs)})")
 
 
 def with_candidates(df: DataFrame, candidates: Sequence[ValueModels]) -> DataFrame:
@@ -56,58 +55,69 @@ def with_candidates(df: DataFrame, candidates: Sequence[ValueModels]) -> DataFra
     return repeated.withColumns({"purchases": F.get(purchases, "candidate"), "spend": F.get(spend, "candidate")})
 
 
-def probability_alive(model: BetaGeo | str) -> Column:
-    """The chance that the customer has not dropped out; 0 when the odds against it overflow."""
+def _alive(model: BetaGeo | str) -> str:
     r, alpha, a, b = _parameters(model, BetaGeo)
     silence = f"log1p((t_weekly - recency_cltv_week) / ({alpha} + recency_cltv_week))"
     odds = f"{a} / ({b} + (frequency - 1)) * exp(({r} + frequency) * {silence})"
-    return F.expr(f"if(frequency = 0, 1, 1 / (1 + {odds}))")
+    return f"if(frequency = 0, 1, 1 / (1 + {odds}))"
 
 
-def purchases_if_alive(df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str]) -> DataFrame:
-    """Add, under each name, the purchases expected within its horizon if the customer is still active.
+def probability_alive(model: BetaGeo | str) -> Column:
+    """The chance that the customer has not dropped out; 0 when the odds against it overflow."""
+    return F.expr(_alive(model))
 
-    A horizon is a number or an SQL expression, in the time unit of the features.
-    """
+
+def _series_ratio(k: str) -> str:
+    """The ratio of the series' term k + 1 to its term k, without the factor z."""
+    return f"(_top + {k}) * (_a + {k}) / ((_bottom + {k}) * (2D + {k}))"
+
+
+def _active_purchases(z: str, log: str) -> str:
+    """The formula above, for columns holding z and -ln(1 - z). The series is folded from its last term."""
+    last_term = f"greatest({_COMPILED_TERMS}, ceil(_decay_needed / -ln({z})))"
+    series = f"""if({z} <= _compiled_reach, 1D, aggregate(
+        cast(sequence({last_term}, {_COMPILED_TERMS}, -1) AS array<double>),
+        1D, (_rest, _k) -> 1D + {_series_ratio("_k")} * {z} * _rest))"""
+    for k in reversed(range(_COMPILED_TERMS)):
+        series = f"(1D + _ratio{k} * {z} * {series})"
+    leading = f"if(_a = 1, {log}, expm1((1 - _a) * {log}) / (1 - _a))"
+    return f"(_bottom - 1) * {leading} - (_top - 1) * {z} * exp((1 - _a) * {log}) * {series}"
+
+
+def _weighted_purchases(
+    df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str], weight: str
+) -> DataFrame:
+    """Add an active customer's expected purchases within each horizon, times the SQL expression `weight`."""
     r, alpha, a, b = _parameters(model, BetaGeo)
-    compiled = range(_COMPILED_TERMS)
-
-    def ratio(k: int | str) -> str:
-        return f"({a} + {b} - {r} + {k}) * ({a} + {k}) / ({k} + 2) / ({a} + {b} + {k} + frequency)"
-
-    def purchases(z: str, log: str) -> str:
-        series = f"""if({z} <= _compiled_reach, 1D, aggregate(
-            sequence(greatest({_COMPILED_TERMS}, ceil(_decay_needed / -ln({z}))), {_COMPILED_TERMS}, -1),
-            1D, (_rest, _k) -> 1 + {ratio("_k")} * {z} * _rest))"""
-        for k in reversed(compiled):
-            series = f"(1D + _ratio{k} * {z} * {series})"
-        leading = f"if({a} = 1, {log}, expm1((1 - {a}) * {log}) / (1 - {a}))"
-        remainder = f"({a} + {b} - 1 - {r}) * {z} * exp((1 - {a}) * {log}) * {series}"
-        return f"({a} + {b} - 1 + frequency) * {leading} - {remainder}"
-
-    shared, results = [f"{ratio(k)} AS _ratio{k}" for k in compiled], {}
+    basics = {"_weight": weight, "_a": a, "_top": f"{a} + {b} - {r}", "_bottom": f"{a} + {b} + frequency"}
+    results = {}
     for index, (name, horizon) in enumerate(horizons.items()):
         t = f"double({horizon})" if isinstance(horizon, str) else sql_double(horizon)
-        shared.append(f"{t} / ({alpha} + {t} + t_weekly) AS _z{index}")
-        shared.append(f"log1p({t} / ({alpha} + t_weekly)) AS _log{index}")
-        results[name] = F.expr(purchases(f"_z{index}", f"_log{index}"))
-
-    # Beyond the compiled terms a ratio exceeds z only for large a or r, which the margin allows for.
-    margin = f"3 * greatest({a} - 2, 0) + greatest({r} - {2 * _COMPILED_TERMS}, 0)"
-    coefficient = " * ".join(f"_ratio{k}" for k in compiled)
-    return (
-        df.selectExpr("*", *shared)
-        .selectExpr("*", f"{_LOG_PRECISION} + {margin} + ln(abs({coefficient}) + 1e-300D) AS _decay_needed")
-        .selectExpr("*", f"exp(-_decay_needed / {_COMPILED_TERMS}) AS _compiled_reach")
-        .withColumns(results)
-        .select(*dict.fromkeys([*df.columns, *results]))
-    )
+        z, log = f"_z{index}", f"_log{index}"
+        basics |= {z: f"{t} / ({alpha} + {t} + t_weekly)", log: f"log1p({t} / ({alpha} + t_weekly))"}
+        results[name] = F.expr(f"_weight * ({_active_purchases(z, log)})")
+
+    ratios = {f"_ratio{k}": _series_ratio(f"{k}D") for k in range(_COMPILED_TERMS)}
+    # Beyond the compiled terms a ratio exceeds 1 only for large a or r, which the margin allows for.
+    margin = f"3 * greatest(_a - 2, 0) + greatest({r} - {2 * _COMPILED_TERMS}, 0)"
+    decay = {"_decay_needed": f"{_LOG_PRECISION} + {margin} + ln(abs({' * '.join(ratios)}) + 1e-300D)"}
+    reach = {"_compiled_reach": f"exp(-_decay_needed / {_COMPILED_TERMS})"}
+    for helpers in (basics, ratios, decay, reach):
+        df = df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items()))
+    return df.withColumns(results).drop(*basics, *ratios, *decay, *reach)
+
+
+def purchases_if_alive(df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str]) -> DataFrame:
+    """Like `expected_purchases`, supposing that the customer is still active."""
+    return _weighted_purchases(df, model, horizons, "1D")
 
 
 def expected_purchases(df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str]) -> DataFrame:
-    """Add, under each name, the purchases expected within its horizon."""
-    active = purchases_if_alive(df, model, horizons).withColumn("_alive", probability_alive(model))
-    return active.withColumns({name: F.col(name) * F.col("_alive") for name in horizons}).drop("_alive")
+    """Add, under each name, the purchases expected within its horizon.
+
+    A horizon is a number or an SQL expression, in the time unit of the features.
+    """
+    return _weighted_purchases(df, model, horizons, _alive(model))
 
 
 def expected_sales(df: DataFrame, model: BetaGeo | str, months: Sequence[int] = (3, 6)) -> DataFrame:
@@ -157,17 +167,13 @@ def discounted_cltv(
     discount_rate: float = DISCOUNT_RATE,
     freq: str = "W",
 ) -> DataFrame:
-    """Add `cltv`, the present value of the coming months' orders, and `cltv_if_alive`.
+    """Add `cltv`, the present value of the orders expected in the coming months.
 
     `discount_rate` is per month and `freq` is the time unit of the features.
     """
     horizons = month_ends(months, freq)
-    return (
-        purchases_if_alive(df, purchases, horizons)
-        .withColumn("cltv_if_alive", expected_order_value(spend) * discounted_purchases(months, discount_rate))
-        .withColumn("cltv", F.col("cltv_if_alive") * probability_alive(purchases))
-        .drop(*horizons)
-    )
+    value = expected_order_value(spend) * discounted_purchases(months, discount_rate)
+    return expected_purchases(df, purchases, horizons).withColumn("cltv", value).drop(*horizons)
 
 
 def purchase_count_probabilities(model: BetaGeo, counts: int) -> list[Column]:

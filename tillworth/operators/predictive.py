@@ -18,7 +18,7 @@ def with_cltv(
     features: DataFrame, models: ValueModels, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
 ) -> DataFrame:
     """Add `cltv` alone. Nothing is shuffled."""
-    return discounted_cltv(features, *models, months, discount_rate).drop("cltv_if_alive")
+    return discounted_cltv(features, *models, months, discount_rate)
 
 
 def with_forecasts(

@@ -3,19 +3,19 @@
 Spark's `percentile` gathers every distinct value of a group in one task, and `percentile_approx`
 does not interpolate. Two exact methods stand in for them:
 
-* `exact_quantiles`, for a few columns, narrows down on each wanted rank with sketches and never
-  shuffles a row.
+* `exact_quantiles`, for a few columns, narrows down on each wanted rank with sketches and then counts
+  only the values near it.
 * `grouped_quantiles`, for any number of groups of any size, ranks range-partitioned value counts and
   reads its input only once.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworth.functions.numbers import sql_double
@@ -25,7 +25,7 @@ from tillworth.runtime import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 10_000
-MAX_SORTED_VALUES = 100_000
+MAX_BRACKET_SIZE = 50_000
 
 _GRID_STEPS = 1_000
 _GRID_TEXT = " ".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
@@ -37,7 +37,11 @@ class _Bracket(NamedTuple):
     column: str
     low: float
     high: float
-    size: int
+    size: float
+
+
+# A rank, counted from 0, with the bracket that should hold it.
+_Target = tuple[int, _Bracket]
 
 
 def _ratio(fraction: float) -> Fraction:
@@ -60,84 +64,92 @@ def _enclose(column: str, grid: Sequence[float], count: int, rank: int) -> _Brac
     error = 2 / SKETCH_ACCURACY
     first = max(0, math.floor((rank / count - error) * _GRID_STEPS))
     last = min(_GRID_STEPS, math.ceil(((rank + 1) / count + error) * _GRID_STEPS))
-    return _Bracket(column, grid[first], grid[last], int(count * ((last - first) / _GRID_STEPS + error)))
-
-
-def _inspect(bracket: _Bracket, ranks: Sequence[int], max_sorted: int) -> str:
-    """Aggregates that place a bracket exactly and look inside: by sorting if small, else by sketch."""
-    value, low, high = sql_name(bracket.column), sql_double(bracket.low), sql_double(bracket.high)
-    inside = f"if({value} > {low} AND {value} < {high}, {value}, NULL)"
-    through_low = f"count_if({value} <= {low})"
-    if bracket.size <= max_sorted:
-        ordered = f"sort_array(collect_list({inside}))"
-        picks = ", ".join(f"get({ordered}, try_cast({rank} - {through_low} AS int))" for rank in ranks)
-        detail = f"array({picks}) AS picks"
-    else:
-        detail = f"{_grid(inside)} AS grid"
-    return f"""struct(
-        count_if({value} < {low}) AS below_low, {through_low} AS through_low,
-        count_if({value} < {high}) AS below_high, count_if({value} <= {high}) AS through_high,
-        count({value}) AS total, {detail})"""
-
-
-def _narrow(bracket: _Bracket, seen: Row, rank: int, index: int) -> float | _Bracket:
-    """The value at `rank` if the inspection settled it, else the bracket to inspect next."""
-    # The first two cases keep the result exact even if a sketch missed its error bound.
-    if rank < seen.below_low:
-        return _Bracket(bracket.column, -math.inf, bracket.low, seen.below_low)
-    if rank >= seen.through_high:
-        return _Bracket(bracket.column, bracket.high, math.inf, seen.total - seen.through_high)
-    if rank < seen.through_low:
-        return bracket.low
-    if rank >= seen.below_high:
-        return bracket.high
-    if "picks" in seen:
-        return seen.picks[index]
-    return _enclose(bracket.column, seen.grid, seen.below_high - seen.through_low, rank - seen.through_low)
-
-
-def _values_at_ranks(
-    values: DataFrame, wanted: Iterable[tuple[_Bracket, int]], max_sorted: int
-) -> dict[tuple[str, int], float]:
-    """Find each rank's value, inspecting all open brackets in one pass at a time."""
+    return _Bracket(column, grid[first], grid[last], count * ((last - first) / _GRID_STEPS + error))
+
+
+def _brackets(targets: Iterable[_Target]) -> list[_Bracket]:
+    return sorted({bracket for _, bracket in targets})
+
+
+def _tighten(values: DataFrame, targets: Sequence[_Target]) -> list[_Target]:
+    """Shrink each bracket by sketching only the values strictly inside it."""
+
+    def inspect(bracket: _Bracket) -> str:
+        value, low, high = sql_name(bracket.column), sql_double(bracket.low), sql_double(bracket.high)
+        inside = f"if({value} > {low} AND {value} < {high}, {value}, NULL)"
+        return f"struct(count_if({value} <= {low}), count({inside}), {_grid(inside)})"
+
+    def shrink(rank: int, bracket: _Bracket) -> _Bracket:
+        through_low, count, grid = seen[bracket]
+        if rank < through_low:
+            return bracket._replace(high=bracket.low, size=0)
+        if rank >= through_low + count:
+            return bracket._replace(low=bracket.high, size=0)
+        return _enclose(bracket.column, grid, count, rank - through_low)
+
+    brackets = _brackets(targets)
+    seen = dict(zip(brackets, values.selectExpr(*map(inspect, brackets)).first(), strict=True))
+    return [(rank, shrink(rank, bracket)) for rank, bracket in targets]
+
+
+def _value_counts(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, tuple[np.ndarray, np.ndarray]]:
+    """Each bracket's distinct values in order, with their counts. A leading NaN stands for all lower values."""
+    columns = ", ".join(sql_name(bracket.column) for bracket in brackets)
+    lows = ", ".join(sql_double(bracket.low) for bracket in brackets)
+    highs = ", ".join(sql_double(bracket.high) for bracket in brackets)
+    table = (
+        values.selectExpr(f"posexplode(array({columns})) AS (bracket, value)")
+        .where(f"value <= array({highs})[bracket]")
+        .groupBy("bracket", F.expr(f"if(value < array({lows})[bracket], NULL, value) AS value"))
+        .count()
+        .toArrow()
+        .sort_by("value", null_placement="at_start")
+    )
+    owner, distinct, counts = (column.to_numpy() for column in table.columns)
+    return {bracket: (distinct[owner == index], counts[owner == index]) for index, bracket in enumerate(brackets)}
+
+
+def _values_at_ranks(values: DataFrame, targets: Sequence[_Target], max_size: int) -> dict[tuple[str, int], float]:
+    """The value at each rank. Counts prove every answer, so a sketch that errs only costs more passes."""
     found = {}
-    while wanted:
-        ranks = defaultdict(list)
-        for bracket, rank in wanted:
-            ranks[bracket].append(rank)
-        row = values.selectExpr(*(_inspect(*item, max_sorted) for item in ranks.items())).first()
-        wanted = []
-        for bracket, seen in zip(ranks, row, strict=True):
-            for index, rank in enumerate(ranks[bracket]):
-                outcome = _narrow(bracket, seen, rank, index)
-                if isinstance(outcome, _Bracket):
-                    wanted.append((outcome, rank))
-                else:
-                    found[bracket.column, rank] = outcome
+    while targets:
+        while any(bracket.size > max_size and bracket.low < bracket.high for _, bracket in targets):
+            targets = _tighten(values, targets)
+        counted, missed = _value_counts(values, _brackets(targets)), []
+        for rank, bracket in targets:
+            distinct, counts = counted[bracket]
+            index = np.searchsorted(counts.cumsum(), rank, side="right")
+            if index == len(distinct):
+                missed.append((rank, _Bracket(bracket.column, bracket.high, math.inf, math.inf)))
+            elif math.isnan(distinct[index]):
+                missed.append((rank, _Bracket(bracket.column, -math.inf, bracket.low, math.inf)))
+            else:
+                found[bracket.column, rank] = float(distinct[index])
+        targets = missed
     return found
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], max_sorted: int = MAX_SORTED_VALUES
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], max_bracket_size: int = MAX_BRACKET_SIZE
 ) -> dict[str, list[float] | None]:
     """The quantiles of each column, skipping null and NaN; None for a column without values.
 
-    Each pass shrinks the range around a wanted rank about 500-fold, until it holds no more than
-    `max_sorted` values. That takes two passes for up to 45 million rows and three for 20 billion.
-    Ties are counted, never gathered. `df` must give the same rows each time, so checkpoint it unless
-    it is a plain scan.
+    Each sketch shrinks the bracket of a wanted rank about 450-fold, until it holds no more than
+    `max_bracket_size` distinct values; a last pass counts those. That makes two passes for up to 20
+    million rows and three for 10 billion. `df` must give the same rows each time, so checkpoint it
+    unless it is a plain scan.
     """
     ratios = [_ratio(fraction) for fraction in fractions]
     values = df.selectExpr(*(f"{_number(column)} AS {sql_name(column)}" for column in columns))
     names = map(sql_name, columns)
-    sketches = values.selectExpr(*(f"struct(count({name}), {_grid(name)})" for name in names)).first()
+    sketches = values.selectExpr(*(f"struct(count({name}), {_grid(name)}) AS {name}" for name in names)).first()
 
-    positions, wanted = {}, []
+    positions, targets = {}, []
     for column, (count, grid) in zip(columns, sketches, strict=True):
         positions[column] = [(count - 1) * ratio for ratio in ratios] if count else []
         ranks = {side(position) for position in positions[column] for side in (math.floor, math.ceil)}
-        wanted += [(_enclose(column, grid, count, rank), rank) for rank in sorted(ranks)]
-    found = _values_at_ranks(values, wanted, max_sorted)
+        targets += [(rank, _enclose(column, grid, count, rank)) for rank in ranks]
+    found = _values_at_ranks(values, targets, max_bracket_size)
 
     def interpolate(column: str, position: Fraction) -> float:
         low, high = found[column, math.floor(position)], found[column, math.ceil(position)]

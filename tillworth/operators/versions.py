@@ -23,7 +23,7 @@ def latest_updates(updates: DataFrame, key: str = "master_id") -> DataFrame:
 
     This is an aggregate rather than a window, so a much-updated customer is reduced before the shuffle.
     """
-    winner = F.max_by(F.struct(*updates.columns), F.struct("changed_at", "update_id"))
+    winner = F.max_by(F.struct("*"), F.struct("changed_at", "update_id"))
     return updates.groupBy(key).agg(winner.alias("winner")).select("winner.*")
 
 

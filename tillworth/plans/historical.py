@@ -26,7 +26,8 @@ def run_historical_from_workbooks(
     Replaces `historical_cltv` and `quarantine`, which lists unusable workbooks and rejected rows.
     """
     intake = parse_workbooks(workbooks, sheet_name).parsed_once()
-    return publish(output, historical_cltv=historical_cltv(intake.accepted(), profit_rate), quarantine=intake.quarantine())
+    valued = historical_cltv(intake.accepted(), profit_rate)
+    return publish(output, historical_cltv=valued, quarantine=intake.quarantine())
 
 
 def run_snapshots(
@@ -36,4 +37,5 @@ def run_snapshots(
 
     Writes `cltv_snapshots`, partitioned by month. Given a month, only that partition is replaced.
     """
-    return publish_partitions(monthly_snapshots(lines, profit_rate, month), f"{output}/cltv_snapshots", "snapshot_month")
+    snapshots = monthly_snapshots(lines, profit_rate, month)
+    return publish_partitions(snapshots, f"{output}/cltv_snapshots", "snapshot_month")

@@ -1,10 +1,10 @@
 """Jobs that keep stored tables current batch by batch, and can be stopped and run again at any point."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.functions.dates import period_start, wall_clock
@@ -13,6 +13,7 @@ from tillworth.operators.historical import METRICS, PROFIT_RATE, value_customers
 from tillworth.operators.orders import add_orders, closing_summaries, opening_summaries
 from tillworth.operators.versions import as_updates, latest_updates, living_customers
 from tillworth.plans.stores import InvoiceTotals, OrderLedger, invoice_rollup
+from tillworth.runtime import run_together
 from tillworth.sources.batches import BatchLog, KeyedTable, split_by_period
 from tillworth.sources.schemas import CUSTOMER_UPDATES
 from tillworth.sources.tables import publish
@@ -22,11 +23,18 @@ _LOAD_LOG = """load_start date, clean_lines long, touched_customers long, custom
     churn_rate double, total_cltv double"""
 
 
-def _message_batches(feed: DataFrame, time: str, key: str, period: str) -> Iterator[tuple[str, DataFrame]]:
-    """A feed split by period. A batch's name covers its messages, so a period that has grown is a new one."""
-    for start, rows in split_by_period(feed, period_start(F.col(time), period)):
-        count, digest = rows.selectExpr("count(*)", f"sum(cast(xxhash64({key}) AS decimal(28, 0)))").first()
-        yield f"{start}_{count}_{int(digest) % 2**64:016x}", rows
+def _new_batches(
+    feed: DataFrame, key: str, period: Column, applied: Collection[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """The periods of a message feed that have not been applied, as named batches.
+
+    A name includes a digest of the batch's message ids, so a period that has grown counts as new.
+    """
+    digests = feed.groupBy(period).agg(F.sum(F.xxhash64(key).cast("decimal(28, 0)"))).collect()
+    names = {start: f"{start}_{int(digest) % 2**64:016x}" for start, digest in digests}
+    pending = [start for start, name in names.items() if name not in applied]
+    for start, rows in split_by_period(feed.where(period.isin(pending)), period):
+        yield names[start], rows
 
 
 def _apply_updates(table: KeyedTable, name: str, updates: DataFrame) -> None:
@@ -41,33 +49,31 @@ def run_customer_upsert(customers: DataFrame, updates: DataFrame, output: str, p
     """
     table = KeyedTable(customers.sparkSession, f"{output}/customers", CUSTOMER_UPDATES, ["master_id"])
     table.merge(_OPENING_BATCH, customers, lambda _: as_updates(customers))
-    for name, batch in _message_batches(updates, "changed_at", "update_id", period):
+    for name, batch in _new_batches(updates, "update_id", period_start(F.col("changed_at"), period), table.names):
         _apply_updates(table, name, batch)
     return living_customers(table.read())
 
 
-def _add_logged_orders(table: KeyedTable, ledger: OrderLedger) -> None:
-    applied = set(table.names)
-    for name in ledger.counted.names:
-        if name not in applied:
-            orders = ledger.counted.read([name])
-            table.merge(name, orders, partial(add_orders, orders=orders))
-
-
 def run_order_merge(customers: DataFrame, orders: DataFrame, output: str, period: str = "quarter") -> DataFrame:
     """Roll orders into the stored table `customer_summaries`, counting each order once.
 
     The given customers open the table on the first run. Orders that cannot be counted go to
-    `quarantine`. Returns the current summaries.
+    `quarantine`. Each batch is merged while the next is being logged. Returns the current summaries.
     """
     spark, opening = customers.sparkSession, opening_summaries(customers)
     table = KeyedTable(spark, f"{output}/customer_summaries", opening.schema, ["master_id"])
-    table.merge(_OPENING_BATCH, opening, lambda _: opening)
     ledger = OrderLedger(spark, output)
-    _add_logged_orders(table, ledger)
-    for name, batch in _message_batches(orders, "received_at", "order_id", period):
-        ledger.admit(name, batch)
-        _add_logged_orders(table, ledger)
+
+    def merge(names: Sequence[str]) -> None:
+        table.merge(_OPENING_BATCH, opening, lambda _: opening)
+        for name in names[len(table.names) - 1 :]:
+            counted = ledger.counted.read([name])
+            table.merge(name, counted, partial(add_orders, orders=counted))
+
+    received = period_start(F.col("received_at"), period)
+    for name, batch in _new_batches(orders, "order_id", received, ledger.admitted):
+        run_together(spark, partial(merge, ledger.counted.names), partial(ledger.admit, name, batch))
+    merge(ledger.counted.names)
     return closing_summaries(table.read())
 
 
@@ -77,11 +83,11 @@ def _load_start(batch: str) -> date:
 
 def _state_after(store: InvoiceTotals, batch: str, profit_rate: float) -> DataFrame:
     """One row of the load log. Total value is the profit rate times summed squared spend, per lost customer."""
-    start = _load_start(batch)
-    load = store.invoices.read([name for name in store.invoices.names if _load_start(name) == start])
+    start, names = _load_start(batch), store.invoices.names
+    load = store.invoices.read([name for name in names[: names.index(batch) + 1] if _load_start(name) == start])
     touched = load.groupBy("customer_id").agg(F.sum("clean_lines").alias("clean_lines"))
     lost = "count_if(total_transaction = 1)"
-    return touched.unionByName(store.read(), allowMissingColumns=True).selectExpr(
+    return touched.unionByName(store.read(batch), allowMissingColumns=True).selectExpr(
         f"DATE '{start}' AS load_start",
         "sum(clean_lines) AS clean_lines",
         "count_if(clean_lines > 0) AS touched_customers",
@@ -92,10 +98,14 @@ def _state_after(store: InvoiceTotals, batch: str, profit_rate: float) -> DataFr
     )
 
 
-def _finish_logged_loads(store: InvoiceTotals, log: BatchLog, profit_rate: float) -> None:
-    for batch in store.invoices.names[len(log.names) :]:
-        store.merge(batch)
-        log.append(batch, _state_after(store, batch, profit_rate))
+def _new_loads(store: InvoiceTotals, lines: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
+    """The lines loaded after the last logged one, summed per invoice, as one named batch per period."""
+    if logged := store.invoices.names:
+        applied_until = store.invoices.read(logged[-1:]).agg(F.max("loaded_at")).first()[0]
+        lines = lines.where(F.col("loaded_at") > wall_clock(applied_until))
+    loads = invoice_rollup(lines.withColumn("load", period_start(F.col("loaded_at"), period)), ["load"])
+    for number, (start, invoices) in enumerate(split_by_period(loads, F.col("load")), start=len(logged)):
+        yield f"{start}_{number}", invoices.drop("load")
 
 
 def run_incremental_historical(
@@ -108,18 +118,20 @@ def run_incremental_historical(
     Returns the log of the state after each load.
     """
     spark = lines.sparkSession
-    store, log = InvoiceTotals(spark, output), BatchLog(spark, f"{output}/load_log", _LOAD_LOG)
-    _finish_logged_loads(store, log, profit_rate)
-    if log.names:
-        applied_until = store.invoices.read(log.names[-1:]).agg(F.max("loaded_at")).first()[0]
-        lines = lines.where(F.col("loaded_at") > wall_clock(applied_until))
+    store = InvoiceTotals(spark, output, batches_per_snapshot=1)
+    log = BatchLog(spark, f"{output}/load_log", _LOAD_LOG)
 
-    loads = invoice_rollup(lines.withColumn("load", period_start(F.col("loaded_at"), period)), ["load"])
-    for start, invoices in split_by_period(loads, F.col("load")):
-        store.invoices.append(f"{start}_{len(log.names)}", invoices.drop("load"))
-        _finish_logged_loads(store, log, profit_rate)
+    def record(merged: Sequence[str]) -> None:
+        for batch in merged[len(log.names) :]:
+            log.append(batch, _state_after(store, batch, profit_rate))
+
+    def publish_values() -> None:
+        valued = value_customers(store.read(), profit_rate)
+        publish(output, historical_cltv=valued.select("customer_id", *METRICS, "segment"))
 
-    valued = value_customers(store.read(), profit_rate)
-    publish(output, historical_cltv=valued.select("customer_id", *METRICS, "segment"))
+    store.catch_up()
+    for name, invoices in _new_loads(store, lines, period):
+        run_together(spark, partial(record, store.invoices.names), partial(store.apply, name, invoices))
+    run_together(spark, partial(record, store.invoices.names), publish_values)
     latest = {_load_start(batch): batch for batch in log.names}
     return log.read(list(latest.values())).withColumnRenamed("load_start", f"load_{period}")

@@ -40,4 +40,5 @@ def run_customer_preparation(customers: DataFrame, output: str) -> DataFrame:
 
     Replaces `prepared_customers` and `unreadable_dates`.
     """
-    return publish(output, prepared_customers=prepare_customers(customers), unreadable_dates=unreadable_dates(customers))
+    prepared = prepare_customers(customers)
+    return publish(output, prepared_customers=prepared, unreadable_dates=unreadable_dates(customers))

@@ -4,11 +4,12 @@ Fits and segment cuts, which are what can fail, come before any result is replac
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworth.models.fitting import fit_bgnbd, fit_gamma_gamma, fit_models
+from tillworth.models.fitting import Request, fit_all, fit_models
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
 from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
 from tillworth.operators.customers import customer_limits, default_analysis_date
@@ -30,25 +31,34 @@ from tillworth.sources.customer_csv import parse_exports
 from tillworth.sources.tables import COMPLETE_MARKER, publish
 
 
-class _Forecast:
-    """Models fitted to raw customer summaries, with the scores and what they rest on."""
+class _Forecast(NamedTuple):
+    """Scores from freshly fitted models, and everything that they rest on."""
 
-    def __init__(self, customers: DataFrame, analysis_date: date | None, months: int, discount_rate: float) -> None:
-        self.analysis_date = analysis_date or default_analysis_date(customers)
-        self.limits = customer_limits(customers)
-        assessed = assess_customers(customers, self.analysis_date, self.limits)
-        self.assessed = checkpoint(assessed.select("customer_id", *FEATURES, "reason"))
-        features = accepted(self.assessed)
-        self.models = fit_models(features)
-        self.scores = with_segment(with_forecasts(features, self.models, months, discount_rate))
+    scores: DataFrame
+    rejected_customers: DataFrame
+    models: ValueModels
+    caps: dict[str, float | None]
+    analysis_date: date
 
-    def publish(self, output: str, **more_tables: DataFrame) -> DataFrame:
-        spark = self.scores.sparkSession
-        scores = publish(output, predictive_cltv=self.scores, rejected_customers=rejected(self.assessed), **more_tables)
-        self.models.save(spark, f"{output}/models")
-        caps = {name: limit.up_limit for name, limit in self.limits.items()}
-        files.write_json(spark, f"{output}/models/preparation.json", {"analysis_date": self.analysis_date, "caps": caps})
-        return scores
+
+def _forecast(customers: DataFrame, analysis_date: date | None, months: int, discount_rate: float) -> _Forecast:
+    analysis_date, limits = analysis_date or default_analysis_date(customers), customer_limits(customers)
+    assessed = checkpoint(assess_customers(customers, analysis_date, limits).select("customer_id", *FEATURES, "reason"))
+    features = accepted(assessed)
+    models = fit_models(features)
+    scores = with_segment(with_forecasts(features, models, months, discount_rate))
+    caps = {name: limit.up_limit for name, limit in limits.items()}
+    return _Forecast(scores, rejected(assessed), models, caps, analysis_date)
+
+
+def _publish(forecast: _Forecast, output: str, **more_tables: DataFrame) -> DataFrame:
+    scores = publish(
+        output, predictive_cltv=forecast.scores, rejected_customers=forecast.rejected_customers, **more_tables
+    )
+    preparation = {"analysis_date": forecast.analysis_date, "caps": forecast.caps}
+    forecast.models.save(scores.sparkSession, f"{output}/models")
+    files.write_json(scores.sparkSession, f"{output}/models/preparation.json", preparation)
+    return scores
 
 
 def run_predictive(
@@ -63,7 +73,7 @@ def run_predictive(
     Replaces `predictive_cltv`, `rejected_customers` and, in `models`, both models with the caps and the
     analysis date.
     """
-    return _Forecast(customers, analysis_date, months, discount_rate).publish(output)
+    return _publish(_forecast(customers, analysis_date, months, discount_rate), output)
 
 
 def run_predictive_from_exports(
@@ -80,8 +90,8 @@ def run_predictive_from_exports(
     """
     intake = parse_exports(exports).parsed_once()
     customers, unresolved = resolve_repeats(intake.accepted())
-    forecast = _Forecast(customers, analysis_date, months, discount_rate)
-    return forecast.publish(output, quarantine=intake.quarantine(), unresolved_ids=unresolved)
+    forecast = _forecast(customers, analysis_date, months, discount_rate)
+    return _publish(forecast, output, quarantine=intake.quarantine(), unresolved_ids=unresolved)
 
 
 def run_predictive_from_lines(
@@ -117,22 +127,31 @@ def run_scoring(
     return publish(output, predictive_cltv=predictive_cltv(customers, analysis_date, months, discount_rate, models))
 
 
+def _fit_and_save(customers: DataFrame, output: str, analysis_date: date | None, request: Request) -> DataFrame:
+    features = checkpoint(rfm_features(customers, analysis_date).select(*request.kind.inputs))
+    (fit,) = fit_all(features, [request])
+    fit.model.save(customers.sparkSession, f"{output}/models")
+    return fit_table(customers.sparkSession, fit)
+
+
 def run_purchase_fit(
-    customers: DataFrame, output: str, analysis_date: date | None = None, penalizer: float = BetaGeo.default_penalizer
+    customers: DataFrame,
+    output: str,
+    analysis_date: date | None = None,
+    penalizer: float = BetaGeo.default_penalizer,
 ) -> DataFrame:
     """Fit the BG/NBD purchase model and save it in `models`."""
-    fit = fit_bgnbd(checkpoint(rfm_features(customers, analysis_date).select(*BetaGeo.inputs)), penalizer)
-    fit.model.save(customers.sparkSession, f"{output}/models")
-    return fit_table(customers.sparkSession, fit)
+    return _fit_and_save(customers, output, analysis_date, Request(BetaGeo, penalizer))
 
 
 def run_spend_fit(
-    customers: DataFrame, output: str, analysis_date: date | None = None, penalizer: float = GammaGamma.default_penalizer
+    customers: DataFrame,
+    output: str,
+    analysis_date: date | None = None,
+    penalizer: float = GammaGamma.default_penalizer,
 ) -> DataFrame:
     """Fit the Gamma-Gamma spend model and save it in `models`."""
-    fit = fit_gamma_gamma(checkpoint(rfm_features(customers, analysis_date).select(*GammaGamma.inputs)), penalizer)
-    fit.model.save(customers.sparkSession, f"{output}/models")
-    return fit_table(customers.sparkSession, fit)
+    return _fit_and_save(customers, output, analysis_date, Request(GammaGamma, penalizer))
 
 
 def published_versions(spark: SparkSession, output: str) -> list[str]:
@@ -150,13 +169,13 @@ def run_refit(
     date goes to `versions/DATE.0001`, so no finished version is ever touched.
     """
     spark = customers.sparkSession
-    forecast = _Forecast(checkpoint(merge_orders(customers, orders)), None, months, discount_rate)
+    forecast = _forecast(checkpoint(merge_orders(customers, orders)), None, months, discount_rate)
     key, *others = forecast.scores.columns
-    forecast.scores = forecast.scores.select(key, F.lit(forecast.analysis_date).alias("analysis_date"), *others)
+    dated = forecast.scores.select(key, F.lit(forecast.analysis_date).alias("analysis_date"), *others)
 
     folder = f"{output}/versions/{forecast.analysis_date}"
     if earlier := sum(version.startswith(folder) for version in published_versions(spark, output)):
         folder += f".{earlier:04d}"
-    scores = forecast.publish(folder)
+    scores = _publish(forecast._replace(scores=dated), folder)
     files.write_json(spark, f"{folder}/{COMPLETE_MARKER}", {"analysis_date": forecast.analysis_date})
     return scores

@@ -16,7 +16,7 @@ from tillworth.operators.joins import matching, unseen
 from tillworth.operators.lines import with_drop_reason
 from tillworth.operators.orders import order_fault
 from tillworth.runtime import run_together
-from tillworth.sources.batches import BatchLog, KeyedTable
+from tillworth.sources.batches import BATCHES_PER_SNAPSHOT, BatchLog, KeyedTable
 from tillworth.sources.schemas import ORDERS
 
 _FIGURES = "total_unit long, total_price double, first_invoice_date timestamp_ntz, last_invoice_date timestamp_ntz"
@@ -47,14 +47,23 @@ class InvoiceTotals:
     apart is counted once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> None:
         rollup = f"customer_id long, invoice string, clean_lines long, {_FIGURES}, loaded_at timestamp_ntz"
         totals = f"customer_id long, total_transaction long, {_FIGURES}"
         self.invoices = BatchLog(spark, f"{folder}/invoices", rollup)
-        self._totals = KeyedTable(spark, f"{folder}/customer_totals", totals, ["customer_id"])
+        self._totals = KeyedTable(spark, f"{folder}/customer_totals", totals, ["customer_id"], batches_per_snapshot)
+
+    def apply(self, name: str, invoices: DataFrame) -> None:
+        """Add a batch of `invoice_rollup` rows, unless one of this name has been added."""
+        self.invoices.append(name, invoices)
+        self.catch_up()
 
-    def merge(self, name: str) -> None:
-        """Add a logged batch of `invoice_rollup` rows to the totals, unless that has been done."""
+    def catch_up(self) -> None:
+        """Merge the logged batches that the totals do not hold yet."""
+        for name in self.invoices.names[len(self._totals.names) :]:
+            self._merge(name)
+
+    def _merge(self, name: str) -> None:
         batch = self.invoices.read([name]).where("customer_id IS NOT NULL")
         key = ["customer_id", "invoice"]
         counted_before = matching(self.invoices.before(name).select(key), batch, key).distinct()
@@ -72,9 +81,9 @@ class InvoiceTotals:
 
         self._totals.merge(name, batch, update)
 
-    def read(self) -> DataFrame:
-        """The current totals."""
-        return self._totals.read().withColumn("total_price", money(F.col("total_price")))
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The totals after the named batch, or now."""
+        return self._totals.read(as_of).withColumn("total_price", money(F.col("total_price")))
 
 
 class OrderLedger:
@@ -85,6 +94,11 @@ class OrderLedger:
         self.counted = BatchLog(spark, f"{folder}/orders", schema)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema)
 
+    @property
+    def admitted(self) -> set[str]:
+        """The names of the batches that are wholly logged."""
+        return set(self.counted.names) & set(self.quarantine.names)
+
     def admit(self, name: str, deliveries: DataFrame) -> DataFrame:
         """Log a batch of deliveries and return the countable orders that are new in it."""
         orders = deliveries.withColumns({"received_on": F.expr("date(received_at)"), "reason": order_fault()})

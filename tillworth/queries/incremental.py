@@ -31,7 +31,8 @@ UNION ALL BY NAME {LIVING_UPDATES}"""
 
 def upsert_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer table after merging the corrections week by week."""
-    return run_customer_upsert(inputs.customers(spark, data_dir), inputs.updates(spark, data_dir), scratch_folder(spark))
+    customers, updates = inputs.customers(spark, data_dir), inputs.updates(spark, data_dir)
+    return run_customer_upsert(customers, updates, scratch_folder(spark))
 
 
 def _segmented(customers: DataFrame) -> DataFrame:

@@ -225,7 +225,8 @@ def historical_vs_predicted_segments(spark: SparkSession, data_dir: str) -> Data
 
 
 SEGMENT_CATEGORY_DEMAND_SQL = f"""
-WITH listed AS (SELECT *, list_filter(categories, lambda entry: entry IS NOT NULL) AS entries FROM ({COUNTABLE_ORDERS})),
+WITH listed AS (
+    SELECT *, list_filter(categories, lambda entry: entry IS NOT NULL) AS entries FROM ({COUNTABLE_ORDERS})),
 shares AS (
     SELECT order_id, customer_id, amount / greatest(len(entries), 1) AS share,
         unnest(CASE WHEN len(entries) > 0 THEN entries ELSE [NULL] END) AS category

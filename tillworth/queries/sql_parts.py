@@ -63,4 +63,5 @@ def weeks(start: str, end: str) -> str:
 def timestamp_of(text: str) -> str:
     """An expression that reads a date text, with or without a time."""
     pattern = r"\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    readable = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {readable} THEN try_cast({text} AS TIMESTAMP) END"

@@ -17,7 +17,8 @@ def _beta_ratio(a: str, b: str) -> str:
 
 
 def _negative_binomial(j: str) -> str:
-    return f"gamma(6 + {j}) / gamma(6) / gamma({j} + 1) * (160 / (160 + t_weekly)) ** 6 * (t_weekly / (160 + t_weekly)) ** {j}"
+    ways = f"gamma(6 + {j}) / gamma(6) / gamma({j} + 1)"
+    return f"{ways} * (160 / (160 + t_weekly)) ** 6 * (t_weekly / (160 + t_weekly)) ** {j}"
 
 
 FREQUENCY_CALIBRATION_SQL = f"""
@@ -56,7 +57,9 @@ HOLDOUT_VALUE_BY_SEGMENT_SQL = f"""
 WITH dated AS (
     SELECT *, 1 + floor((epoch(order_time) - epoch(TIMESTAMP '2021-06-01')) / 2627856) AS month_no
     FROM ({COUNTABLE_ORDERS})),
-spent AS (SELECT customer_id, sum(amount / 1.01 ** month_no) AS actual FROM dated WHERE month_no BETWEEN 1 AND 6 GROUP BY ALL)
+spent AS (
+    SELECT customer_id, sum(amount / 1.01 ** month_no) AS actual
+    FROM dated WHERE month_no BETWEEN 1 AND 6 GROUP BY ALL)
 SELECT cltv_segment, count(*) AS customers, count(actual) AS buyers, sum(cltv) AS predicted_value,
     coalesce(sum(actual), 0) AS actual_value, avg(abs(coalesce(actual, 0) - cltv)) AS mean_abs_error
 FROM ({SCORED_CUSTOMERS}) LEFT JOIN spent USING (customer_id) GROUP BY ALL"""

@@ -114,4 +114,5 @@ def bootstrap_total_cltv(features: DataFrame, resamples: int = 100, seed: int =
     candidates = [ValueModels(*(fit.model for fit in pair)) for pair in [fits, *refits]]
     total, *totals = total_cltv_under(features, candidates)
     row = (fits[0].customers, resamples, total, statistics.stdev(totals))
-    return small_frame(features.sparkSession, [row], "customers long, resamples int, total_cltv double, std_error double")
+    schema = "customers long, resamples int, total_cltv double, std_error double"
+    return small_frame(features.sparkSession, [row], schema)

@@ -105,7 +105,8 @@ def cltv_of_capped_lines(lines: DataFrame, profit_rate: float = PROFIT_RATE) ->
     The lines are scanned twice: into value counts for the exact limits, and then into totals.
     """
     clean, columns = clean_lines(lines), ["quantity", "price"]
-    outer = dict(grouped_quantiles(stack_numbers(clean, columns), ["column_name"], "value", OUTER_PERCENTILES).collect())
+    values = stack_numbers(clean, columns)
+    outer = dict(grouped_quantiles(values, ["column_name"], "value", OUTER_PERCENTILES).collect())
     limits = {name: Limits.around(outer.get(name)) for name in columns}
     changed = F.greatest(*(capped(F.col(name), limits[name], lower=True) != F.col(name) for name in columns))
     tamed = line_total(cap_outliers(clean.withColumn("changed", changed), limits, lower=True))

@@ -57,10 +57,11 @@ def order_value_estimates(features: DataFrame, model: GammaGamma) -> DataFrame:
 
 def win_back_values(features: DataFrame, models: ValueModels) -> DataFrame:
     """The chance that each customer is still active, and the value that is lost if they are not."""
-    alive = forecast.probability_alive(models.purchases).alias("probability_alive")
+    alive = forecast.probability_alive(models.purchases)
+    value = forecast.expected_order_value(models.spend) * forecast.discounted_purchases(MONTHS, DISCOUNT_RATE)
     return (
-        forecast.discounted_cltv(features, *models)
-        .select("customer_id", alive, "cltv_if_alive")
+        forecast.purchases_if_alive(features, models.purchases, forecast.month_ends(MONTHS))
+        .select("customer_id", alive.alias("probability_alive"), value.alias("cltv_if_alive"))
         .withColumn("value_at_stake", F.expr("cltv_if_alive * (1 - probability_alive)"))
     )
 
@@ -173,7 +174,11 @@ def past_against_predicted(assessed: DataFrame, models: ValueModels) -> DataFram
         .transform(quantile_segment, "cltv", out="predicted_segment")
         .fillna({"predicted_segment": NO_SEGMENT})
         .groupBy("historical_segment", "predicted_segment")
-        .agg(F.count("*").alias("customers"), F.sum("spend").alias("past_spend"), F.sum("cltv").alias("predicted_value"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("spend").alias("past_spend"),
+            F.sum("cltv").alias("predicted_value"),
+        )
     )
 
 
@@ -200,10 +205,8 @@ def category_demand(scored: DataFrame, orders: DataFrame) -> DataFrame:
 
 def segment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The customers who were added, removed or moved to another segment between two scorings."""
-    before, after = (
-        scored.selectExpr("customer_id", f"cltv_segment AS {side}_segment", f"cltv AS {side}_cltv", f"true AS in_{side}")
-        for side, scored in (("old", old), ("new", new))
-    )
+    before = old.selectExpr("customer_id", "cltv_segment AS old_segment", "cltv AS old_cltv", "true AS in_old")
+    after = new.selectExpr("customer_id", "cltv_segment AS new_segment", "cltv AS new_cltv", "true AS in_new")
     change = "CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed' ELSE 'moved' END"
     return (
         before.join(after, "customer_id", "full")

@@ -78,9 +78,10 @@ def cohort_value_curves(lines: DataFrame, profit_rate: float = PROFIT_RATE) -> D
 def _running_totals(clean: DataFrame) -> DataFrame:
     """Each customer's totals after every `month` in which they bought, and their `next_month` of buying."""
     # One shuffle yields both the month in which each invoice began and the spend of each month.
+    grains = [("customer_id", "invoice"), ("customer_id", "spend_month")]
     parts = (
         clean.withColumn("spend_month", _invoice_month())
-        .groupingSets([("customer_id", "invoice"), ("customer_id", "spend_month")], "customer_id", "invoice", "spend_month")
+        .groupingSets(grains, "customer_id", "invoice", "spend_month")
         .agg(F.min("invoice_date").alias("invoice_date"), F.sum("total_price").alias("spend"))
     )
     monthly = parts.groupBy("customer_id", _invoice_month().alias("month")).agg(

@@ -26,7 +26,11 @@ def frequency_calibration(features: DataFrame, model: BetaGeo, max_frequency: in
     The modelled number is a sum of exact probabilities, so it is the same in every run.
     """
     rows = [
-        F.struct(F.lit(k).alias("frequency"), F.expr(f"count_if(frequency = {k}) AS actual"), F.zeroifnull(F.sum(chance)).alias("expected"))
+        F.struct(
+            F.lit(k).alias("frequency"),
+            F.count_if(F.col("frequency") == k).alias("actual"),
+            F.zeroifnull(F.sum(chance)).alias("expected"),
+        )
         for k, chance in enumerate(forecast.purchase_count_probabilities(model, max_frequency))
     ]
     return features.select(F.inline(F.array(*rows)))
@@ -116,18 +120,19 @@ def penalizer_search(
     candidates = [ValueModels(purchases.model, spend.model) for purchases, spend in itertools.batched(fits, 2)]
 
     observed = _with_holdout(features, _orders_within(orders, start, weeks), F.avg("amount").alias("mean_amount"))
-    scored = forecast.expected_purchases(forecast.with_candidates(observed, candidates), "purchases", {"predicted": weeks})
+    repeated = forecast.with_candidates(observed, candidates)
+    scored = forecast.expected_purchases(repeated, "purchases", {"predicted": weeks})
     errors = scored.select(
         F.get(F.lit(list(exponents)), "candidate").alias("penalty_exponent"),
         F.expr("predicted - actual").alias(BetaGeo.name),
         (forecast.expected_order_value("spend") - F.col("mean_amount")).alias(GammaGamma.name),
     )
-    place = F.row_number().over(Window.partitionBy("model").orderBy(F.asc_nulls_last("rmse"), F.desc("penalty_exponent")))
+    best_first = Window.partitionBy("model").orderBy(F.asc_nulls_last("rmse"), F.desc("penalty_exponent"))
     return (
         errors.unpivot("penalty_exponent", None, "model", "error")
         .groupBy("model", "penalty_exponent")
         .agg(F.count("error").alias("customers"), F.expr("sqrt(avg(error * error)) AS rmse"))
-        .withColumn("is_best", (place == 1) & F.isnotnull("rmse"))
+        .withColumn("is_best", (F.row_number().over(best_first) == 1) & F.isnotnull("rmse"))
     )
 
 

@@ -43,7 +43,8 @@ class BatchLog:
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches; by default, of all."""
         paths = [self._paths[name] for name in (self.names if names is None else names)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def before(self, name: str) -> DataFrame:
         """The rows of the batches older than the named one."""
@@ -55,8 +56,8 @@ class KeyedTable:
     """A table with one current row per key, changed by named batches.
 
     A batch stores new rows only for the keys that it touches, so what it writes follows its own size
-    and not the table's. Every so often a batch stores the whole table instead, which keeps reads short;
-    the files before the latest such snapshot are no longer read.
+    and not the table's. Once in `batches_per_snapshot` it stores the whole table instead, which keeps
+    reads short. Set that to 1 where every batch touches much of the table anyway.
     """
 
     def __init__(
@@ -76,42 +77,41 @@ class KeyedTable:
         """The applied batches, oldest first."""
         return [entry.partition("_")[2] for entry in self._log.names]
 
-    def _live_entries(self) -> list[str]:
+    def _live_entries(self, as_of: str | None = None) -> list[str]:
         """The latest snapshot and the changes after it."""
-        entries = self._log.names
+        entries = self._log.names[: self.names.index(as_of) + 1] if as_of else self._log.names
         snapshots = [index for index, entry in enumerate(entries) if entry.startswith("snapshot_")]
         return entries[max(snapshots, default=0) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         """Each key's newest row. A key has at most one row per live batch."""
         age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_version")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
 
-    def read(self) -> DataFrame:
-        """The current rows. Later batches do not change the returned frame."""
-        live = self._live_entries()
-        rows = self._log.read(live[:1])
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The rows after the named batch, or now. Later batches do not change the returned frame."""
+        live = self._live_entries(as_of)
+        rows = self._log.read(live[:1]).drop("_version")
         if live[1:]:
             changed = self._log.read(live[1:])
-            rows = rows.join(changed, self._keys, "left_anti").unionByName(self._newest(changed))
-        return rows.selectExpr(*self._schema.names)
+            rows = self._newest(changed).unionByName(rows.join(changed, self._keys, "left_anti"))
+        return rows
 
     def merge(self, name: str, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a batch, unless one of this name has been applied.
 
-        `update` gets the current rows of the keys in `touched` and returns the new row of each such key.
+        `update` gets current rows, among them those of all keys in `touched`. It returns one row for each
+        key that it got or adds.
         """
         if name in self.names:
             return
         live = self._live_entries()
-        stored = self._log.read(live)
-        current = self._newest(matching(stored, touched, self._keys)) if live else stored.limit(0)
-        rows, kind = update(current.drop("_version")).selectExpr(*self._schema.names), "changes"
-        if len(live) >= self._batches_per_snapshot:
-            untouched = self.read().join(touched.select(self._keys).distinct(), self._keys, "left_anti")
-            rows, kind = untouched.unionByName(rows), "snapshot"
-        version = F.expr(f"bigint({len(self.names)})")
-        self._log.append(f"{kind if live else 'snapshot'}_{name}", rows.withColumn("_version", version))
+        if 0 < len(live) < self._batches_per_snapshot:
+            kind, current = "changes", self._newest(matching(self._log.read(live), touched, self._keys))
+        else:
+            kind, current = "snapshot", self.read()
+        rows = update(current).selectExpr(*self._schema.names, f"bigint({len(self.names)}) AS _version")
+        self._log.append(f"{kind}_{name}", rows)
 
     def add(self, name: str, amounts: DataFrame) -> None:
         """Apply a batch whose other columns are to be added to those of the stored rows."""

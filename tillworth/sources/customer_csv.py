@@ -65,8 +65,8 @@ def parse_exports(exports: DataFrame) -> Intake:
     """
     # A generator keeps Spark from repeating the split inside every filter and column that uses it.
     split = _records(exports).hint("rebalance").withColumn("fields", F.explode(F.array(_fields("record"))))
-    picked = split.selectExpr("*", *(f"get(fields, positions[{i}]) AS {name}" for i, name in enumerate(CUSTOMERS.names)))
-    texts = picked.withColumns({name: _unquoted(F.col(name)) for name in CUSTOMERS.names})
+    picks = (f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(CUSTOMERS.names))
+    texts = split.selectExpr("*", *picks).withColumns({name: _unquoted(F.col(name)) for name in CUSTOMERS.names})
 
     numbers = {
         name: F.when(F.col(name).rlike(_DECIMAL_NUMBER), finite_or_null(F.col(name).try_cast("double")))

@@ -55,11 +55,6 @@ def stream_historical(
     derived when read rather than rewritten for everyone in each batch.
     """
     store = InvoiceTotals(line_stream.sparkSession, output)
-
-    def apply_batch(name: str, lines: DataFrame) -> None:
-        store.invoices.append(name, invoice_rollup(lines))
-        store.merge(name)
-
-    consume(line_stream, output, apply_batch, every)
+    consume(line_stream, output, lambda name, lines: store.apply(name, invoice_rollup(lines)), every)
     totals = store.read()
     return value_customers(totals, profit_rate).select(*totals.columns, "cltv", "segment")

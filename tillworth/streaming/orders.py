@@ -64,6 +64,14 @@ def stream_weekly_sales(order_stream: DataFrame, output: str, every: str | None
     )
 
 
+def _activity(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id").agg(
+        F.sum("new_orders").alias("new_orders"),
+        F.sum("new_spend").alias("new_spend"),
+        F.max("scored_at").alias("scored_at"),
+    )
+
+
 def _rescore(activity: DataFrame, known: DataFrame, models: ValueModels) -> DataFrame:
     """Score known customers as of their latest order, given all their orders since the baseline."""
     current = known.join(activity, "customer_id").withColumns(
@@ -97,9 +105,8 @@ def stream_live_scoring(
         )
 
         def update(stored: DataFrame) -> DataFrame:
-            figures = ("sum(new_orders) AS new_orders", "sum(new_spend) AS new_spend", "max(scored_at) AS scored_at")
-            activity = stored.select(orders.columns).unionByName(orders).groupBy("customer_id").agg(*map(F.expr, figures))
-            return _rescore(activity, matching(baseline, orders, ["customer_id"]), models)
+            activity = _activity(stored.select(orders.columns).unionByName(orders))
+            return _rescore(activity, matching(baseline, activity, ["customer_id"]), models)
 
         scores.merge(name, orders, update)
 
@@ -111,7 +118,9 @@ def _sales_by_segment(orders: DataFrame, scored: DataFrame, start: date) -> Data
     """Orders and revenue per week from `start` and segment; summed per buyer before the join."""
     week = period_number(start, F.col("order_time"), weeks=1)
     buyers = orders.select(F.col("master_id").alias("customer_id"), week.alias("week_no"), "amount").dropna()
-    weekly = buyers.groupBy("customer_id", "week_no").agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
+    weekly = buyers.groupBy("customer_id", "week_no").agg(
+        F.count("*").alias("order_count"), F.sum("amount").alias("revenue")
+    )
     segments = matching(scored.select("customer_id", "cltv_segment"), buyers, ["customer_id"])
     return weekly.join(segments, "customer_id", "left").fillna({"cltv_segment": NO_SEGMENT}).drop("customer_id")
 
@@ -129,7 +138,9 @@ def stream_forecast_tracking(
     Weeks count from the analysis date. Returns the sales beside the orders that were forecast.
     """
     spark, keys = order_stream.sparkSession, ["week_no", "cltv_segment"]
-    scored = frozen(spark, f"{output}/baseline", lambda: with_segment(with_cltv(rfm_features(customers, analysis_date), models)))
+    scored = frozen(
+        spark, f"{output}/baseline", lambda: with_segment(with_cltv(rfm_features(customers, analysis_date), models))
+    )
     schema = "week_no int, cltv_segment string, order_count long, revenue double"
     ledger, sales = OrderLedger(spark, output), KeyedTable(spark, f"{output}/segment_sales", schema, keys)
 
