@@ -48,11 +48,16 @@ def model_array(models: Sequence[Model]) -> Column:
     return F.expr(f"array({', '.join(f'struct({fields})' for fields in structs)})")
 
 
-def with_candidates(df: DataFrame, candidates: Sequence[ValueModels]) -> DataFrame:
-    """Repeat each row for every pair of models, adding its index `candidate`, `purchases` and `spend`."""
+def pick_candidate(df: DataFrame, candidates: Sequence[ValueModels]) -> DataFrame:
+    """Add the models `purchases` and `spend` of the pair whose index is in the column `candidate`."""
     purchases, spend = (model_array(models) for models in zip(*candidates, strict=True))
-    repeated = df.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))))
-    return repeated.withColumns({"purchases": F.get(purchases, "candidate"), "spend": F.get(spend, "candidate")})
+    return df.withColumns({"purchases": F.get(purchases, "candidate"), "spend": F.get(spend, "candidate")})
+
+
+def with_candidates(df: DataFrame, candidates: Sequence[ValueModels]) -> DataFrame:
+    """Repeat each row for every pair of models, adding `candidate`, `purchases` and `spend`."""
+    indexes = F.sequence(F.lit(0), F.lit(len(candidates) - 1))
+    return pick_candidate(df.withColumn("candidate", F.explode(indexes)), candidates)
 
 
 def _alive(model: BetaGeo | str) -> str:
@@ -72,39 +77,41 @@ def _series_ratio(k: str) -> str:
     return f"(_top + {k}) * (_a + {k}) / ((_bottom + {k}) * (2D + {k}))"
 
 
-def _active_purchases(z: str, log: str) -> str:
-    """The formula above, for columns holding z and -ln(1 - z). The series is folded from its last term."""
+def _active_purchases(z: str) -> str:
+    """The formula above for the column `z`. The series is folded from its last term."""
     last_term = f"greatest({_COMPILED_TERMS}, ceil(_decay_needed / -ln({z})))"
     series = f"""if({z} <= _compiled_reach, 1D, aggregate(
         cast(sequence({last_term}, {_COMPILED_TERMS}, -1) AS array<double>),
         1D, (_rest, _k) -> 1D + {_series_ratio("_k")} * {z} * _rest))"""
     for k in reversed(range(_COMPILED_TERMS)):
         series = f"(1D + _ratio{k} * {z} * {series})"
-    leading = f"if(_a = 1, {log}, expm1((1 - _a) * {log}) / (1 - _a))"
-    return f"(_bottom - 1) * {leading} - (_top - 1) * {z} * exp((1 - _a) * {log}) * {series}"
+    exponent = f"(_a - 1) * log1p(-{z})"
+    leading = f"if(_a = 1, -log1p(-{z}), expm1({exponent}) / (1 - _a))"
+    return f"(_bottom - 1) * {leading} - (_top - 1) * {z} * exp({exponent}) * {series}"
 
 
 def _weighted_purchases(
     df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str], weight: str
 ) -> DataFrame:
-    """Add an active customer's expected purchases within each horizon, times the SQL expression `weight`."""
-    r, alpha, a, b = _parameters(model, BetaGeo)
-    basics = {"_weight": weight, "_a": a, "_top": f"{a} + {b} - {r}", "_bottom": f"{a} + {b} + frequency"}
-    results = {}
-    for index, (name, horizon) in enumerate(horizons.items()):
-        t = f"double({horizon})" if isinstance(horizon, str) else sql_double(horizon)
-        z, log = f"_z{index}", f"_log{index}"
-        basics |= {z: f"{t} / ({alpha} + {t} + t_weekly)", log: f"log1p({t} / ({alpha} + t_weekly))"}
-        results[name] = F.expr(f"_weight * ({_active_purchases(z, log)})")
+    """Add an active customer's expected purchases within each horizon, times the SQL expression `weight`.
 
+    What the horizons share is computed once per row, in helper columns.
+    """
+    r, alpha, a, b = _parameters(model, BetaGeo)
+    basics = {"_a": a, "_top": f"{a} + {b} - {r}", "_bottom": f"{a} + {b} + frequency", "_span": f"{alpha} + t_weekly"}
     ratios = {f"_ratio{k}": _series_ratio(f"{k}D") for k in range(_COMPILED_TERMS)}
     # Beyond the compiled terms a ratio exceeds 1 only for large a or r, which the margin allows for.
     margin = f"3 * greatest(_a - 2, 0) + greatest({r} - {2 * _COMPILED_TERMS}, 0)"
     decay = {"_decay_needed": f"{_LOG_PRECISION} + {margin} + ln(abs({' * '.join(ratios)}) + 1e-300D)"}
-    reach = {"_compiled_reach": f"exp(-_decay_needed / {_COMPILED_TERMS})"}
-    for helpers in (basics, ratios, decay, reach):
+    arguments, results = {"_weight": weight, "_compiled_reach": f"exp(-_decay_needed / {_COMPILED_TERMS})"}, {}
+    for index, (name, horizon) in enumerate(horizons.items()):
+        t = f"double({horizon})" if isinstance(horizon, str) else sql_double(horizon)
+        arguments[f"_z{index}"] = f"{t} / (_span + {t})"
+        results[name] = F.expr(f"_weight * ({_active_purchases(f'_z{index}')})")
+
+    for helpers in (basics, ratios, decay, arguments):
         df = df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items()))
-    return df.withColumns(results).drop(*basics, *ratios, *decay, *reach)
+    return df.withColumns(results).drop(*basics, *ratios, *decay, *arguments)
 
 
 def purchases_if_alive(df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str]) -> DataFrame:
@@ -142,6 +149,21 @@ def expected_average_value(df: DataFrame, model: GammaGamma | str) -> DataFrame:
     return df.withColumn("exp_average_value", expected_order_value(model))
 
 
+def active_profiles(
+    df: DataFrame, purchases: BetaGeo | str, spend: GammaGamma | str, by: str, weight: str = "1"
+) -> DataFrame:
+    """Per group, order count and age: the expected `active` customers and their summed `order_value`.
+
+    An active customer's future purchases depend on nothing else, and the number of such profiles does
+    not grow with the number of customers. That makes totals over many periods or models cheap.
+    `weight` is SQL for the number of customers that a row stands for.
+    """
+    alive = F.expr(weight) * probability_alive(purchases)
+    return df.groupBy(by, "frequency", "t_weekly").agg(
+        F.sum(alive).alias("active"), F.sum(alive * expected_order_value(spend)).alias("order_value")
+    )
+
+
 def month_ends(months: int, freq: str = "W") -> dict[str, float]:
     """Column names and horizons for the end of each of the next months."""
     if months < 0 or freq not in PERIODS_PER_MONTH:

@@ -9,16 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.functions.sampling import resample_counts, uniform_draw
-from tillworth.models.fitting import (
-    Fit,
-    FitError,
-    ModelWarning,
-    fit_all,
-    fit_bgnbd,
-    fit_groups,
-    refit_resamples,
-)
-from tillworth.models.forecast import discounted_cltv, with_candidates
+from tillworth.models import forecast
+from tillworth.models.fitting import Fit, FitError, ModelWarning, fit_all, fit_bgnbd, fit_groups, refit_resamples
+from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
 from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
 from tillworth.operators.features import FEATURES
 from tillworth.operators.joins import join_null_safe
@@ -94,12 +87,19 @@ def fit_on_sample(features: DataFrame, fraction: float = 0.1, seed: int = 0) ->
 
 def total_cltv_under(features: DataFrame, candidates: list[ValueModels]) -> list[float]:
     """The summed predicted value of the customers under each pair of models, in one pass."""
-    # Value is linear in order value, so customers with equal purchase histories are scored as one.
+    # Value is linear in order value, so customers with equal histories are merged. Those of one profile
+    # then go to one task, at most one per day of recency, before they are repeated for each candidate.
     alike = features.groupBy(*BetaGeo.inputs).agg(
         F.count("*").alias("customers"), F.avg("monetary_cltv_avg").alias("monetary_cltv_avg")
     )
-    scored = discounted_cltv(with_candidates(spread(checkpoint(alike)), candidates), "purchases", "spend")
-    return [total for _, total in sorted(scored.groupBy("candidate").agg(F.expr("sum(customers * cltv)")).collect())]
+    placed = alike.repartition(features.sparkSession.sparkContext.defaultParallelism, "frequency", "t_weekly")
+    repeated = forecast.with_candidates(placed, candidates)
+    profiles = forecast.active_profiles(repeated, "purchases", "spend", by="candidate", weight="customers")
+    monthly = forecast.purchases_if_alive(
+        forecast.pick_candidate(profiles, candidates), "purchases", forecast.month_ends(MONTHS)
+    )
+    total = F.sum(F.col("order_value") * forecast.discounted_purchases(MONTHS, DISCOUNT_RATE))
+    return [value for _, value in sorted(monthly.groupBy("candidate").agg(total).collect())]
 
 
 def bootstrap_total_cltv(features: DataFrame, resamples: int = 100, seed: int = 0) -> DataFrame:

@@ -73,7 +73,7 @@ def segment_top_products(lines: DataFrame, valued: DataFrame, k: int = 10) -> Da
 
 def cltv_by_country(lines: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFrame:
     """Customers valued and segmented against their own country's size, churn and quartiles."""
-    totals = checkpoint(customer_totals(clean_lines(lines), within=["country"]))
+    totals = checkpoint(customer_totals(clean_lines(lines), within=["country"]).drop("total_unit"))
     return value_customers_within(totals, ["country"], profit_rate).select(
         "country", "customer_id", "total_transaction", "total_price", "churn_rate", "cltv", "segment"
     )
@@ -110,7 +110,7 @@ def cltv_of_capped_lines(lines: DataFrame, profit_rate: float = PROFIT_RATE) ->
     limits = {name: Limits.around(outer.get(name)) for name in columns}
     changed = F.greatest(*(capped(F.col(name), limits[name], lower=True) != F.col(name) for name in columns))
     tamed = line_total(cap_outliers(clean.withColumn("changed", changed), limits, lower=True))
-    totals = customer_totals(tamed, F.count_if("changed").alias("capped_lines"))
+    totals = customer_totals(tamed, F.count_if("changed").alias("capped_lines")).drop("total_unit")
     return value_customers(totals, profit_rate).select(
         "customer_id", "capped_lines", "total_transaction", "total_price", "cltv", "segment"
     )

@@ -90,25 +90,13 @@ def cltv_by_category(scored: DataFrame, categories: str = "interested_in_categor
     return interests.groupBy("category", "cltv_segment").agg(*_audience())
 
 
-def active_profiles(scored: DataFrame, models: ValueModels) -> DataFrame:
-    """Per segment, order count and age: the expected `active` customers and their summed `order_value`.
-
-    An active customer's future purchases depend on nothing else, and the number of such profiles does
-    not grow with the number of customers. That makes forecasts for many periods cheap.
-    """
-    alive = forecast.probability_alive(models.purchases)
-    return scored.groupBy("cltv_segment", "frequency", "t_weekly").agg(
-        F.sum(alive).alias("active"),
-        F.sum(alive * forecast.expected_order_value(models.spend)).alias("order_value"),
-    )
-
-
-def period_forecast(profiles: DataFrame, model: BetaGeo, periods: Sequence[int], weeks: float) -> DataFrame:
+def period_forecast(scored: DataFrame, models: ValueModels, periods: Sequence[int], weeks: float) -> DataFrame:
     """Each segment's expected orders and revenue in each `period` of so many weeks, counted from 1."""
-    numbers = f"cast(array({', '.join(map(str, periods))}) AS array<int>)"
+    numbers = F.expr(f"cast(array({', '.join(map(str, periods))}) AS array<int>)")
+    profiles = forecast.active_profiles(scored, *models, by="cltv_segment")
     horizons = {"by_start": f"(period - 1) * {sql_double(weeks)}", "by_end": f"period * {sql_double(weeks)}"}
     return (
-        forecast.purchases_if_alive(profiles.selectExpr("*", f"explode({numbers}) AS period"), model, horizons)
+        forecast.purchases_if_alive(profiles.withColumn("period", F.explode(numbers)), models.purchases, horizons)
         .groupBy("cltv_segment", "period")
         .agg(
             F.expr("sum(active * (by_end - by_start)) AS expected_orders"),
@@ -121,8 +109,7 @@ def monthly_revenue_forecast(
     scored: DataFrame, models: ValueModels, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
 ) -> DataFrame:
     """Orders, revenue and discounted revenue expected from each segment in each coming month."""
-    profiles = active_profiles(scored, models)
-    monthly = period_forecast(profiles, models.purchases, range(1, months + 1), forecast.PERIODS_PER_MONTH["W"])
+    monthly = period_forecast(scored, models, range(1, months + 1), forecast.PERIODS_PER_MONTH["W"])
     discounted = F.col("expected_revenue") / F.pow(1 + discount_rate, "period")
     return monthly.withColumn("discounted_revenue", discounted).withColumnRenamed("period", "month_no")
 

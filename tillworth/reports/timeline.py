@@ -26,9 +26,11 @@ def _invoice_month() -> Column:
 def yearly_segment_migration(lines: DataFrame, first_year_start: date) -> DataFrame:
     """Customers by their segment in one trading year and in the next; `none` where they have none."""
     years = {"first": 0, "second": 1}
-    elapsed = F.months_between(F.col("invoice_date").cast("date"), F.lit(first_year_start))
-    dated = clean_lines(lines).withColumn("year", F.floor(elapsed / 12)).where("year IN (0, 1)")
-    valued = value_metrics(with_rates(checkpoint(customer_totals(dated, within=["year"])), ["year"]))
+    start, middle, end = (F.add_months(F.lit(first_year_start), months) for months in (0, 12, 24))
+    day = F.col("invoice_date").cast("date")
+    dated = clean_lines(lines).where((day >= start) & (day < end)).withColumn("year", (day >= middle).cast("int"))
+    totals = checkpoint(customer_totals(dated, within=["year"]).drop("total_unit"))
+    valued = value_metrics(with_rates(totals, ["year"]))
     by_year = valued.selectExpr(
         "customer_id",
         *(f"if(year = {year}, cltv, NULL) AS {name}_cltv" for name, year in years.items()),

@@ -13,6 +13,7 @@ from tillworth.functions.numbers import finite_or_null
 from tillworth.functions.text import first_match
 from tillworth.sources.intake import Intake, read_folder, stream_folder
 from tillworth.sources.schemas import CSV_FILES, CUSTOMER_MEASURES, CUSTOMERS
+from tillworth.sources.tables import FILES_PER_BATCH
 
 _FILE_PATTERN = "*.{csv,CSV}"
 
@@ -65,8 +66,10 @@ def parse_exports(exports: DataFrame) -> Intake:
     """
     # A generator keeps Spark from repeating the split inside every filter and column that uses it.
     split = _records(exports).hint("rebalance").withColumn("fields", F.explode(F.array(_fields("record"))))
-    picks = (f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(CUSTOMERS.names))
-    texts = split.selectExpr("*", *picks).withColumns({name: _unquoted(F.col(name)) for name in CUSTOMERS.names})
+    picked = F.transform(F.transform("positions", lambda position: F.get("fields", position)), _unquoted)
+    texts = split.withColumn("picked", picked).selectExpr(
+        "* EXCEPT (picked)", *(f"picked[{index}] AS {name}" for index, name in enumerate(CUSTOMERS.names))
+    )
 
     numbers = {
         name: F.when(F.col(name).rlike(_DECIMAL_NUMBER), finite_or_null(F.col(name).try_cast("double")))
@@ -90,7 +93,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder, _FILE_PATTERN, CSV_FILES)
 
 
-def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The `.csv` files that are in, or later arrive in, a folder."""
     return stream_folder(spark, folder, _FILE_PATTERN, CSV_FILES, files_per_batch)
 

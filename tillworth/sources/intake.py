@@ -59,10 +59,8 @@ def read_folder(spark: SparkSession, folder: str, pattern: str, schema: StructTy
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """Like `read_folder`, as a stream that delivers each file once."""
-    reader = spark.readStream.schema(_LISTING).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_file_table(reader.load(folder, "binaryFile"), schema)
+    options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": files_per_batch}
+    return _as_file_table(spark.readStream.load(folder, "binaryFile", _LISTING, **options), schema)

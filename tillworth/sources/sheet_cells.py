@@ -53,24 +53,30 @@ class _UnusableSheet(Exception):
     """The workbook opens, but the wanted sheet cannot be used; the message is the status."""
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    """The `{...}` part of a tag; it differs between the two editions of the file format."""
+    return element.tag[: element.tag.rfind("}") + 1]
+
+
 def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     with book.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
 def _text(holder: ElementTree.Element) -> str:
     """A plain string, or the formatted runs of one joined."""
-    return "".join(node.text or "" for path in ("{*}t", "{*}r/{*}t") for node in holder.iterfind(path))
+    ns = _namespace(holder)
+    return "".join(part.findtext(f"{ns}t", "") for part in (holder, *holder.findall(f"{ns}r")))
 
 
-def _cell(cell: ElementTree.Element, shared: Sequence[str]) -> _Cell:
+def _cell(cell: ElementTree.Element, ns: str, shared: Sequence[str]) -> _Cell:
     """The cell as (text, number as written), of which at most one is set."""
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{ns}v")
     if kind == "inlineStr":
-        return "".join(map(_text, cell.iterfind("{*}is"))) or None, None
+        return "".join(map(_text, cell.findall(f"{ns}is"))) or None, None
     if not stored or kind == "e":
         return _BLANK
     if kind == "s":
@@ -87,14 +93,14 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _rows(book: zipfile.ZipFile, part: str, shared: Sequence[str]) -> Iterator[tuple[int, dict[int, _Cell]]]:
+def _rows(book: zipfile.ZipFile, part: str, ns: str, shared: Sequence[str]) -> Iterator[tuple[int, dict[int, _Cell]]]:
     """Each row's number and its cells by column. A row or cell without an address follows the last."""
     row_no = 0
-    for row in _elements(book, part, "row"):
+    for row in _elements(book, part, f"{ns}row"):
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(f"{ns}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            cells[column] = _cell(cell, shared)
+            cells[column] = _cell(cell, ns, shared)
         yield row_no, cells
 
 
@@ -112,10 +118,11 @@ def _records(content: bytes, sheet_name: str, headers: Sequence[str]) -> Iterato
         raise _UnusableSheet("no_sheet")
     link_id = {name.rpartition("}")[2]: value for name, value in sheets[sheet_name].items()}["id"]
     date1904 = any(node.get("date1904") in ("1", "true") for node in workbook.iterfind("{*}workbookPr"))
-    shared = list(map(_text, _elements(book, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
+    ns, strings = _namespace(workbook), parts.get("sharedStrings")
+    shared = list(map(_text, _elements(book, strings, f"{ns}si"))) if strings else []
 
     columns = None
-    for row_no, cells in _rows(book, parts[link_id], shared):
+    for row_no, cells in _rows(book, parts[link_id], ns, shared):
         if row_no == 1:
             named = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
             columns = [named[header] for header in headers] if named.keys() >= set(headers) else None

@@ -13,6 +13,8 @@ from tillworth.sources import files
 # Left in the folder of a finished table, and in that of a finished job with several tables.
 SUCCESS_MARKER = "_SUCCESS"
 COMPLETE_MARKER = "_COMPLETE"
+# A stream works off a backlog in batches of at most this many files, so a stop loses little work.
+FILES_PER_BATCH = 10_000
 
 
 class MissingColumnsError(ValueError):
@@ -34,7 +36,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that are in, or later arrive in, `path`. At least one must be there."""
     require_columns(spark.read.parquet(path), schema.names, path)
@@ -42,9 +44,7 @@ def stream_table(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).selectExpr(*schema.names)
 
 

@@ -14,7 +14,7 @@ from tillworth.operators.orders import order_side
 from tillworth.operators.predictive import with_cltv, with_segment
 from tillworth.operators.segments import NO_SEGMENT
 from tillworth.plans.stores import OrderLedger
-from tillworth.reports.predicted import active_profiles, period_forecast
+from tillworth.reports.predicted import period_forecast
 from tillworth.sources.batches import KeyedTable
 from tillworth.streaming.runner import consume, frozen
 
@@ -39,8 +39,9 @@ def _weekly_additions(new_orders: DataFrame, earlier_orders: DataFrame) -> DataF
     since = orders.agg(F.min("week_start")).first()[0] or date.max
     earlier = _by_week_and_side(earlier_orders.where(F.col("order_time") >= wall_clock(since)))
     visit = [*_WEEK_AND_SIDE, "master_id"]
-    buyers = unseen(orders.select(visit).distinct(), earlier, visit).groupBy(_WEEK_AND_SIDE)
-    return sales.unionByName(buyers.agg(F.count("*").alias("buyers")), allowMissingColumns=True)
+    first_visits = unseen(orders.select(visit).distinct(), earlier.select(visit).distinct(), visit)
+    buyers = first_visits.groupBy(_WEEK_AND_SIDE).agg(F.count("*").alias("buyers"))
+    return sales.unionByName(buyers, allowMissingColumns=True)
 
 
 def stream_weekly_sales(order_stream: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -151,5 +152,5 @@ def stream_forecast_tracking(
     actual = sales.read().withColumn("revenue", money(F.col("revenue")))
     # The calendar bounds this list.
     weeks = [row.week_no for row in actual.select("week_no").distinct().collect()]
-    expected = period_forecast(active_profiles(scored, models), models.purchases, weeks, weeks=1)
+    expected = period_forecast(scored, models, weeks, weeks=1)
     return actual.join(expected.selectExpr("period AS week_no", "cltv_segment", "expected_orders"), keys, "left")
