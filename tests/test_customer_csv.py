@@ -16,6 +16,7 @@ from tillworth.sources.customer_csv import parse_exports, read_customers_csv, re
 from tillworth.sources.schemas import CSV_FILES, CUSTOMER_MEASURES, CUSTOMERS
 
 HEADER = ",".join(CUSTOMERS.names)
+AWKWARD_CHARACTERS = 'a ,"\n\r\\$é\N{WRAPPED PRESENT}\N{LINE SEPARATOR}'
 
 
 def record(master_id="c1", orders="3", categories="[]"):
@@ -29,7 +30,8 @@ def parse(spark, *texts):
 
 def read_with_csv_module(file_id, text):
     """The records that should be accepted, for a text whose quotes all close."""
-    header, *records = [row for row in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if row] or [[]]
+    rows = csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline=""))
+    header, *records = [row for row in rows if row] or [[]]
     for fields in records:
         if len(fields) == len(header) and set(header) >= set(CUSTOMERS.names):
             row = {name: fields[header.index(name)] or None for name in CUSTOMERS.names}
@@ -56,11 +58,11 @@ def test_any_text_survives_being_written_and_loaded(spark):
         )
         writer.writeheader()
         for _ in range(10):
-            row = {name: "".join(draw.choices('a ,"\n\r\\$é🎁 ', k=draw.randrange(6))) for name in CUSTOMERS.names}
+            row = {name: "".join(draw.choices(AWKWARD_CHARACTERS, k=draw.randrange(6))) for name in CUSTOMERS.names}
             row |= {name: draw.uniform(-9, 9) for name in CUSTOMER_MEASURES}
             writer.writerow(row)
             expected.append((file_id, *(value or None for value in row.values())))
-        texts.append(draw.choice(["", "﻿", "﻿\r\n"]) + buffer.getvalue())
+        texts.append(draw.choice(["", "\N{BOM}", "\N{BOM}\r\n"]) + buffer.getvalue())
     assert_rows(parse(spark, *texts).accepted(), expected)
 
 
@@ -87,7 +89,7 @@ def test_faulty_records_are_quarantined_with_their_text(spark):
 def test_every_file_gets_a_status(spark):
     texts = [
         ("", "empty", 0),
-        ("﻿\r\n\n", "empty", 0),
+        ("\N{BOM}\r\n\n", "empty", 0),
         (f"{HEADER.upper()}\n{record()}", "bad_header", 0),
         (f" {HEADER}\n{record()}", "bad_header", 0),
         (HEADER, "ok", 0),
@@ -98,12 +100,13 @@ def test_every_file_gets_a_status(spark):
 
 
 def test_a_folder_loads_and_a_rerun_adds_no_copies(spark, tmp_path, output):
-    (tmp_path / "one.csv").write_text(f"﻿{HEADER}\r\n{record('é')}", newline="")
+    (tmp_path / "one.csv").write_text(f"\N{BOM}{HEADER}\r\n{record('é')}", newline="")
     (tmp_path / "two.csv").write_text("master_id\nc2")
+    (tmp_path / "zero bytes.csv").touch()
     for _ in range(2):
         loaded = run_export_load(read_export_folder(spark, str(tmp_path)), output)
     assert_rows(loaded.select("master_id"), [("é",)])
-    assert_rows(spark.read.parquet(f"{output}/quarantine").select("reason"), [("bad_header",)])
+    assert_rows(spark.read.parquet(f"{output}/quarantine").select("reason"), [("bad_header",), ("empty",)])
 
 
 def test_the_plain_reader_keeps_quoted_lists_and_refuses_another_layout(spark, tmp_path):

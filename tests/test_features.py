@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.building import at, customer, frame
 from tests.comparing import assert_rows
 from tillworth.functions.dates import weeks_between
+from tillworth.operators.customers import parse_date_columns
 from tillworth.operators.features import assess_customers, rejected, repeat_purchase_features, rfm_features
 from tillworth.plans.intake import run_customer_preparation
 from tillworth.sources.schemas import CUSTOMERS
@@ -28,6 +29,12 @@ def test_weeks_count_whole_elapsed_days(spark, start, end, days):
     assert span.select(weeks_between(F.col("start"), F.col("end"))).first()[0] == days / 7
 
 
+def test_strict_date_parsing_fails_on_bad_text_but_not_on_missing_dates(spark):
+    assert parse_date_columns(frame(spark, [customer(first=None)], CUSTOMERS), strict=True).collect()
+    with pytest.raises(Exception, match="unreadable date: soon"):
+        parse_date_columns(frame(spark, [customer(first="soon")], CUSTOMERS), strict=True).collect()
+
+
 def test_the_analysis_date_defaults_to_two_days_after_the_latest_order(spark):
     customers = frame(spark, [customer(first="2021-05-04", last="2021-05-30 18:00:00")], CUSTOMERS)
     assert_rows(rfm_features(customers), [("c1", 26 / 7, 4.0, 3, 10.0)])

@@ -64,7 +64,8 @@ def test_no_months_are_worth_nothing(spark):
 
 
 def test_an_infinite_expected_order_value_is_null(spark):
-    found = forecast.expected_average_value(features_of(spark, [(1, 1, 1), (2, 1, 1), (4, 1, 1)]), GammaGamma(0.25, 0.5, 2))
+    features = features_of(spark, [(1, 1, 1), (2, 1, 1), (4, 1, 1)])
+    found = forecast.expected_average_value(features, GammaGamma(0.25, 0.5, 2))
     assert [row.exp_average_value for row in found.collect()] == [None, None, 17]
 
 

@@ -47,12 +47,14 @@ def test_penalizer_search(spark, small_tables, holdout):
     for model, errors_under in (("bgnbd", purchase_errors), ("gamma_gamma", spend_errors)):
         errors = {power: errors_under(10.0**power) for power in range(-4, 0)}
         rmse = {power: float(np.sqrt(np.mean(each**2))) for power, each in errors.items()}
-        expected += [(model, power, len(errors[power]), rmse[power], power == min(rmse, key=rmse.get)) for power in rmse]
+        best = min(rmse, key=rmse.get)
+        expected += [(model, power, len(errors[power]), rmse[power], power == best) for power in rmse]
     assert_rows(validation.penalizer_search(spark, small_tables), expected, tolerance=1e-5)
 
 
 def test_rolling_backtest(spark, small_tables):
-    days = fetch(small_tables, f"SELECT DISTINCT customer_id, invoice_date::DATE AS day FROM ({lines.CLEAN_INVOICE_LINES_SQL})")
+    clean = lines.CLEAN_INVOICE_LINES_SQL
+    days = fetch(small_tables, f"SELECT DISTINCT customer_id, invoice_date::DATE AS day FROM ({clean})")
     expected = []
     for cut_off in inputs.BACKTEST_CUT_OFFS:
         weeks = days.assign(week=(days.day - pd.Timestamp(cut_off)).dt.days / 7)

@@ -1,5 +1,12 @@
 """Loading workbooks. The damaged files here are made up for the tests."""
 
+import html
+import io
+import re
+import zipfile
+from collections import defaultdict
+from datetime import timedelta
+
 import pytest
 
 from tests.building import at, frame, rows_of, sheet, workbook
@@ -8,11 +15,13 @@ from tillworth.plans.historical import run_historical_from_workbooks
 from tillworth.plans.intake import run_workbook_load
 from tillworth.queries import files
 from tillworth.queries.historical import HISTORICAL_CLTV_SQL
+from tillworth.queries.inputs import SHEET_NAME
 from tillworth.sources.schemas import SHEET_HEADERS, WORKBOOK_FILES
 from tillworth.sources.workbooks import parse_workbooks, read_excel_sheet, read_workbook_folder
 
 CELLS = ["1001", "S1", "mug", 2, 40148.5, 2.5, 7, "Homeland"]
 TYPED = ("1001", "S1", "mug", 2, at("2009-12-01 12:00"), 2.5, 7, "Homeland")
+CELL_PATTERN = r'(?s)<c r="([A-Z]+)(\d+)"(?: s="\d+")?(?: t="(\w+)")?>(.*?)</c>'
 
 
 def cells(**changes):
@@ -113,12 +122,54 @@ def test_an_invoice_in_two_workbooks_counts_once(spark, folder, output):
     assert_rows(valued.select("customer_id", "total_transaction", "total_price"), [(7, 1, 10.0), (8, 1, 5.0)])
 
 
-def test_the_stored_workbooks_load_audit_and_value_consistently(spark, small_tables, tmp_path):
-    loaded = files.ingest_invoice_workbooks(spark, small_tables)
-    audit = files.workbook_audit(spark, small_tables)
-    assert audit.count() == len(rows_of(small_tables, "invoice_workbooks"))
-    assert_rows(audit.where("accepted_rows > 0").select("workbook_id", "accepted_rows"), loaded.groupBy("workbook_id").count())
+def read_with_patterns(content, sheet_name):
+    """Each row's number and cells by header, for the plainly written XML of the stored workbooks."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    book = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name.removeprefix("xl/"): book.read(name).decode() for name in book.namelist()}
+    link = re.search(f'name="{sheet_name}"[^>]*r:id="(.*?)"', parts["workbook.xml"])
+    if not link:
+        return []
+    target = re.search(f'Id="{link[1]}"[^>]*Target="(.*?)"', parts["_rels/workbook.xml.rels"])[1]
+
+    def plain(xml):
+        return html.unescape(re.sub("<.*?>", "", xml))
+
+    shared = [plain(entry) for entry in re.findall("(?s)<si>.*?</si>", parts.get("sharedStrings.xml", ""))]
+    readers = {"s": lambda index: shared[int(index)], "inlineStr": str, "e": lambda _: "", "": float}
+    rows = defaultdict(dict)
+    for column, number, kind, body in re.findall(CELL_PATTERN, parts[target]):
+        if (value := readers[kind](plain(body))) != "":
+            rows[int(number)][column] = value
+    columns = {header: column for column, header in rows.pop(1).items()}
+    if not set(columns) >= set(SHEET_HEADERS):
+        return []
+    return [(number, [row.get(columns[header]) for header in SHEET_HEADERS]) for number, row in rows.items()]
+
+
+def accepted_by_hand(workbook_id, content):
+    def text(cell):
+        return f"{cell:.0f}" if isinstance(cell, float) else cell
+
+    for number, row in read_with_patterns(content, SHEET_NAME):
+        invoice, code, name, quantity, serial, price, buyer, country = row
+        if row == [None] * 8 or str in map(type, row[3:7]) or (quantity or 0) % 1 or (buyer or 0) % 1:
+            continue
+        moment = serial and at("1899-12-30") + timedelta(seconds=round(serial * 86_400))
+        quantity, buyer = (None if cell is None else int(cell) for cell in (quantity, buyer))
+        yield workbook_id, number, text(invoice), text(code), text(name), quantity, moment, price, buyer, text(country)
+
+
+def test_the_stored_workbooks_load_audit_and_value_as_read_by_hand(spark, medium_tables, tmp_path):
+    stored = rows_of(medium_tables, "invoice_workbooks")
+    loaded = files.ingest_invoice_workbooks(spark, medium_tables)
+    assert_rows(loaded, [row for file in stored for row in accepted_by_hand(file["workbook_id"], file["file_bytes"])])
+
+    audit = files.workbook_audit(spark, medium_tables).select("workbook_id", "accepted_rows")
+    assert audit.count() == len(stored)
+    assert_rows(audit.where("accepted_rows > 0"), loaded.groupBy("workbook_id").count())
 
     as_lines = loaded.selectExpr("* EXCEPT (workbook_id, row_no)", "localtimestamp() AS loaded_at")
     as_lines.write.parquet(f"{tmp_path}/invoice_lines.parquet")
-    assert_matches_sql(files.historical_cltv_from_workbooks(spark, small_tables), HISTORICAL_CLTV_SQL, str(tmp_path))
+    assert_matches_sql(files.historical_cltv_from_workbooks(spark, medium_tables), HISTORICAL_CLTV_SQL, str(tmp_path))

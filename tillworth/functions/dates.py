@@ -19,9 +19,12 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read `yyyy-MM-dd`, optionally followed by ` HH:mm:ss`. Any other text is null."""
-    return F.when(text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, strict: bool = False) -> Column:
+    """Read `yyyy-MM-dd`, optionally followed by ` HH:mm:ss`. Any other text is null, or an error if `strict`."""
+    parsed = F.when(text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))
+    if strict:
+        return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("unreadable date: "), text))))
+    return parsed
 
 
 def days_between(start: Column, end: Column) -> Column:
@@ -44,7 +47,17 @@ def period_start(moment: Column, period: str) -> Column:
     return day if period == "day" else F.trunc(day, period)
 
 
+def _seconds(weeks: float) -> int:
+    return round(weeks * DAYS_PER_WEEK * SECONDS_PER_DAY)
+
+
+def is_within(start: date, moment: Column, weeks: float) -> Column:
+    """Whether `moment` lies in the given weeks from `start`. Spark can push this test to the scan."""
+    origin = wall_clock(start)
+    return (moment >= origin) & (moment < origin + F.expr(f"INTERVAL '{_seconds(weeks)}' SECOND"))
+
+
 def period_number(start: date, moment: Column, weeks: float) -> Column:
     """Which period of so many weeks holds `moment`, counted from 1 at `start`; null before `start`."""
-    origin, seconds = wall_clock(start), round(weeks * DAYS_PER_WEEK * SECONDS_PER_DAY)
-    return F.when(moment >= origin, F.floor((moment - origin).cast("long") / seconds) + 1).cast("int")
+    origin = wall_clock(start)
+    return F.when(moment >= origin, F.floor((moment - origin).cast("long") / _seconds(weeks)) + 1).cast("int")

@@ -6,6 +6,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworth.functions.text import first_match
+
 # Cumulative Poisson(1) probabilities; a larger count is beyond the resolution of a double.
 _POISSON_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
 
@@ -16,9 +18,7 @@ def uniform_draw(*keys: Column) -> Column:
 
 
 def _poisson_count(draw: Column) -> Column:
-    count = F.when(draw < _POISSON_CDF[0], 0)
-    for value, probability in enumerate(_POISSON_CDF[1:], start=1):
-        count = count.when(draw < probability, value)
+    count = first_match({value: draw < probability for value, probability in enumerate(_POISSON_CDF)})
     return count.otherwise(len(_POISSON_CDF)).cast("tinyint")
 
 

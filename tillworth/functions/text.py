@@ -6,9 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_match(conditions: Mapping[str, Column]) -> Column:
+def first_match(conditions: Mapping[str | int, Column]) -> Column:
     """The label of the first condition that is true, or null if none is."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
+    case = None
+    for label, condition in conditions.items():
+        case = F.when(condition, label) if case is None else case.when(condition, label)
+    return case
 
 
 def parse_category_list(text: Column) -> Column:

@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworth.functions.text import first_match
 from tillworth.models.likelihood import SUMS_SCHEMA, Probe, partition_sums
 from tillworth.models.newton import NewtonSearch
 from tillworth.models.parameters import BetaGeo, GammaGamma, Model, ValueModels
@@ -157,7 +158,7 @@ def fit_groups(
     A fit that fails yields its error in place of a result and does not stop the others.
     """
     kinds = list(dict.fromkeys(request.kind for request in requests))
-    sample = F.coalesce(*(F.when(member, index) for index, member in enumerate(groups))).alias("sample")
+    sample = first_match(dict(enumerate(groups))).alias("sample")
     rows = _model_inputs(features, kinds, sample).where("sample IS NOT NULL")
     cells = _coarse_cells(rows, kinds)
     begun = [[_begin(request, index, cells) for request in requests] for index in range(len(groups))]

@@ -25,9 +25,9 @@ def _text_columns(df: DataFrame, pattern: str) -> list[str]:
     return [name for name, data_type in df.dtypes if data_type == "string" and re.search(pattern, name)]
 
 
-def parse_date_columns(df: DataFrame, pattern: str = DATE_COLUMN_PATTERN) -> DataFrame:
-    """Turn the text columns named like dates into timestamps; unreadable text becomes null."""
-    return df.withColumns({name: parse_timestamp(F.col(name)) for name in _text_columns(df, pattern)})
+def parse_date_columns(df: DataFrame, pattern: str = DATE_COLUMN_PATTERN, strict: bool = False) -> DataFrame:
+    """Turn the text columns named like dates into timestamps. Unreadable text is null, or an error if `strict`."""
+    return df.withColumns({name: parse_timestamp(F.col(name), strict) for name in _text_columns(df, pattern)})
 
 
 def unreadable_dates(df: DataFrame, key: str = "master_id", pattern: str = DATE_COLUMN_PATTERN) -> DataFrame:

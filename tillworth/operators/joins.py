@@ -48,6 +48,15 @@ def attach_by_key(
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose `column` lies within the batch's range of it.
+
+    Where the column tends to grow over time, Parquet statistics let the scan skip most of the history.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return history.where(F.col(column).between(low, high))
+
+
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch.
 

@@ -1,11 +1,13 @@
 """Single orders, which can arrive late or twice, and rolling them into customer summaries."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.functions.numbers import finite_or_null, money
+from tillworth.functions.numbers import finite_or_null, is_finite, money
 from tillworth.functions.text import first_match
 from tillworth.operators.customers import parse_date_columns
 from tillworth.sources.schemas import CUSTOMER_MEASURES
@@ -16,15 +18,17 @@ SIDES = ("online", "offline")
 _LAST_DATES = ("last_order_date", "last_order_date_online", "last_order_date_offline")
 
 
+def _faults() -> dict[str, Column]:
+    return {
+        "no_customer": F.isnull("master_id"),
+        "no_time": F.isnull("order_time"),
+        "no_amount": F.isnull("amount") | ~is_finite(F.col("amount")),
+    }
+
+
 def order_fault() -> Column:
     """Why an order cannot be counted, or null if it can. Zero and negative amounts count."""
-    return first_match(
-        {
-            "no_customer": F.isnull("master_id"),
-            "no_time": F.isnull("order_time"),
-            "no_amount": finite_or_null(F.col("amount")).isNull(),
-        }
-    )
+    return first_match(_faults())
 
 
 def order_side() -> Column:
@@ -37,7 +41,7 @@ def countable_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Deliveries of one order are equal in every column, so copies collapse before the shuffle.
     """
-    usable = orders.where(order_fault().isNull())
+    usable = orders.where(~reduce(operator.or_, _faults().values()))
     return usable.select("order_id", "master_id", "order_time", "amount", *keep).distinct()
 
 

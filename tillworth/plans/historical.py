@@ -38,4 +38,4 @@ def run_snapshots(
     Writes `cltv_snapshots`, partitioned by month. Given a month, only that partition is replaced.
     """
     snapshots = monthly_snapshots(lines, profit_rate, month)
-    return publish_partitions(snapshots, f"{output}/cltv_snapshots", "snapshot_month")
+    return publish_partitions(snapshots, f"{output}/cltv_snapshots", "snapshot_month", keep_others=month is not None)

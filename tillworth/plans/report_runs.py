@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Callable
 from datetime import date
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -33,7 +33,7 @@ class ReportRun:
     """
 
     def __init__(self, source: DataFrame, output: str, **settings: object) -> None:
-        self.spark, self._output, self._row_counts = source.sparkSession, output, {}
+        self.spark, self._output, self.tables = source.sparkSession, output, {}
         listing = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
         identity = {"input_files": listing} | {name: str(value) for name, value in settings.items()}
         recorded = files.read_json(self.spark, f"{output}/_RUN")
@@ -46,23 +46,20 @@ class ReportRun:
         """Whether this or an earlier attempt has written the table."""
         return is_written(self.spark, f"{self._output}/{table}")
 
-    def read(self, table: str) -> DataFrame:
-        """A finished table."""
-        return self.spark.read.parquet(f"{self._output}/{table}")
-
-    def write(self, **tables: Callable[[], DataFrame]) -> None:
-        """Build and write, side by side, those of the tables that are not finished."""
-        run_together(self.spark, *(partial(self._write_one, *table) for table in tables.items()))
+    def write(self, **builders: Callable[[], DataFrame]) -> None:
+        """Build and write, side by side, the named tables that are not finished, and add all to `tables`."""
+        run_together(self.spark, *(partial(self._write_one, *named) for named in builders.items()))
 
     def _write_one(self, table: str, build: Callable[[], DataFrame]) -> None:
         if not self.is_finished(table):
             write_table(build(), f"{self._output}/{table}")
-        self._row_counts[table] = self.read(table).count()
+        self.tables[table] = self.spark.read.parquet(f"{self._output}/{table}")
 
     def complete(self, *branches: Callable[[], None]) -> DataFrame:
         """Run independent branches of writes, mark the run complete and list its tables."""
         run_together(self.spark, *branches)
-        counts = sorted(self._row_counts.items())
+        names = sorted(self.tables)
+        counts = list(zip(names, run_together(self.spark, *(self.tables[name].count for name in names)), strict=True))
         files.write_json(self.spark, f"{self._output}/{COMPLETE_MARKER}", dict(counts))
         return small_frame(self.spark, counts, "report string, row_count long")
 
@@ -81,7 +78,7 @@ def run_historical_report(lines: DataFrame, output: str, profit_rate: float = PR
 
     def values() -> None:
         run.write(historical_cltv=lambda: historical_cltv(lines, profit_rate))
-        valued = run.read("historical_cltv")
+        valued = run.tables["historical_cltv"]
         run.write(
             repeat_churn_rate=lambda: repeat_churn_rate(valued),
             top_historical_cltv=lambda: historical.top_customers(valued),
@@ -93,17 +90,24 @@ def run_historical_report(lines: DataFrame, output: str, profit_rate: float = PR
 
 def _stored_limits(run: ReportRun, customers: DataFrame) -> dict[str, Limits]:
     run.write(outlier_thresholds=lambda: outlier_thresholds(customers, customer_limits(customers)))
-    rows = run.read("outlier_thresholds").select("column_name", *Limits._fields).collect()
+    rows = run.tables["outlier_thresholds"].select("column_name", *Limits._fields).collect()
     return {name: Limits(*limits) for name, *limits in rows}
 
 
-def _stored_models(run: ReportRun, features: Callable[[], DataFrame]) -> ValueModels:
-    """Fit together the models whose table is not finished, then read both back."""
+def _fit_and_score(run: ReportRun, features: DataFrame) -> ValueModels:
+    """Write the unfinished ones among both fits and the scores, and return the stored models."""
     requests = {f"fit_{request.kind.name}": request for request in BOTH_MODELS}
     pending = {table: request for table, request in requests.items() if not run.is_finished(table)}
-    fits = dict(zip(pending, fit_all(features(), list(pending.values())), strict=True)) if pending else {}
+    fits = {}
+    if pending:
+        features = checkpoint(features)
+        fits = dict(zip(pending, fit_all(features, list(pending.values())), strict=True))
     run.write(**{table: partial(fit_table, run.spark, fits.get(table)) for table in requests})
-    return ValueModels(*(kind.from_mapping(run.read(table).first().asDict()) for table, (kind, _) in requests.items()))
+
+    stored = (request.kind.from_mapping(run.tables[table].first().asDict()) for table, request in requests.items())
+    models = ValueModels(*stored)
+    run.write(predictive_cltv=lambda: with_segment(with_forecasts(features, models)))
+    return models
 
 
 def run_predictive_report(customers: DataFrame, output: str, analysis_date: date | None = None) -> DataFrame:
@@ -118,14 +122,9 @@ def run_predictive_report(customers: DataFrame, output: str, analysis_date: date
             analysis_date=lambda: derive_analysis_date(customers),
         )
 
-    @cache
-    def features() -> DataFrame:
-        return checkpoint(accepted(assess_customers(customers, analysis_date, limits)))
-
     def forecasts() -> None:
-        models = _stored_models(run, features)
-        run.write(predictive_cltv=lambda: with_segment(with_forecasts(features(), models)))
-        scored = run.read("predictive_cltv")
+        models = _fit_and_score(run, accepted(assess_customers(customers, analysis_date, limits)))
+        scored = run.tables["predictive_cltv"]
         run.write(
             top_expected_purchases=lambda: predicted.top_expected_purchases(scored, models.purchases),
             top_predicted_cltv=lambda: predicted.top_customers(scored),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworth.functions.numbers import money
-from tillworth.operators.joins import matching, unseen
+from tillworth.operators.joins import matching, unseen, within_range_of
 from tillworth.operators.lines import with_drop_reason
 from tillworth.operators.orders import order_fault
 from tillworth.runtime import run_together
@@ -44,7 +44,7 @@ class InvoiceTotals:
     """Each customer's invoice totals, kept current batch by batch.
 
     Of earlier batches only the invoice numbers are read again, so that an invoice whose lines arrive
-    apart is counted once.
+    apart is counted once. The log is sorted by them, which lets that read skip the older numbers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> None:
@@ -55,7 +55,7 @@ class InvoiceTotals:
 
     def apply(self, name: str, invoices: DataFrame) -> None:
         """Add a batch of `invoice_rollup` rows, unless one of this name has been added."""
-        self.invoices.append(name, invoices)
+        self.invoices.append(name, invoices.sortWithinPartitions("invoice"))
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -66,7 +66,8 @@ class InvoiceTotals:
     def _merge(self, name: str) -> None:
         batch = self.invoices.read([name]).where("customer_id IS NOT NULL")
         key = ["customer_id", "invoice"]
-        counted_before = matching(self.invoices.before(name).select(key), batch, key).distinct()
+        earlier = within_range_of(self.invoices.before(name), batch, "invoice")
+        counted_before = matching(earlier.select(key), batch, key).distinct()
         changes = batch.withColumn("total_transaction", F.lit(1)).unionByName(
             counted_before.withColumn("total_transaction", F.lit(-1)), allowMissingColumns=True
         )
@@ -115,6 +116,5 @@ class OrderLedger:
         if log.names and name not in log.names:
             # A second delivery repeats the first time of receipt, so only those days need to be searched.
             # Unlike a watermark, this bound drops no order however late it comes.
-            first, last = orders.selectExpr("min(received_on)", "max(received_on)").first()
-            new = unseen(new, log.read().where(F.col("received_on").between(first, last)), ["order_id"])
+            new = unseen(new, within_range_of(log.read(), orders, "received_on"), ["order_id"])
         log.append(name, new)

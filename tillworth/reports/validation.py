@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworth.functions.dates import DAYS_PER_WEEK, period_number
+from tillworth.functions.dates import DAYS_PER_WEEK, is_within, period_number
 from tillworth.models import forecast
 from tillworth.models.fitting import Request, fit_all, fit_groups, require_fit
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
@@ -62,8 +62,8 @@ def _with_holdout(customers: DataFrame, orders: DataFrame, *figures: Column) ->
     return customers.join(outcomes, "customer_id", "left").fillna({"actual": 0})
 
 
-def _orders_within(orders: DataFrame, start: date, weeks: int) -> DataFrame:
-    return countable_orders(orders).where(period_number(start, F.col("order_time"), weeks) == 1)
+def _orders_within(orders: DataFrame, start: date, weeks: float) -> DataFrame:
+    return countable_orders(orders.where(is_within(start, F.col("order_time"), weeks)))
 
 
 def holdout_purchases_by_frequency(
@@ -87,9 +87,9 @@ def holdout_value_by_segment(
     scored: DataFrame, orders: DataFrame, start: date, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
 ) -> DataFrame:
     """Predicted against actual discounted spend in the months from `start`, by predicted segment."""
-    month = period_number(start, F.col("order_time"), forecast.PERIODS_PER_MONTH["W"])
-    later = countable_orders(orders).withColumn("month", month).where(F.col("month") <= months)
-    spent = F.sum(F.col("amount") / F.pow(1 + discount_rate, "month")).alias("spent")
+    weeks = forecast.PERIODS_PER_MONTH["W"]
+    later, month = _orders_within(orders, start, months * weeks), period_number(start, F.col("order_time"), weeks)
+    spent = F.sum(F.col("amount") / F.pow(1 + discount_rate, month)).alias("spent")
     return (
         _with_holdout(scored, later, spent)
         .fillna({"spent": 0})

@@ -16,12 +16,13 @@ from tillworth.sources.schemas import CSV_FILES, CUSTOMER_MEASURES, CUSTOMERS
 from tillworth.sources.tables import FILES_PER_BATCH
 
 _FILE_PATTERN = "*.{csv,CSV}"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
 
 # A quote is special only at the start of a field; if it never closes, the field runs to the end of the
 # file. All repeats are possessive, so matching takes linear time and no stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworth.runtime import checkpoint
+from tillworth.sources.tables import small_frame
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -47,20 +48,28 @@ class Intake:
         )
 
 
-def _as_file_table(listing: DataFrame, schema: StructType) -> DataFrame:
-    """Listed files as (id, name, content). The id is a hash of the path, so it is the same in every run."""
+def _as_file_table(files: DataFrame, schema: StructType) -> DataFrame:
+    """Files as (id, name, content). The id is a hash of the address, so it is the same in every run."""
     content = F.col("content").cast(schema[-1].dataType)
-    return listing.select(F.xxhash64("path"), "path", content).toDF(*schema.names)
+    return files.select(F.xxhash64("address"), "address", content).toDF(*schema.names)
+
+
+def _addressed(scan: DataFrame) -> DataFrame:
+    return scan.select(F.input_file_name().alias("address"), "content")
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
-    """The files that match `pattern` in a folder, one per row. Spark does not list files of zero bytes."""
-    return _as_file_table(spark.read.load(folder, "binaryFile", pathGlobFilter=pattern), schema)
+    """The files that match `pattern` in a folder, one per row."""
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    # Spark lists files of zero bytes but does not scan them, and they have to be reported too.
+    listed = small_frame(spark, [(address, b"") for address in scan.inputFiles()], "address string, content binary")
+    blank = listed.join(_addressed(scan).select("address"), "address", "left_anti")
+    return _as_file_table(_addressed(scan).unionByName(blank), schema)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """Like `read_folder`, as a stream that delivers each file once."""
+    """Like `read_folder`, as a stream that delivers each file once. It skips files of zero bytes."""
     options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": files_per_batch}
-    return _as_file_table(spark.readStream.load(folder, "binaryFile", _LISTING, **options), schema)
+    return _as_file_table(_addressed(spark.readStream.load(folder, "binaryFile", _LISTING, **options)), schema)

@@ -73,7 +73,8 @@ def publish(output: str, **tables: DataFrame) -> DataFrame:
     return spark.read.schema(main.schema).parquet(f"{output}/{name}")
 
 
-def publish_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace only the partitions that `df` has rows for, and return the whole stored table."""
-    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
+def publish_partitions(df: DataFrame, path: str, column: str, keep_others: bool) -> DataFrame:
+    """Replace a partitioned table, or only the partitions that `df` has rows for, and return all of it."""
+    writer = df.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
