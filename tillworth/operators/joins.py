@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillworth.runtime import checkpoint
 
 MAX_BROADCAST_BYTES = 16 * 2**20
-SALTS = 128
+# Only this many of the most frequent keys are salted; any other key has less than a thousandth of the rows.
+HOT_KEYS = 1_000
+SALTS = 512
 
 
 def attach_globals(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -27,6 +29,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _salted_join(df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Send the rows of each hot key to many tasks, and a copy of that key's `stats` row to each of them."""
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(checkpoint(sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
+    salts = F.when(F.isnull("_rows"), 1).otherwise(SALTS)
+    salted = join_null_safe(df, hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*df.columns), salts))
+    copies = join_null_safe(stats, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted.drop("_rows"), copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
+
+
 def attach_by_key(
     df: DataFrame,
     stats: DataFrame,
@@ -36,16 +48,13 @@ def attach_by_key(
 ) -> DataFrame:
     """Join one row of `stats` per key onto `df`, however skewed the keys of `df` are.
 
-    `stats` is measured first and broadcast only if it is small. Otherwise each key is salted, so the
-    rows of a hot key go to many tasks.
+    `stats` is measured first and broadcast only if it is small. Otherwise the join is salted.
     """
     stats = checkpoint(stats)
     size = stats.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= max_broadcast_bytes:
         return join_null_safe(df, F.broadcast(stats), keys, how)
-    salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(SALTS)))
-    copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(df, stats, keys, how)
 
 
 def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:

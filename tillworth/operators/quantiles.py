@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.numbers import sql_double
 from tillworth.functions.text import sql_name
-from tillworth.operators.joins import join_null_safe
+from tillworth.operators.joins import attach_by_key
 from tillworth.runtime import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 10_000
 MAX_BRACKET_SIZE = 50_000
+SLICE_SIZE = 4_096
 
 _GRID_STEPS = 1_000
 _GRID_TEXT = " ".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
@@ -159,13 +160,15 @@ def exact_quantiles(
 
 
 def sliced_value_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each group's distinct `value`s with their `weight`, in ordered `slice`s of about equal size.
+    """Each group's distinct `value`s with their `weight`, in ordered `slice`s of at most `SLICE_SIZE`.
 
-    Counting first collapses a hot value, and range partitioning then splits a hot group.
+    Counting first collapses a hot value, and range partitioning then splits a hot group. The checkpoint
+    fixes the slice numbers, which a recomputation could assign differently.
     """
     values = df.select(*keys, F.expr(_number(column)).alias("value")).where("value IS NOT NULL")
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
-    return checkpoint(counts.repartitionByRange(*keys, "value").withColumn("slice", F.spark_partition_id()))
+    ordered = counts.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
+    return checkpoint(ordered.withColumn("slice", F.expr(f"monotonically_increasing_id() DIV {SLICE_SIZE}")))
 
 
 def _lower_rank(ratio: Fraction) -> str:
@@ -183,7 +186,7 @@ def _interpolated(ratio: Fraction) -> Column:
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """One row per group of `sliced_value_counts`, with the array `quantiles`.
 
-    Only the slices that hold a wanted rank are sorted, each in a task of its own.
+    Running counts are taken over the slices first, and then only inside those that hold a wanted rank.
     """
     ratios = [_ratio(fraction) for fraction in fractions]
     group = Window.partitionBy(*keys)
@@ -197,7 +200,7 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], fractions: Seque
     )
     running = F.sum("weight").over(Window.partitionBy(*keys, "slice").orderBy("value"))
     return (
-        join_null_safe(counts, slices, [*keys, "slice"])
+        attach_by_key(counts, slices, [*keys, "slice"])
         .withColumn("through", F.col("before") + running)
         .groupBy(*keys)
         .agg(F.array(*map(_interpolated, ratios)).alias("quantiles"))

@@ -107,9 +107,9 @@ def bootstrap_total_cltv(features: DataFrame, resamples: int = 100, seed: int =
 
     A resample is a weight per customer rather than a copy of the table, and all refits share their passes.
     """
-    features = checkpoint(features.select("customer_id", *FEATURES))
+    features = checkpoint(features.select(F.xxhash64("customer_id").alias("key"), *FEATURES))
     fits = fit_all(features)
-    draws = resample_counts(F.col("customer_id"), resamples, seed).alias("draws")
+    draws = resample_counts(F.col("key"), resamples, seed).alias("draws")
     refits = refit_resamples(checkpoint(spread(features).select(*FEATURES, draws)), "draws", resamples, fits)
     candidates = [ValueModels(*(fit.model for fit in pair)) for pair in [fits, *refits]]
     total, *totals = total_cltv_under(features, candidates)
