@@ -16,13 +16,13 @@ from tillworth.queries import fits as queries
 from tillworth.queries import inputs
 from tillworth.queries.inputs import ANALYSIS_DATE
 from tillworth.reports import fits
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 from tillworth.sources.tables import small_frame
 
 
 @pytest.fixture(scope="module")
 def features(spark, small_tables):
-    return checkpoint(rfm_features(inputs.customers(spark, small_tables), ANALYSIS_DATE, ["order_channel"]))
+    return materialize(rfm_features(inputs.customers(spark, small_tables), ANALYSIS_DATE, ["order_channel"]))
 
 
 @pytest.fixture(scope="module")
@@ -151,6 +151,16 @@ def test_each_large_channel_gets_its_own_optimum(spark, small_tables, customers,
             assert row[2:] == pytest.approx(wanted, rel=1e-5)
 
 
+def test_customers_get_their_channels_models_or_else_the_overall_ones(spark, small_tables, customers, optimum):
+    found = queries.predictive_cltv_channel_models(spark, small_tables).toPandas().merge(customers)
+    assert len(found) == len(customers)
+    for _, own in found.groupby("order_channel", dropna=False):
+        large = len(own) >= 100
+        models = (brute_force.best_purchase_model(own), brute_force.best_spend_model(own)) if large else optimum
+        assert set(own.own_models) == {large}
+        assert own.cltv.to_numpy() == pytest.approx(brute_force.cltv_of(own, *models), rel=1e-4)
+
+
 def test_a_failing_group_is_reported_and_does_not_stop_the_null_group(features, optimum):
     healthy = features.withColumn("order_channel", F.lit(None).cast("string"))
     broken = features.withColumns({"order_channel": F.lit("broken"), "recency_cltv_week": F.lit(-1.0)})
@@ -162,7 +172,7 @@ def test_a_failing_group_is_reported_and_does_not_stop_the_null_group(features,
 
 
 def test_a_sample_fit_loses_little_and_ignores_row_order(spark, medium_tables):
-    features = checkpoint(rfm_features(inputs.customers(spark, medium_tables), ANALYSIS_DATE))
+    features = materialize(rfm_features(inputs.customers(spark, medium_tables), ANALYSIS_DATE))
     everyone, row = features.toPandas(), queries.fit_models_on_sample(spark, medium_tables).first()
     assert row.customers == len(everyone)
     assert abs(row.sample_rows - row.customers / 10) <= 2 * math.sqrt(row.customers)
@@ -173,7 +183,7 @@ def test_a_sample_fit_loses_little_and_ignores_row_order(spark, medium_tables):
 
 
 def test_a_weighted_resample_fits_like_the_repeated_rows(features):
-    weighted = checkpoint(features.withColumn("draws", resample_counts(F.col("customer_id"), 2, seed=5)))
+    weighted = materialize(features.withColumn("draws", resample_counts(F.col("customer_id"), 2, seed=5)))
     (_, (refit,)) = refit_resamples(weighted, "draws", 2, [fit_gamma_gamma(features)])
     rows = weighted.toPandas()
     repeated = rows.loc[rows.index.repeat([draws[1] for draws in rows.draws])]

@@ -76,6 +76,8 @@ def test_loads_resume_after_a_stop_and_change_nothing_when_applied_again(spark,
     assert_rows(spark.read.parquet(f"{output}/historical_cltv"), historical_cltv(lines))
 
 
-def test_an_open_load_is_topped_up_without_the_earlier_lines(spark, output):
+def test_an_open_load_is_topped_up_and_an_overtaken_one_is_refused(spark, output):
     run_incremental_historical(frame(spark, LOADS[:4], INVOICE_LINES), output)
     assert_rows(run_incremental_historical(frame(spark, LOADS[4:], INVOICE_LINES), output), LOAD_LOG)
+    with pytest.raises(ValueError, match="2009-01-01 is older"):
+        run_incremental_historical(frame(spark, [line(loaded_at=at("2009-02-01"))], INVOICE_LINES), output)

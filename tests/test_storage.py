@@ -5,7 +5,7 @@ import pytest
 from tests.building import frame, line
 from tests.comparing import assert_rows
 from tests.stopping import data_files, stopped_while_writing
-from tillworth.runtime import checkpoint, shared_folder
+from tillworth.runtime import materialize, shared_folder
 from tillworth.sources.batches import KeyedTable
 from tillworth.sources.schemas import INVOICE_LINES
 from tillworth.sources.tables import MissingColumnsError, read_table, small_frame, stream_table
@@ -55,6 +55,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_checkpoints_are_files_in_the_shared_folder(spark):
-    checkpoint(spark.range(3))
-    assert spark.read.format("binaryFile").load(f"{spark.sparkContext.getCheckpointDir()}/rdd-*").inputFiles()
+def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, output, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": output}.get)
+    assert_rows(materialize(spark.range(2)), [(0,), (1,)])
+    assert data_files(output)

@@ -80,7 +80,7 @@ _SETTINGS = {
     "every": (str, "keep running with a batch at this interval, such as '5 minutes'"),
 }
 
-_SESSION_DEFAULTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+_SESSION_DEFAULTS = {"spark.ui.enabled": "false"}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

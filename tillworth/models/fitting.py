@@ -6,7 +6,7 @@ task returns the log-likelihood with its gradient and Hessian. Three such passes
 Any number of fits advance together in the same passes: both models, several penalties, groups or
 bootstrap resamples. No customer row is shuffled or collected, so a large group costs nothing extra.
 
-Features are read once per pass; checkpoint them first.
+Features are read once per pass; materialize them first.
 """
 
 import warnings

@@ -18,7 +18,7 @@ from tillworth.operators.customers import default_analysis_date, standardise_cus
 from tillworth.operators.historical import customer_totals
 from tillworth.operators.lines import clean_lines
 from tillworth.operators.outliers import Limits, cap_outliers, outlier_limits
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 FEATURES = ("recency_cltv_week", "t_weekly", "frequency", "monetary_cltv_avg")
 
@@ -102,6 +102,6 @@ def invoice_rfm_features(lines: DataFrame, analysis_date: date | None = None) ->
         F.max("invoice_date").alias("last_order_date"),
     )
     measures = {"total_transaction": "order_num_total", "total_price": "customer_value_total"}
-    summaries = checkpoint(totals.drop("total_unit").withColumnsRenamed(measures))
+    summaries = materialize(totals.drop("total_unit").withColumnsRenamed(measures))
     capped = cap_outliers(summaries, outlier_limits(summaries, list(measures.values())))
     return accepted(_assess(capped, analysis_date))

@@ -14,7 +14,7 @@ from tillworth.functions.numbers import money
 from tillworth.operators.joins import attach_by_key, attach_globals
 from tillworth.operators.lines import clean_lines
 from tillworth.operators.segments import quantile_segment, quantile_segment_within
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 # The share of revenue that is profit, unless the caller knows better.
 PROFIT_RATE = 0.10
@@ -100,7 +100,7 @@ def value_metrics(rated: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFra
 
 def value_customers(totals: DataFrame, profit_rate: float = PROFIT_RATE, strict: bool = True) -> DataFrame:
     """Add rates, metrics and the quartile segment to customer totals, which are computed only once."""
-    valued = value_metrics(with_rates(checkpoint(totals)), profit_rate)
+    valued = value_metrics(with_rates(materialize(totals)), profit_rate)
     return quantile_segment(valued, "cltv", strict=strict)
 
 
@@ -109,7 +109,7 @@ def value_customers_within(
 ) -> DataFrame:
     """Like `value_customers`, but each group has its own size, churn and quartiles.
 
-    `totals` is read three times, so it should come from a checkpoint.
+    `totals` is read three times, so it should come from a materialized table.
     """
     return quantile_segment_within(value_metrics(with_rates(totals, within), profit_rate), within, "cltv")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 # Only this many of the most frequent keys are salted; any other key has less than a thousandth of the rows.
@@ -32,7 +32,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _salted_join(df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Send the rows of each hot key to many tasks, and a copy of that key's `stats` row to each of them."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(checkpoint(sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
+    hot = F.broadcast(materialize(sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
     salts = F.when(F.isnull("_rows"), 1).otherwise(SALTS)
     salted = join_null_safe(df, hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*df.columns), salts))
     copies = join_null_safe(stats, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -50,7 +50,7 @@ def attach_by_key(
 
     `stats` is measured first and broadcast only if it is small. Otherwise the join is salted.
     """
-    stats = checkpoint(stats)
+    stats = materialize(stats)
     size = stats.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= max_broadcast_bytes:
         return join_null_safe(df, F.broadcast(stats), keys, how)

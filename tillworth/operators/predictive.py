@@ -9,7 +9,7 @@ from tillworth.models.forecast import DISCOUNT_RATE, MONTHS, discounted_cltv, ex
 from tillworth.models.parameters import ValueModels
 from tillworth.operators.features import FEATURES, rfm_features
 from tillworth.operators.segments import quantile_segment
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 METRICS = (*FEATURES, "exp_sales_3_month", "exp_sales_6_month", "exp_average_value", "cltv")
 
@@ -34,7 +34,7 @@ def with_forecasts(
 
 def with_segment(scored: DataFrame) -> DataFrame:
     """Add the quartile segment of `cltv`. The scores are computed only once."""
-    return quantile_segment(checkpoint(scored), "cltv", out="cltv_segment")
+    return quantile_segment(materialize(scored), "cltv", out="cltv_segment")
 
 
 def predictive_cltv(
@@ -50,6 +50,6 @@ def predictive_cltv(
     """
     features = rfm_features(customers, analysis_date)
     if models is None:
-        features = checkpoint(features)
+        features = materialize(features)
         models = fit_models(features)
     return with_segment(with_forecasts(features, models, months, discount_rate))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillworth.functions.numbers import sql_double
 from tillworth.functions.text import sql_name
 from tillworth.operators.joins import attach_by_key
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 10_000
@@ -137,7 +137,7 @@ def exact_quantiles(
 
     Each sketch shrinks the bracket of a wanted rank about 450-fold, until it holds no more than
     `max_bracket_size` distinct values; a last pass counts those. That makes two passes for up to 20
-    million rows and three for 10 billion. `df` must give the same rows each time, so checkpoint it
+    million rows and three for 10 billion. `df` must give the same rows each time, so materialize it
     unless it is a plain scan.
     """
     ratios = [_ratio(fraction) for fraction in fractions]
@@ -162,13 +162,13 @@ def exact_quantiles(
 def sliced_value_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each group's distinct `value`s with their `weight`, in ordered `slice`s of at most `SLICE_SIZE`.
 
-    Counting first collapses a hot value, and range partitioning then splits a hot group. The checkpoint
+    Counting first collapses a hot value, and range partitioning then splits a hot group. Materializing
     fixes the slice numbers, which a recomputation could assign differently.
     """
     values = df.select(*keys, F.expr(_number(column)).alias("value")).where("value IS NOT NULL")
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
     ordered = counts.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
-    return checkpoint(ordered.withColumn("slice", F.expr(f"monotonically_increasing_id() DIV {SLICE_SIZE}")))
+    return materialize(ordered.withColumn("slice", F.expr(f"monotonically_increasing_id() DIV {SLICE_SIZE}")))
 
 
 def _lower_rank(ratio: Fraction) -> str:

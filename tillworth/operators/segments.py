@@ -16,19 +16,20 @@ from tillworth.sources.tables import small_frame
 # Segment names from the least to the most valuable.
 LABELS = ("D", "C", "B", "A")
 NO_SEGMENT = "none"
+DECILES = range(1, 11)
+
+Labels = Sequence[str] | Sequence[int]
 
 
 class CoincidingEdgesError(ValueError):
     """So many values are equal that the segments cannot be told apart."""
 
 
-def _edge_fractions(labels: Sequence[str]) -> list[float]:
+def _edge_fractions(labels: Labels) -> list[float]:
     return [index / len(labels) for index in range(len(labels) + 1)]
 
 
-def segment_by_cuts(
-    column: str, cuts: Sequence[float | Column] | None, labels: Sequence[str] = LABELS
-) -> Column:
+def segment_by_cuts(column: str, cuts: Sequence[float | Column] | None, labels: Labels = LABELS) -> Column:
     """The label for a value, given the ascending cuts between labels; null without a value or cuts."""
     if cuts is None:
         return F.lit(None).cast("string")
@@ -38,7 +39,7 @@ def segment_by_cuts(
 
 
 def segment_cuts(
-    df: DataFrame, columns: Sequence[str], labels: Sequence[str] = LABELS, strict: bool = True
+    df: DataFrame, columns: Sequence[str], labels: Labels = LABELS, strict: bool = True
 ) -> Mapping[str, list[float] | None]:
     """For each column, the exact cuts that give every label an equal share.
 
@@ -52,15 +53,21 @@ def segment_cuts(
 
 
 def quantile_segment(
-    df: DataFrame, column: str, labels: Sequence[str] = LABELS, out: str = "segment", strict: bool = True
+    df: DataFrame, column: str, labels: Labels = LABELS, out: str = "segment", strict: bool = True
 ) -> DataFrame:
-    """Add each row's segment. `df` is read several times, so checkpoint it unless it is a plain scan."""
+    """Add each row's segment. `df` is read several times, so materialize it unless it is a plain scan."""
     cuts = segment_cuts(df, [column], labels, strict)[column]
     return df.withColumn(out, segment_by_cuts(column, cuts, labels))
 
 
+def with_deciles(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add, under each name, the decile of its column from 1, the lowest, to 10. Ties share a decile."""
+    cuts = segment_cuts(df, list(columns.values()), DECILES, strict=False)
+    return df.withColumns({out: segment_by_cuts(column, cuts[column], DECILES) for out, column in columns.items()})
+
+
 def quantile_segment_within(
-    df: DataFrame, keys: Sequence[str], column: str, labels: Sequence[str] = LABELS, out: str = "segment"
+    df: DataFrame, keys: Sequence[str], column: str, labels: Labels = LABELS, out: str = "segment"
 ) -> DataFrame:
     """Segment each group by its own quantiles. A group whose edges coincide gets null segments."""
     edges = grouped_quantiles(df, keys, column, _edge_fractions(labels))

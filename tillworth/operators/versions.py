@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.operators.joins import attach_by_key
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 from tillworth.sources.schemas import CUSTOMERS
 
 
@@ -46,7 +46,7 @@ def resolve_repeats(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     set aside with a `reason`.
     """
     record = F.struct(*CUSTOMERS.names)
-    by_id = checkpoint(
+    by_id = materialize(
         records.where("master_id IS NOT NULL")
         .groupBy("master_id")
         .agg(F.min(record).alias("record"), (F.min(record) == F.max(record)).alias("agreed"))

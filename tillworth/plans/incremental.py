@@ -100,10 +100,15 @@ def _state_after(store: InvoiceTotals, batch: str, profit_rate: float) -> DataFr
 
 def _new_loads(store: InvoiceTotals, lines: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
     """The lines loaded after the last logged one, summed per invoice, as one named batch per period."""
+    loaded_at = F.col("loaded_at")
+    lines = lines.withColumn("load", period_start(loaded_at, period))
     if logged := store.invoices.names:
-        applied_until = store.invoices.read(logged[-1:]).agg(F.max("loaded_at")).first()[0]
-        lines = lines.where(F.col("loaded_at") > wall_clock(applied_until))
-    loads = invoice_rollup(lines.withColumn("load", period_start(F.col("loaded_at"), period)), ["load"])
+        applied_until = wall_clock(store.invoices.read(logged[-1:]).agg(F.max(loaded_at)).first()[0])
+        known = F.col("load").isin(*{_load_start(name) for name in logged})
+        if overtaken := lines.where((loaded_at <= applied_until) & ~known).select("load").first():
+            raise ValueError(f"the load of {overtaken.load} is older than loads that are already applied")
+        lines = lines.where(loaded_at > applied_until)
+    loads = invoice_rollup(lines, ["load"])
     for number, (start, invoices) in enumerate(split_by_period(loads, F.col("load")), start=len(logged)):
         yield f"{start}_{number}", invoices.drop("load")
 
@@ -114,8 +119,8 @@ def run_incremental_historical(
     """Merge new loads of invoice lines into stored totals, oldest first, and publish `historical_cltv`.
 
     A load is the lines whose `loaded_at` falls in one period. Only lines loaded after the last one
-    applied are read, so an applied load changes nothing and a period that was still open is topped up.
-    Returns the log of the state after each load.
+    applied are taken, so an applied load changes nothing and a period that was still open is topped up.
+    An unknown load older than that is an error. Returns the log of the state after each load.
     """
     spark = lines.sparkSession
     store = InvoiceTotals(spark, output, batches_per_snapshot=1)

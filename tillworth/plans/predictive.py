@@ -25,7 +25,7 @@ from tillworth.operators.orders import merge_orders
 from tillworth.operators.predictive import predictive_cltv, with_forecasts, with_segment
 from tillworth.operators.versions import resolve_repeats
 from tillworth.reports.fits import fit_table
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 from tillworth.sources import files
 from tillworth.sources.customer_csv import parse_exports
 from tillworth.sources.tables import COMPLETE_MARKER, publish
@@ -43,7 +43,8 @@ class _Forecast(NamedTuple):
 
 def _forecast(customers: DataFrame, analysis_date: date | None, months: int, discount_rate: float) -> _Forecast:
     analysis_date, limits = analysis_date or default_analysis_date(customers), customer_limits(customers)
-    assessed = checkpoint(assess_customers(customers, analysis_date, limits).select("customer_id", *FEATURES, "reason"))
+    assessed = assess_customers(customers, analysis_date, limits)
+    assessed = materialize(assessed.select("customer_id", *FEATURES, "reason"))
     features = accepted(assessed)
     models = fit_models(features)
     scores = with_segment(with_forecasts(features, models, months, discount_rate))
@@ -128,7 +129,7 @@ def run_scoring(
 
 
 def _fit_and_save(customers: DataFrame, output: str, analysis_date: date | None, request: Request) -> DataFrame:
-    features = checkpoint(rfm_features(customers, analysis_date).select(*request.kind.inputs))
+    features = materialize(rfm_features(customers, analysis_date).select(*request.kind.inputs))
     (fit,) = fit_all(features, [request])
     fit.model.save(customers.sparkSession, f"{output}/models")
     return fit_table(customers.sparkSession, fit)
@@ -169,7 +170,7 @@ def run_refit(
     date goes to `versions/DATE.0001`, so no finished version is ever touched.
     """
     spark = customers.sparkSession
-    forecast = _forecast(checkpoint(merge_orders(customers, orders)), None, months, discount_rate)
+    forecast = _forecast(materialize(merge_orders(customers, orders)), None, months, discount_rate)
     key, *others = forecast.scores.columns
     dated = forecast.scores.select(key, F.lit(forecast.analysis_date).alias("analysis_date"), *others)
 

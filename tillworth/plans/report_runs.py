@@ -19,7 +19,7 @@ from tillworth.reports import historical, predicted
 from tillworth.reports.fits import fit_table
 from tillworth.reports.lines import describe_lines, preview_lines
 from tillworth.reports.validation import frequency_calibration
-from tillworth.runtime import checkpoint, run_together
+from tillworth.runtime import materialize, run_together
 from tillworth.sources import files
 from tillworth.sources.schemas import CUSTOMER_MEASURES
 from tillworth.sources.tables import COMPLETE_MARKER, is_written, small_frame, write_table
@@ -100,7 +100,7 @@ def _fit_and_score(run: ReportRun, features: DataFrame) -> ValueModels:
     pending = {table: request for table, request in requests.items() if not run.is_finished(table)}
     fits = {}
     if pending:
-        features = checkpoint(features)
+        features = materialize(features)
         fits = dict(zip(pending, fit_all(features, list(pending.values())), strict=True))
     run.write(**{table: partial(fit_table, run.spark, fits.get(table)) for table in requests})
 

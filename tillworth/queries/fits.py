@@ -8,7 +8,7 @@ from tillworth.queries import inputs
 from tillworth.queries.customers import rfm_features
 from tillworth.queries.inputs import ANALYSIS_DATE
 from tillworth.reports import fits
-from tillworth.runtime import scratch_folder
+from tillworth.runtime import materialize, scratch_folder
 
 
 def predictive_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +36,18 @@ def fit_bgnbd_repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.repeat_purchase_fit(features.repeat_purchase_features(inputs.customers(spark, data_dir), ANALYSIS_DATE))
 
 
+def _features_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.rfm_features(inputs.customers(spark, data_dir), ANALYSIS_DATE, ["order_channel"])
+
+
 def fit_models_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models for every order channel with enough customers."""
-    with_channel = features.rfm_features(inputs.customers(spark, data_dir), ANALYSIS_DATE, ["order_channel"])
-    return fits.fits_by_group(with_channel, "order_channel")
+    return fits.fits_by_group(materialize(_features_with_channel(spark, data_dir).drop("customer_id")), "order_channel")
+
+
+def predictive_cltv_channel_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeat customer's six-month value and segment under their own channel's models."""
+    return fits.cltv_under_group_models(_features_with_channel(spark, data_dir), "order_channel")
 
 
 def fit_models_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillworth.plans.historical import run_historical
 from tillworth.queries import inputs, sql_parts
 from tillworth.queries.lines import CANCELLED, CLEAN_INVOICE_LINES_SQL, COMPLETE
 from tillworth.reports import historical as reports
-from tillworth.runtime import checkpoint, scratch_folder
+from tillworth.runtime import materialize, scratch_folder
 
 
 def totals_sql(clean: str, within: str = "") -> str:
@@ -72,7 +72,7 @@ FROM ({CUSTOMER_TOTALS_SQL})"""
 
 def totals_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals beside the table-wide customer count and rates."""
-    return steps.with_rates(checkpoint(customer_totals(spark, data_dir)))
+    return steps.with_rates(materialize(customer_totals(spark, data_dir)))
 
 
 AVERAGE_ORDER_VALUE_SQL = _totals_and_sql("average_order_value")
@@ -123,7 +123,7 @@ SPEND_QUARTILES_SQL = sql_parts.segmented(CUSTOMER_TOTALS_SQL, "total_price")
 
 def spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers segmented by plain spend, which unlike lifetime value ranks a negative balance last."""
-    return segments.quantile_segment(checkpoint(customer_totals(spark, data_dir)), "total_price")
+    return segments.quantile_segment(materialize(customer_totals(spark, data_dir)), "total_price")
 
 
 SPEND_QUARTILE_SUMMARY_SQL = sql_parts.segment_statistics(SPEND_QUARTILES_SQL, "segment", TOTALS, TOTALS[:2])
@@ -162,11 +162,8 @@ def top_historical_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLTV_DECILE_CONCENTRATION_SQL = f"""
-WITH ranked AS (
-    SELECT *, rank() OVER (ORDER BY cltv) - 1 AS lower_values, count(*) OVER () AS n
-    FROM ({_VALUED}) WHERE cltv IS NOT NULL)
-SELECT 1 + len(list_filter(range(1, 10), lambda k: (n - 1) * k < 10 * lower_values))::INT AS decile,
-    count(*) AS customers, min(cltv) AS min_cltv, max(cltv) AS max_cltv,
+WITH ranked AS ({sql_parts.in_deciles(f"FROM ({_VALUED}) WHERE cltv IS NOT NULL", "cltv")})
+SELECT decile, count(*) AS customers, min(cltv) AS min_cltv, max(cltv) AS max_cltv,
     sum(total_price) / nullif((SELECT sum(total_price) FROM ranked), 0) AS revenue_share,
     sum(cltv) / nullif((SELECT sum(cltv) FROM ranked), 0) AS cltv_share
 FROM ranked GROUP BY decile"""

@@ -16,7 +16,7 @@ from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS
 from tillworth.queries.lines import CLEAN_INVOICE_LINES_SQL
 from tillworth.queries.predicted import COUNTABLE_ORDERS, SCORED_CUSTOMERS, scored_sql
 from tillworth.reports.predicted import segment_changes
-from tillworth.runtime import checkpoint, run_together, scratch_folder
+from tillworth.runtime import materialize, run_together, scratch_folder
 
 LIVING_UPDATES = """
 SELECT * EXCLUDE (changed_at, is_deleted)
@@ -52,7 +52,7 @@ WHERE was.cltv_segment IS DISTINCT FROM now.cltv_segment"""
 def segment_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose predicted segment changes once the corrections are applied."""
     before = inputs.customers(spark, data_dir)
-    after = checkpoint(apply_updates(before, inputs.updates(spark, data_dir)))
+    after = materialize(apply_updates(before, inputs.updates(spark, data_dir)))
     return segment_changes(*run_together(spark, partial(_segmented, before), partial(_segmented, after)))
 
 

@@ -13,7 +13,7 @@ from tillworth.queries import inputs, sql_parts
 from tillworth.queries.customers import PREPARE_CUSTOMERS_SQL, RFM_FEATURES_SQL, scorable_sql
 from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS
 from tillworth.reports import predicted as reports
-from tillworth.runtime import checkpoint, scratch_folder
+from tillworth.runtime import materialize, scratch_folder
 
 COUNTABLE_ORDERS = """
 SELECT DISTINCT *, master_id AS customer_id FROM channel_orders
@@ -174,6 +174,17 @@ def predicted_cltv_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cltv_by_category(segmented_customers(spark, data_dir, ["interested_in_categories_12"]))
 
 
+ACQUISITION_COHORT_VALUE_SQL = f"""
+SELECT year(first_order_date)::INT AS first_order_year, order_channel, count(*) AS customers, sum(cltv) AS total_cltv,
+    avg(cltv) AS mean_cltv, sum({_ALIVE}) AS expected_active, avg(customer_value_total) AS mean_past_spend
+FROM ({SCORED_CUSTOMERS}) GROUP BY ALL"""
+
+
+def acquisition_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the repeat customers won in each year and channel have spent, and are still worth."""
+    return reports.acquisition_cohorts(_features(spark, data_dir, ["first_order_date", "order_channel"]), SAVED_MODELS)
+
+
 MONTHLY_REVENUE_FORECAST_SQL = f"""
 WITH monthly AS (
     SELECT *, {purchases_sql("4.345 * month_no")} - {purchases_sql("4.345 * (month_no - 1)")} AS orders
@@ -243,5 +254,5 @@ def segment_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cltv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat customer's value, segmented by estimated quartiles."""
-    values = checkpoint(discounted_cltv(spark, data_dir).select("customer_id", "cltv"))
+    values = materialize(discounted_cltv(spark, data_dir).select("customer_id", "cltv"))
     return approx_quartile_segment(values, "cltv", out="cltv_segment")

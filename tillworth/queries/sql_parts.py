@@ -15,6 +15,15 @@ SELECT * EXCLUDE (edges),
 FROM (SELECT *, quantile_cont({value}, [0, 0.25, 0.5, 0.75, 1]) OVER ({window}) AS edges FROM ({rows}))"""
 
 
+def in_deciles(rows: str, value: str, within: str = "") -> str:
+    """`rows` with the `decile` of `value`: one more than the number of cuts that lie below it."""
+    window = f"PARTITION BY {within}" if within else ""
+    return f"""
+SELECT *, 1 + len(list_filter(range(1, 10), lambda k: (n - 1) * k < 10 * lower_values))::INT AS decile
+FROM (SELECT *, rank() OVER ({window} ORDER BY {value}) - 1 AS lower_values, count(*) OVER ({window}) AS n
+      FROM ({rows}))"""
+
+
 def segment_statistics(rows: str, segment: str, metrics: Sequence[str], whole: Sequence[str]) -> str:
     """Count, mean and sum of each metric for all four segments; the `whole` metrics have integer sums."""
     figures = ", ".join(

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.models.fitting import fit_bgnbd
 from tillworth.operators import features
-from tillworth.queries import inputs
+from tillworth.queries import inputs, sql_parts
 from tillworth.queries.customers import RFM_FEATURES_SQL, rfm_features, scorable_sql
 from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS
-from tillworth.queries.predicted import COUNTABLE_ORDERS, SCORED_CUSTOMERS, segmented_customers
+from tillworth.queries.lines import CLEAN_INVOICE_LINES_SQL
+from tillworth.queries.predicted import COUNTABLE_ORDERS, SCORED_CUSTOMERS, discounted_cltv, segmented_customers
 from tillworth.reports import validation
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 
 def _beta_ratio(a: str, b: str) -> str:
@@ -48,21 +49,21 @@ def spend_frequency_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def holdout_purchases_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly fitted purchase model against the orders of the next 24 weeks."""
-    customers = checkpoint(rfm_features(spark, data_dir))
+    customers = materialize(rfm_features(spark, data_dir))
     orders = inputs.orders(spark, data_dir)
     return validation.holdout_purchases_by_frequency(customers, fit_bgnbd(customers).model, orders, ANALYSIS_DATE)
 
 
+_LATER_SPEND = f"""
+SELECT customer_id, sum(amount / 1.01 ** month_no) AS actual
+FROM (SELECT *, 1 + floor((epoch(order_time) - epoch(TIMESTAMP '2021-06-01')) / 2627856) AS month_no
+      FROM ({COUNTABLE_ORDERS}))
+WHERE month_no BETWEEN 1 AND 6 GROUP BY ALL"""
+
 HOLDOUT_VALUE_BY_SEGMENT_SQL = f"""
-WITH dated AS (
-    SELECT *, 1 + floor((epoch(order_time) - epoch(TIMESTAMP '2021-06-01')) / 2627856) AS month_no
-    FROM ({COUNTABLE_ORDERS})),
-spent AS (
-    SELECT customer_id, sum(amount / 1.01 ** month_no) AS actual
-    FROM dated WHERE month_no BETWEEN 1 AND 6 GROUP BY ALL)
 SELECT cltv_segment, count(*) AS customers, count(actual) AS buyers, sum(cltv) AS predicted_value,
     coalesce(sum(actual), 0) AS actual_value, avg(abs(coalesce(actual, 0) - cltv)) AS mean_abs_error
-FROM ({SCORED_CUSTOMERS}) LEFT JOIN spent USING (customer_id) GROUP BY ALL"""
+FROM ({SCORED_CUSTOMERS}) LEFT JOIN ({_LATER_SPEND}) USING (customer_id) GROUP BY ALL"""
 
 
 def holdout_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,36 @@ def holdout_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.holdout_value_by_segment(scored, inputs.orders(spark, data_dir), ANALYSIS_DATE)
 
 
+HOLDOUT_GAINS_SQL = f"""
+WITH outcomes AS (
+    SELECT unnest(['predicted_value', 'past_spend']) AS ranking, coalesce(actual, 0) AS actual,
+        unnest([cltv, round(customer_value_total, 4)]) AS score
+    FROM ({SCORED_CUSTOMERS}) LEFT JOIN ({_LATER_SPEND}) USING (customer_id))
+SELECT ranking, decile, count(*) AS customers, sum(actual) AS actual_value,
+    sum(sum(actual)) OVER (PARTITION BY ranking ORDER BY decile DESC)
+        / nullif(sum(sum(actual)) OVER (PARTITION BY ranking), 0) AS cumulative_share
+FROM ({sql_parts.in_deciles("FROM outcomes", "score", "ranking")}) GROUP BY ranking, decile"""
+
+
+def holdout_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether targeting by predicted value reaches more of the next six months' spend than by past spend."""
+    return validation.holdout_gains(discounted_cltv(spark, data_dir), inputs.orders(spark, data_dir), ANALYSIS_DATE)
+
+
+PURCHASE_REGULARITY_SQL = f"""
+WITH customers AS (
+    SELECT list_sort(list(DISTINCT invoice_date::DATE)) AS days FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY customer_id),
+spaced AS (SELECT list_transform(range(1, len(days)), lambda i: days[i + 1] - days[i]) AS gaps FROM customers)
+SELECT len(gaps) + 1 AS purchase_days, count(*) AS customers, avg(list_avg(gaps)) AS mean_gap_days,
+    avg(list_stddev_samp(gaps) / list_avg(gaps)) AS mean_variation
+FROM spaced WHERE len(gaps) >= 2 GROUP BY ALL"""
+
+
+def purchase_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the web shop's customers buy at random times, as the purchase model assumes."""
+    return validation.purchase_regularity(inputs.lines(spark, data_dir))
+
+
 def penalizer_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's holdout error under four penalties."""
     return validation.penalizer_search(rfm_features(spark, data_dir), inputs.orders(spark, data_dir), ANALYSIS_DATE)

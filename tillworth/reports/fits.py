@@ -1,4 +1,4 @@
-"""Fitted parameters as tables: overall, per group, from a sample, and with their uncertainty."""
+"""What fits yield: parameters overall, per group and from a sample, and their uncertainty."""
 
 import itertools
 import statistics
@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.sampling import resample_counts, uniform_draw
 from tillworth.models import forecast
-from tillworth.models.fitting import Fit, FitError, ModelWarning, fit_all, fit_bgnbd, fit_groups, refit_resamples
+from tillworth.models.fitting import (
+    Fit,
+    FitError,
+    ModelWarning,
+    fit_all,
+    fit_bgnbd,
+    fit_groups,
+    fit_models,
+    refit_resamples,
+)
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
 from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
 from tillworth.operators.features import FEATURES
-from tillworth.operators.joins import join_null_safe
-from tillworth.runtime import checkpoint, spread
+from tillworth.operators.joins import attach_by_key, join_null_safe
+from tillworth.operators.predictive import with_segment
+from tillworth.runtime import materialize, spread
 from tillworth.sources.tables import small_frame
 
 MIN_GROUP_CUSTOMERS = 100
@@ -37,7 +47,7 @@ def fit_table(spark: SparkSession, fit: Fit) -> DataFrame:
 
 def repeat_purchase_fit(features: DataFrame) -> DataFrame:
     """The purchase model fitted to `repeat_purchase_features`, with the number of one-time buyers."""
-    features = checkpoint(features.select(*BetaGeo.inputs))
+    features = materialize(features.select(*BetaGeo.inputs))
     one_time = features.where("frequency = 0").count()
     table = fit_table(features.sparkSession, fit_bgnbd(features))
     return table.selectExpr("customers", f"bigint({one_time}) AS one_time_customers", "* EXCEPT (customers)")
@@ -47,7 +57,7 @@ def standard_errors(features: DataFrame) -> DataFrame:
     """Each parameter of both models with its standard error."""
     rows = [
         (fit.model.name, name, estimate, error)
-        for fit in fit_all(checkpoint(features.select(*FEATURES)))
+        for fit in fit_all(materialize(features.select(*FEATURES)))
         for (name, estimate), error in zip(asdict(fit.model).items(), fit.standard_errors(), strict=True)
     ]
     schema = "model string, parameter_name string, estimate double, std_error double"
@@ -58,8 +68,8 @@ def fits_by_group(features: DataFrame, by: str, min_customers: int = MIN_GROUP_C
     """Both models for each value of `by`, null included, with the group's number of customers.
 
     A group that is too small has null parameters. So has a model that fails on its group, with a warning.
+    The features are read once per pass; materialize them first.
     """
-    features = checkpoint(features.select(by, *FEATURES))
     sizes = features.groupBy(by).agg(F.count("*").alias("customers"))
     large = (row[by] for row in sizes.where(F.col("customers") >= min_customers).toLocalIterator())
     rows = []
@@ -77,10 +87,29 @@ def fits_by_group(features: DataFrame, by: str, min_customers: int = MIN_GROUP_C
     return join_null_safe(sizes, small_frame(features.sparkSession, rows, schema), [by], "left")
 
 
+def cltv_under_group_models(features: DataFrame, by: str, min_customers: int = MIN_GROUP_CUSTOMERS) -> DataFrame:
+    """Each customer's value under their own group's models, segmented over all customers.
+
+    Where a group has no fitted pair, `own_models` is false and the models of all customers stand in.
+    """
+    features = materialize(features)
+    own = fits_by_group(features, by, min_customers).dropna(subset=_PARAMETERS)
+    pairs = own.select(
+        by,
+        F.struct(*BetaGeo.parameter_names()).alias("purchases"),
+        F.struct(*GammaGamma.parameter_names()).alias("spend"),
+    )
+    overall = fit_models(features)._asdict()
+    chosen = {name: F.coalesce(name, forecast.model_array([model])[0]) for name, model in overall.items()}
+    matched = attach_by_key(features, pairs, [by], "left").withColumns({"own_models": F.isnotnull("spend"), **chosen})
+    valued = forecast.discounted_cltv(matched, "purchases", "spend")
+    return with_segment(valued.select("customer_id", by, "own_models", "cltv"))
+
+
 def fit_on_sample(features: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Both models fitted to a random share of the customers, which their ids and the seed decide."""
     chosen = uniform_draw(F.lit(seed), F.col("customer_id")) < fraction
-    fits = fit_all(checkpoint(features.where(chosen).select(*FEATURES)))
+    fits = fit_all(materialize(features.where(chosen).select(*FEATURES)))
     row = (features.count(), fits[0].customers, *(value for fit in fits for value in astuple(fit.model)))
     return small_frame(features.sparkSession, [row], f"customers long, sample_rows long, {_PARAMETER_FIELDS}")
 
@@ -107,10 +136,10 @@ def bootstrap_total_cltv(features: DataFrame, resamples: int = 100, seed: int =
 
     A resample is a weight per customer rather than a copy of the table, and all refits share their passes.
     """
-    features = checkpoint(features.select(F.xxhash64("customer_id").alias("key"), *FEATURES))
+    features = materialize(features.select(F.xxhash64("customer_id").alias("key"), *FEATURES))
     fits = fit_all(features)
     draws = resample_counts(F.col("key"), resamples, seed).alias("draws")
-    refits = refit_resamples(checkpoint(spread(features).select(*FEATURES, draws)), "draws", resamples, fits)
+    refits = refit_resamples(materialize(spread(features).select(*FEATURES, draws)), "draws", resamples, fits)
     candidates = [ValueModels(*(fit.model for fit in pair)) for pair in [fits, *refits]]
     total, *totals = total_cltv_under(features, candidates)
     row = (fits[0].customers, resamples, total, statistics.stdev(totals))

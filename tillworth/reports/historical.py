@@ -20,8 +20,8 @@ from tillworth.operators.outliers import OUTER_PERCENTILES, Limits, cap_outliers
 from tillworth.operators.profiling import stack_numbers
 from tillworth.operators.quantiles import grouped_quantiles
 from tillworth.operators.ranking import top_k
-from tillworth.operators.segments import quantile_segment, segment_summary
-from tillworth.runtime import checkpoint
+from tillworth.operators.segments import segment_summary, with_deciles
+from tillworth.runtime import materialize
 
 
 def top_customers(valued: DataFrame, k: int = 5) -> DataFrame:
@@ -36,12 +36,11 @@ def summarise_segments(valued: DataFrame) -> DataFrame:
 
 def decile_concentration(valued: DataFrame) -> DataFrame:
     """The share of revenue and of lifetime value that rests on each tenth of the customers."""
-    deciles = [str(number) for number in range(1, 11)]
-    ranked = quantile_segment(valued.where("cltv IS NOT NULL"), "cltv", deciles, "decile", strict=False)
+    ranked = with_deciles(valued.where("cltv IS NOT NULL"), {"decile": "cltv"})
     totals = ranked.selectExpr("sum(total_price) AS all_revenue", "sum(cltv) AS all_cltv")
     return (
         attach_globals(ranked, totals)
-        .groupBy(F.col("decile").cast("int"))
+        .groupBy("decile")
         .agg(
             F.count("*").alias("customers"),
             F.min("cltv").alias("min_cltv"),
@@ -73,7 +72,7 @@ def segment_top_products(lines: DataFrame, valued: DataFrame, k: int = 10) -> Da
 
 def cltv_by_country(lines: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFrame:
     """Customers valued and segmented against their own country's size, churn and quartiles."""
-    totals = checkpoint(customer_totals(clean_lines(lines), within=["country"]).drop("total_unit"))
+    totals = materialize(customer_totals(clean_lines(lines), within=["country"]).drop("total_unit"))
     return value_customers_within(totals, ["country"], profit_rate).select(
         "country", "customer_id", "total_transaction", "total_price", "churn_rate", "cltv", "segment"
     )

@@ -25,7 +25,7 @@ from tillworth.operators.segments import (
     segment_cuts,
     segment_summary,
 )
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 HORIZON_WEEKS = (1, 12, 24)
 
@@ -90,6 +90,23 @@ def cltv_by_category(scored: DataFrame, categories: str = "interested_in_categor
     return interests.groupBy("category", "cltv_segment").agg(*_audience())
 
 
+def acquisition_cohorts(features: DataFrame, models: ValueModels) -> DataFrame:
+    """Per year of first order and channel: who is still active, and their past and predicted value.
+
+    `features` must carry `first_order_date` and `order_channel`.
+    """
+    first_year = F.year(F.col("first_order_date").cast("date")).alias("first_order_year")
+    return (
+        with_cltv(features, models)
+        .groupBy(first_year, "order_channel")
+        .agg(
+            *_audience(),
+            F.sum(forecast.probability_alive(models.purchases)).alias("expected_active"),
+            F.expr("avg(frequency * monetary_cltv_avg) AS mean_past_spend"),
+        )
+    )
+
+
 def period_forecast(scored: DataFrame, models: ValueModels, periods: Sequence[int], weeks: float) -> DataFrame:
     """Each segment's expected orders and revenue in each `period` of so many weeks, counted from 1."""
     numbers = F.expr(f"cast(array({', '.join(map(str, periods))}) AS array<int>)")
@@ -133,7 +150,7 @@ def cltv_scenarios(
         (F.col("worth") * forecast.discounted_purchases(months, percent / 100)).alias(name)
         for (months, percent), name in names.items()
     ]
-    values = checkpoint(monthly.withColumn("worth", worth).select(present_values))
+    values = materialize(monthly.withColumn("worth", worth).select(present_values))
     cuts = segment_cuts(values, values.columns, strict=False)
     segments = {name: segment_by_cuts(name, cuts[name]) for name in values.columns}
 
@@ -156,7 +173,7 @@ def past_against_predicted(assessed: DataFrame, models: ValueModels) -> DataFram
     payers = blank_rejected(assessed.where("order_num_total > 0 AND customer_value_total > 0"))
     spend = money(F.col("customer_value_total")).alias("spend")
     return (
-        checkpoint(with_cltv(payers, models).select(spend, "cltv"))
+        materialize(with_cltv(payers, models).select(spend, "cltv"))
         .transform(quantile_segment, "spend", out="historical_segment", strict=False)
         .transform(quantile_segment, "cltv", out="predicted_segment")
         .fillna({"predicted_segment": NO_SEGMENT})

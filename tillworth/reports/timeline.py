@@ -16,7 +16,7 @@ from tillworth.operators.historical import (
 )
 from tillworth.operators.lines import clean_lines
 from tillworth.operators.segments import NO_SEGMENT, segment_by_cuts, segment_cuts
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 
 
 def _invoice_month() -> Column:
@@ -29,7 +29,7 @@ def yearly_segment_migration(lines: DataFrame, first_year_start: date) -> DataFr
     start, middle, end = (F.add_months(F.lit(first_year_start), months) for months in (0, 12, 24))
     day = F.col("invoice_date").cast("date")
     dated = clean_lines(lines).where((day >= start) & (day < end)).withColumn("year", (day >= middle).cast("int"))
-    totals = checkpoint(customer_totals(dated, within=["year"]).drop("total_unit"))
+    totals = materialize(customer_totals(dated, within=["year"]).drop("total_unit"))
     valued = value_metrics(with_rates(totals, ["year"]))
     by_year = valued.selectExpr(
         "customer_id",
@@ -107,7 +107,7 @@ def monthly_snapshots(lines: DataFrame, profit_rate: float = PROFIT_RATE, month:
     clean = clean_lines(lines)
     if month:
         clean = clean.where(_invoice_month() <= month)
-    running = checkpoint(_running_totals(clean))
+    running = materialize(_running_totals(clean))
 
     # The calendar bounds this list: there are fewer than 120,000 months.
     months = sorted(row.month for row in running.select("month").distinct().collect())

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworth.functions.dates import DAYS_PER_WEEK, is_within, period_number
+from tillworth.functions.numbers import money
 from tillworth.models import forecast
 from tillworth.models.fitting import Request, fit_all, fit_groups, require_fit
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
 from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
 from tillworth.operators.lines import clean_lines
 from tillworth.operators.orders import countable_orders
-from tillworth.runtime import checkpoint
+from tillworth.operators.segments import with_deciles
+from tillworth.runtime import materialize
 from tillworth.sources.tables import small_frame
 
 HOLDOUT_WEEKS = 24
@@ -83,16 +85,22 @@ def holdout_purchases_by_frequency(
     )
 
 
-def holdout_value_by_segment(
-    scored: DataFrame, orders: DataFrame, start: date, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
+def _with_later_spend(
+    scored: DataFrame, orders: DataFrame, start: date, months: int, discount_rate: float
 ) -> DataFrame:
-    """Predicted against actual discounted spend in the months from `start`, by predicted segment."""
+    """Add each customer's `actual` orders in the months from `start` and what they `spent`, discounted."""
     weeks = forecast.PERIODS_PER_MONTH["W"]
     later, month = _orders_within(orders, start, months * weeks), period_number(start, F.col("order_time"), weeks)
     spent = F.sum(F.col("amount") / F.pow(1 + discount_rate, month)).alias("spent")
+    return _with_holdout(scored, later, spent).fillna({"spent": 0})
+
+
+def holdout_value_by_segment(
+    scored: DataFrame, orders: DataFrame, start: date, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
+) -> DataFrame:
+    """Predicted against actual discounted spend in the months from `start`, by predicted segment."""
     return (
-        _with_holdout(scored, later, spent)
-        .fillna({"spent": 0})
+        _with_later_spend(scored, orders, start, months, discount_rate)
         .groupBy("cltv_segment")
         .agg(
             F.count("*").alias("customers"),
@@ -104,6 +112,30 @@ def holdout_value_by_segment(
     )
 
 
+def holdout_gains(
+    valued: DataFrame, orders: DataFrame, start: date, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
+) -> DataFrame:
+    """How much of the later spend is reached by targeting customers from the top decile down.
+
+    Customers are ranked both by predicted value and by past spend, which is the rule the models must beat.
+    """
+    outcomes = materialize(
+        _with_later_spend(valued, orders, start, months, discount_rate).select(
+            "cltv", money(F.expr("frequency * monetary_cltv_avg")).alias("earlier"), "spent"
+        )
+    )
+    rankings = {"predicted_value": "cltv", "past_spend": "earlier"}
+    ranking = Window.partitionBy("ranking")
+    reached = F.sum("actual_value").over(ranking.orderBy(F.desc("decile")))
+    return (
+        with_deciles(outcomes, rankings)
+        .unpivot("spent", list(rankings), "ranking", "decile")
+        .groupBy("ranking", "decile")
+        .agg(F.count("*").alias("customers"), F.sum("spent").alias("actual_value"))
+        .withColumn("cumulative_share", F.try_divide(reached, F.sum("actual_value").over(ranking)))
+    )
+
+
 def penalizer_search(
     features: DataFrame,
     orders: DataFrame,
@@ -115,7 +147,7 @@ def penalizer_search(
 
     All fits share their passes, and one more pass scores them all.
     """
-    features = checkpoint(features)
+    features = materialize(features)
     fits = fit_all(features, [Request(kind, 10.0**power) for power in exponents for kind in (BetaGeo, GammaGamma)])
     candidates = [ValueModels(purchases.model, spend.model) for purchases, spend in itertools.batched(fits, 2)]
 
@@ -136,12 +168,41 @@ def penalizer_search(
     )
 
 
+def _purchase_days(lines: DataFrame) -> DataFrame:
+    """One row per customer and day with a clean line, so the calendar bounds any customer's rows."""
+    return clean_lines(lines).selectExpr("customer_id", "date(invoice_date) AS day").distinct()
+
+
+def purchase_regularity(lines: DataFrame) -> DataFrame:
+    """How evenly customers space their purchases, by their number of purchase days from three up.
+
+    `mean_variation` averages each customer's deviation of gaps divided by their mean gap. The purchase
+    model assumes random timing, for which it approaches 1; far lower values mean habitual buying.
+    """
+    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    customers = (
+        _purchase_days(lines)
+        .withColumn("gap", F.date_diff("day", previous))
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("purchase_days"), F.avg("gap").alias("gap"), F.stddev("gap").alias("deviation"))
+    )
+    return (
+        customers.where("purchase_days >= 3")
+        .groupBy("purchase_days")
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg("gap").alias("mean_gap_days"),
+            F.expr("avg(deviation / gap) AS mean_variation"),
+        )
+    )
+
+
 def _purchase_histories(lines: DataFrame, cut_offs: Sequence[date], weeks: int) -> DataFrame:
     """Per cut-off and customer: features from the purchase days before it, and the `actual` days after."""
-    days = clean_lines(lines).selectExpr("customer_id", "date(invoice_date) AS day").distinct()
     earlier = "if(offset < 0, offset, NULL)"
     return (
-        days.withColumn("cut_off", F.explode(F.lit(sorted(set(cut_offs)))))
+        _purchase_days(lines)
+        .withColumn("cut_off", F.explode(F.lit(sorted(set(cut_offs)))))
         .withColumn("offset", F.date_diff("day", "cut_off"))
         .where(F.col("offset") < weeks * DAYS_PER_WEEK)
         .groupBy("cut_off", "customer_id")
@@ -160,7 +221,7 @@ def rolling_backtest(lines: DataFrame, cut_offs: Sequence[date], weeks: int = 12
 
     The lines are scanned once, and the fits of all cut-offs share their passes.
     """
-    histories = checkpoint(_purchase_histories(lines, cut_offs, weeks))
+    histories = materialize(_purchase_histories(lines, cut_offs, weeks))
     results = {cut_off: (cut_off, 0, 0.0, 0, None) for cut_off in cut_offs}
     if tested := [row.cut_off for row in histories.select("cut_off").distinct().collect()]:
         request = Request(BetaGeo, BetaGeo.default_penalizer)

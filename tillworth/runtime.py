@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworth.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -38,20 +40,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str = "run") -> str:
-    """A new, unused path in the shared folder."""
+    """A new path in the shared folder for results that have no other home."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, so that later passes survive the loss of executors."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint()
+@functools.cache
+def _staging_root(spark: SparkSession, shared: str) -> str:
+    return files.make_temporary_folder(spark, shared, prefix="staging")
+
+
+def staging_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder for an intermediate table, which lasts until Spark shuts down."""
+    return f"{_staging_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a Parquet table in the shared folder, for work that passes over it repeatedly.
+
+    Unlike a cache, the table survives the loss of executors, and each pass reads only the columns it needs.
+    """
+    spark, path = df.sparkSession, staging_folder(df.sparkSession)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint before heavy per-row work.
+    """Give every core a share of a stored table before heavy per-row work.
 
     An input that already has enough partitions is not shuffled.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworth.operators.joins import matching
-from tillworth.runtime import scratch_folder
+from tillworth.runtime import staging_folder
 from tillworth.sources import files
 from tillworth.sources.tables import SUCCESS_MARKER, write_table
 
@@ -125,7 +125,7 @@ def split_by_period(df: DataFrame, period: Column) -> Iterator[tuple[date, DataF
     `df` is staged by period in one pass, so reading one period does not scan the others.
     """
     spark = df.sparkSession
-    staging = scratch_folder(spark, "periods")
+    staging = staging_folder(spark)
     df.withColumn("period", period).write.parquet(staging, partitionBy="period")
     for folder in files.folders(spark, staging):
         start = date.fromisoformat(folder.removeprefix("period="))

@@ -1,7 +1,8 @@
-"""Markers and small JSON documents on whatever file system Spark is configured for."""
+"""Folders, markers and small JSON documents on whatever file system Spark is configured for."""
 
 import json
 import re
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -38,6 +39,15 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or ())
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new, uniquely named folder in `parent`. That folder alone is removed when Spark shuts down."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small document; dates become ISO text."""
     text = json.dumps(document, indent=2, default=str)

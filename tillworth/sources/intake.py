@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworth.runtime import checkpoint
+from tillworth.runtime import materialize
 from tillworth.sources.tables import small_frame
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -28,8 +28,8 @@ class Intake:
     columns: Sequence[str]
 
     def parsed_once(self) -> Self:
-        """The same intake from a checkpoint, for callers that want more than one view."""
-        return replace(self, rows=checkpoint(self.rows))
+        """The same intake, materialized, for callers that want more than one view."""
+        return replace(self, rows=materialize(self.rows))
 
     def accepted(self) -> DataFrame:
         """The typed records."""

@@ -14,7 +14,7 @@ from tillworth.operators.outliers import Limits
 from tillworth.operators.predictive import with_cltv
 from tillworth.operators.segments import segment_by_cuts, segment_cuts
 from tillworth.operators.versions import latest_updates
-from tillworth.runtime import checkpoint, run_together
+from tillworth.runtime import materialize, run_together
 from tillworth.sources import files
 from tillworth.sources.batches import BatchLog, KeyedTable
 from tillworth.sources.customer_csv import parse_exports
@@ -36,8 +36,13 @@ def stream_export_load(export_stream: DataFrame, output: str, every: str | None
     logs = {table: BatchLog(spark, f"{output}/{table}", rows.schema) for table, rows in tables.items()}
 
     def apply_batch(name: str, exports: DataFrame) -> None:
-        batch = _export_tables(parse_exports(exports).parsed_once())
-        run_together(spark, *(partial(logs[table].append, name, rows) for table, rows in batch.items()))
+        intake = parse_exports(exports)
+        intake.rows.persist()
+        try:
+            batch = _export_tables(intake)
+            run_together(spark, *(partial(logs[table].append, name, rows) for table, rows in batch.items()))
+        finally:
+            intake.rows.unpersist()
 
     consume(export_stream, output, apply_batch, every)
     return logs["file_ledger"].read()
@@ -49,7 +54,7 @@ def _frozen_basis(customers: DataFrame, models: ValueModels, analysis_date: date
     if basis is None:
         limits = customer_limits(customers)
         scores = with_cltv(accepted(assess_customers(customers, analysis_date, limits)), models)
-        basis = {"limits": limits, "cuts": segment_cuts(checkpoint(scores.select("cltv")), ["cltv"])["cltv"]}
+        basis = {"limits": limits, "cuts": segment_cuts(materialize(scores.select("cltv")), ["cltv"])["cltv"]}
         files.write_json(customers.sparkSession, path, basis)
     return basis
 
