@@ -4,6 +4,7 @@ from tests.comparing import assert_matches_sql
 from tillworth.cli import JOBS, main
 from tillworth.queries.historical import HISTORICAL_CLTV_SQL
 from tillworth.queries.lines import TABLE_SHAPE_SQL
+from tillworth.queries.streams import STREAM_WEEKLY_CHANNEL_SALES_SQL
 
 
 @pytest.mark.parametrize("command", [*JOBS, "query"])
@@ -26,6 +27,12 @@ def test_models_fitted_by_one_command_are_scored_by_another(spark, small_tables,
     assert spark.read.parquet(f"{output}/predictive_cltv").select("cltv_segment").distinct().count() == 4
 
 
+def test_the_state_of_a_stream_can_be_stored_as_a_plain_table(spark, small_tables, output):
+    feed = f"{small_tables}/channel_orders.parquet"
+    main(["stream-weekly-sales", "--order-stream", feed, "--output", output, "--store-result"])
+    assert_matches_sql(spark.read.parquet(f"{output}/result"), STREAM_WEEKLY_CHANNEL_SALES_SQL, small_tables)
+
+
 def test_a_query_is_shown_or_stored(spark, small_tables, output, capsys):
     main(["query", "table_shape", "--data", small_tables])
     assert "row_count" in capsys.readouterr().out

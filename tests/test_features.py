@@ -40,6 +40,11 @@ def test_the_analysis_date_defaults_to_two_days_after_the_latest_order(spark):
     assert_rows(rfm_features(customers), [("c1", 26 / 7, 4.0, 3, 10.0)])
 
 
+def test_a_placeholder_date_at_the_end_of_the_calendar_does_not_stop_the_job(spark):
+    customers = frame(spark, [customer(first="9999-12-26", last="9999-12-31")], CUSTOMERS)
+    assert_rows(rfm_features(customers), [("c1", 5 / 7, 1.0, 3, 10.0)])
+
+
 def test_a_rejected_customer_gets_the_first_reason_that_applies(spark):
     rows = [
         customer("missing_number", spend=nan, first="unknown"),

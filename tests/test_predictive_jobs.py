@@ -111,7 +111,7 @@ def test_the_historical_report_resumes_with_its_finished_tables(spark, small_tab
         stored = spark.read.parquet(f"{output}/{name}")
         assert stored.count() == row_count
         assert_matches_sql(stored, (vars(lines) | vars(historical))[f"{name.upper()}_SQL"], small_tables)
-    with pytest.raises(ValueError, match="other input files or settings"):
+    with pytest.raises(ValueError, match="other inputs or settings"):
         report_runs.run_historical_report(table, output, profit_rate=0.5)
 
 

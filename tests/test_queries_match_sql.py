@@ -45,6 +45,7 @@ ODD_ROWS = {
         customer("infinite", orders=inf, spend=-inf),
         customer("not a number", orders=nan),
         customer("halves", orders=1.5, order_num_total_ever_offline=1.5),
+        customer("absurd", orders=-1e300, first="0001-01-01"),
         customer("idle", orders=0.0, spend=0.0),
         customer("unknown count", orders=None, spend=0.0),
         customer("lists", interested_in_categories_12='[ a,a , ,"b",\tc,d\ne]'),
@@ -57,6 +58,7 @@ ODD_ROWS = {
         update(9004, "2021-06-10", "twin2", is_deleted=True),
         update(9005, "2021-06-10", "twin2", spend=99.0),
         update(9006, "2021-06-10", "stranger", is_deleted=True) | customer("stranger"),
+        update(-1, "0001-01-01", "twin4"),
         update(9007, "2021-06-10", "twin3"),
         update(9008, "2021-06-20", "twin3", orders=None),
     ],

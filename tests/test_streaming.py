@@ -8,6 +8,7 @@ import pytest
 from tests.building import rows_of, write_parquet
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.stopping import stopped_while_writing
+from tillworth.models.parameters import GammaGamma
 from tillworth.queries import inputs, streams
 from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS, TABLES
 from tillworth.queries.lines import CLEAN_INVOICE_LINES_SQL
@@ -69,10 +70,13 @@ def test_forecast_tracking(run_with_a_stop, small_tables, known):
     assert_matches_sql(tracked, streams.STREAM_FORECAST_TRACKING_SQL, small_tables)
 
 
-def test_update_scoring(run_with_a_stop, small_tables, known):
+def test_update_scoring(spark, run_with_a_stop, small_tables, known, output):
     job = partial(customers.stream_update_scoring, **known)
     scores = run_with_a_stop(job, "customer_updates", "scores", redeliver=True)
     assert_matches_sql(scores, streams.STREAM_SCORE_CUSTOMER_UPDATES_SQL, small_tables)
+    other_models = SAVED_MODELS._replace(spend=GammaGamma(1, 2, 3))
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        job(inputs.stream(spark, small_tables, "customer_updates"), output=output, models=other_models)
 
 
 def test_export_load(spark, run_with_a_stop, small_tables, output):

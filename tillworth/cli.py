@@ -10,6 +10,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,6 +108,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         else:
             shown = "" if parameter.default is None else f" (default: {parameter.default})"
             parser.add_argument(flag, default=parameter.default, type=convert, help=text + shown)
+    parser.add_argument("--store-result", action="store_true", help="also store what the job returns as OUTPUT/result")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -133,6 +135,13 @@ def _run_query(spark: SparkSession, name: str, data: str, output: str | None) ->
         result.show()
 
 
+def _run_job(spark: SparkSession, job: Callable[..., DataFrame], store_result: bool, **options: Any) -> None:
+    opened = {name: _INPUTS[name][0](spark, path) for name, path in options.items() if name in _INPUTS}
+    result = job(**options | opened)
+    if store_result:
+        publish(options["output"], result=result)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv`, or else the process's arguments, name."""
     options = vars(build_parser().parse_args(argv))
@@ -141,5 +150,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if command == "query":
         _run_query(spark, **options)
     else:
-        opened = {name: _INPUTS[name][0](spark, path) for name, path in options.items() if name in _INPUTS}
-        JOBS[command](**options | opened)
+        _run_job(spark, JOBS[command], **options)

@@ -1,5 +1,6 @@
 """Wall-clock date arithmetic. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """An array literal of dates. Unlike `lit`, it takes any year and may be empty."""
+    return F.expr(f"cast(array({', '.join(repr(day.isoformat()) for day in days)}) AS array<date>)")
+
+
 def parse_timestamp(text: Column, strict: bool = False) -> Column:
     """Read `yyyy-MM-dd`, optionally followed by ` HH:mm:ss`. Any other text is null, or an error if `strict`."""
     parsed = F.when(text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))

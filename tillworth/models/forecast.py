@@ -2,15 +2,6 @@
 
 Wherever a model is taken, it can also be the name of a struct column that holds its parameters, so
 that rows of different groups, penalties or resamples are scored by their own models in one pass.
-
-With x orders, age T, z = t / (alpha + T + t) and c = a + b + x - 1, the purchases that BG/NBD expects
-of an active customer within t are
-
-    c * (1 - (1-z)^(a-1)) / (a-1)  -  (a+b-1-r) * z * (1-z)^(a-1) * S(z)
-
-where S is a series that starts at 1 and whose k-th ratio is z * (a+b-r+k)(a+k) / ((a+b+x+k)(k+2)).
-This is the published hypergeometric formula after Euler's transformation, with its first term taken
-out; unlike the original it stays finite for large x, at a = 1 and at c = 0.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.numbers import sql_double
 from tillworth.models.parameters import BetaGeo, GammaGamma, Model, ValueModels
+from tillworth.models.purchase_series import with_active_purchases
 
 MONTHS = 6
 DISCOUNT_RATE = 0.01
@@ -29,12 +21,6 @@ PERIODS_PER_MONTH = {"H": 720, "D": 30, "W": 4.345, "M": 1}
 # A month of expected sales, in weeks.
 WEEKS_PER_SALES_MONTH = 4
 
-# Spark compiles written-out arithmetic but interprets loops, which is some 25 times slower. So the
-# first terms of the series are written out, and a loop adds more only on the rows that need them.
-_COMPILED_TERMS = 16
-# The series is cut off where its terms fall below e to the minus this power.
-_LOG_PRECISION = 34
-
 
 def _parameters(model: Model | str, kind: type[Model]) -> list[str]:
     if isinstance(model, str):
@@ -72,51 +58,9 @@ def probability_alive(model: BetaGeo | str) -> Column:
     return F.expr(_alive(model))
 
 
-def _series_ratio(k: str) -> str:
-    """The ratio of the series' term k + 1 to its term k, without the factor z."""
-    return f"(_top + {k}) * (_a + {k}) / ((_bottom + {k}) * (2D + {k}))"
-
-
-def _active_purchases(z: str) -> str:
-    """The formula above for the column `z`. The series is folded from its last term."""
-    last_term = f"greatest({_COMPILED_TERMS}, ceil(_decay_needed / -ln({z})))"
-    series = f"""if({z} <= _compiled_reach, 1D, aggregate(
-        cast(sequence({last_term}, {_COMPILED_TERMS}, -1) AS array<double>),
-        1D, (_rest, _k) -> 1D + {_series_ratio("_k")} * {z} * _rest))"""
-    for k in reversed(range(_COMPILED_TERMS)):
-        series = f"(1D + _ratio{k} * {z} * {series})"
-    exponent = f"(_a - 1) * log1p(-{z})"
-    leading = f"if(_a = 1, -log1p(-{z}), expm1({exponent}) / (1 - _a))"
-    return f"(_bottom - 1) * {leading} - (_top - 1) * {z} * exp({exponent}) * {series}"
-
-
-def _weighted_purchases(
-    df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str], weight: str
-) -> DataFrame:
-    """Add an active customer's expected purchases within each horizon, times the SQL expression `weight`.
-
-    What the horizons share is computed once per row, in helper columns.
-    """
-    r, alpha, a, b = _parameters(model, BetaGeo)
-    basics = {"_a": a, "_top": f"{a} + {b} - {r}", "_bottom": f"{a} + {b} + frequency", "_span": f"{alpha} + t_weekly"}
-    ratios = {f"_ratio{k}": _series_ratio(f"{k}D") for k in range(_COMPILED_TERMS)}
-    # Beyond the compiled terms a ratio exceeds 1 only for large a or r, which the margin allows for.
-    margin = f"3 * greatest(_a - 2, 0) + greatest({r} - {2 * _COMPILED_TERMS}, 0)"
-    decay = {"_decay_needed": f"{_LOG_PRECISION} + {margin} + ln(abs({' * '.join(ratios)}) + 1e-300D)"}
-    arguments, results = {"_weight": weight, "_compiled_reach": f"exp(-_decay_needed / {_COMPILED_TERMS})"}, {}
-    for index, (name, horizon) in enumerate(horizons.items()):
-        t = f"double({horizon})" if isinstance(horizon, str) else sql_double(horizon)
-        arguments[f"_z{index}"] = f"{t} / (_span + {t})"
-        results[name] = F.expr(f"_weight * ({_active_purchases(f'_z{index}')})")
-
-    for helpers in (basics, ratios, decay, arguments):
-        df = df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items()))
-    return df.withColumns(results).drop(*basics, *ratios, *decay, *arguments)
-
-
 def purchases_if_alive(df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str]) -> DataFrame:
     """Like `expected_purchases`, supposing that the customer is still active."""
-    return _weighted_purchases(df, model, horizons, "1D")
+    return with_active_purchases(df, _parameters(model, BetaGeo), horizons)
 
 
 def expected_purchases(df: DataFrame, model: BetaGeo | str, horizons: Mapping[str, float | str]) -> DataFrame:
@@ -124,7 +68,7 @@ def expected_purchases(df: DataFrame, model: BetaGeo | str, horizons: Mapping[st
 
     A horizon is a number or an SQL expression, in the time unit of the features.
     """
-    return _weighted_purchases(df, model, horizons, _alive(model))
+    return with_active_purchases(df, _parameters(model, BetaGeo), horizons, weight=_alive(model))
 
 
 def expected_sales(df: DataFrame, model: BetaGeo | str, months: Sequence[int] = (3, 6)) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.functions.dates import wall_clock, weeks_between
-from tillworth.operators.customers import default_analysis_date, standardise_customers
+from tillworth.operators.customers import derive_analysis_date, standardise_customers
 from tillworth.operators.historical import customer_totals
 from tillworth.operators.lines import clean_lines
 from tillworth.operators.outliers import Limits, cap_outliers, outlier_limits
@@ -25,16 +25,20 @@ FEATURES = ("recency_cltv_week", "t_weekly", "frequency", "monetary_cltv_avg")
 _REJECTION = """CASE
     WHEN order_num_total IS NULL OR customer_value_total IS NULL THEN 'missing_number'
     WHEN recency_cltv_week IS NULL THEN 'bad_date'
-    WHEN frequency IS DISTINCT FROM order_num_total THEN 'fractional_orders'
-    WHEN frequency <= 1 THEN 'not_repeat'
+    WHEN order_num_total % 1 <> 0 THEN 'fractional_orders'
+    WHEN order_num_total <= 1 THEN 'not_repeat'
     WHEN monetary_cltv_avg <= 0 THEN 'no_spend'
     WHEN recency_cltv_week < 0 OR recency_cltv_week > t_weekly THEN 'dates_out_of_order'
+    WHEN frequency IS NULL THEN 'missing_number'
 END"""
 
 
 def _analysis_moment(summaries: DataFrame, analysis_date: date | None) -> Column:
-    day = analysis_date or default_analysis_date(summaries)
-    return wall_clock(day) if day else F.lit(None).cast("timestamp_ntz")
+    if analysis_date:
+        return wall_clock(analysis_date)
+    # Fetched as text, because a placeholder order date of 9999-12-31 leads beyond Python's calendar.
+    (day,) = derive_analysis_date(summaries).selectExpr("string(analysis_date)").first()
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def _assess(summaries: DataFrame, analysis_date: date | None) -> DataFrame:

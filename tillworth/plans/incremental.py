@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.functions.dates import period_start, wall_clock
+from tillworth.functions.dates import date_array, period_start, wall_clock
 from tillworth.functions.numbers import sql_double
 from tillworth.operators.historical import METRICS, PROFIT_RATE, value_customers
 from tillworth.operators.orders import add_orders, closing_summaries, opening_summaries
@@ -16,7 +16,7 @@ from tillworth.plans.stores import InvoiceTotals, OrderLedger, invoice_rollup
 from tillworth.runtime import run_together
 from tillworth.sources.batches import BatchLog, KeyedTable, split_by_period
 from tillworth.sources.schemas import CUSTOMER_UPDATES
-from tillworth.sources.tables import publish
+from tillworth.sources.tables import claim_output, publish
 
 _OPENING_BATCH = "opening"
 _LOAD_LOG = """load_start date, clean_lines long, touched_customers long, customers long, invoices long,
@@ -32,8 +32,8 @@ def _new_batches(
     """
     digests = feed.groupBy(period).agg(F.sum(F.xxhash64(key).cast("decimal(28, 0)"))).collect()
     names = {start: f"{start}_{int(digest) % 2**64:016x}" for start, digest in digests}
-    pending = [start for start, name in names.items() if name not in applied]
-    for start, rows in split_by_period(feed.where(period.isin(pending)), period):
+    pending = date_array(start for start, name in names.items() if name not in applied)
+    for start, rows in split_by_period(feed.where(F.array_contains(pending, period)), period):
         yield names[start], rows
 
 
@@ -104,7 +104,7 @@ def _new_loads(store: InvoiceTotals, lines: DataFrame, period: str) -> Iterator[
     lines = lines.withColumn("load", period_start(loaded_at, period))
     if logged := store.invoices.names:
         applied_until = wall_clock(store.invoices.read(logged[-1:]).agg(F.max(loaded_at)).first()[0])
-        known = F.col("load").isin(*{_load_start(name) for name in logged})
+        known = F.array_contains(date_array(map(_load_start, logged)), F.col("load"))
         if overtaken := lines.where((loaded_at <= applied_until) & ~known).select("load").first():
             raise ValueError(f"the load of {overtaken.load} is older than loads that are already applied")
         lines = lines.where(loaded_at > applied_until)
@@ -123,6 +123,7 @@ def run_incremental_historical(
     An unknown load older than that is an error. Returns the log of the state after each load.
     """
     spark = lines.sparkSession
+    claim_output(spark, output, profit_rate=profit_rate, period=period)
     store = InvoiceTotals(spark, output, batches_per_snapshot=1)
     log = BatchLog(spark, f"{output}/load_log", _LOAD_LOG)
 

@@ -22,7 +22,7 @@ from tillworth.reports.validation import frequency_calibration
 from tillworth.runtime import materialize, run_together
 from tillworth.sources import files
 from tillworth.sources.schemas import CUSTOMER_MEASURES
-from tillworth.sources.tables import COMPLETE_MARKER, is_written, small_frame, write_table
+from tillworth.sources.tables import COMPLETE_MARKER, claim_output, is_written, small_frame, write_table
 
 
 class ReportRun:
@@ -35,12 +35,7 @@ class ReportRun:
     def __init__(self, source: DataFrame, output: str, **settings: object) -> None:
         self.spark, self._output, self.tables = source.sparkSession, output, {}
         listing = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
-        identity = {"input_files": listing} | {name: str(value) for name, value in settings.items()}
-        recorded = files.read_json(self.spark, f"{output}/_RUN")
-        if recorded is None:
-            files.write_json(self.spark, f"{output}/_RUN", identity)
-        elif recorded != identity:
-            raise ValueError(f"{output} belongs to a run with other input files or settings: {recorded}")
+        claim_output(self.spark, output, input_files=listing, **settings)
 
     def is_finished(self, table: str) -> bool:
         """Whether this or an earlier attempt has written the table."""

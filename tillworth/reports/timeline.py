@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworth.functions.dates import period_start
+from tillworth.functions.dates import date_array, period_start
 from tillworth.functions.numbers import money
 from tillworth.operators.historical import (
     PROFIT_RATE,
@@ -111,7 +111,7 @@ def monthly_snapshots(lines: DataFrame, profit_rate: float = PROFIT_RATE, month:
 
     # The calendar bounds this list: there are fewer than 120,000 months.
     months = sorted(row.month for row in running.select("month").distinct().collect())
-    calendar = F.expr(f"cast(array({', '.join(repr(str(each)) for each in months)}) AS array<date>)")
+    calendar = date_array(months)
     first = F.array_position(calendar, F.col("month"))
     after = F.coalesce(F.array_position(calendar, F.col("next_month")), F.lit(len(months) + 1))
     totals = running.withColumn("snapshot_month", F.explode(F.slice(calendar, first, after - first)))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillworth.operators.joins import matching
 from tillworth.runtime import staging_folder
 from tillworth.sources import files
-from tillworth.sources.tables import SUCCESS_MARKER, write_table
+from tillworth.sources.tables import SUCCESS_MARKER, as_schema, small_frame, write_table
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -43,8 +43,9 @@ class BatchLog:
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches; by default, of all."""
         paths = [self._paths[name] for name in (self.names if names is None else names)]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def before(self, name: str) -> DataFrame:
         """The rows of the batches older than the named one."""
@@ -68,7 +69,7 @@ class KeyedTable:
         keys: Sequence[str],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = as_schema(schema)
         self._log = BatchLog(spark, folder, StructType([*self._schema]).add("_version", "long"))
         self._keys, self._batches_per_snapshot = list(keys), batches_per_snapshot
 

@@ -48,9 +48,14 @@ def stream_table(
     return reader.parquet(path).selectExpr(*schema.names)
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema given either as itself or as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few rows, such as fitted parameters, that is part of the plan and needs no tasks."""
-    declared = StructType.fromDDL(schema)
+    declared = as_schema(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
     return spark.createDataFrame(pa.table(columns), declared)
 
@@ -65,6 +70,16 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def claim_output(spark: SparkSession, output: str, **settings: object) -> None:
+    """Record the settings of a job that builds on its earlier output, and refuse to go on under others."""
+    path, given = f"{output}/_SETTINGS", {name: str(value) for name, value in settings.items()}
+    recorded = files.read_json(spark, path)
+    if recorded is None:
+        files.write_json(spark, path, given)
+    elif recorded != given:
+        raise ValueError(f"{output} was begun with other inputs or settings: {recorded}")
+
+
 def publish(output: str, **tables: DataFrame) -> DataFrame:
     """Replace `output/NAME` for each named table, and return the first one as stored."""
     name, main = next(iter(tables.items()))

@@ -19,6 +19,7 @@ from tillworth.sources import files
 from tillworth.sources.batches import BatchLog, KeyedTable
 from tillworth.sources.customer_csv import parse_exports
 from tillworth.sources.intake import Intake
+from tillworth.sources.tables import claim_output
 from tillworth.streaming.runner import consume
 
 
@@ -72,6 +73,7 @@ def stream_update_scoring(
     Keeps `scores` current and returns them. An erased or unscorable customer keeps only a marker row
     there, so that an older update cannot bring their score back.
     """
+    claim_output(customers.sparkSession, output, models=models, analysis_date=analysis_date)
     basis = _frozen_basis(customers, models, analysis_date, f"{output}/scoring_basis.json")
     limits = {name: Limits(*values) for name, values in basis["limits"].items()}
     schema = """customer_id string, update_id long, frequency long, monetary_cltv_avg double, cltv double,

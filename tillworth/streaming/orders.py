@@ -16,6 +16,7 @@ from tillworth.operators.segments import NO_SEGMENT
 from tillworth.plans.stores import OrderLedger
 from tillworth.reports.predicted import period_forecast
 from tillworth.sources.batches import KeyedTable
+from tillworth.sources.tables import claim_output
 from tillworth.streaming.runner import consume, frozen
 
 # An order is late if it is received more than this long after it was placed.
@@ -94,6 +95,7 @@ def stream_live_scoring(
 ) -> DataFrame:
     """Rescore a known repeat customer whenever they order, keeping the latest score in `live_scores`."""
     spark = order_stream.sparkSession
+    claim_output(spark, output, models=models, analysis_date=analysis_date)
     history = ["customer_value_total", "first_order_date", "last_order_date"]
     baseline = frozen(spark, f"{output}/baseline", lambda: rfm_features(customers, analysis_date, history))
     schema = """customer_id string, new_orders long, frequency long, monetary_cltv_avg double,
@@ -139,6 +141,7 @@ def stream_forecast_tracking(
     Weeks count from the analysis date. Returns the sales beside the orders that were forecast.
     """
     spark, keys = order_stream.sparkSession, ["week_no", "cltv_segment"]
+    claim_output(spark, output, models=models, analysis_date=analysis_date)
     scored = frozen(
         spark, f"{output}/baseline", lambda: with_segment(with_cltv(rfm_features(customers, analysis_date), models))
     )
