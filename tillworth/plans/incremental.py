@@ -135,9 +135,10 @@ def run_incremental_historical(
         valued = value_customers(store.read(), profit_rate)
         publish(output, historical_cltv=valued.select("customer_id", *METRICS, "segment"))
 
-    store.catch_up()
+    # One load is logged while the one before is merged and the one before that is recorded.
     for name, invoices in _new_loads(store, lines, period):
-        run_together(spark, partial(record, store.invoices.names), partial(store.apply, name, invoices))
-    run_together(spark, partial(record, store.invoices.names), publish_values)
+        run_together(spark, partial(store.admit, name, invoices), store.catch_up, partial(record, store.merged))
+    run_together(spark, store.catch_up, partial(record, store.merged))
+    run_together(spark, publish_values, partial(record, store.merged))
     latest = {_load_start(batch): batch for batch in log.names}
     return log.read(list(latest.values())).withColumnRenamed("load_start", f"load_{period}")

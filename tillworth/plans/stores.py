@@ -53,14 +53,18 @@ class InvoiceTotals:
         self.invoices = BatchLog(spark, f"{folder}/invoices", rollup)
         self._totals = KeyedTable(spark, f"{folder}/customer_totals", totals, ["customer_id"], batches_per_snapshot)
 
-    def apply(self, name: str, invoices: DataFrame) -> None:
-        """Add a batch of `invoice_rollup` rows, unless one of this name has been added."""
+    @property
+    def merged(self) -> list[str]:
+        """The batches that the totals hold, oldest first."""
+        return self._totals.names
+
+    def admit(self, name: str, invoices: DataFrame) -> None:
+        """Log a batch of `invoice_rollup` rows, unless one of this name is there."""
         self.invoices.append(name, invoices.sortWithinPartitions("invoice"))
-        self.catch_up()
 
     def catch_up(self) -> None:
         """Merge the logged batches that the totals do not hold yet."""
-        for name in self.invoices.names[len(self._totals.names) :]:
+        for name in self.invoices.names[len(self.merged) :]:
             self._merge(name)
 
     def _merge(self, name: str) -> None:

@@ -55,6 +55,11 @@ def stream_historical(
     derived when read rather than rewritten for everyone in each batch.
     """
     store = InvoiceTotals(line_stream.sparkSession, output)
-    consume(line_stream, output, lambda name, lines: store.apply(name, invoice_rollup(lines)), every)
+
+    def apply_batch(name: str, lines: DataFrame) -> None:
+        store.admit(name, invoice_rollup(lines))
+        store.catch_up()
+
+    consume(line_stream, output, apply_batch, every)
     totals = store.read()
     return value_customers(totals, profit_rate).select(*totals.columns, "cltv", "segment")
