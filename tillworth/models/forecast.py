@@ -14,6 +14,7 @@ from tillworth.functions.numbers import sql_double
 from tillworth.models.parameters import BetaGeo, GammaGamma, Model, ValueModels
 from tillworth.models.purchase_series import with_active_purchases
 
+# The default horizon of a predicted value, and the default discount per month.
 MONTHS = 6
 DISCOUNT_RATE = 0.01
 # A month of discounted value, in each time unit that the features can have: hours, days, weeks, months.

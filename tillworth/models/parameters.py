@@ -21,6 +21,7 @@ class Model:
     """Positive parameters, with what a fit needs to know about their kind of model."""
 
     name: ClassVar[str]
+    # The weight of the penalty on the squared parameters, unless a fit is given another.
     default_penalizer: ClassVar[float]
     # The feature columns, in the order that `sums` takes them, and the SQL test that they must pass.
     inputs: ClassVar[tuple[str, ...]]

@@ -9,9 +9,12 @@ from tillworth.runtime import spread
 from tillworth.sources import schemas
 from tillworth.sources.tables import read_table, stream_table
 
-SHEET_NAME = "Year 2009-2010"
+# The web shop's first trading year, the worksheet that holds it, and the dates at which forecasts are tested.
 FIRST_TRADING_YEAR = date(2009, 12, 1)
+SHEET_NAME = "Year 2009-2010"
 BACKTEST_CUT_OFFS = (date(2011, 3, 1), date(2011, 6, 1), date(2011, 9, 1))
+
+# The day on which the chain's forecasts start, and the models used by the queries that do not fit their own.
 ANALYSIS_DATE = date(2021, 6, 1)
 SAVED_MODELS = ValueModels(BetaGeo(r=6, alpha=160, a=0.35, b=4.5), GammaGamma(p=2.9, q=1.7, v=2.8))
 

@@ -35,6 +35,7 @@ def stream_line_cleaning(line_stream: DataFrame, output: str, every: str | None
     ledger = KeyedTable(spark, f"{output}/quality_ledger", _daily_quality(line_stream).schema, ["load_date"])
 
     def apply_batch(name: str, lines: DataFrame) -> None:
+        # The batch is a plain Parquet scan with no work to reuse, so it is read again rather than cached.
         run_together(
             spark,
             lambda: kept.append(name, clean_lines(lines)),
