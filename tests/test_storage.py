@@ -1,3 +1,4 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from tests.building import frame, line
 from tests.comparing import assert_rows
 from tests.stopping import data_files, stopped_while_writing
 from tillworth.runtime import materialize, shared_folder
-from tillworth.sources.batches import KeyedTable
+from tillworth.sources.batches import BatchLog, Days, KeyedTable
 from tillworth.sources.schemas import INVOICE_LINES
 from tillworth.sources.tables import MissingColumnsError, read_table, small_frame, stream_table
 
@@ -40,6 +41,17 @@ def test_a_half_written_batch_is_invisible_and_a_repeated_one_is_skipped(spark,
     assert_rows(open_table(spark, output).read(), [("a", 2)])
 
 
+def test_a_search_opens_only_the_older_batches_that_cover_its_days(spark, output):
+    june, july = Days(date(2021, 6, 1), date(2021, 6, 30)), Days(date(2021, 7, 1), date(2021, 7, 31))
+    for name, days in {"june": june, "july": july, "undated": None, "june_again": june}.items():
+        BatchLog(spark, output, SCHEMA).append(name, small_frame(spark, [(name, 1)], SCHEMA), days)
+
+    log = BatchLog(spark, output, SCHEMA)
+    assert log.before("june_again", june) == ["june", "undated"]
+    assert log.before("next", Days(june.last, july.first)) == log.names
+    assert_rows(log.read(log.before("next", july)), [("july", 1), ("undated", 1)])
+
+
 @pytest.mark.parametrize("read", [read_table, stream_table])
 def test_a_missing_column_stops_the_read(spark, output, read):
     frame(spark, [line()], INVOICE_LINES).drop("price").write.parquet(output)

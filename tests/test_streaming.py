@@ -1,11 +1,12 @@
 """Streams fed in shuffled batches, and stopped halfway, end where a batch over all the input does."""
 
 import random
+from datetime import date
 from functools import partial
 
 import pytest
 
-from tests.building import rows_of, write_parquet
+from tests.building import order, rows_of, write_parquet
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.stopping import stopped_while_writing
 from tillworth.models.parameters import GammaGamma
@@ -13,6 +14,7 @@ from tillworth.queries import inputs, streams
 from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS, TABLES
 from tillworth.queries.lines import CLEAN_INVOICE_LINES_SQL
 from tillworth.sources.customer_csv import parse_exports, stream_export_folder
+from tillworth.sources.schemas import ORDERS
 from tillworth.sources.tables import stream_table
 from tillworth.streaming import customers, lines, orders
 
@@ -58,6 +60,15 @@ def test_weekly_sales(run_with_a_stop, small_tables):
     assert_matches_sql(weeks, streams.STREAM_WEEKLY_CHANNEL_SALES_SQL, small_tables)
 
 
+def test_weekly_sales_fed_in_time_order_count_a_returning_buyer_and_an_old_repeat_once(spark, tmp_path, output):
+    monday, inbox = order(1, placed="2021-06-07"), tmp_path / "inbox"
+    deliveries = [[monday], [order(2, None)], [order(3, placed="2021-06-13 23:59")], [monday]]
+    for number, rows in enumerate(deliveries):
+        write_parquet(inbox / f"{number}.parquet", rows, ORDERS)
+        weeks = orders.stream_weekly_sales(stream_table(spark, str(inbox), ORDERS), output)
+    assert_rows(weeks, [(date(2021, 6, 7), "online", 2, 1, 20.0, 10.0, 0)])
+
+
 def test_live_scoring(run_with_a_stop, small_tables, known):
     job = partial(orders.stream_live_scoring, **known)
     scores = run_with_a_stop(job, "channel_orders", "live_scores", redeliver=True)

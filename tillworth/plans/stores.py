@@ -16,7 +16,7 @@ from tillworth.operators.joins import matching, unseen, within_range_of
 from tillworth.operators.lines import with_drop_reason
 from tillworth.operators.orders import order_fault
 from tillworth.runtime import run_together
-from tillworth.sources.batches import BATCHES_PER_SNAPSHOT, BatchLog, KeyedTable
+from tillworth.sources.batches import BATCHES_PER_SNAPSHOT, BatchLog, Days, KeyedTable, days_of
 from tillworth.sources.schemas import ORDERS
 
 _FIGURES = "total_unit long, total_price double, first_invoice_date timestamp_ntz, last_invoice_date timestamp_ntz"
@@ -70,7 +70,7 @@ class InvoiceTotals:
     def _merge(self, name: str) -> None:
         batch = self.invoices.read([name]).where("customer_id IS NOT NULL")
         key = ["customer_id", "invoice"]
-        earlier = within_range_of(self.invoices.before(name), batch, "invoice")
+        earlier = within_range_of(self.invoices.read(self.invoices.before(name)), batch, "invoice")
         counted_before = matching(earlier.select(key), batch, key).distinct()
         changes = batch.withColumn("total_transaction", F.lit(1)).unionByName(
             counted_before.withColumn("total_transaction", F.lit(-1)), allowMissingColumns=True
@@ -92,7 +92,12 @@ class InvoiceTotals:
 
 
 class OrderLedger:
-    """Every order once, in the batch that first brought it: under `orders`, or under `quarantine`."""
+    """Every order once, in the batch that first brought it: under `orders`, or under `quarantine`.
+
+    A second delivery repeats the times at which the order was placed and first received. So a batch is
+    compared only with the batches that cover its order days, and there only with its days of receipt.
+    Unlike a watermark, these bounds drop no order however late it comes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType([*ORDERS]).add("received_on", "date").add("reason", "string")
@@ -107,18 +112,17 @@ class OrderLedger:
     def admit(self, name: str, deliveries: DataFrame) -> DataFrame:
         """Log a batch of deliveries and return the countable orders that are new in it."""
         orders = deliveries.withColumns({"received_on": F.expr("date(received_at)"), "reason": order_fault()})
+        days = days_of(orders, F.expr("date(coalesce(order_time, received_at))"))
         run_together(
             deliveries.sparkSession,
-            partial(self._append_new, self.counted, name, orders.where("reason IS NULL")),
-            partial(self._append_new, self.quarantine, name, orders.where("reason IS NOT NULL")),
+            partial(self._append_new, self.counted, name, orders.where("reason IS NULL"), days),
+            partial(self._append_new, self.quarantine, name, orders.where("reason IS NOT NULL"), days),
         )
         return self.counted.read([name])
 
     @staticmethod
-    def _append_new(log: BatchLog, name: str, orders: DataFrame) -> None:
+    def _append_new(log: BatchLog, name: str, orders: DataFrame, days: Days) -> None:
         new = orders.distinct()
-        if log.names and name not in log.names:
-            # A second delivery repeats the first time of receipt, so only those days need to be searched.
-            # Unlike a watermark, this bound drops no order however late it comes.
-            new = unseen(new, within_range_of(log.read(), orders, "received_on"), ["order_id"])
-        log.append(name, new)
+        if earlier := log.before(name, days):
+            new = unseen(new, within_range_of(log.read(earlier), orders, "received_on"), ["order_id"])
+        log.append(name, new, days)

@@ -5,8 +5,10 @@ changed afterwards. So a stop leaves no half-applied batch, and a batch that is
 same name is recognised. One job writes to a table at a time.
 """
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,25 +22,53 @@ from tillworth.sources.tables import SUCCESS_MARKER, as_schema, small_frame, wri
 BATCHES_PER_SNAPSHOT = 16
 
 
+class Days(NamedTuple):
+    """A range of days, both ends included; by default, all of them."""
+
+    first: date = date.min
+    last: date = date.max
+
+    def overlaps(self, other: Self) -> bool:
+        """Whether the two ranges share a day."""
+        return self.first <= other.last and other.first <= self.last
+
+
+def days_of(df: DataFrame, day: Column) -> Days:
+    """The range of a date expression over a batch. For an empty batch the range ends before it begins."""
+    first, last = df.agg(F.min(day), F.max(day)).first()
+    return Days(first or date.max, last or date.min)
+
+
 class BatchLog:
-    """An append-only table of named batches, kept in order as `folder/NUMBER_NAME`."""
+    """An append-only table of named batches, kept in order as `folder/NUMBER_NAME`.
+
+    A batch may state the days that it covers. They become part of its folder's name, so a search for
+    other days need not open it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self._spark, self._folder, self._schema = spark, folder, schema
-        found = files.marked_folders(spark, folder, SUCCESS_MARKER)
-        self._paths = {entry.partition("_")[2]: f"{folder}/{entry}" for entry in found}
+        self._paths: dict[str, str] = {}
+        self._days: dict[str, Days] = {}
+        for entry in files.marked_folders(spark, folder, SUCCESS_MARKER):
+            self._remember(entry)
+
+    def _remember(self, entry: str) -> None:
+        name, *days = entry.partition("_")[2].split("~")
+        self._days[name] = Days(*map(date.fromisoformat, days))
+        self._paths[name] = f"{self._folder}/{entry}"
 
     @property
     def names(self) -> list[str]:
         """The finished batches, oldest first."""
         return list(self._paths)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, days: Days | None = None) -> None:
         """Store a batch, unless one of this name is already there."""
         if name not in self._paths:
-            path = f"{self._folder}/{len(self._paths):010d}_{name}"
-            write_table(rows, path)
-            self._paths[name] = path
+            entry = f"{len(self._paths):010d}_{name}" + (f"~{days.first}~{days.last}" if days else "")
+            write_table(rows, f"{self._folder}/{entry}")
+            self._remember(entry)
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches; by default, of all."""
@@ -47,10 +77,10 @@ class BatchLog:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def before(self, name: str) -> DataFrame:
-        """The rows of the batches older than the named one."""
-        names = self.names
-        return self.read(names[: names.index(name)])
+    def before(self, name: str, days: Days | None = None) -> list[str]:
+        """The batches older than the named one, which may be yet to come, that cover any of `days`."""
+        older = itertools.takewhile(lambda other: other != name, self.names)
+        return [other for other in older if self._days[other].overlaps(days or Days())]
 
 
 class KeyedTable:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.functions.dates import period_number, period_start, wall_clock, weeks_between
+from tillworth.functions.dates import period_number, period_start, weeks_between
 from tillworth.functions.numbers import money
 from tillworth.models.parameters import ValueModels
 from tillworth.operators.features import rfm_features
@@ -15,7 +15,7 @@ from tillworth.operators.predictive import with_cltv, with_segment
 from tillworth.operators.segments import NO_SEGMENT
 from tillworth.plans.stores import OrderLedger
 from tillworth.reports.predicted import period_forecast
-from tillworth.sources.batches import KeyedTable
+from tillworth.sources.batches import BatchLog, Days, KeyedTable, days_of
 from tillworth.sources.tables import claim_output
 from tillworth.streaming.runner import consume, frozen
 
@@ -29,16 +29,16 @@ def _by_week_and_side(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"week_start": period_start(F.col("order_time"), "week"), "side": order_side()})
 
 
-def _weekly_additions(new_orders: DataFrame, earlier_orders: DataFrame) -> DataFrame:
-    """What new orders add to each week and side. A buyer counts only on their first order there."""
-    orders = _by_week_and_side(new_orders)
+def _weekly_additions(log: BatchLog, name: str) -> DataFrame:
+    """What a logged batch of orders adds to each week and side. A buyer counts only on their first order there."""
+    orders = _by_week_and_side(log.read([name]))
     sales = orders.groupBy(_WEEK_AND_SIDE).agg(
         F.count("*").alias("order_count"),
         F.sum("amount").alias("revenue"),
         F.expr(f"count_if(received_at - order_time > {LATE_AFTER}) AS late_orders"),
     )
-    since = orders.agg(F.min("week_start")).first()[0] or date.max
-    earlier = _by_week_and_side(earlier_orders.where(F.col("order_time") >= wall_clock(since)))
+    since = days_of(orders, F.col("week_start")).first
+    earlier = _by_week_and_side(log.read(log.before(name, Days(first=since))))
     visit = [*_WEEK_AND_SIDE, "master_id"]
     first_visits = unseen(orders.select(visit).distinct(), earlier.select(visit).distinct(), visit)
     buyers = first_visits.groupBy(_WEEK_AND_SIDE).agg(F.count("*").alias("buyers"))
@@ -55,8 +55,8 @@ def stream_weekly_sales(order_stream: DataFrame, output: str, every: str | None
     ledger, weeks = OrderLedger(spark, output), KeyedTable(spark, f"{output}/weekly_sales", schema, _WEEK_AND_SIDE)
 
     def apply_batch(name: str, deliveries: DataFrame) -> None:
-        orders = ledger.admit(name, deliveries)
-        weeks.add(name, _weekly_additions(orders, ledger.counted.before(name)))
+        ledger.admit(name, deliveries)
+        weeks.add(name, _weekly_additions(ledger.counted, name))
 
     consume(order_stream, output, apply_batch, every)
     return (
