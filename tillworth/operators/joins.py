@@ -30,7 +30,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _salted_join(df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Send the rows of each hot key to many tasks, and a copy of that key's `stats` row to each of them."""
+    """Spread each hot key's rows over many tasks by their hash, and copy its `stats` row to all of those."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(materialize(sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
     salts = F.when(F.isnull("_rows"), 1).otherwise(SALTS)

@@ -88,7 +88,7 @@ class KeyedTable:
 
     A batch stores new rows only for the keys that it touches, so what it writes follows its own size
     and not the table's. Once in `batches_per_snapshot` it stores the whole table instead, which keeps
-    reads short. Set that to 1 where every batch touches much of the table anyway.
+    reads short. Set that to 1 for a table that stays tiny, or of which every batch touches much.
     """
 
     def __init__(

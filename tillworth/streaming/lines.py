@@ -32,7 +32,9 @@ def stream_line_cleaning(line_stream: DataFrame, output: str, every: str | None
     spark = line_stream.sparkSession
     kept = BatchLog(spark, f"{output}/clean_lines", clean_lines(line_stream).schema)
     dropped = BatchLog(spark, f"{output}/quarantine", dropped_lines(line_stream).schema)
-    ledger = KeyedTable(spark, f"{output}/quality_ledger", _daily_quality(line_stream).schema, ["load_date"])
+    ledger = KeyedTable(
+        spark, f"{output}/quality_ledger", _daily_quality(line_stream).schema, ["load_date"], batches_per_snapshot=1
+    )
 
     def apply_batch(name: str, lines: DataFrame) -> None:
         # The batch is a plain Parquet scan with no work to reuse, so it is read again rather than cached.

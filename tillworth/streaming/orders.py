@@ -52,7 +52,8 @@ def stream_weekly_sales(order_stream: DataFrame, output: str, every: str | None
     """
     spark = order_stream.sparkSession
     schema = "week_start date, side string, order_count long, buyers long, revenue double, late_orders long"
-    ledger, weeks = OrderLedger(spark, output), KeyedTable(spark, f"{output}/weekly_sales", schema, _WEEK_AND_SIDE)
+    ledger = OrderLedger(spark, output)
+    weeks = KeyedTable(spark, f"{output}/weekly_sales", schema, _WEEK_AND_SIDE, batches_per_snapshot=1)
 
     def apply_batch(name: str, deliveries: DataFrame) -> None:
         ledger.admit(name, deliveries)
@@ -100,7 +101,8 @@ def stream_live_scoring(
     baseline = frozen(spark, f"{output}/baseline", lambda: rfm_features(customers, analysis_date, history))
     schema = """customer_id string, new_orders long, frequency long, monetary_cltv_avg double,
         scored_at timestamp_ntz, t_weekly double, cltv double, new_spend double"""
-    ledger, scores = OrderLedger(spark, output), KeyedTable(spark, f"{output}/live_scores", schema, ["customer_id"])
+    ledger = OrderLedger(spark, output)
+    scores = KeyedTable(spark, f"{output}/live_scores", schema, ["customer_id"])
 
     def apply_batch(name: str, deliveries: DataFrame) -> None:
         orders = ledger.admit(name, deliveries).selectExpr(
@@ -146,7 +148,8 @@ def stream_forecast_tracking(
         spark, f"{output}/baseline", lambda: with_segment(with_cltv(rfm_features(customers, analysis_date), models))
     )
     schema = "week_no int, cltv_segment string, order_count long, revenue double"
-    ledger, sales = OrderLedger(spark, output), KeyedTable(spark, f"{output}/segment_sales", schema, keys)
+    ledger = OrderLedger(spark, output)
+    sales = KeyedTable(spark, f"{output}/segment_sales", schema, keys, batches_per_snapshot=1)
 
     def apply_batch(name: str, deliveries: DataFrame) -> None:
         sales.add(name, _sales_by_segment(ledger.admit(name, deliveries), scored, analysis_date))
