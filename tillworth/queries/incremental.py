@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworth.operators.features import rfm_features
+from tillworth.operators.features import FEATURES, rfm_features
 from tillworth.operators.predictive import with_cltv, with_segment
 from tillworth.operators.versions import apply_updates
 from tillworth.plans.incremental import run_customer_upsert, run_incremental_historical, run_order_merge
@@ -16,6 +16,7 @@ from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS
 from tillworth.queries.lines import CLEAN_INVOICE_LINES_SQL
 from tillworth.queries.predicted import COUNTABLE_ORDERS, SCORED_CUSTOMERS, scored_sql
 from tillworth.reports.predicted import segment_changes
+from tillworth.reports.validation import feature_drift
 from tillworth.runtime import materialize, run_together, scratch_folder
 
 LIVING_UPDATES = """
@@ -35,6 +36,11 @@ def upsert_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_customer_upsert(customers, updates, scratch_folder(spark))
 
 
+def _before_and_after_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    before = inputs.customers(spark, data_dir)
+    return before, materialize(apply_updates(before, inputs.updates(spark, data_dir)))
+
+
 def _segmented(customers: DataFrame) -> DataFrame:
     return with_segment(with_cltv(rfm_features(customers, ANALYSIS_DATE), SAVED_MODELS).select("customer_id", "cltv"))
 
@@ -51,11 +57,36 @@ WHERE was.cltv_segment IS DISTINCT FROM now.cltv_segment"""
 
 def segment_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose predicted segment changes once the corrections are applied."""
-    before = inputs.customers(spark, data_dir)
-    after = materialize(apply_updates(before, inputs.updates(spark, data_dir)))
+    before, after = _before_and_after_updates(spark, data_dir)
     return segment_changes(*run_together(spark, partial(_segmented, before), partial(_segmented, after)))
 
 
+def _feature_values(customers: str) -> str:
+    values = f"unnest({list(FEATURES)}) AS feature, unnest([{', '.join(FEATURES)}]) AS x"
+    return f"SELECT {values} FROM ({scorable_sql(customers, customers)})"
+
+
+FEATURE_DRIFT_AFTER_UPDATES_SQL = f"""
+WITH updated AS ({UPSERT_CUSTOMER_UPDATES_SQL}),
+earlier AS ({_feature_values("FROM omnichannel_customers")}),
+edges AS (SELECT feature, quantile_cont(x, {[k / 10 for k in range(1, 10)]}) AS cuts FROM earlier GROUP BY ALL),
+counts AS (
+    SELECT feature, len(list_filter(cuts, lambda cut: cut < x)) AS decile,
+        count(*) FILTER (NOT is_new) + 0.5e0 AS was, count(*) FILTER (is_new) + 0.5e0 AS now
+    FROM (SELECT *, false AS is_new FROM earlier UNION ALL SELECT *, true FROM ({_feature_values("FROM updated")}))
+    JOIN edges USING (feature) GROUP BY feature, decile),
+shares AS (
+    SELECT feature, was / sum(was) OVER each AS p, now / sum(now) OVER each AS q
+    FROM counts WINDOW each AS (PARTITION BY feature))
+SELECT feature, sum((q - p) * ln(q / p)) AS stability_index FROM shares GROUP BY ALL"""
+
+
+def feature_drift_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the corrections shift the model input enough to call for a refit."""
+    before, after = _before_and_after_updates(spark, data_dir)
+    return feature_drift(rfm_features(before, ANALYSIS_DATE), rfm_features(after, ANALYSIS_DATE))
+
+
 def _grown(column: str, addition: str) -> str:
     stored = f"CASE WHEN stored.master_id IS NULL THEN 0 WHEN isfinite({column}) THEN {column} END"
     return f"{stored} + coalesce({addition}, 0)"

@@ -13,9 +13,10 @@ from tillworth.models import forecast
 from tillworth.models.fitting import Request, fit_all, fit_groups, require_fit
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
 from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
+from tillworth.operators.features import FEATURES
 from tillworth.operators.lines import clean_lines
 from tillworth.operators.orders import countable_orders
-from tillworth.operators.segments import with_deciles
+from tillworth.operators.segments import DECILES, segment_by_cuts, segment_cuts, with_deciles
 from tillworth.runtime import materialize
 from tillworth.sources.tables import small_frame
 
@@ -58,6 +59,27 @@ def spend_frequency_correlation(features: DataFrame, by: str) -> DataFrame:
     )
 
 
+def feature_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each feature's population stability index between two sets of customers, over the deciles of the first.
+
+    By a common rule of thumb, below 0.1 the models can stay and above 0.25 they should be refitted. Half a
+    customer is added to every count, so a decile that has emptied gives a finite index.
+    """
+    before = materialize(before.select(*FEATURES))
+    cuts = segment_cuts(before, FEATURES, DECILES, strict=False)
+    both = before.withColumn("is_new", F.lit(False)).unionByName(after.select(*FEATURES, F.lit(True).alias("is_new")))
+    shares = {side: F.col(side) / F.sum(side).over(Window.partitionBy("feature")) for side in ("old", "new")}
+    return (
+        both.select("is_new", *(segment_by_cuts(name, cuts[name], DECILES).alias(name) for name in FEATURES))
+        .unpivot("is_new", None, "feature", "decile")
+        .groupBy("feature", "decile")
+        .agg(F.expr("count_if(NOT is_new) + 0.5D AS old"), F.expr("count_if(is_new) + 0.5D AS new"))
+        .withColumns(shares)
+        .groupBy("feature")
+        .agg(F.expr("sum((new - old) * ln(new / old)) AS stability_index"))
+    )
+
+
 def _with_holdout(customers: DataFrame, orders: DataFrame, *figures: Column) -> DataFrame:
     """Add each customer's number of orders as `actual`, and `figures`; orders are summed before the join."""
     outcomes = orders.groupBy(F.col("master_id").alias("customer_id")).agg(F.count("*").alias("actual"), *figures)
