@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillworth.runtime import materialize
 
@@ -39,6 +40,13 @@ def _salted_join(df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str)
     return join_null_safe(salted.drop("_rows"), copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _bytes_of(field: StructField) -> Column:
+    """About the bytes that a column's value takes in a row. A nested value is measured by its text."""
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+
+
 def attach_by_key(
     df: DataFrame,
     stats: DataFrame,
@@ -48,11 +56,11 @@ def attach_by_key(
 ) -> DataFrame:
     """Join one row of `stats` per key onto `df`, however skewed the keys of `df` are.
 
-    `stats` is measured first and broadcast only if it is small. Otherwise the join is salted.
+    `stats` is measured while it is stored, and broadcast only if it is small. Otherwise the join is salted.
     """
-    stats = materialize(stats)
-    size = stats.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= max_broadcast_bytes:
+    written = Observation()
+    stats = materialize(stats.observe(written, F.sum(sum(map(_bytes_of, stats.schema))).alias("bytes")))
+    if (written.get["bytes"] or 0) <= max_broadcast_bytes:
         return join_null_safe(df, F.broadcast(stats), keys, how)
     return _salted_join(df, stats, keys, how)
 

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow, in a task, reaches the place that Spark means by `path`."""
+    system, location = _locate(spark, path)
+    return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     system, location = _locate(spark, path)
