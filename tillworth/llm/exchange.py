@@ -68,11 +68,15 @@ def joining_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loop
     def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
         return _x_log_x(counts + added) - _x_log_x(counts)
 
+    def margin(totals: np.ndarray, anyway: np.ndarray, if_joined: float) -> np.ndarray:
+        return growth(totals, anyway).sum() + growth(totals + anyway, if_joined)
+
     own = pairs.diagonal()
     cells = growth(pairs, after).sum(axis=1) + growth(pairs.T, before).sum(axis=1)
     diagonal = growth(own, after + before + loops) - growth(own, after) - growth(own, before)
-    margins = growth(pairs.sum(axis=1), after.sum() + loops) + growth(pairs.sum(axis=0), before.sum() + loops)
-    return cells + diagonal - margins
+    as_first = margin(pairs.sum(axis=1), before, after.sum() + loops)
+    as_second = margin(pairs.sum(axis=0), after, before.sum() + loops)
+    return cells + diagonal - as_first - as_second
 
 
 def _exchange_block(contexts: Contexts, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
