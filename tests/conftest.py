@@ -23,13 +23,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture

@@ -1,11 +1,14 @@
-"""Stopping a job in the middle of a write, as a crash would."""
+"""Stopping a job in the middle of a write, as a crash would, and watching what it reads and runs."""
 
+import os
 import re
+import uuid
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -29,3 +32,25 @@ def stopped_while_writing(path_pattern: str):
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under a folder. Spark names each write's files anew, so equal sets mean no write."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+def spoil(paths: Iterable[Path]) -> int:
+    """Wipe the rows of Parquet files on purpose, so that reading them fails. Footers, sizes and times stay."""
+    paths = list(paths)
+    for path in paths:
+        content, times = path.read_bytes(), path.stat()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        os.utime(path, ns=(times.st_atime_ns, times.st_mtime_ns))
+    return len(paths)
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

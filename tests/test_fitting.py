@@ -161,6 +161,26 @@ def test_customers_get_their_channels_models_or_else_the_overall_ones(spark, sma
         assert own.cltv.to_numpy() == pytest.approx(brute_force.cltv_of(own, *models), rel=1e-4)
 
 
+def test_hundreds_of_groups_are_fitted_in_waves_that_read_only_their_own_rows(features, monkeypatch):
+    copies = features.withColumn("shop", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    shops = materialize(copies.where("pmod(xxhash64(customer_id, shop), 2) = 0"))
+    folders_read = []
+
+    def watched(members, *rest):
+        folders = members.select(F.regexp_extract(F.input_file_name(), r"wave=\d+", 0)).distinct().collect()
+        folders_read.extend(folders)
+        return fitting.fit_groups(members, *rest)
+
+    monkeypatch.setattr(fits, "fit_groups", watched)
+    found = {row.shop: row for row in fits.fits_by_group(shops, "shop").collect()}
+    assert len(found) == 500
+    assert len(folders_read) == len(set(folders_read)) == 8
+    for shop in (1, 500):
+        own = shops.where(F.col("shop") == shop).toPandas()
+        wanted = [*brute_force.best_purchase_model(own), *brute_force.best_spend_model(own)]
+        assert found[shop][2:] == pytest.approx(wanted, rel=1e-4)
+
+
 def test_a_failing_group_is_reported_and_does_not_stop_the_null_group(features, optimum):
     healthy = features.withColumn("order_channel", F.lit(None).cast("string"))
     broken = features.withColumns({"order_channel": F.lit("broken"), "recency_cltv_week": F.lit(-1.0)})

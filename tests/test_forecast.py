@@ -35,14 +35,14 @@ def test_expected_purchases_equal_the_integral_even_for_awkward_parameters(spark
         BetaGeo(0.1, 0.5, 12, 30),
         BetaGeo(60, 300, 0.5, 2),
     ]
-    horizons = {"now": 0, "soon": 1, "half_year": 26, "two_years": 104}
+    horizons = {"now": 0, "soon": 1, "half_year": 26, "two_years": 104, "from_data": "500", "far": "400000"}
     candidates = [ValueModels(model, SAVED_MODELS.spend) for model in models]
     repeated = forecast.with_candidates(features_of(spark, HISTORIES), candidates)
     found = forecast.expected_purchases(repeated, "purchases", horizons).toPandas()
     for index, model in enumerate(models):
         rows = found[found.candidate == index]
         for name, weeks in horizons.items():
-            wanted = brute_force.purchases_of(rows, astuple(model), weeks)
+            wanted = brute_force.purchases_of(rows, astuple(model), float(weeks))
             assert rows[name].to_numpy() == pytest.approx(wanted, rel=1e-9), (model, name)
 
 

@@ -20,7 +20,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.functions.text import first_match
 from tillworth.models.likelihood import SUMS_SCHEMA, Probe, partition_sums
 from tillworth.models.newton import NewtonSearch
 from tillworth.models.parameters import BetaGeo, GammaGamma, Model, ValueModels
@@ -151,22 +150,18 @@ def _solve(rows: DataFrame, problems: Sequence[_Problem]) -> None:
 
 
 def fit_groups(
-    features: DataFrame, groups: Sequence[Column], requests: Sequence[Request] = BOTH_MODELS
+    features: DataFrame, group: Column, groups: int, requests: Sequence[Request] = BOTH_MODELS
 ) -> list[list[Fit | FitError]]:
-    """Fit every request to each group; a group is a condition that no row of another group meets.
+    """Fit every request to each of a few `groups`, which `group` numbers from 0.
 
     A fit that fails yields its error in place of a result and does not stop the others.
     """
     kinds = list(dict.fromkeys(request.kind for request in requests))
-    sample = first_match(dict(enumerate(groups))).alias("sample")
-    rows = _model_inputs(features, kinds, sample).where("sample IS NOT NULL")
+    rows = _model_inputs(features, kinds, group.alias("sample"))
     cells = _coarse_cells(rows, kinds)
-    begun = [[_begin(request, index, cells) for request in requests] for index in range(len(groups))]
-
-    membership = ", ".join(f"tinyint(sample = {index})" for index in range(len(groups)))
-    weighted = rows.withColumn("weights", F.expr(f"array({membership})")).drop("sample")
-    _solve(weighted, [each for group in begun for each in group if isinstance(each, _Problem)])
-    return [[each.outcome() if isinstance(each, _Problem) else each for each in group] for group in begun]
+    begun = [[_begin(request, index, cells) for request in requests] for index in range(groups)]
+    _solve(rows, [each for own in begun for each in own if isinstance(each, _Problem)])
+    return [[each.outcome() if isinstance(each, _Problem) else each for each in own] for own in begun]
 
 
 def require_fit(outcome: Fit | FitError) -> Fit:
@@ -184,7 +179,7 @@ def require_fit(outcome: Fit | FitError) -> Fit:
 
 def fit_all(features: DataFrame, requests: Sequence[Request] = BOTH_MODELS) -> list[Fit]:
     """Fit every request to all the customers, in shared passes. Any failure is raised."""
-    (outcomes,) = fit_groups(features, [F.lit(True)], requests)
+    (outcomes,) = fit_groups(features, F.lit(0), 1, requests)
     return [require_fit(outcome) for outcome in outcomes]
 
 
@@ -198,9 +193,14 @@ def fit_gamma_gamma(features: DataFrame, penalizer: float = GammaGamma.default_p
     return fit_all(features, [Request(GammaGamma, penalizer)])[0]
 
 
-def fit_models(features: DataFrame) -> ValueModels:
-    """Fit both models with their default penalties."""
-    return ValueModels(*(fit.model for fit in fit_all(features)))
+def fit_models(
+    features: DataFrame,
+    purchase_penalizer: float = BetaGeo.default_penalizer,
+    spend_penalizer: float = GammaGamma.default_penalizer,
+) -> ValueModels:
+    """Fit both models. Each penalty affects only its own model."""
+    fits = fit_all(features, [Request(BetaGeo, purchase_penalizer), Request(GammaGamma, spend_penalizer)])
+    return ValueModels(*(fit.model for fit in fits))
 
 
 def refit_resamples(features: DataFrame, weights: str, resamples: int, fits: Sequence[Fit]) -> list[list[Fit]]:

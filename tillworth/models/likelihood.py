@@ -119,17 +119,27 @@ def gamma_gamma_sums(
     return _pack(weight, value, gradient, hessian)
 
 
+def _samples(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The rows in each sample and their weights. A row names its one `sample`, or has `weights` for all."""
+    if "weights" in batch.schema.names:
+        weights = batch["weights"].flatten().to_numpy().reshape(len(batch), -1).T
+        return {sample: (np.flatnonzero(own), own[own != 0]) for sample, own in enumerate(weights) if own.any()}
+    order = np.argsort(batch["sample"].to_numpy(), kind="stable")
+    samples, firsts = np.unique(batch["sample"].to_numpy()[order], return_index=True)
+    members = zip(samples, np.split(order, firsts[1:]), strict=True)
+    return {sample: (rows, np.ones(len(rows))) for sample, rows in members}
+
+
 def partition_sums(probes: Sequence[Probe], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one partition to a few numbers per probe. `weights` holds a row's weight in each sample."""
+    """Reduce one partition to a few numbers per probe."""
     totals = {}
     for batch in filter(len, batches):
-        weights = batch["weights"].flatten().to_numpy().reshape(len(batch), -1)
+        samples = _samples(batch)
         columns = {name: batch[name].to_numpy() for name in batch.schema.names if name != "weights"}
         for number, probe in enumerate(probes):
-            rows = np.flatnonzero(weights[:, probe.sample])
-            if rows.size:
+            if probe.sample in samples:
+                rows, weights = samples[probe.sample]
                 inputs = (columns[name][rows] for name in probe.inputs)
-                sums = probe.sums(probe.parameters, weights[rows, probe.sample].astype(float), *inputs)
-                totals[number] = totals.get(number, 0) + sums
+                totals[number] = totals.get(number, 0) + probe.sums(probe.parameters, weights.astype(float), *inputs)
     for number, sums in totals.items():
         yield pa.record_batch({"probe": [number] * len(sums), "position": range(len(sums)), "total": sums})

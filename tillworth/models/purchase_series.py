@@ -11,6 +11,9 @@ original it stays finite for large x, at a = 1 and at c = 0.
 Spark compiles written-out arithmetic but interprets loops, which is many times slower. So the first
 terms of S are written out, and a loop adds more only on the rows that need them. The expressions are
 SQL text because they have hundreds of nodes, and each `Column` operation is a call into the JVM.
+
+The series needs ever more terms as z nears 1. Where a horizon comes from the data and so can be any
+distance away, such rows take the expectation's integral instead, whose cost does not depend on z.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,6 +26,11 @@ from tillworth.functions.numbers import sql_double
 _WRITTEN_TERMS = 16
 # The series is cut off where its terms fall below e to the minus this power, which is 2e-15.
 _LOG_PRECISION = 34
+# Beyond this z the integral is cheaper than the series, and beyond this r * z the series loses digits.
+_LARGEST_SERIES_Z = 0.95
+_LARGEST_SERIES_RZ = 20
+# The integral's nodes are about evenly spaced up to this many from the middle, and then spread out.
+_EVEN_NODES = 40
 
 
 def _ratio(k: str) -> str:
@@ -47,6 +55,31 @@ def _expectation(z: str) -> str:
     return f"(_bottom - 1) * {leading} - (_top - 1) * {z} * exp({exponent}) * {_series(z)}"
 
 
+def _integral(t: str) -> str:
+    """The mean of (1 - (1 + p * t / (alpha + T))^-(r + x)) / p over the dropout chance p, which is Beta(a, b + x).
+
+    It is taken by the trapezoid rule in the log-odds of p around their mode. Dividing by the same sum of the
+    bare density spares the Beta function.
+    """
+    stayed = "(_bottom - _a)"
+    width = f"({_EVEN_NODES} * least(0.2D, 0.4D * sqrt(1 / _a + 1 / {stayed})))"
+    reaches = (f"{_LOG_PRECISION} / _a + log1p({t} / _span)", f"{_LOG_PRECISION} / {stayed}")
+    below, above = (f"ceil({_EVEN_NODES} * asinh(({reach} + 10) / {width}))" for reach in reaches)
+    shift = f"({width} * sinh(_k / {_EVEN_NODES}))"
+    # The logarithms of p and of 1 - p, each relative to its value at the mode.
+    log_p, log_rest = (
+        f"(least({sign}{shift}, 0) - ln((_a * exp(least({shift}, 0)) + {stayed} * exp(least(-{shift}, 0))) / _bottom))"
+        for sign in "+-"
+    )
+    nodes = f"""transform(sequence(-{below}, {above}), _k -> struct(
+        greatest(_a / _bottom * exp({log_p}), 1e-200D) AS p,
+        cosh(_k / {_EVEN_NODES}) * exp(_a * {log_p} + {stayed} * {log_rest}) AS weight))"""
+    given_p = f"-expm1((_top - _bottom) * log1p(_node.p * {t} / _span)) / _node.p"
+    return f"""aggregate({nodes}, array(0D, 0D),
+        (_sums, _node) -> array(_sums[0] + _node.weight * ({given_p}), _sums[1] + _node.weight),
+        _sums -> _sums[0] / _sums[1])"""
+
+
 def _shared_columns(r: str, alpha: str, a: str, b: str) -> list[dict[str, str]]:
     """The helper columns that all horizons of a row share, in layers that each build on the last."""
     ratios = {f"_ratio{k}": _ratio(f"{k}D") for k in range(_WRITTEN_TERMS)}
@@ -71,7 +104,11 @@ def with_active_purchases(
     for index, (name, horizon) in enumerate(horizons.items()):
         t = f"double({horizon})" if isinstance(horizon, str) else sql_double(horizon)
         arguments[f"_z{index}"] = f"{t} / (_span + {t})"
-        results[name] = F.expr(f"_weight * ({_expectation(f'_z{index}')})")
+        expectation = _expectation(f"_z{index}")
+        if isinstance(horizon, str):
+            is_far = f"_z{index} > {_LARGEST_SERIES_Z}D OR -_top * _z{index} > {_LARGEST_SERIES_RZ}"
+            expectation = f"if({is_far}, {_integral(t)}, {expectation})"
+        results[name] = F.expr(f"_weight * ({expectation})")
 
     layers = [*_shared_columns(*parameters), arguments]
     for layer in layers:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this k, Spark itself cuts each partition's groups down before it shuffles them.
+_SPARK_GROUP_LIMIT = 1_000
+
 
 def top_k(
     df: DataFrame, column: str, k: int, tie_break: str = "customer_id", within: Sequence[str] = ()
@@ -15,6 +18,10 @@ def top_k(
     """
     order = [F.desc_nulls_last(column), F.asc(tie_break)]
     candidates = df if within else df.orderBy(*order).limit(k)
+    if within and k > _SPARK_GROUP_LIMIT:
+        in_slice = F.row_number().over(Window.partitionBy(*within, "_slice").orderBy(*order))
+        sliced = df.withColumn("_slice", F.pmod(F.xxhash64(tie_break), _SPARK_GROUP_LIMIT))
+        candidates = sliced.withColumn("_place", in_slice).where(F.col("_place") <= k)
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     others = [name for name in df.columns if name not in within]
     return candidates.select(*within, place.alias("place"), *others).where(F.col("place") <= k)

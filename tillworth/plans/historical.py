@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillworth.operators.cancellations import match_cancellations, pool_lines
 from tillworth.operators.historical import PROFIT_RATE, historical_cltv
 from tillworth.reports.timeline import monthly_snapshots
+from tillworth.runtime import materialize, staging_scope
 from tillworth.sources.tables import publish, publish_partitions
 from tillworth.sources.workbooks import parse_workbooks
 
 
+@staging_scope()
 def run_historical(lines: DataFrame, output: str, profit_rate: float = PROFIT_RATE) -> DataFrame:
     """Value and segment every customer from raw invoice lines.
 
@@ -18,6 +21,7 @@ def run_historical(lines: DataFrame, output: str, profit_rate: float = PROFIT_RA
     return publish(output, historical_cltv=historical_cltv(lines, profit_rate))
 
 
+@staging_scope()
 def run_historical_from_workbooks(
     workbooks: DataFrame, output: str, sheet_name: str, profit_rate: float = PROFIT_RATE
 ) -> DataFrame:
@@ -30,6 +34,7 @@ def run_historical_from_workbooks(
     return publish(output, historical_cltv=valued, quarantine=intake.quarantine())
 
 
+@staging_scope()
 def run_snapshots(
     lines: DataFrame, output: str, profit_rate: float = PROFIT_RATE, month: date | None = None
 ) -> DataFrame:
@@ -38,4 +43,13 @@ def run_snapshots(
     Writes `cltv_snapshots`, partitioned by month. Given a month, only that partition is replaced.
     """
     snapshots = monthly_snapshots(lines, profit_rate, month)
-    return publish_partitions(snapshots, f"{output}/cltv_snapshots", "snapshot_month", keep_others=month is not None)
+    return publish_partitions(snapshots, output, "cltv_snapshots", "snapshot_month", month and month.replace(day=1))
+
+
+@staging_scope()
+def run_cancellation_matching(lines: DataFrame, output: str) -> DataFrame:
+    """Tie each cancellation to the purchases that it undoes, latest first.
+
+    Replaces `cancellation_matches`, which also has the units that match no purchase.
+    """
+    return publish(output, cancellation_matches=match_cancellations(materialize(pool_lines(lines))))

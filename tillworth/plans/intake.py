@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillworth.operators.customers import prepare_customers, unreadable_dates
-from tillworth.operators.lines import clean_lines, dropped_lines
+from tillworth.operators.lines import clean_lines, line_total, with_drop_reason
+from tillworth.runtime import staging_scope
 from tillworth.sources.customer_csv import parse_exports
-from tillworth.sources.tables import publish
+from tillworth.sources.tables import as_stored, publish, replacing, write_split, write_table
 from tillworth.sources.workbooks import parse_workbooks
 
 
+@staging_scope()
 def run_workbook_load(workbooks: DataFrame, output: str, sheet_name: str) -> DataFrame:
     """Load one sheet of every workbook into a typed table of invoice lines.
 
@@ -18,6 +20,7 @@ def run_workbook_load(workbooks: DataFrame, output: str, sheet_name: str) -> Dat
     return publish(output, invoice_lines=intake.accepted(), quarantine=intake.quarantine())
 
 
+@staging_scope()
 def run_export_load(exports: DataFrame, output: str) -> DataFrame:
     """Load CSV exports into a typed customer table.
 
@@ -31,10 +34,15 @@ def run_line_cleaning(lines: DataFrame, output: str) -> DataFrame:
     """Separate the invoice lines that count toward customer value from the rest.
 
     Replaces `clean_lines` and `quarantine`, which has each dropped line with the first test it failed.
+    The lines are scanned once.
     """
-    return publish(output, clean_lines=clean_lines(lines), quarantine=dropped_lines(lines))
+    with replacing(lines.sparkSession, output, ["clean_lines", "quarantine"]) as folder:
+        dropped = write_split(line_total(with_drop_reason(lines)), f"{folder}/clean_lines", "reason", f"{folder}/rest")
+        write_table(dropped.select(*lines.columns, "reason"), f"{folder}/quarantine")
+    return as_stored(clean_lines(lines), f"{output}/clean_lines")
 
 
+@staging_scope()
 def run_customer_preparation(customers: DataFrame, output: str) -> DataFrame:
     """Cap outliers, add totals, type the dates and drop zero-value customers.
 

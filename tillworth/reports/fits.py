@@ -1,11 +1,12 @@
 """What fits yield: parameters overall, per group and from a sample, and their uncertainty."""
 
-import itertools
+import math
 import statistics
 import warnings
 from dataclasses import asdict, astuple
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworth.functions.sampling import resample_counts, uniform_draw
@@ -25,11 +26,11 @@ from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
 from tillworth.operators.features import FEATURES
 from tillworth.operators.joins import attach_by_key, join_null_safe
 from tillworth.operators.predictive import with_segment
-from tillworth.runtime import materialize, spread
-from tillworth.sources.tables import small_frame
+from tillworth.runtime import materialize, run_together, spread, staging_folder
+from tillworth.sources.tables import as_stored, small_frame
 
 MIN_GROUP_CUSTOMERS = 100
-# Groups that share the passes of a fit. It limits what a task holds, not how many groups are fitted.
+# About this many groups share the passes of a fit. It limits what a task holds, not how many groups are fitted.
 GROUPS_PER_WAVE = 64
 
 _PARAMETERS = (*BetaGeo.parameter_names(), *GammaGamma.parameter_names())
@@ -64,27 +65,53 @@ def standard_errors(features: DataFrame) -> DataFrame:
     return small_frame(features.sparkSession, rows, schema)
 
 
+def _fit_wave(members: DataFrame, groups: DataFrame, by: str, path: str) -> None:
+    """Fit the groups of one wave and store their parameters."""
+    keys = [row[by] for row in sorted(groups.select("member_of", by).collect())]
+    rows = []
+    for key, outcomes in zip(keys, fit_groups(members, F.col("member_of"), len(keys)), strict=True):
+        parameters = dict.fromkeys(_PARAMETERS)
+        for outcome in outcomes:
+            if isinstance(outcome, FitError):
+                warnings.warn(f"{by} {key!r}: {outcome}", ModelWarning, stacklevel=2)
+            else:
+                parameters |= asdict(outcome.model)
+        rows.append((key, *parameters.values()))
+    schema = f"{by} {dict(groups.dtypes)[by]}, {_PARAMETER_FIELDS}"
+    small_frame(members.sparkSession, rows, schema).coalesce(1).write.parquet(path)
+
+
+def _staged_by_wave(df: DataFrame) -> DataFrame:
+    folder = staging_folder(df.sparkSession)
+    df.write.parquet(folder, partitionBy="wave")
+    return as_stored(df, folder)
+
+
 def fits_by_group(features: DataFrame, by: str, min_customers: int = MIN_GROUP_CUSTOMERS) -> DataFrame:
     """Both models for each value of `by`, null included, with the group's number of customers.
 
     A group that is too small has null parameters. So has a model that fails on its group, with a warning.
-    The features are read once per pass; materialize them first.
+    The groups are dealt into waves that run side by side. Each wave reads only its own rows and writes its
+    own results. The features are read twice; materialize them first.
     """
-    sizes = features.groupBy(by).agg(F.count("*").alias("customers"))
-    large = (row[by] for row in sizes.where(F.col("customers") >= min_customers).toLocalIterator())
-    rows = []
-    for keys in itertools.batched(large, GROUPS_PER_WAVE):
-        fitted = fit_groups(features, [F.col(by).eqNullSafe(key) for key in keys])
-        for key, outcomes in zip(keys, fitted, strict=True):
-            parameters = dict.fromkeys(_PARAMETERS)
-            for outcome in outcomes:
-                if isinstance(outcome, FitError):
-                    warnings.warn(f"{by} {key!r}: {outcome}", ModelWarning, stacklevel=2)
-                else:
-                    parameters |= asdict(outcome.model)
-            rows.append((key, *parameters.values()))
-    schema = f"{by} {dict(features.dtypes)[by]}, {_PARAMETER_FIELDS}"
-    return join_null_safe(sizes, small_frame(features.sparkSession, rows, schema), [by], "left")
+    spark = features.sparkSession
+    sizes = materialize(features.groupBy(by).agg(F.count("*").alias("customers")))
+    large = sizes.where(F.col("customers") >= min_customers)
+    waves = math.ceil(large.count() / GROUPS_PER_WAVE)
+    if not waves:
+        return sizes.withColumns(dict.fromkeys(_PARAMETERS, F.lit(None).cast("double")))
+    dealt = large.select(by, F.pmod(F.xxhash64(by), waves).alias("wave"))
+    number = F.row_number().over(Window.partitionBy("wave").orderBy(by)) - 1
+    groups = _staged_by_wave(dealt.withColumn("member_of", number))
+    members = _staged_by_wave(attach_by_key(features.select(by, *FEATURES), groups, [by]).hint("rebalance", "wave"))
+    results = staging_folder(spark)
+
+    def fit(wave: int) -> None:
+        own = F.col("wave") == wave
+        _fit_wave(members.where(own), groups.where(own), by, f"{results}/wave={wave}")
+
+    run_together(spark, *(partial(fit, wave) for wave in range(waves)))
+    return join_null_safe(sizes, spark.read.parquet(results).drop("wave"), [by], "left")
 
 
 def cltv_under_group_models(features: DataFrame, by: str, min_customers: int = MIN_GROUP_CUSTOMERS) -> DataFrame:

@@ -247,7 +247,7 @@ def rolling_backtest(lines: DataFrame, cut_offs: Sequence[date], weeks: int = 12
     results = {cut_off: (cut_off, 0, 0.0, 0, None) for cut_off in cut_offs}
     if tested := [row.cut_off for row in histories.select("cut_off").distinct().collect()]:
         request = Request(BetaGeo, BetaGeo.default_penalizer)
-        fits = fit_groups(histories, [F.col("cut_off") == cut_off for cut_off in tested], [request])
+        fits = fit_groups(histories, F.array_position(F.lit(tested), F.col("cut_off")) - 1, len(tested), [request])
         models = forecast.model_array([require_fit(outcome).model for (outcome,) in fits])
         fitted = histories.withColumn("model", F.map_from_arrays(F.lit(tested), models)[F.col("cut_off")])
         scored = forecast.expected_purchases(fitted, "model", {"predicted": weeks})

@@ -4,9 +4,10 @@ import atexit
 import functools
 import re
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ from tillworth.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging scope", default=None)
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -39,27 +42,38 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
-def scratch_folder(spark: SparkSession, label: str = "run") -> str:
-    """A new path in the shared folder for results that have no other home."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 @functools.cache
 def _staging_root(spark: SparkSession, shared: str) -> str:
     return files.make_temporary_folder(spark, shared, prefix="staging")
 
 
+def scratch_folder(spark: SparkSession, label: str = "run") -> str:
+    """A new path in the shared folder for results that have no other home. It lasts until Spark shuts down."""
+    return files.OwnFolder(spark, _staging_root(spark, shared_folder(spark)), label).path
+
+
 def staging_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder for an intermediate table, which lasts until Spark shuts down."""
-    return f"{_staging_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """Like `scratch_folder`, for an intermediate table that the innermost `staging_scope` frees, if there is one."""
+    folder = files.OwnFolder(spark, _staging_root(spark, shared_folder(spark)), "table")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free the tables staged within a block or a decorated job when it ends. Its results must not rest on them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder, for work that passes over it repeatedly.
 
     Unlike a cache, the table survives the loss of executors, and each pass reads only the columns it needs.
     """
-    spark, path = df.sparkSession, staging_folder(df.sparkSession)
+    spark, path = df.sparkSession, path or staging_folder(df.sparkSession)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -79,5 +93,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

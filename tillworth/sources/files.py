@@ -54,6 +54,32 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any missing parents."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+class OwnFolder:
+    """A folder under a name that nothing else can have. It is the only thing that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark, self.path = spark, f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small document; dates become ISO text."""
     text = json.dumps(document, indent=2, default=str)

@@ -1,6 +1,9 @@
 """Parquet tables: reading them against a declared schema, and publishing them."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -9,10 +12,13 @@ from pyspark.sql.types import StructType
 
 from tillworth.runtime import run_together
 from tillworth.sources import files
+from tillworth.sources.schemas import INVOICE_LINES, SHEET_LINES
 
 # Left in the folder of a finished table, and in that of a finished job with several tables.
 SUCCESS_MARKER = "_SUCCESS"
 COMPLETE_MARKER = "_COMPLETE"
+# Whatever a job replaces is kept in this folder beside it, which Spark's readers pass over.
+REPLACED_FOLDER = "_replaced"
 # A stream works off a backlog in batches of at most this many files, so a stop loses little work.
 FILES_PER_BATCH = 10_000
 
@@ -35,6 +41,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read invoice lines, with `loaded_at` if they have it. Lines from workbooks do not."""
+    return read_table(spark, path, INVOICE_LINES if "loaded_at" in spark.read.parquet(path).columns else SHEET_LINES)
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -60,9 +71,19 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), declared)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the table at `path`. Its success marker appears only when all of it is there."""
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+def _set_aside(spark: SparkSession, parent: str, names: Iterable[str]) -> None:
+    archive = f"{parent}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    for name in names:
+        if files.exists(spark, f"{parent}/{name}"):
+            files.move(spark, f"{parent}/{name}", f"{archive}/{name}")
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a table, setting aside what an earlier attempt left there. Its success marker comes last."""
+    parent, _, name = path.rpartition("/")
+    _set_aside(df.sparkSession, parent, [name])
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, partitionBy=partition_by)
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
@@ -80,16 +101,59 @@ def claim_output(spark: SparkSession, output: str, **settings: object) -> None:
         raise ValueError(f"{output} was begun with other inputs or settings: {recorded}")
 
 
-def publish(output: str, **tables: DataFrame) -> DataFrame:
-    """Replace `output/NAME` for each named table, and return the first one as stored."""
-    name, main = next(iter(tables.items()))
-    spark = main.sparkSession
-    run_together(spark, *(partial(write_table, df, f"{output}/{table}") for table, df in tables.items()))
-    return spark.read.schema(main.schema).parquet(f"{output}/{name}")
+@contextmanager
+def replacing(spark: SparkSession, output: str, names: Sequence[str]) -> Iterator[str]:
+    """Give a new folder in which to write the named entries, and switch `output` over to them at the end.
+
+    A failure within the block leaves `output` as it was. All old entries leave before any new one arrives,
+    so even a stop during the switch never shows the results of two runs side by side.
+    """
+    incoming = files.OwnFolder(spark, output, "_incoming")
+    try:
+        yield incoming.path
+    except BaseException:
+        incoming.remove()
+        raise
+    _set_aside(spark, output, names)
+    for name in names:
+        files.make_folder(spark, f"{incoming.path}/{name}")
+        files.move(spark, f"{incoming.path}/{name}", f"{output}/{name}")
+    incoming.remove()
 
 
-def publish_partitions(df: DataFrame, path: str, column: str, keep_others: bool) -> DataFrame:
-    """Replace a partitioned table, or only the partitions that `df` has rows for, and return all of it."""
-    writer = df.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """Write each table to `folder/NAME`, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    run_together(spark, *(partial(write_table, df, f"{folder}/{name}") for name, df in tables.items()))
+
+
+def as_stored(df: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, with the columns of `df`."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(output: str, **tables: DataFrame) -> DataFrame:
+    """Replace `output/NAME` for all the named tables together, and return the first one as stored."""
+    name, main = next(iter(tables.items()))
+    with replacing(main.sparkSession, output, list(tables)) as folder:
+        write_tables(folder, **tables)
+    return as_stored(main, f"{output}/{name}")
+
+
+def write_split(df: DataFrame, path: str, column: str, rest: str) -> DataFrame:
+    """In one pass, write the rows whose `column` is null to `path`, without it. Returns the others, from `rest`."""
+    spark, nulls = df.sparkSession, f"{rest}/{column}=__HIVE_DEFAULT_PARTITION__"
+    write_table(df, rest, partition_by=column)
+    if files.exists(spark, nulls):
+        files.move(spark, nulls, path)
+        files.move(spark, f"{rest}/{SUCCESS_MARKER}", f"{path}/{SUCCESS_MARKER}")
+    else:
+        write_table(df.drop(column).limit(0), path)
+    return as_stored(df, rest)
+
+
+def publish_partitions(df: DataFrame, output: str, table: str, column: str, only: object = None) -> DataFrame:
+    """Replace a table partitioned by `column`, or `only` its partition of one value, and return all of it."""
+    with replacing(df.sparkSession, output, [table if only is None else f"{table}/{column}={only}"]) as folder:
+        write_table(df, f"{folder}/{table}", partition_by=column)
+    return as_stored(df, f"{output}/{table}").select(df.columns)
