@@ -118,6 +118,21 @@ def test_the_plain_reader_keeps_quoted_lists_and_refuses_another_layout(spark, t
         read_customers_csv(spark, str(tmp_path / "other.csv")).collect()
 
 
+def test_a_large_file_is_read_by_many_tasks_with_its_quoted_line_breaks(spark, tmp_path, set_conf):
+    chance, text = random.Random(11), io.StringIO()
+    lists = ["".join(chance.choices(['a,', '"', "\n", "\n\n", "é"], k=chance.choice([1, 5, 900]))) for _ in range(120)]
+    rows = [customer(f"c{number}", interested_in_categories_12=own) for number, own in enumerate(lists)]
+    csv.writer(text).writerows([CUSTOMERS.names, *(row.values() for row in rows)])
+    (tmp_path / "large.csv").write_text(f'\N{BOM}{text.getvalue()}\r\n{record("5" + chr(34))}', newline="")
+    (tmp_path / "small.csv").write_text(f"{HEADER}\n{record('small')}")
+    rows += [customer(name, interested_in_categories_12="[]") for name in ('5"', "small")]
+
+    set_conf("spark.sql.files.maxPartitionBytes", "1500")
+    assert_rows(read_customers_csv(spark, str(tmp_path), whole_file_bytes=1000), [row.values() for row in rows])
+    in_parts = parse_exports(read_export_folder(spark, str(tmp_path), whole_file_bytes=1000, records_per_part=50))
+    assert_rows(in_parts.rows, parse_exports(read_export_folder(spark, str(tmp_path))).rows)
+
+
 def test_copies_count_once_and_conflicting_or_missing_ids_are_set_aside(spark):
     rows = [*[customer("copied")] * 3, customer("torn"), customer("torn"), customer("torn", spend=None), customer(None)]
     customers, set_aside = resolve_repeats(frame(spark, [*rows, customer("Copied")], CUSTOMERS))

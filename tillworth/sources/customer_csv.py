@@ -2,7 +2,8 @@
 
 `read_customers_csv` is for files that share one layout, of any size. Store exports do not: each has its
 own column order and faults, while Spark's reader maps all files by position. `parse_exports` therefore
-reads each file by its own header, with built-in string functions.
+reads each file by its own header, with built-in string functions. Either way, a file above `WHOLE_FILE_BYTES`
+is cut into records by several tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,24 +12,23 @@ from pyspark.sql.types import StructType
 
 from tillworth.functions.numbers import finite_or_null
 from tillworth.functions.text import first_match
-from tillworth.sources.intake import Intake, read_folder, stream_folder
+from tillworth.operators.joins import attach_by_key
+from tillworth.sources.csv_records import BYTE_ORDER_MARK, FIELD, QUOTED_TEXT, large_file_records
+from tillworth.sources.intake import Intake, as_file_table, empty_files, read_folder, stream_folder
 from tillworth.sources.schemas import CSV_FILES, CUSTOMER_MEASURES, CUSTOMERS
 from tillworth.sources.tables import FILES_PER_BATCH
 
+WHOLE_FILE_BYTES = 128 * 2**20
+RECORDS_PER_PART = 10_000
+
 _FILE_PATTERN = "*.{csv,CSV}"
-_BYTE_ORDER_MARK = r"\x{FEFF}"
-
-# A quote is special only at the start of a field; if it never closes, the field runs to the end of the
-# file. All repeats are possessive, so matching takes linear time and no stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
+_RECORD = rf"\G(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
+_UNCLOSED_FIELD = rf'\A"{QUOTED_TEXT}\z'
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
 def _fields(record: str | Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -41,17 +41,20 @@ def _records(exports: DataFrame) -> DataFrame:
     """One row per record after the header and one per file, each with what the header says."""
     header = F.transform(_fields(F.get("records", 0)), _unquoted)
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in CUSTOMERS.names)
+    skipped = F.col("skipped") if "skipped" in exports.columns else F.lit(0).alias("skipped")
+    records = F.regexp_extract_all("file_text", F.lit(_RECORD)).alias("records")
     return (
-        exports.select("file_id", "file_name", F.regexp_extract_all("file_text", F.lit(_RECORD)).alias("records"))
+        exports.select("file_id", "file_name", skipped, records)
         .withColumn("header", header)
         .selectExpr("*", "array_size(header) AS width", f"array({positions}) AS positions")
         .selectExpr("*", "if(header IS NULL, 'empty', if(array_min(positions) < 0, 'bad_header', 'ok')) AS status")
         .selectExpr(
             "* EXCEPT (records, header)", "posexplode_outer(if(status = 'ok', records, NULL)) AS (position, line)"
         )
+        .where("position > 0 OR skipped = 0")
         .selectExpr(
-            "* EXCEPT (position, line)",
-            "if(position > 0, position + 1, NULL) AS row_no",
+            "* EXCEPT (position, line, skipped)",
+            "if(position > 0, skipped + position + 1, NULL) AS row_no",
             "if(position > 0, line, NULL) AS record",
         )
     )
@@ -89,9 +92,32 @@ def parse_exports(exports: DataFrame) -> Intake:
     return Intake(rows, "file_id", CUSTOMERS.names)
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.csv` files of a folder, in the form that `parse_exports` takes."""
-    return read_folder(spark, folder, _FILE_PATTERN, CSV_FILES)
+def _parts(records: DataFrame, records_per_part: int) -> DataFrame:
+    """Large files as parts that each repeat the header, with the number of records `skipped` before them."""
+    skipped = F.expr(f"greatest(number - 2, 0) DIV {records_per_part} * {records_per_part} AS skipped")
+    bodies = records.groupBy("address", skipped).agg(
+        F.expr("sort_array(collect_list((number, record)) FILTER (WHERE number > 1)).record AS body")
+    )
+    headed = attach_by_key(bodies, records.where("number = 1").select("address", "record"), ["address"])
+    return as_file_table(headed.withColumn("content", F.concat_ws("\r\n", "record", "body")), CSV_FILES, "skipped")
+
+
+def read_export_folder(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, records_per_part: int = RECORDS_PER_PART
+) -> DataFrame:
+    """The `.csv` files of a folder, in the form that `parse_exports` takes. A large file comes in several rows."""
+    whole = read_folder(spark, folder, _FILE_PATTERN, CSV_FILES, whole_file_bytes)
+    records = large_file_records(spark, folder, whole_file_bytes, _FILE_PATTERN)
+    if records is None:
+        return whole
+    return whole.withColumn("skipped", F.lit(0)).unionByName(_parts(records, records_per_part))
+
+
+def with_empty_exports(exports: DataFrame, listed: DataFrame) -> DataFrame:
+    """A batch of exports, and the `.csv` files of zero bytes among those `listed` for it."""
+    named_like_exports = listed.where(F.lower("address").endswith(".csv"))
+    empty = empty_files(named_like_exports, exports.selectExpr("file_name AS address"))
+    return exports if named_like_exports.isEmpty() else exports.unionByName(as_file_table(empty, CSV_FILES))
 
 
 def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -100,20 +126,27 @@ def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int
 
 
 def read_customers_csv(
-    spark: SparkSession, path: str, schema: StructType | None = CUSTOMERS, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = CUSTOMERS,
+    multi_line: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read CSV files of one layout; a wrong header or a malformed record is an error.
 
     Without a `schema`, types are inferred in an extra pass. Turn `multi_line` off if no field holds a
-    line break, so that Spark can split large files.
+    line break; large files are then split without a shuffle.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        escape='"',
-        inferSchema=schema is None,
-        enforceSchema=False,
-        multiLine=multi_line,
-        mode="FAILFAST",
+    options = {"escape": '"', "mode": "FAILFAST"}
+    table = spark.read.csv(
+        path, schema, header=True, inferSchema=schema is None, enforceSchema=False, multiLine=multi_line, **options
     )
+    records = large_file_records(spark, path, whole_file_bytes) if multi_line else None
+    if records is None:
+        return table
+    header = F.transform(_fields(F.lower("record")), _unquoted)
+    if wrong := records.where("number = 1").where(header != F.lit([name.lower() for name in table.columns])).first():
+        raise ValueError(f"the header does not conform to the schema in {wrong.address}")
+    parsed = F.from_csv("record", table.schema.toDDL(), options)
+    large = records.where("number > 1").select(F.inline(F.array(parsed)))
+    return table.where(F.col("_metadata.file_size") <= whole_file_bytes).unionByName(large)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworth.runtime import materialize
-from tillworth.sources.tables import small_frame
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -48,28 +47,44 @@ class Intake:
         )
 
 
-def _as_file_table(files: DataFrame, schema: StructType) -> DataFrame:
+def as_file_table(files: DataFrame, schema: StructType, *more: str) -> DataFrame:
     """Files as (id, name, content). The id is a hash of the address, so it is the same in every run."""
     content = F.col("content").cast(schema[-1].dataType)
-    return files.select(F.xxhash64("address"), "address", content).toDF(*schema.names)
+    return files.select(F.xxhash64("address"), "address", content, *more).toDF(*schema.names, *more)
 
 
 def _addressed(scan: DataFrame) -> DataFrame:
     return scan.select(F.input_file_name().alias("address"), "content")
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
-    """The files that match `pattern` in a folder, one per row."""
+def _listed(scan: DataFrame) -> DataFrame:
+    """The `address` of every file in Spark's own listing, handed to tasks in slices and never put into a plan."""
+    spark = scan.sparkSession
+    jvm = spark._jvm
+    listing = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    as_list = jvm.java.util.ArrayList(jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(listing))
+    slices = spark._jsc.parallelize(as_list)
+    addresses = spark._jsparkSession.createDataset(slices.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(addresses.toDF(), spark).toDF("address")
+
+
+def empty_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
+    """The listed files that were not scanned. Spark passes over files of zero bytes, but they must be reported."""
+    return listed.join(scanned.select("address"), "address", "left_anti").withColumn("content", F.lit(b""))
+
+
+def read_folder(
+    spark: SparkSession, folder: str, pattern: str, schema: StructType, max_bytes: int | None = None
+) -> DataFrame:
+    """The files that match `pattern` in a folder, one per row. The caller reads those over `max_bytes` itself."""
     scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
-    # Spark lists files of zero bytes but does not scan them, and they have to be reported too.
-    listed = small_frame(spark, [(address, b"") for address in scan.inputFiles()], "address string, content binary")
-    blank = listed.join(_addressed(scan).select("address"), "address", "left_anti")
-    return _as_file_table(_addressed(scan).unionByName(blank), schema)
+    whole = scan if max_bytes is None else scan.where(F.col("length") <= max_bytes)
+    return as_file_table(_addressed(whole).unionByName(empty_files(_listed(scan), _addressed(scan))), schema)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """Like `read_folder`, as a stream that delivers each file once. It skips files of zero bytes."""
+    """Like `read_folder`, as a stream that delivers each file once. Only its checkpoint shows the empty ones."""
     options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": files_per_batch}
-    return _as_file_table(_addressed(spark.readStream.load(folder, "binaryFile", _LISTING, **options)), schema)
+    return as_file_table(_addressed(spark.readStream.load(folder, "binaryFile", _LISTING, **options)), schema)
