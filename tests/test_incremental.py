@@ -1,13 +1,14 @@
 """Incremental jobs give the same tables however their input is batched, repeated or interrupted."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.building import at, customer, frame, line, order, update
+from tests.building import at, customer, frame, line, order, update, write_parquet
 from tests.comparing import assert_rows
-from tests.stopping import data_files, stopped_while_writing
+from tests.stopping import data_files, jobs_of, spoil, stopped_while_writing
 from tillworth.operators.historical import historical_cltv
 from tillworth.operators.orders import merge_orders
 from tillworth.plans.incremental import run_customer_upsert, run_incremental_historical, run_order_merge
@@ -66,7 +67,7 @@ LOAD_LOG = [
 ]
 
 
-@pytest.mark.parametrize("stop_at", ["customer_totals/0+1_", "load_log/0+1_"])
+@pytest.mark.parametrize("stop_at", ["received_lines", "customer_totals/0+1_", "load_log"])
 def test_loads_resume_after_a_stop_and_change_nothing_when_applied_again(spark, output, stop_at):
     lines = frame(spark, LOADS, INVOICE_LINES)
     with stopped_while_writing(stop_at):
@@ -76,8 +77,41 @@ def test_loads_resume_after_a_stop_and_change_nothing_when_applied_again(spark,
     assert_rows(spark.read.parquet(f"{output}/historical_cltv"), historical_cltv(lines))
 
 
-def test_an_open_load_is_topped_up_and_an_overtaken_one_is_refused(spark, output):
-    run_incremental_historical(frame(spark, LOADS[:4], INVOICE_LINES), output)
-    assert_rows(run_incremental_historical(frame(spark, LOADS[4:], INVOICE_LINES), output), LOAD_LOG)
-    with pytest.raises(ValueError, match="2009-01-01 is older"):
-        run_incremental_historical(frame(spark, [line(loaded_at=at("2009-02-01"))], INVOICE_LINES), output)
+def test_an_open_load_is_topped_up_and_an_overtaken_one_takes_its_place_in_the_log(spark, output):
+    for part in (LOADS[2:5], LOADS[5:], LOADS[:2]):
+        log = run_incremental_historical(frame(spark, part, INVOICE_LINES), output)
+    assert_rows(log, LOAD_LOG)
+
+
+def test_unseen_lines_count_whenever_they_were_loaded(spark, tmp_path, output):
+    def apply_inbox():
+        lines = spark.read.parquet(str(tmp_path / "inbox"))
+        run_incremental_historical(lines, output)
+        assert_rows(spark.read.parquet(f"{output}/historical_cltv"), historical_cltv(lines))
+        return data_files(f"{output}/customer_totals")
+
+    write_parquet(tmp_path / "inbox" / "first.parquet", LOADS[2:], INVOICE_LINES)
+    apply_inbox()
+    same_time, earlier = line("4", 3, loaded_at=at("2010-05-01")), line("5", 4, price=7.0, loaded_at=at("2010-04-02"))
+    write_parquet(tmp_path / "inbox" / "second.parquet", [same_time, earlier, LOADS[-1]], INVOICE_LINES)
+    stored = apply_inbox()
+    write_parquet(tmp_path / "inbox" / "first.parquet", LOADS[:1:-1], INVOICE_LINES)
+    assert apply_inbox() == stored
+
+
+def test_a_new_load_does_not_read_the_rows_of_consumed_files(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    write_parquet(inbox / "first.parquet", LOADS[:3], INVOICE_LINES)
+    run_incremental_historical(spark.read.parquet(str(inbox)), output)
+    spoil([inbox / "first.parquet"])
+    write_parquet(inbox / "second.parquet", LOADS[3:], INVOICE_LINES)
+    assert_rows(run_incremental_historical(spark.read.parquet(str(inbox)), output), LOAD_LOG)
+
+
+def test_half_a_year_of_updates_takes_no_more_jobs_than_one_week(spark, customers, tmp_path):
+    def jobs(days_apart):
+        rows = [update(n, f"{date(2021, 6, 1) + timedelta(n * days_apart)}", f"c{n}") for n in range(26)]
+        updates = frame(spark, rows, CUSTOMER_UPDATES)
+        return jobs_of(spark, partial(run_customer_upsert, customers, updates, str(tmp_path / str(days_apart))))
+
+    assert jobs(days_apart=7) <= jobs(days_apart=0) + 1

@@ -1,33 +1,62 @@
-from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import frame, line
+from tests.building import frame, line, order
 from tests.comparing import assert_rows
-from tests.stopping import data_files, stopped_while_writing
-from tillworth.runtime import materialize, shared_folder
-from tillworth.sources.batches import BatchLog, Days, KeyedTable
-from tillworth.sources.schemas import INVOICE_LINES
-from tillworth.sources.tables import MissingColumnsError, read_table, small_frame, stream_table
+from tests.stopping import data_files, spoil, stopped_while_writing
+from tillworth.plans.stores import OrderLedger
+from tillworth.runtime import materialize, run_together, shared_folder, staging_scope
+from tillworth.sources import files
+from tillworth.sources.batches import BatchLog, KeyedTable
+from tillworth.sources.schemas import INVOICE_LINES, ORDERS
+from tillworth.sources.tables import MissingColumnsError, publish, read_table, small_frame, stream_table
 
 SCHEMA = "key string, amount long"
 
 
 def open_table(spark, folder):
-    return KeyedTable(spark, folder, SCHEMA, ["key"], batches_per_snapshot=3)
+    return KeyedTable(spark, folder, SCHEMA, ["key"], rows_per_bucket=3)
 
 
 def test_a_keyed_table_stays_right_across_snapshots_and_writes_only_what_changed(spark, output):
     assert open_table(spark, output).read().count() == 0
-    for number, keys in enumerate(["abc", "a", "ad", "b", "aa"]):
+    written = []
+    for number, keys in enumerate(["abcefghi", "a", "ad", "b", "aa"]):
         before = data_files(output)
         open_table(spark, output).add(f"batch_{number}", small_frame(spark, [(key, 1) for key in keys], SCHEMA))
+        written.append(spark.read.parquet(*map(str, data_files(output) - before)).count())
+        if number == 2:
+            earlier = open_table(spark, output).read()
 
-    table = open_table(spark, output)
-    assert_rows(table.read(), [("a", 5), ("b", 2), ("c", 1), ("d", 1)])
-    assert_rows(table.read(as_of="batch_2"), [("a", 3), ("b", 1), ("c", 1), ("d", 1)])
-    assert spark.read.parquet(*map(str, data_files(output) - before)).count() == 1
+    untouched = [(key, 1) for key in "cefghi"]
+    assert_rows(open_table(spark, output).read(), [("a", 5), ("b", 2), ("d", 1), *untouched])
+    assert_rows(earlier, [("a", 3), ("b", 1), ("d", 1), *untouched])
+    assert written == [8, 1, 2, 9, 1]
+
+
+def test_a_batch_of_one_key_reads_one_bucket(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["key"], rows_per_bucket=100)
+    table.open_with(lambda: spark.range(2000).selectExpr("string(id) AS key", "id AS amount"))
+    (snapshot,) = Path(output).iterdir()
+    own = spark.read.parquet(str(snapshot)).where("key = '7'").first().bucket
+    assert spoil(path for path in data_files(output) if path.parent.name != f"bucket={own}") == 19
+
+    batch = small_frame(spark, [("7", 1)], SCHEMA)
+    for number in range(10):
+        table.add(f"batch{number}", batch)
+    assert_rows(table.lookup(batch), [("7", 17)])
+
+
+def test_compaction_leaves_replaced_rows_only_in_the_folders_that_it_names(spark, output):
+    table, blank = open_table(spark, output), small_frame(spark, [("a", None)], SCHEMA)
+    table.open_with(lambda: small_frame(spark, [("a", 99), ("b", 1), ("c", 1)], SCHEMA))
+    table.merge("erasure", blank, lambda _: blank)
+    spoil(path for folder in table.compact() for path in data_files(folder))
+    assert_rows(open_table(spark, output).read(), [("a", None), ("b", 1), ("c", 1)])
+    assert spark.read.parquet(*table.read().inputFiles()).where("amount = 99").isEmpty()
 
 
 def test_a_half_written_batch_is_invisible_and_a_repeated_one_is_skipped(spark, output):
@@ -41,15 +70,41 @@ def test_a_half_written_batch_is_invisible_and_a_repeated_one_is_skipped(spark,
     assert_rows(open_table(spark, output).read(), [("a", 2)])
 
 
-def test_a_search_opens_only_the_older_batches_that_cover_its_days(spark, output):
-    june, july = Days(date(2021, 6, 1), date(2021, 6, 30)), Days(date(2021, 7, 1), date(2021, 7, 31))
-    for name, days in {"june": june, "july": july, "undated": None, "june_again": june}.items():
-        BatchLog(spark, output, SCHEMA).append(name, small_frame(spark, [(name, 1)], SCHEMA), days)
-
-    log = BatchLog(spark, output, SCHEMA)
-    assert log.before("june_again", june) == ["june", "undated"]
-    assert log.before("next", Days(june.last, july.first)) == log.names
-    assert_rows(log.read(log.before("next", july)), [("july", 1), ("undated", 1)])
+def test_the_folders_that_a_read_opens_stay_few_over_many_batches(spark, output):
+    log, opened = BatchLog(spark, output, "id long"), []
+    for number in range(66):
+        log.append(f"batch{number}", spark.range(number, number + 1, numPartitions=1))
+        if number % 8 in (1, 6):
+            opened.append(len(log.before("next").inputFiles()))
+    assert (max(opened), opened[-1]) == (14, 3)
+    assert_rows(BatchLog(spark, output, "id long").before("batch65"), spark.range(65))
+
+
+def test_a_late_order_is_compared_only_with_the_orders_of_its_day(spark, output):
+    ledger, daily = OrderLedger(spark, output), [order(day, placed=f"2021-06-{day:02d}") for day in range(1, 10)]
+    for number, row in enumerate(daily):
+        ledger.admit(f"batch{number}", frame(spark, [row], ORDERS))
+    (day,) = ledger.counted.batch("batch1").select("order_day").first()
+    spoil(path for path in data_files(f"{output}/orders") if not path.parent.name.endswith((f"={day}", "batch8")))
+    late = frame(spark, [daily[1], order(99, placed="2021-06-02 10:00")], ORDERS)
+    assert_rows(ledger.admit("late", late).select("order_id"), [(99,)])
+
+
+def test_a_write_that_fails_in_a_task_leaves_all_published_tables(spark, output):
+    publish(output, one=spark.range(2), two=spark.range(3))
+    published = data_files(output)
+    with pytest.raises(Exception, match="stopped for the test"):
+        publish(output, one=spark.range(9), two=spark.range(9).where(F.raise_error("stopped for the test").isNull()))
+    assert data_files(output) == published
+    assert publish(output, one=spark.range(5)).count() == 5
+    assert len(data_files(f"{output}/_replaced") | data_files(f"{output}/two")) == len(published)
+
+
+def test_a_scope_frees_what_was_staged_within_it_and_nothing_else(spark):
+    outer = materialize(spark.range(1))
+    with staging_scope():
+        (inner,) = run_together(spark, lambda: materialize(spark.range(1)))
+    assert [files.exists(spark, table.inputFiles()[0]) for table in (outer, inner)] == [True, False]
 
 
 @pytest.mark.parametrize("read", [read_table, stream_table])

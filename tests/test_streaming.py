@@ -1,16 +1,18 @@
 """Streams fed in shuffled batches, and stopped halfway, end where a batch over all the input does."""
 
 import random
+from dataclasses import astuple
 from datetime import date
 from functools import partial
 
 import pytest
 
+from tests import brute_force
 from tests.building import order, rows_of, write_parquet
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.stopping import stopped_while_writing
 from tillworth.models.parameters import GammaGamma
-from tillworth.queries import inputs, streams
+from tillworth.queries import inputs, predicted, streams
 from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS, TABLES
 from tillworth.queries.lines import CLEAN_INVOICE_LINES_SQL
 from tillworth.sources.customer_csv import parse_exports, stream_export_folder
@@ -81,6 +83,25 @@ def test_forecast_tracking(run_with_a_stop, small_tables, known):
     assert_matches_sql(tracked, streams.STREAM_FORECAST_TRACKING_SQL, small_tables)
 
 
+def test_the_stored_table_has_the_forecast_after_each_batch_however_far_the_week(
+    spark, small_tables, tmp_path, output, known
+):
+    scored = predicted.segmented_customers(spark, small_tables).toPandas().query("cltv_segment == 'A'")
+    for number, placed in enumerate(["2021-06-16", "9999-12-31"]):
+        delivery = [order(number, scored.customer_id.iloc[0], placed)]
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", delivery, ORDERS)
+    feed = stream_table(spark, str(tmp_path / "inbox"), ORDERS, files_per_batch=1)
+    orders.stream_forecast_tracking(feed, output=output, **known)
+
+    def tracked(week):
+        before, after = (brute_force.purchases_of(scored, astuple(SAVED_MODELS.purchases), t) for t in (week - 1, week))
+        return week, "A", 1, 10.0, float((after - before).sum())
+
+    first, second = (spark.read.parquet(f"{output}/segment_sales/*batch{n}").drop("_version", "bucket") for n in (0, 1))
+    assert first.where("expected_orders > 0").count() == 1
+    assert_rows(second, [tracked(3), tracked((date.max - ANALYSIS_DATE).days // 7 + 1)], tolerance=1e-7)
+
+
 def test_update_scoring(spark, run_with_a_stop, small_tables, known, output):
     job = partial(customers.stream_update_scoring, **known)
     scores = run_with_a_stop(job, "customer_updates", "scores", redeliver=True)
@@ -105,3 +126,13 @@ def test_exports_arriving_as_files_load_once_each(spark, small_tables, tmp_path,
         (inbox / f"{count}.csv").write_text(text, newline="")
         ledger = customers.stream_export_load(stream_export_folder(spark, str(inbox)), output)
         assert ledger.count() == ledger.select("file_id").distinct().count() == count
+
+
+def test_a_file_of_zero_bytes_gets_one_empty_row_in_the_ledger(spark, tmp_path, output, set_conf):
+    set_conf("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    (inbox := tmp_path / "in box").mkdir()
+    (inbox / "header é.csv").write_text("master_id")
+    for count in (1, 2):
+        (inbox / f"nothing {count}.csv").touch()
+        ledger = customers.stream_export_load(stream_export_folder(spark, str(inbox)), output)
+        assert_rows(ledger.drop("file_id"), [("bad_header", 0, 0), *[("empty", 0, 0)] * count])

@@ -1,144 +1,169 @@
-"""Jobs that keep stored tables current batch by batch, and can be stopped and run again at any point."""
+"""Jobs that keep stored tables current batch by batch, and can be stopped and run again at any point.
+
+Each takes either its whole feed or only the new part of it, and skips the files that it has consumed.
+"""
 
-from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworth.functions.dates import date_array, period_start, wall_clock
-from tillworth.functions.numbers import sql_double
+from tillworth.functions.dates import date_array, period_start
+from tillworth.functions.numbers import money
 from tillworth.operators.historical import METRICS, PROFIT_RATE, value_customers
+from tillworth.operators.joins import matching
 from tillworth.operators.orders import add_orders, closing_summaries, opening_summaries
 from tillworth.operators.versions import as_updates, latest_updates, living_customers
-from tillworth.plans.stores import InvoiceTotals, OrderLedger, invoice_rollup
-from tillworth.runtime import run_together
-from tillworth.sources.batches import BatchLog, KeyedTable, split_by_period
+from tillworth.plans.stores import InvoiceTotals, OrderLedger, countable_lines
+from tillworth.runtime import materialize, run_together, staging_scope
+from tillworth.sources import files
+from tillworth.sources.batches import BatchLog, KeyedTable
+from tillworth.sources.feeds import Feed, digest
 from tillworth.sources.schemas import CUSTOMER_UPDATES
-from tillworth.sources.tables import claim_output, publish
-
-_OPENING_BATCH = "opening"
-_LOAD_LOG = """load_start date, clean_lines long, touched_customers long, customers long, invoices long,
-    churn_rate double, total_cltv double"""
-
-
-def _new_batches(
-    feed: DataFrame, key: str, period: Column, applied: Collection[str]
-) -> Iterator[tuple[str, DataFrame]]:
-    """The periods of a message feed that have not been applied, as named batches.
-
-    A name includes a digest of the batch's message ids, so a period that has grown counts as new.
-    """
-    digests = feed.groupBy(period).agg(F.sum(F.xxhash64(key).cast("decimal(28, 0)"))).collect()
-    names = {start: f"{start}_{int(digest) % 2**64:016x}" for start, digest in digests}
-    pending = date_array(start for start, name in names.items() if name not in applied)
-    for start, rows in split_by_period(feed.where(F.array_contains(pending, period)), period):
-        yield names[start], rows
-
-
-def _apply_updates(table: KeyedTable, name: str, updates: DataFrame) -> None:
-    table.merge(name, updates, lambda stored: latest_updates(stored.unionByName(updates)))
+from tillworth.sources.tables import claim_output, publish, require_columns
 
 
-def run_customer_upsert(customers: DataFrame, updates: DataFrame, output: str, period: str = "week") -> DataFrame:
+@staging_scope()
+def run_customer_upsert(customers: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Merge corrections, additions and erasures into the stored table `customers`.
 
-    The given customers open the table on the first run. An erasure stays in it as a marker row, so an
-    older update that arrives later revives nobody. Returns the customers who remain.
+    The given customers open the table on the first run. All pending updates form one batch, since their
+    order does not matter. An erasure stays as a marker row, so an older update that arrives later revives
+    nobody. Returns the customers who remain.
     """
     table = KeyedTable(customers.sparkSession, f"{output}/customers", CUSTOMER_UPDATES, ["master_id"])
-    table.merge(_OPENING_BATCH, customers, lambda _: as_updates(customers))
-    for name, batch in _new_batches(updates, "update_id", period_start(F.col("changed_at"), period), table.names):
-        _apply_updates(table, name, batch)
+    table.open_with(lambda: as_updates(customers))
+    feed = Feed(updates, f"{output}/consumed_files")
+    if not feed.fresh.isEmpty():
+        name = digest(feed.fresh.select("update_id"))
+        table.merge(name, feed.fresh, lambda stored: latest_updates(stored.unionByName(feed.fresh)))
+    feed.mark_consumed()
     return living_customers(table.read())
 
 
-def run_order_merge(customers: DataFrame, orders: DataFrame, output: str, period: str = "quarter") -> DataFrame:
+@staging_scope()
+def run_order_merge(customers: DataFrame, orders: DataFrame, output: str) -> DataFrame:
     """Roll orders into the stored table `customer_summaries`, counting each order once.
 
-    The given customers open the table on the first run. Orders that cannot be counted go to
-    `quarantine`. Each batch is merged while the next is being logged. Returns the current summaries.
+    The given customers open the table on the first run, and all pending orders form one batch. Orders
+    that cannot be counted go to `quarantine`. Returns the current summaries.
     """
     spark, opening = customers.sparkSession, opening_summaries(customers)
     table = KeyedTable(spark, f"{output}/customer_summaries", opening.schema, ["master_id"])
-    ledger = OrderLedger(spark, output)
-
-    def merge(names: Sequence[str]) -> None:
-        table.merge(_OPENING_BATCH, opening, lambda _: opening)
-        for name in names[len(table.names) - 1 :]:
-            counted = ledger.counted.read([name])
+    ledger, feed = OrderLedger(spark, output), Feed(orders, f"{output}/consumed_files")
+
+    def admit() -> None:
+        if not feed.fresh.isEmpty():
+            ledger.admit(digest(feed.fresh.select("order_id")), feed.fresh)
+        feed.mark_consumed()
+
+    run_together(spark, partial(table.open_with, lambda: opening), admit)
+    merged = set(table.names)
+    for name in ledger.counted.names:
+        if name not in merged:
+            counted = ledger.counted.batch(name)
             table.merge(name, counted, partial(add_orders, orders=counted))
-
-    received = period_start(F.col("received_at"), period)
-    for name, batch in _new_batches(orders, "order_id", received, ledger.admitted):
-        run_together(spark, partial(merge, ledger.counted.names), partial(ledger.admit, name, batch))
-    merge(ledger.counted.names)
     return closing_summaries(table.read())
 
 
-def _load_start(batch: str) -> date:
-    return date.fromisoformat(batch.partition("_")[0])
-
-
-def _state_after(store: InvoiceTotals, batch: str, profit_rate: float) -> DataFrame:
-    """One row of the load log. Total value is the profit rate times summed squared spend, per lost customer."""
-    start, names = _load_start(batch), store.invoices.names
-    load = store.invoices.read([name for name in names[: names.index(batch) + 1] if _load_start(name) == start])
-    touched = load.groupBy("customer_id").agg(F.sum("clean_lines").alias("clean_lines"))
-    lost = "count_if(total_transaction = 1)"
-    return touched.unionByName(store.read(batch), allowMissingColumns=True).selectExpr(
-        f"DATE '{start}' AS load_start",
-        "sum(clean_lines) AS clean_lines",
-        "count_if(clean_lines > 0) AS touched_customers",
-        "count(total_transaction) AS customers",
-        "coalesce(sum(total_transaction), 0) AS invoices",
-        f"try_divide({lost}, count(total_transaction)) AS churn_rate",
-        f"try_divide({sql_double(profit_rate)} * sum(total_price * total_price), {lost}) AS total_cltv",
-    )
+def _receipts(lines: DataFrame, period: str) -> DataFrame:
+    """What is logged of each line: what totals need, when it was loaded, and a hash of all of it."""
+    load = F.coalesce(period_start(F.col("loaded_at"), period), F.raise_error("a line has no loaded_at"))
+    return countable_lines(lines, load, F.col("loaded_at"), F.xxhash64(*lines.columns).alias("line"))
 
 
-def _new_loads(store: InvoiceTotals, lines: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
-    """The lines loaded after the last logged one, summed per invoice, as one named batch per period."""
-    loaded_at = F.col("loaded_at")
-    lines = lines.withColumn("load", period_start(loaded_at, period))
-    if logged := store.invoices.names:
-        applied_until = wall_clock(store.invoices.read(logged[-1:]).agg(F.max(loaded_at)).first()[0])
-        known = F.array_contains(date_array(map(_load_start, logged)), F.col("load"))
-        if overtaken := lines.where((loaded_at <= applied_until) & ~known).select("load").first():
-            raise ValueError(f"the load of {overtaken.load} is older than loads that are already applied")
-        lines = lines.where(loaded_at > applied_until)
-    loads = invoice_rollup(lines, ["load"])
-    for number, (start, invoices) in enumerate(split_by_period(loads, F.col("load")), start=len(logged)):
-        yield f"{start}_{number}", invoices.drop("load")
+def _not_logged(feed: Feed, log: BatchLog, period: str) -> DataFrame:
+    """The fresh lines that the log lacks. A line that the input holds more often than the log is a real repeat.
+
+    Consumed files are opened again only if fresh lines were loaded at the very same time as theirs.
+    """
+    fresh = _receipts(feed.fresh, period)
+    times = materialize(fresh.select("load", "loaded_at").distinct())
+    # The calendar bounds this list.
+    loads = date_array(row.load for row in times.select("load").distinct().collect())
+    logged = matching(log.read().where(F.array_contains(loads, F.col("load"))), times, ["loaded_at"])
+    (since,) = logged.agg(F.min("files_since")).first()
+    if since is None:
+        return fresh
+    given = matching(_receipts(feed.modified_since(min(since, feed.fresh_since)), period), times, ["loaded_at"])
+    return given.exceptAll(logged.select(given.columns))
+
+
+def _receive(lines: DataFrame, output: str, period: str) -> BatchLog:
+    """Log the lines that no earlier run has logged, in a folder per load, and return that log."""
+    feed = Feed(lines, f"{output}/consumed_files")
+    stamp = {"files_since": F.lit(feed.fresh_since).cast("long")}
+    schema = _receipts(lines, period).withColumns(stamp).schema
+    log = BatchLog(lines.sparkSession, f"{output}/received_lines", schema, bundle_by="load")
+    if not feed.fresh.isEmpty():
+        new = _not_logged(feed, log, period) if log.names else _receipts(lines, period)
+        log.append(f"run{len(log.names)}", new.withColumns(stamp), partition_by="load")
+    feed.mark_consumed()
+    return log
+
+
+def _load_log(totals: DataFrame, loads: DataFrame, profit_rate: float) -> DataFrame:
+    """The state after each load. Total value is the profit rate times summed squared spend, per lost customer."""
+    own_history = Window.partitionBy("customer_id").orderBy("load")
+    after = totals.withColumns(
+        {
+            "customers": F.lit(1),
+            "lost": (F.sum("total_transaction").over(own_history) == 1).cast("int"),
+            "squares": money(F.sum("total_price").over(own_history)) ** 2,
+        }
+    )
+    states = ("customers", "lost", "squares")
+    changes = after.withColumns({name: F.col(name) - F.lag(name, 1, 0).over(own_history) for name in states})
+    per_load = changes.unionByName(loads, allowMissingColumns=True).groupBy("load").agg(
+        F.count("customer_id").alias("touched_customers"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("clean_lines", "total_transaction", *states)),
+    )
+    customers, lost, squares, invoices = (
+        F.sum(name).over(Window.orderBy("load")) for name in (*states, "total_transaction")
+    )
+    return per_load.select(
+        "load",
+        "clean_lines",
+        "touched_customers",
+        customers.alias("customers"),
+        invoices.alias("invoices"),
+        F.try_divide(lost, customers).alias("churn_rate"),
+        F.try_divide(profit_rate * squares, lost).alias("total_cltv"),
+    )
 
 
+@staging_scope()
 def run_incremental_historical(
     lines: DataFrame, output: str, profit_rate: float = PROFIT_RATE, period: str = "quarter"
 ) -> DataFrame:
     """Merge new loads of invoice lines into stored totals, oldest first, and publish `historical_cltv`.
 
-    A load is the lines whose `loaded_at` falls in one period. Only lines loaded after the last one
-    applied are taken, so an applied load changes nothing and a period that was still open is topped up.
-    An unknown load older than that is an error. Returns the log of the state after each load.
+    A load is the lines whose `loaded_at` falls in one period. Lines that were applied before change nothing,
+    and all others count, even if they belong to a load that is long past. Also publishes, and returns,
+    `load_log` with the state after each load.
     """
     spark = lines.sparkSession
+    require_columns(lines, ["loaded_at"], "the table of invoice lines")
     claim_output(spark, output, profit_rate=profit_rate, period=period)
-    store = InvoiceTotals(spark, output, batches_per_snapshot=1)
-    log = BatchLog(spark, f"{output}/load_log", _LOAD_LOG)
-
-    def record(merged: Sequence[str]) -> None:
-        for batch in merged[len(log.names) :]:
-            log.append(batch, _state_after(store, batch, profit_rate))
-
-    def publish_values() -> None:
-        valued = value_customers(store.read(), profit_rate)
-        publish(output, historical_cltv=valued.select("customer_id", *METRICS, "segment"))
-
-    # One load is logged while the one before is merged and the one before that is recorded.
-    for name, invoices in _new_loads(store, lines, period):
-        run_together(spark, partial(store.admit, name, invoices), store.catch_up, partial(record, store.merged))
-    run_together(spark, store.catch_up, partial(record, store.merged))
-    run_together(spark, publish_values, partial(record, store.merged))
-    latest = {_load_start(batch): batch for batch in log.names}
-    return log.read(list(latest.values())).withColumnRenamed("load_start", f"load_{period}")
+    received, store = _receive(lines, output, period), InvoiceTotals(spark, output)
+    parts = sorted(
+        (date.fromisoformat(folder.removeprefix("load=")), run)
+        for run, path in received.paths.items()
+        for folder in files.folders(spark, path)
+    )
+    for load, run in parts:
+        if not store.is_admitted(name := f"{load}_{run}"):
+            # One load is summed while the one before it is merged.
+            own = received.batch(run).where(f"load = DATE '{load}'")
+            run_together(spark, store.catch_up, partial(store.admit, name, own))
+    store.catch_up()
+
+    sums = [F.sum(name).alias(name) for name in ("total_transaction", "total_unit")]
+    totals = store.read().groupBy("customer_id").agg(*sums, money(F.sum("total_price")).alias("total_price"))
+    loads = spark.range(1).select(F.explode(date_array({load for load, _ in parts})).alias("load"))
+    return publish(
+        output,
+        load_log=_load_log(store.read(), loads, profit_rate).withColumnRenamed("load", f"load_{period}"),
+        historical_cltv=value_customers(totals, profit_rate).select("customer_id", *METRICS, "segment"),
+    )

@@ -4,125 +4,127 @@ Each store first appends a batch to a log, which decides once and for all what t
 tables then catch up with the log, so a stop between the two is repaired by the next run.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworth.functions.numbers import money
 from tillworth.operators.joins import matching, unseen, within_range_of
 from tillworth.operators.lines import with_drop_reason
 from tillworth.operators.orders import order_fault
 from tillworth.runtime import run_together
-from tillworth.sources.batches import BATCHES_PER_SNAPSHOT, BatchLog, Days, KeyedTable, days_of
+from tillworth.sources.batches import BatchLog, KeyedTable, among
 from tillworth.sources.schemas import ORDERS
 
-_FIGURES = "total_unit long, total_price double, first_invoice_date timestamp_ntz, last_invoice_date timestamp_ntz"
+_FIGURES = """total_unit long, total_price double, first_invoice_date timestamp_ntz, last_invoice_date timestamp_ntz,
+    clean_lines long, load date"""
 
 
-def invoice_rollup(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Raw lines summed per customer and invoice.
-
-    Lines that are not clean form one row without a customer, so a load of nothing else still shows.
-    """
-    clean = "FILTER (WHERE reason IS NULL)"
-    keys = [F.expr(f"if(reason IS NULL, {name}, NULL) AS {name}") for name in ("customer_id", "invoice")]
-    figures = [
-        f"count(*) {clean} AS clean_lines",
-        f"sum(quantity) {clean} AS total_unit",
-        f"sum(quantity * price) {clean} AS total_price",
-        "min(invoice_date) AS first_invoice_date",
-        "max(invoice_date) AS last_invoice_date",
-        "max(loaded_at) AS loaded_at",
-    ]
-    return with_drop_reason(lines).groupBy(*within, *keys).agg(*map(F.expr, figures))
+def countable_lines(lines: DataFrame, load: Column, *more: Column) -> DataFrame:
+    """What totals need of each raw line, with its `load`. A line that is not clean keeps only that and `more`."""
+    needed = ("customer_id", "invoice", "quantity", "price", "invoice_date")
+    if_clean = [F.expr(f"if(reason IS NULL, {name}, NULL) AS {name}") for name in needed]
+    return with_drop_reason(lines).select(*if_clean, *more, load.cast("date").alias("load"))
 
 
 class InvoiceTotals:
-    """Each customer's invoice totals, kept current batch by batch.
+    """Each customer's invoice totals per load, kept current batch by batch. An invoice counts in its first load.
 
     Of earlier batches only the invoice numbers are read again, so that an invoice whose lines arrive
     apart is counted once. The log is sorted by them, which lets that read skip the older numbers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> None:
-        rollup = f"customer_id long, invoice string, clean_lines long, {_FIGURES}, loaded_at timestamp_ntz"
-        totals = f"customer_id long, total_transaction long, {_FIGURES}"
-        self.invoices = BatchLog(spark, f"{folder}/invoices", rollup)
-        self._totals = KeyedTable(spark, f"{folder}/customer_totals", totals, ["customer_id"], batches_per_snapshot)
-
-    @property
-    def merged(self) -> list[str]:
-        """The batches that the totals hold, oldest first."""
-        return self._totals.names
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        def by_number(invoices: DataFrame) -> DataFrame:
+            return invoices.sort("invoice", "customer_id")
 
-    def admit(self, name: str, invoices: DataFrame) -> None:
-        """Log a batch of `invoice_rollup` rows, unless one of this name is there."""
-        self.invoices.append(name, invoices.sortWithinPartitions("invoice"))
+        invoices = f"customer_id long, invoice string, {_FIGURES}"
+        self._invoices = BatchLog(spark, f"{folder}/invoices", invoices, by_number)
+        totals = f"customer_id long, total_transaction long, {_FIGURES}"
+        self._totals = KeyedTable(spark, f"{folder}/customer_totals", totals, ["customer_id"])
+
+    def is_admitted(self, name: str) -> bool:
+        """Whether a batch of this name is logged."""
+        return name in self._invoices.paths
+
+    def admit(self, name: str, lines: DataFrame) -> None:
+        """Log `countable_lines` of one load, summed per invoice, unless a batch of this name is there."""
+        invoices = lines.where("customer_id IS NOT NULL").groupBy("customer_id", "invoice", "load").agg(
+            F.sum("quantity").alias("total_unit"),
+            F.expr("sum(quantity * price) AS total_price"),
+            F.min("invoice_date").alias("first_invoice_date"),
+            F.max("invoice_date").alias("last_invoice_date"),
+            F.count("*").alias("clean_lines"),
+        )
+        self._invoices.append(name, invoices.sortWithinPartitions("invoice"))
 
     def catch_up(self) -> None:
         """Merge the logged batches that the totals do not hold yet."""
-        for name in self.invoices.names[len(self.merged) :]:
-            self._merge(name)
+        merged = set(self._totals.names)
+        for name in self._invoices.names:
+            if name not in merged:
+                self._merge(name)
 
-    def _merge(self, name: str) -> None:
-        batch = self.invoices.read([name]).where("customer_id IS NOT NULL")
+    def _counted_twice(self, name: str, batch: DataFrame) -> DataFrame:
+        """The batch's invoices that were counted before, each with the later of the two loads, where it must not."""
         key = ["customer_id", "invoice"]
-        earlier = within_range_of(self.invoices.read(self.invoices.before(name)), batch, "invoice")
-        counted_before = matching(earlier.select(key), batch, key).distinct()
-        changes = batch.withColumn("total_transaction", F.lit(1)).unionByName(
-            counted_before.withColumn("total_transaction", F.lit(-1)), allowMissingColumns=True
-        )
+        earlier = matching(within_range_of(self._invoices.before(name), batch, "invoice"), batch, key)
+        known = earlier.groupBy(key).agg(F.min("load").alias("first_load"))
+        return known.join(batch, key).select("customer_id", F.greatest("first_load", "load").alias("load"))
+
+    def _merge(self, name: str) -> None:
+        batch = self._invoices.batch(name)
+        changes = batch.withColumn("total_transaction", F.lit(1))
+        if self._totals.names:
+            corrections = self._counted_twice(name, batch).withColumn("total_transaction", F.lit(-1))
+            changes = changes.unionByName(corrections, allowMissingColumns=True)
         figures = [
-            *(F.sum(column).alias(column) for column in ("total_transaction", "total_unit", "total_price")),
+            *(F.sum(name).alias(name) for name in ("total_transaction", "total_unit", "total_price", "clean_lines")),
             F.min("first_invoice_date").alias("first_invoice_date"),
             F.max("last_invoice_date").alias("last_invoice_date"),
         ]
 
         def update(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(changes, allowMissingColumns=True).groupBy("customer_id").agg(*figures)
+            return stored.unionByName(changes, allowMissingColumns=True).groupBy("customer_id", "load").agg(*figures)
 
         self._totals.merge(name, batch, update)
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The totals after the named batch, or now."""
-        return self._totals.read(as_of).withColumn("total_price", money(F.col("total_price")))
+    def read(self) -> DataFrame:
+        """One row per customer and load, with spend not yet rounded."""
+        return self._totals.read()
 
 
 class OrderLedger:
     """Every order once, in the batch that first brought it: under `orders`, or under `quarantine`.
 
-    A second delivery repeats the times at which the order was placed and first received. So a batch is
-    compared only with the batches that cover its order days, and there only with its days of receipt.
-    Unlike a watermark, these bounds drop no order however late it comes.
+    A second delivery repeats the time at which the order was placed. So older batches are bundled by order
+    day, and a batch is compared only with the days that it holds. Unlike a watermark, this drops no order
+    however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = StructType([*ORDERS]).add("received_on", "date").add("reason", "string")
-        self.counted = BatchLog(spark, f"{folder}/orders", schema)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema)
+        def by_day(orders: DataFrame) -> DataFrame:
+            return orders.hint("rebalance", "order_day")
 
-    @property
-    def admitted(self) -> set[str]:
-        """The names of the batches that are wholly logged."""
-        return set(self.counted.names) & set(self.quarantine.names)
+        schema = StructType([*ORDERS]).add("reason", "string").add("order_day", "integer")
+        self.counted = BatchLog(spark, f"{folder}/orders", schema, by_day, "order_day")
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema, by_day, "order_day")
 
     def admit(self, name: str, deliveries: DataFrame) -> DataFrame:
         """Log a batch of deliveries and return the countable orders that are new in it."""
-        orders = deliveries.withColumns({"received_on": F.expr("date(received_at)"), "reason": order_fault()})
-        days = days_of(orders, F.expr("date(coalesce(order_time, received_at))"))
+        day = F.expr("unix_date(date(coalesce(order_time, received_at)))")
+        orders = deliveries.withColumns({"reason": order_fault(), "order_day": day})
+        has_history = self.counted.names or self.quarantine.names
+        same_days = among("order_day", orders.select("order_day")) if has_history else F.lit(False)
         run_together(
             deliveries.sparkSession,
-            partial(self._append_new, self.counted, name, orders.where("reason IS NULL"), days),
-            partial(self._append_new, self.quarantine, name, orders.where("reason IS NOT NULL"), days),
+            partial(self._append_new, self.counted, name, orders.where("reason IS NULL"), same_days),
+            partial(self._append_new, self.quarantine, name, orders.where("reason IS NOT NULL"), same_days),
         )
-        return self.counted.read([name])
+        return self.counted.batch(name)
 
     @staticmethod
-    def _append_new(log: BatchLog, name: str, orders: DataFrame, days: Days) -> None:
+    def _append_new(log: BatchLog, name: str, orders: DataFrame, same_days: Column) -> None:
         new = orders.distinct()
-        if earlier := log.before(name, days):
-            new = unseen(new, within_range_of(log.read(earlier), orders, "received_on"), ["order_id"])
-        log.append(name, new, days)
+        log.append(name, unseen(new, log.before(name).where(same_days), ["order_id"]) if log.names else new)

@@ -14,7 +14,7 @@ from tillworth.functions.text import parse_category_list
 from tillworth.models import forecast
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
 from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
-from tillworth.operators.features import blank_rejected
+from tillworth.operators.features import FEATURES, blank_rejected
 from tillworth.operators.orders import countable_orders
 from tillworth.operators.predictive import METRICS, with_cltv
 from tillworth.operators.ranking import top_k
@@ -109,8 +109,12 @@ def acquisition_cohorts(features: DataFrame, models: ValueModels) -> DataFrame:
 
 def period_forecast(scored: DataFrame, models: ValueModels, periods: Sequence[int], weeks: float) -> DataFrame:
     """Each segment's expected orders and revenue in each `period` of so many weeks, counted from 1."""
+    return profile_forecast(forecast.active_profiles(scored, *models, by="cltv_segment"), models, periods, weeks)
+
+
+def profile_forecast(profiles: DataFrame, models: ValueModels, periods: Sequence[int], weeks: float) -> DataFrame:
+    """`period_forecast` from the segments' `active_profiles`, which can be stored once for many forecasts."""
     numbers = F.expr(f"cast(array({', '.join(map(str, periods))}) AS array<int>)")
-    profiles = forecast.active_profiles(scored, *models, by="cltv_segment")
     horizons = {"by_start": f"(period - 1) * {sql_double(weeks)}", "by_end": f"period * {sql_double(weeks)}"}
     return (
         forecast.purchases_if_alive(profiles.withColumn("period", F.explode(numbers)), models.purchases, horizons)
@@ -217,3 +221,36 @@ def segment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .selectExpr("customer_id", f"{change} AS change_type", "old_segment", "new_segment", "old_cltv", "new_cltv")
         .where("change_type <> 'moved' OR old_segment IS DISTINCT FROM new_segment")
     )
+
+
+def value_bridge(
+    old_features: DataFrame, old_models: ValueModels, new_features: DataFrame, new_models: ValueModels
+) -> DataFrame:
+    """Each customer's value before and after a refit, with two steps between that tell the causes apart.
+
+    Under the old models, `aged_cltv` lets only time pass and `updated_cltv` takes all the new features; the
+    rest of the change is due to the new models. `new_features` must carry `new_orders`.
+    """
+    before = old_features.select("customer_id", F.struct(*FEATURES).alias("old"))
+    after = new_features.select("customer_id", F.struct(*FEATURES).alias("new"), "new_orders")
+    old, new = F.col("old"), F.col("new")
+    steps = {
+        "old_cltv": (old, 0),
+        "aged_cltv": (old.withField("t_weekly", new["t_weekly"]), 0),
+        "updated_cltv": (F.when(old.isNotNull(), new), 0),
+        "new_cltv": (new, 1),
+    }
+    status = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN new_orders > 0 THEN 'ordered'"
+    stacked = [
+        F.struct(F.lit(name).alias("step"), features.alias("features"), F.lit(candidate).alias("candidate"))
+        for name, (features, candidate) in steps.items()
+    ]
+    rows = before.join(after, "customer_id", "full").select(
+        "customer_id", F.expr(f"{status} ELSE 'quiet' END AS status"), F.inline(F.array(*stacked))
+    )
+    with_models = forecast.pick_candidate(rows.select("*", "features.*"), [old_models, new_models])
+    return (
+        forecast.discounted_cltv(with_models, "purchases", "spend")
+        .groupBy("customer_id", "status")
+        .agg(*(F.expr(f"max(cltv) FILTER (WHERE step = '{name}') AS {name}") for name in steps))
+    )

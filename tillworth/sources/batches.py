@@ -5,90 +5,120 @@ changed afterwards. So a stop leaves no half-applied batch, and a batch that is
 same name is recognised. One job writes to a table at a time.
 """
 
-import itertools
-from collections.abc import Callable, Iterator, Sequence
-from datetime import date
-from typing import NamedTuple, Self
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworth.operators.joins import matching
-from tillworth.runtime import staging_folder
+from tillworth.runtime import staging_scope
 from tillworth.sources import files
-from tillworth.sources.tables import SUCCESS_MARKER, as_schema, small_frame, write_table
+from tillworth.sources.tables import SUCCESS_MARKER, as_schema, is_written, small_frame, write_table
 
-BATCHES_PER_SNAPSHOT = 16
+# This many batches are bundled into one folder, as many bundles into a larger one, and so on.
+BUNDLE_SIZE = 8
+ROWS_PER_BUCKET = 500_000
+MAX_BUCKETS = 2**16
+# A keyed table is stored whole again once its changes add up to this share of its rows.
+SNAPSHOT_SHARE = 0.5
 
 
-class Days(NamedTuple):
-    """A range of days, both ends included; by default, all of them."""
-
-    first: date = date.min
-    last: date = date.max
-
-    def overlaps(self, other: Self) -> bool:
-        """Whether the two ranges share a day."""
-        return self.first <= other.last and other.first <= self.last
-
-
-def days_of(df: DataFrame, day: Column) -> Days:
-    """The range of a date expression over a batch. For an empty batch the range ends before it begins."""
-    first, last = df.agg(F.min(day), F.max(day)).first()
-    return Days(first or date.max, last or date.min)
+def among(column: str, values: DataFrame) -> Column:
+    """A test that `column` is one of a bounded set of whole numbers, such as days, by which a scan can skip files."""
+    return F.expr(f"{column} IN ({', '.join(str(value) for (value,) in values.distinct().collect()) or 'NULL'})")
 
 
 class BatchLog:
     """An append-only table of named batches, kept in order as `folder/NUMBER_NAME`.
 
-    A batch may state the days that it covers. They become part of its folder's name, so a search for
-    other days need not open it.
+    Reads of many batches go through bundles, which are written when first needed. The folders that a read
+    opens therefore grow only with the logarithm of the number of batches. A bundle holds the rows as `arrange`
+    returns them, in a subfolder for each value of the column `bundle_by`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
-        self._spark, self._folder, self._schema = spark, folder, schema
-        self._paths: dict[str, str] = {}
-        self._days: dict[str, Days] = {}
-        for entry in files.marked_folders(spark, folder, SUCCESS_MARKER):
-            self._remember(entry)
-
-    def _remember(self, entry: str) -> None:
-        name, *days = entry.partition("_")[2].split("~")
-        self._days[name] = Days(*map(date.fromisoformat, days))
-        self._paths[name] = f"{self._folder}/{entry}"
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+        bundle_by: str | None = None,
+    ) -> None:
+        self._spark, self._folder, self._schema = spark, folder, as_schema(schema)
+        self._arrange, self._bundle_by = arrange, bundle_by
+        entries = files.marked_folders(spark, folder, SUCCESS_MARKER)
+        self.paths = {entry.partition("_")[2]: f"{folder}/{entry}" for entry in entries}
 
     @property
     def names(self) -> list[str]:
         """The finished batches, oldest first."""
-        return list(self._paths)
+        return list(self.paths)
 
-    def append(self, name: str, rows: DataFrame, days: Days | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store a batch, unless one of this name is already there."""
-        if name not in self._paths:
-            entry = f"{len(self._paths):010d}_{name}" + (f"~{days.first}~{days.last}" if days else "")
-            write_table(rows, f"{self._folder}/{entry}")
-            self._remember(entry)
-
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the named batches; by default, of all."""
-        paths = [self._paths[name] for name in (self.names if names is None else names)]
-        if not paths:
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def before(self, name: str, days: Days | None = None) -> list[str]:
-        """The batches older than the named one, which may be yet to come, that cover any of `days`."""
-        older = itertools.takewhile(lambda other: other != name, self.names)
-        return [other for other in older if self._days[other].overlaps(days or Days())]
+        if name not in self.paths:
+            path = f"{self._folder}/{len(self.paths):010d}_{name}"
+            write_table(rows, path, partition_by)
+            self.paths[name] = path
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        scans = [self._spark.read.schema(self._schema).parquet(path).select(self._schema.names) for path in paths]
+        return reduce(DataFrame.union, scans) if scans else small_frame(self._spark, [], self._schema)
+
+    def batch(self, name: str) -> DataFrame:
+        """The rows of one batch."""
+        return self._scan([self.paths[name]])
+
+    def _bundle(self, first: int, size: int) -> str:
+        if size == 1:
+            return self.paths[self.names[first]]
+        path, step = f"{self._folder}/_bundles/{first:010d}_{size}", size // BUNDLE_SIZE
+        if not is_written(self._spark, path):
+            parts = [self._bundle(start, step) for start in range(first, first + size, step)]
+            write_table(self._arrange(self._scan(parts)), path, self._bundle_by)
+        return path
+
+    def read(self, first: int = 0, end: int | None = None) -> DataFrame:
+        """The rows of the batches numbered from `first` up to `end`; by default, of all."""
+        paths, end = [], len(self.paths) if end is None else end
+        while first < end:
+            size = 1
+            while size * BUNDLE_SIZE <= end - first:
+                size *= BUNDLE_SIZE
+            paths.append(self._bundle(first, size))
+            first += size
+        return self._scan(paths)
+
+    def before(self, name: str) -> DataFrame:
+        """The rows of the batches older than the named one, which may be yet to come."""
+        return self.read(end=self.names.index(name) if name in self.paths else None)
+
+    def folders_before(self, end: int) -> list[str]:
+        """The folders of the batches, and of the bundles, that begin before the batch numbered `end`."""
+        bundles = files.marked_folders(self._spark, f"{self._folder}/_bundles", SUCCESS_MARKER)
+        older = [f"{self._folder}/_bundles/{entry}" for entry in bundles if int(entry.partition("_")[0]) < end]
+        return list(self.paths.values())[:end] + older
+
+
+class _Version(NamedTuple):
+    """What the name of a keyed table's batch records. `rows` is an upper bound."""
+
+    kind: str
+    rows: int
+    buckets: int
+    name: str
 
 
 class KeyedTable:
-    """A table with one current row per key, changed by named batches.
+    """A table whose current rows for a key are those of the last batch that touched the key.
 
-    A batch stores new rows only for the keys that it touches, so what it writes follows its own size
-    and not the table's. Once in `batches_per_snapshot` it stores the whole table instead, which keeps
-    reads short. Set that to 1 for a table that stays tiny, or of which every batch touches much.
+    The table is a snapshot, stored in buckets by a hash of the key, and the changes since. A batch reads
+    only the buckets of its keys and stores rows only for those keys. A new snapshot is taken when the
+    changes have grown to `SNAPSHOT_SHARE` of the last, or after every batch if the table is `tiny`.
     """
 
     def __init__(
@@ -97,67 +127,100 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        tiny: bool = False,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ) -> None:
-        self._schema = as_schema(schema)
-        self._log = BatchLog(spark, folder, StructType([*self._schema]).add("_version", "long"))
-        self._keys, self._batches_per_snapshot = list(keys), batches_per_snapshot
+        self._schema, self._keys = as_schema(schema), list(keys)
+        self._tiny, self._rows_per_bucket = tiny, rows_per_bucket
+        stored = StructType([*self._schema]).add("_version", "long").add("bucket", "integer")
+        self._log = BatchLog(spark, folder, stored, lambda rows: self._sorted(self._newest(rows)))
+
+    @property
+    def _versions(self) -> list[_Version]:
+        fields = (entry.split("_", 3) for entry in self._log.names)
+        return [_Version(kind, int(rows), int(buckets), name) for kind, rows, buckets, name in fields]
+
+    @property
+    def _snapshot(self) -> int:
+        """The number of the batch that last stored the table whole."""
+        return max((number for number, each in enumerate(self._versions) if each.kind == "snapshot"), default=0)
 
     @property
     def names(self) -> list[str]:
         """The applied batches, oldest first."""
-        return [entry.partition("_")[2] for entry in self._log.names]
+        return [version.name for version in self._versions]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), buckets).cast("int")
 
-    def _live_entries(self, as_of: str | None = None) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        entries = self._log.names[: self.names.index(as_of) + 1] if as_of else self._log.names
-        snapshots = [index for index, entry in enumerate(entries) if entry.startswith("snapshot_")]
-        return entries[max(snapshots, default=0) :]
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("bucket", *self._keys)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        """Each key's newest row. A key has at most one row per live batch."""
-        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_version")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
-
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The rows after the named batch, or now. Later batches do not change the returned frame."""
-        live = self._live_entries(as_of)
-        rows = self._log.read(live[:1]).drop("_version")
-        if live[1:]:
-            changed = self._log.read(live[1:])
+        age = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("_version")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, end = self._snapshot, len(self._log.names)
+        rows = narrow(self._log.read(snapshot, min(snapshot + 1, end)))
+        if snapshot + 1 < end:
+            changed = narrow(self._log.read(snapshot + 1, end))
             rows = self._newest(changed).unionByName(rows.join(changed, self._keys, "left_anti"))
-        return rows
+        return rows.select(self._schema.names)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`, read from their buckets alone."""
+        buckets = self._versions[-1].buckets if self.names else 1
+        in_buckets = among("bucket", wanted.select(self._bucket(buckets))) if buckets > 1 else F.lit(True)
+        return self._current(lambda rows: matching(rows.where(in_buckets), wanted, self._keys))
+
+    def _store(self, version: _Version, rows: DataFrame) -> None:
+        rows = rows.selectExpr(*self._schema.names, f"bigint({len(self.names)}) AS _version")
+        rows = rows.withColumn("bucket", self._bucket(version.buckets))
+        in_folders = version.kind == "snapshot" and version.buckets > 1
+        rows = self._sorted(rows.hint("rebalance", "bucket") if in_folders else rows)
+        self._log.append("_".join(map(str, version)), rows, "bucket" if in_folders else None)
+
+    def _store_whole(self, name: str, rows: DataFrame, size: int) -> None:
+        buckets = min(max(math.ceil(size / self._rows_per_bucket), 1), MAX_BUCKETS)
+        self._store(_Version("snapshot", size, buckets, name), rows)
+
+    @staging_scope()
+    def open_with(self, build: Callable[[], DataFrame]) -> None:
+        """Store the first rows, unless the table has a batch already."""
+        if not self.names:
+            rows = build()
+            self._store_whole("opening", rows, rows.count())
 
     def merge(self, name: str, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a batch, unless one of this name has been applied.
 
-        `update` gets current rows, among them those of all keys in `touched`. It returns one row for each
+        `update` gets current rows, among them those of all keys in `touched`. It returns the rows of each
         key that it got or adds.
         """
         if name in self.names:
             return
-        live = self._live_entries()
-        if 0 < len(live) < self._batches_per_snapshot:
-            kind, current = "changes", self._newest(matching(self._log.read(live), touched, self._keys))
+        live, size = self._versions[self._snapshot :], 0 if self._tiny else touched.count()
+        if live and size + sum(each.rows for each in live[1:]) < SNAPSHOT_SHARE * live[0].rows:
+            self._store(_Version("changes", size, live[0].buckets, name), update(self.lookup(touched)))
         else:
-            kind, current = "snapshot", self.read()
-        rows = update(current).selectExpr(*self._schema.names, f"bigint({len(self.names)}) AS _version")
-        self._log.append(f"{kind}_{name}", rows)
+            stored = self._log.batch(self._log.names[self._snapshot]).count() if live and not self._tiny else 0
+            self._store_whole(name, update(self.read()), stored + sum(each.rows for each in live[1:]) + size)
 
     def add(self, name: str, amounts: DataFrame) -> None:
         """Apply a batch whose other columns are to be added to those of the stored rows."""
         sums = [F.sum(column).alias(column) for column in self._schema.names if column not in self._keys]
         self.merge(name, amounts, lambda stored: stored.unionByName(amounts, True).groupBy(self._keys).agg(*sums))
 
+    def compact(self) -> list[str]:
+        """Store the table whole, without any replaced row, and return the folders that it no longer reads.
 
-def split_by_period(df: DataFrame, period: Column) -> Iterator[tuple[date, DataFrame]]:
-    """Each period's first day and rows, oldest first.
-
-    `df` is staged by period in one pass, so reading one period does not scan the others.
-    """
-    spark = df.sparkSession
-    staging = staging_folder(spark)
-    df.withColumn("period", period).write.parquet(staging, partitionBy="period")
-    for folder in files.folders(spark, staging):
-        start = date.fromisoformat(folder.removeprefix("period="))
-        yield start, spark.read.schema(df.schema).parquet(f"{staging}/{folder}")
+        Removing their Parquet files, but not their success markers, erases the replaced rows for good.
+        """
+        if self._snapshot + 1 < len(self.names):
+            self._store_whole(f"compaction{len(self.names)}", self.read(), self.read().count())
+        return self._log.folders_before(self._snapshot)

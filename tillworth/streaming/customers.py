@@ -17,10 +17,10 @@ from tillworth.operators.versions import latest_updates
 from tillworth.runtime import materialize, run_together
 from tillworth.sources import files
 from tillworth.sources.batches import BatchLog, KeyedTable
-from tillworth.sources.customer_csv import parse_exports
+from tillworth.sources.customer_csv import parse_exports, with_empty_exports
 from tillworth.sources.intake import Intake
 from tillworth.sources.tables import claim_output
-from tillworth.streaming.runner import consume
+from tillworth.streaming.runner import consume, delivered_files
 
 
 def _export_tables(intake: Intake) -> dict[str, DataFrame]:
@@ -37,7 +37,7 @@ def stream_export_load(export_stream: DataFrame, output: str, every: str | None
     logs = {table: BatchLog(spark, f"{output}/{table}", rows.schema) for table, rows in tables.items()}
 
     def apply_batch(name: str, exports: DataFrame) -> None:
-        intake = parse_exports(exports)
+        intake = parse_exports(with_empty_exports(exports, delivered_files(exports.sparkSession, output, name)))
         intake.rows.persist()
         try:
             batch = _export_tables(intake)
@@ -71,7 +71,8 @@ def stream_update_scoring(
     """Score corrected and added customers on arrival, with the caps and segment cuts of `customers`.
 
     Keeps `scores` current and returns them. An erased or unscorable customer keeps only a marker row
-    there, so that an older update cannot bring their score back.
+    there, so that an older update cannot bring their score back. Their old score is left behind
+    when the table is next stored whole; see `KeyedTable.compact`.
     """
     claim_output(customers.sparkSession, output, models=models, analysis_date=analysis_date)
     basis = _frozen_basis(customers, models, analysis_date, f"{output}/scoring_basis.json")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworth.functions.numbers import money
 from tillworth.operators.historical import PROFIT_RATE, value_customers
 from tillworth.operators.lines import DROP_REASONS, clean_lines, dropped_lines, with_drop_reason
-from tillworth.plans.stores import InvoiceTotals, invoice_rollup
+from tillworth.plans.stores import InvoiceTotals, countable_lines
 from tillworth.runtime import run_together
 from tillworth.sources.batches import BatchLog, KeyedTable
 from tillworth.streaming.runner import consume
@@ -32,9 +32,7 @@ def stream_line_cleaning(line_stream: DataFrame, output: str, every: str | None
     spark = line_stream.sparkSession
     kept = BatchLog(spark, f"{output}/clean_lines", clean_lines(line_stream).schema)
     dropped = BatchLog(spark, f"{output}/quarantine", dropped_lines(line_stream).schema)
-    ledger = KeyedTable(
-        spark, f"{output}/quality_ledger", _daily_quality(line_stream).schema, ["load_date"], batches_per_snapshot=1
-    )
+    ledger = KeyedTable(spark, f"{output}/quality_ledger", _daily_quality(line_stream).schema, ["load_date"], tiny=True)
 
     def apply_batch(name: str, lines: DataFrame) -> None:
         # The batch is a plain Parquet scan with no work to reuse, so it is read again rather than cached.
@@ -60,9 +58,9 @@ def stream_historical(
     store = InvoiceTotals(line_stream.sparkSession, output)
 
     def apply_batch(name: str, lines: DataFrame) -> None:
-        store.admit(name, invoice_rollup(lines))
+        store.admit(name, countable_lines(lines, load=F.lit(None)))
         store.catch_up()
 
     consume(line_stream, output, apply_batch, every)
-    totals = store.read()
+    totals = store.read().drop("load", "clean_lines").withColumn("total_price", money(F.col("total_price")))
     return value_customers(totals, profit_rate).select(*totals.columns, "cltv", "segment")

@@ -1,21 +1,24 @@
 """Streams of orders. Every order counts once, however late or often it arrives."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworth.functions.dates import period_number, period_start, weeks_between
+from tillworth.functions.dates import DAYS_PER_WEEK, period_number, period_start, weeks_between
 from tillworth.functions.numbers import money
+from tillworth.models.forecast import active_profiles
 from tillworth.models.parameters import ValueModels
 from tillworth.operators.features import rfm_features
-from tillworth.operators.joins import matching, unseen
+from tillworth.operators.joins import unseen
 from tillworth.operators.orders import order_side
 from tillworth.operators.predictive import with_cltv, with_segment
 from tillworth.operators.segments import NO_SEGMENT
 from tillworth.plans.stores import OrderLedger
-from tillworth.reports.predicted import period_forecast
-from tillworth.sources.batches import BatchLog, Days, KeyedTable, days_of
+from tillworth.reports.predicted import profile_forecast
+from tillworth.runtime import materialize
+from tillworth.sources.batches import BatchLog, KeyedTable, among
 from tillworth.sources.tables import claim_output
 from tillworth.streaming.runner import consume, frozen
 
@@ -23,6 +26,7 @@ from tillworth.streaming.runner import consume, frozen
 LATE_AFTER = "INTERVAL 48 HOURS"
 
 _WEEK_AND_SIDE = ["week_start", "side"]
+_WEEK_AND_SEGMENT = ["week_no", "cltv_segment"]
 
 
 def _by_week_and_side(orders: DataFrame) -> DataFrame:
@@ -31,14 +35,15 @@ def _by_week_and_side(orders: DataFrame) -> DataFrame:
 
 def _weekly_additions(log: BatchLog, name: str) -> DataFrame:
     """What a logged batch of orders adds to each week and side. A buyer counts only on their first order there."""
-    orders = _by_week_and_side(log.read([name]))
+    orders = _by_week_and_side(log.batch(name))
     sales = orders.groupBy(_WEEK_AND_SIDE).agg(
         F.count("*").alias("order_count"),
         F.sum("amount").alias("revenue"),
         F.expr(f"count_if(received_at - order_time > {LATE_AFTER}) AS late_orders"),
     )
-    since = days_of(orders, F.col("week_start")).first
-    earlier = _by_week_and_side(log.read(log.before(name, Days(first=since))))
+    monday = F.unix_date("week_start")
+    days = orders.select("week_start").distinct().select(F.explode(F.sequence(monday, monday + DAYS_PER_WEEK - 1)))
+    earlier = _by_week_and_side(log.before(name).where(among("order_day", days)))
     visit = [*_WEEK_AND_SIDE, "master_id"]
     first_visits = unseen(orders.select(visit).distinct(), earlier.select(visit).distinct(), visit)
     buyers = first_visits.groupBy(_WEEK_AND_SIDE).agg(F.count("*").alias("buyers"))
@@ -53,7 +58,7 @@ def stream_weekly_sales(order_stream: DataFrame, output: str, every: str | None
     spark = order_stream.sparkSession
     schema = "week_start date, side string, order_count long, buyers long, revenue double, late_orders long"
     ledger = OrderLedger(spark, output)
-    weeks = KeyedTable(spark, f"{output}/weekly_sales", schema, _WEEK_AND_SIDE, batches_per_snapshot=1)
+    weeks = KeyedTable(spark, f"{output}/weekly_sales", schema, _WEEK_AND_SIDE, tiny=True)
 
     def apply_batch(name: str, deliveries: DataFrame) -> None:
         ledger.admit(name, deliveries)
@@ -67,6 +72,13 @@ def stream_weekly_sales(order_stream: DataFrame, output: str, every: str | None
     )
 
 
+def _baseline(spark: SparkSession, output: str, columns: str, build: Callable[[], DataFrame]) -> KeyedTable:
+    """What is known of each customer at the stream's first start, stored so that a batch can look up its own."""
+    table = KeyedTable(spark, f"{output}/baseline", f"customer_id string, {columns}", ["customer_id"])
+    table.open_with(build)
+    return table
+
+
 def _activity(parts: DataFrame) -> DataFrame:
     return parts.groupBy("customer_id").agg(
         F.sum("new_orders").alias("new_orders"),
@@ -98,7 +110,8 @@ def stream_live_scoring(
     spark = order_stream.sparkSession
     claim_output(spark, output, models=models, analysis_date=analysis_date)
     history = ["customer_value_total", "first_order_date", "last_order_date"]
-    baseline = frozen(spark, f"{output}/baseline", lambda: rfm_features(customers, analysis_date, history))
+    known = "frequency long, customer_value_total double, first_order_date timestamp_ntz, last_order_date timestamp_ntz"
+    baseline = _baseline(spark, output, known, lambda: rfm_features(customers, analysis_date, history))
     schema = """customer_id string, new_orders long, frequency long, monetary_cltv_avg double,
         scored_at timestamp_ntz, t_weekly double, cltv double, new_spend double"""
     ledger = OrderLedger(spark, output)
@@ -111,7 +124,7 @@ def stream_live_scoring(
 
         def update(stored: DataFrame) -> DataFrame:
             activity = _activity(stored.select(orders.columns).unionByName(orders))
-            return _rescore(activity, matching(baseline, activity, ["customer_id"]), models)
+            return _rescore(activity, baseline.lookup(activity), models)
 
         scores.merge(name, orders, update)
 
@@ -119,15 +132,34 @@ def stream_live_scoring(
     return scores.read().drop("new_spend")
 
 
-def _sales_by_segment(orders: DataFrame, scored: DataFrame, start: date) -> DataFrame:
+def _sales_by_segment(orders: DataFrame, baseline: KeyedTable, start: date) -> DataFrame:
     """Orders and revenue per week from `start` and segment; summed per buyer before the join."""
     week = period_number(start, F.col("order_time"), weeks=1)
     buyers = orders.select(F.col("master_id").alias("customer_id"), week.alias("week_no"), "amount").dropna()
-    weekly = buyers.groupBy("customer_id", "week_no").agg(
-        F.count("*").alias("order_count"), F.sum("amount").alias("revenue")
+    return (
+        buyers.groupBy("customer_id", "week_no")
+        .agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
+        .join(baseline.lookup(buyers), "customer_id", "left")
+        .fillna({"cltv_segment": NO_SEGMENT})
+        .groupBy(_WEEK_AND_SEGMENT)
+        .agg(F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue"))
+    )
+
+
+def _track(stored: DataFrame, sales: DataFrame, profiles: DataFrame, models: ValueModels) -> DataFrame:
+    """The stored weeks with a batch's sales added. A week and segment gets its forecast with its first order."""
+    first_seen = sales.where(F.col("cltv_segment") != NO_SEGMENT).join(stored, _WEEK_AND_SEGMENT, "left_anti")
+    # The calendar bounds this list.
+    weeks = [row.week_no for row in first_seen.select("week_no").distinct().collect()]
+    expected = profile_forecast(profiles, models, weeks, weeks=1).withColumnRenamed("period", "week_no")
+    figures = {"order_count": F.sum, "revenue": F.sum, "expected_orders": F.max}
+    return (
+        stored.unionByName(sales, allowMissingColumns=True)
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy(_WEEK_AND_SEGMENT)
+        .agg(*(combine(name).alias(name) for name, combine in figures.items()))
+        .where("order_count > 0")
     )
-    segments = matching(scored.select("customer_id", "cltv_segment"), buyers, ["customer_id"])
-    return weekly.join(segments, "customer_id", "left").fillna({"cltv_segment": NO_SEGMENT}).drop("customer_id")
 
 
 def stream_forecast_tracking(
@@ -138,25 +170,24 @@ def stream_forecast_tracking(
     analysis_date: date,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each predicted segment's weekly orders current in `segment_sales`.
+    """Keep each predicted segment's weekly orders current in `segment_sales`, beside those that were forecast.
 
-    Weeks count from the analysis date. Returns the sales beside the orders that were forecast.
+    Weeks count from the analysis date. The stored table holds the comparison after every batch.
     """
-    spark, keys = order_stream.sparkSession, ["week_no", "cltv_segment"]
+    spark = order_stream.sparkSession
     claim_output(spark, output, models=models, analysis_date=analysis_date)
-    scored = frozen(
-        spark, f"{output}/baseline", lambda: with_segment(with_cltv(rfm_features(customers, analysis_date), models))
+    known = "recency_cltv_week double, t_weekly double, frequency long, monetary_cltv_avg double, cltv_segment string"
+    baseline = _baseline(
+        spark, output, known, lambda: with_segment(with_cltv(rfm_features(customers, analysis_date), models))
     )
-    schema = "week_no int, cltv_segment string, order_count long, revenue double"
+    profiles = frozen(spark, f"{output}/profiles", lambda: active_profiles(baseline.read(), *models, "cltv_segment"))
+    schema = "week_no int, cltv_segment string, order_count long, revenue double, expected_orders double"
     ledger = OrderLedger(spark, output)
-    sales = KeyedTable(spark, f"{output}/segment_sales", schema, keys, batches_per_snapshot=1)
+    tracked = KeyedTable(spark, f"{output}/segment_sales", schema, _WEEK_AND_SEGMENT, tiny=True)
 
     def apply_batch(name: str, deliveries: DataFrame) -> None:
-        sales.add(name, _sales_by_segment(ledger.admit(name, deliveries), scored, analysis_date))
+        sales = materialize(_sales_by_segment(ledger.admit(name, deliveries), baseline, analysis_date))
+        tracked.merge(name, sales, lambda stored: _track(stored, sales, profiles, models))
 
     consume(order_stream, output, apply_batch, every)
-    actual = sales.read().withColumn("revenue", money(F.col("revenue")))
-    # The calendar bounds this list.
-    weeks = [row.week_no for row in actual.select("week_no").distinct().collect()]
-    expected = period_forecast(scored, models, weeks, weeks=1)
-    return actual.join(expected.selectExpr("period AS week_no", "cltv_segment", "expected_orders"), keys, "left")
+    return tracked.read().withColumn("revenue", money(F.col("revenue")))

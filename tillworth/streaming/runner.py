@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworth.runtime import staging_scope
 from tillworth.sources.tables import is_written, write_table
 
 
@@ -15,8 +16,13 @@ def consume(
     Returns once all available input is applied, or runs on if `every` is an interval such as `5 minutes`.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    @staging_scope()
+    def apply_numbered(rows: DataFrame, batch_id: int) -> None:
+        apply_batch(f"batch{batch_id}", rows)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(f"batch{batch_id}", rows))
+        stream.writeStream.foreachBatch(apply_numbered)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -27,6 +33,13 @@ def consume(
         query.stop()
 
 
+def delivered_files(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The `address` of each file that a file stream's checkpoint lists for a batch, even if it gave no row."""
+    number = int(name.removeprefix("batch"))
+    entries = spark.read.json(f"{output}/checkpoint/sources/0/{number}{{,.compact}}", "path string, batchId long")
+    return entries.where(entries.batchId == number).selectExpr("path AS address")
+
+
 def frozen(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """A static table that is built on a stream's first start and reused after every restart."""
     if not is_written(spark, path):
