@@ -1,8 +1,10 @@
 import pytest
 
+from tests.building import rows_of
 from tests.comparing import assert_matches_sql
 from tillworth.cli import JOBS, main
 from tillworth.queries.historical import HISTORICAL_CLTV_SQL
+from tillworth.queries.inputs import SHEET_NAME
 from tillworth.queries.lines import TABLE_SHAPE_SQL
 from tillworth.queries.streams import STREAM_WEEKLY_CHANNEL_SALES_SQL
 
@@ -19,6 +21,15 @@ def test_a_job_runs_with_its_defaults(spark, small_tables, output):
     assert_matches_sql(spark.read.parquet(f"{output}/historical_cltv"), HISTORICAL_CLTV_SQL, small_tables)
 
 
+def test_lines_loaded_from_workbooks_feed_the_historical_report(spark, small_tables, tmp_path, output):
+    for row in rows_of(small_tables, "invoice_workbooks"):
+        (tmp_path / f"{row['workbook_id']}.xlsx").write_bytes(row["file_bytes"])
+    main(["load-workbooks", "--workbooks", str(tmp_path), "--sheet-name", SHEET_NAME, "--output", output])
+    main(["historical-report", "--lines", f"{output}/invoice_lines", "--output", f"{output}/report"])
+    loaded = spark.read.parquet(f"{output}/invoice_lines").count()
+    assert spark.read.parquet(f"{output}/report/table_shape").first() == (loaded, 8)
+
+
 def test_models_fitted_by_one_command_are_scored_by_another(spark, small_tables, output):
     shared = ["--customers", f"{small_tables}/omnichannel_customers.parquet", "--output", output]
     main(["fit-purchases", *shared, "--analysis-date", "2021-06-01"])

@@ -4,25 +4,28 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests import brute_force
+from tests.building import line, write_parquet
 from tests.comparing import assert_matches_sql, assert_rows, duck
 from tests.stopping import data_files, stopped_while_writing
 from tillworth.models.fitting import FitError, ModelWarning
 from tillworth.models.parameters import ValueModels
 from tillworth.operators.features import FEATURES
 from tillworth.plans import report_runs
-from tillworth.plans.predictive import published_versions, run_predictive, run_refit, run_scoring
+from tillworth.plans.predictive import load_caps, published_versions, run_predictive, run_refit, run_scoring
 from tillworth.queries import customers, files, fits, historical, incremental, inputs, lines
 from tillworth.queries.inputs import ANALYSIS_DATE
-from tillworth.sources.schemas import CUSTOMER_MEASURES
+from tillworth.sources.schemas import CUSTOMER_MEASURES, INVOICE_LINES
 
 
-def assert_fitted_and_scored(result):
+def assert_fitted_and_scored(result, purchase_penalizer=0.001, spend_penalizer=0.01):
     scores = result.toPandas()
-    purchases, spend = brute_force.best_purchase_model(scores), brute_force.best_spend_model(scores)
+    purchases = brute_force.best_purchase_model(scores, purchase_penalizer)
+    spend = brute_force.best_spend_model(scores, spend_penalizer)
     wanted = {
         "exp_sales_3_month": brute_force.purchases_of(scores, purchases, 12),
         "exp_sales_6_month": brute_force.purchases_of(scores, purchases, 24),
@@ -47,6 +50,53 @@ def test_forecast_from_invoice_lines(spark, small_tables):
     assert_fitted_and_scored(result)
 
 
+def test_chosen_penalties_reach_their_own_models(spark, small_tables):
+    result = fits.predictive_cltv_chosen_penalties(spark, small_tables)
+    assert_fitted_and_scored(result, purchase_penalizer=1e-4, spend_penalizer=1e-5)
+    p, q, v = brute_force.best_spend_model(result.toPandas(), 1e-5)
+    assert result.first().population_mean == pytest.approx(p * v / (q - 1), rel=1e-4)
+
+
+def test_a_forecast_in_days_differs_from_one_in_weeks_only_in_the_length_of_a_month(spark, small_tables, output):
+    table = inputs.customers(spark, small_tables)
+    weekly = fits.predictive_cltv(spark, small_tables).toPandas().sort_values("customer_id")
+    published = run_predictive(table, output, ANALYSIS_DATE, time_unit="days")
+    daily, purchases = published.toPandas().sort_values("customer_id"), brute_force.best_purchase_model(weekly)
+    assert daily.customer_age.tolist() == (7 * weekly.t_weekly).round().tolist()
+    for name in ("exp_sales_3_month", "exp_sales_6_month", "exp_average_value"):
+        assert daily[name].to_numpy() == pytest.approx(weekly[name].to_numpy(), rel=1e-6)
+    monthly = np.diff([brute_force.purchases_of(weekly, purchases, 30 / 7 * month) for month in range(7)], axis=0)
+    wanted = weekly.exp_average_value.to_numpy() * (1.01 ** -np.arange(1.0, 7) @ monthly)
+    assert daily.cltv.to_numpy() == pytest.approx(wanted, rel=1e-4)
+
+    saved = json.loads(Path(output, "models/bgnbd.json").read_text())
+    assert (saved["time_unit"], saved["penalizer"]) == ("days", 0.001)
+    assert saved["alpha"] == pytest.approx(7 * purchases[1], rel=1e-4)
+    models = ValueModels.load(spark, f"{output}/models")
+    assert_rows(run_scoring(table, models, f"{output}/again", ANALYSIS_DATE, time_unit="days"), published)
+
+
+def test_the_bridge_leads_from_the_old_forecast_to_the_refit(spark, small_tables):
+    old, new, bridge = (
+        query(spark, small_tables).toPandas().set_index("customer_id")
+        for query in (fits.predictive_cltv, incremental.refit_after_orders, incremental.cltv_change_bridge)
+    )
+    both = old.index.intersection(new.index)
+    models = brute_force.best_purchase_model(old), brute_force.best_spend_model(old)
+    wanted = {
+        "old_cltv": old.cltv,
+        "aged_cltv": pd.Series(brute_force.cltv_of(old.loc[both].assign(t_weekly=new.t_weekly), *models), both),
+        "updated_cltv": pd.Series(brute_force.cltv_of(new.loc[both], *models), both),
+        "new_cltv": new.cltv,
+    }
+    for name, values in wanted.items():
+        assert bridge[name].dropna().to_dict() == pytest.approx(values.to_dict(), rel=1e-4), name
+    with duck(small_tables) as connection:
+        buyers = connection.sql(incremental.MERGE_ORDERS_INTO_CUSTOMERS_SQL).df().query("new_orders > 0").master_id
+    assert set(bridge.query("status == 'added'").index) == set(new.index) - set(both)
+    assert set(bridge.query("status == 'quiet'").index) == set(both) - set(buyers)
+
+
 def test_forecast_from_exports(spark, small_tables, output):
     files.ingest_customer_csv(spark, small_tables).write.parquet(output)
     pooled = f"""FROM (SELECT DISTINCT * EXCLUDE (file_id) FROM '{output}/*.parquet' WHERE master_id IS NOT NULL)
@@ -83,6 +133,48 @@ def test_saved_models_reproduce_the_scores_and_a_failed_fit_leaves_them(spark, s
     assert (preparation["analysis_date"], tuple(preparation["caps"])) == ("2021-06-01", CUSTOMER_MEASURES)
 
 
+def test_a_stop_never_pairs_new_scores_with_old_models_and_saved_caps_can_be_reused(spark, small_tables, output):
+    table = inputs.customers(spark, small_tables)
+    scores, models = run_predictive(table, output, ANALYSIS_DATE), ValueModels.load(spark, f"{output}/models")
+    written = data_files(output)
+    with stopped_while_writing("rejected_customers"):
+        run_predictive(table, output, ANALYSIS_DATE, purchase_penalizer=0.01)
+    assert (data_files(output), ValueModels.load(spark, f"{output}/models")) == (written, models)
+
+    busiest = table.where("order_num_total_ever_online > 8")
+    caps = load_caps(spark, f"{output}/models")
+    rescored = run_scoring(busiest, models, f"{output}/busiest", ANALYSIS_DATE, caps=caps)
+    assert_rows(rescored.drop("cltv_segment"), scores.join(rescored, "customer_id", "left_semi").drop("cltv_segment"))
+
+
+def test_a_report_refuses_a_changed_file_of_the_same_name(spark, tmp_path, output):
+    path = tmp_path / "lines.parquet"
+    write_parquet(path, [line(price=5.0)], INVOICE_LINES)
+    for _ in range(2):
+        report_runs.ReportRun(spark.read.parquet(str(path)), output)
+    write_parquet(path, [line(price=6.0)], INVOICE_LINES)
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        report_runs.ReportRun(spark.read.parquet(str(path)), output)
+
+
+def test_the_report_from_workbooks_resumes_and_agrees_with_the_plain_job(spark, small_tables, output):
+    workbooks = inputs.workbooks(spark, small_tables)
+    with stopped_while_writing("null_counts"):
+        report_runs.run_historical_report_from_workbooks(workbooks, output, inputs.SHEET_NAME)
+    listing = report_runs.run_historical_report_from_workbooks(workbooks, output, inputs.SHEET_NAME)
+    totals = {report: figures for report, *figures in listing.collect()}
+
+    loaded = files.ingest_invoice_workbooks(spark, small_tables).toPandas().sort_values(["workbook_id", "row_no"])
+    valued = files.historical_cltv_from_workbooks(spark, small_tables)
+    assert_rows(spark.read.parquet(f"{output}/historical_cltv"), valued)
+    assert len(totals) == 8
+    assert totals["preview_invoice_lines"] == [5, loaded.quantity[:5].sum()]
+    assert totals["null_counts"] == [8, loaded.isna().sum().sum()]
+    assert totals["historical_cltv"] == pytest.approx([valued.count(), valued.toPandas().cltv.sum()])
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        report_runs.run_historical_report_from_workbooks(workbooks.limit(2), output, inputs.SHEET_NAME)
+
+
 def test_a_stopped_refit_leaves_the_current_version_and_a_finished_one_keeps_it(spark, small_tables, output):
     table, orders = inputs.customers(spark, small_tables), inputs.orders(spark, small_tables)
     run_refit(table, orders, output)

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworth import queries
 from tillworth.models.parameters import ValueModels
-from tillworth.plans import historical, incremental, intake, predictive, report_runs
+from tillworth.plans import erasure, historical, incremental, intake, predictive, report_runs
 from tillworth.sources.customer_csv import read_export_folder, stream_export_folder
 from tillworth.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, INVOICE_LINES, ORDERS
-from tillworth.sources.tables import publish, read_table, stream_table
+from tillworth.sources.tables import publish, read_lines, read_table, stream_table
 from tillworth.sources.workbooks import read_workbook_folder
 from tillworth.streaming import customers, lines, orders
 
@@ -31,8 +31,10 @@ JOBS = {
     "historical": historical.run_historical,
     "historical-from-workbooks": historical.run_historical_from_workbooks,
     "historical-report": report_runs.run_historical_report,
+    "historical-report-from-workbooks": report_runs.run_historical_report_from_workbooks,
     "historical-incremental": incremental.run_incremental_historical,
     "snapshots": historical.run_snapshots,
+    "match-cancellations": historical.run_cancellation_matching,
     "fit-purchases": predictive.run_purchase_fit,
     "fit-spend": predictive.run_spend_fit,
     "score": predictive.run_scoring,
@@ -42,6 +44,7 @@ JOBS = {
     "predictive-report": report_runs.run_predictive_report,
     "upsert-customers": incremental.run_customer_upsert,
     "merge-orders": incremental.run_order_merge,
+    "purge-erased": erasure.run_purge,
     "refit": predictive.run_refit,
     "stream-clean-lines": lines.stream_line_cleaning,
     "stream-historical": lines.stream_historical,
@@ -54,13 +57,14 @@ JOBS = {
 
 # Job parameters that are given as a path, with how to open it.
 _INPUTS = {
-    "lines": (partial(read_table, schema=INVOICE_LINES), "Parquet table of invoice lines"),
+    "lines": (read_lines, "Parquet table of invoice lines"),
     "customers": (partial(read_table, schema=CUSTOMERS), "Parquet table of customer summaries"),
     "updates": (partial(read_table, schema=CUSTOMER_UPDATES), "Parquet table of customer corrections"),
     "orders": (partial(read_table, schema=ORDERS), "Parquet table of orders"),
     "workbooks": (read_workbook_folder, "folder of .xlsx files"),
     "exports": (read_export_folder, "folder of .csv files"),
     "models": (ValueModels.load, "the models folder of a fit"),
+    "caps": (predictive.load_caps, "the models folder of a predictive job, to cap outliers as that job did"),
     "line_stream": (partial(stream_table, schema=INVOICE_LINES), "folder that receives Parquet invoice lines"),
     "update_stream": (partial(stream_table, schema=CUSTOMER_UPDATES), "folder that receives Parquet corrections"),
     "order_stream": (partial(stream_table, schema=ORDERS), "folder that receives Parquet orders"),
@@ -76,8 +80,11 @@ _SETTINGS = {
     "months": (int, "months that the predicted value covers"),
     "discount_rate": (float, "discount per month"),
     "penalizer": (float, "weight of the penalty on the squared parameters"),
+    "purchase_penalizer": (float, "weight of the penalty on the purchase model's squared parameters"),
+    "spend_penalizer": (float, "the same for the spend model; lower it if order values are large"),
+    "time_unit": (str, "unit of recency, age and alpha: hours, days, weeks or months of 30 days"),
     "month": (date.fromisoformat, "any day of the one month to rebuild"),
-    "period": (str, "length of a batch: day, week, month, quarter or year"),
+    "period": (str, "length of a load: day, week, month, quarter or year"),
     "every": (str, "keep running with a batch at this interval, such as '5 minutes'"),
 }
 
@@ -100,7 +107,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         flag = "--" + name.replace("_", "-")
         if name in _INPUTS:
-            parser.add_argument(flag, required=True, metavar="PATH", help=_INPUTS[name][1])
+            parser.add_argument(flag, required=parameter.default is not None, metavar="PATH", help=_INPUTS[name][1])
             continue
         convert, text = _SETTINGS[name]
         if parameter.default is parameter.empty:
@@ -136,7 +143,7 @@ def _run_query(spark: SparkSession, name: str, data: str, output: str | None) ->
 
 
 def _run_job(spark: SparkSession, job: Callable[..., DataFrame], store_result: bool, **options: Any) -> None:
-    opened = {name: _INPUTS[name][0](spark, path) for name, path in options.items() if name in _INPUTS}
+    opened = {name: _INPUTS[name][0](spark, path) for name, path in options.items() if name in _INPUTS and path}
     result = job(**options | opened)
     if store_result:
         publish(options["output"], result=result)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tillworth.functions.numbers import sql_double
 from tillworth.models.parameters import BetaGeo, GammaGamma, Model, ValueModels
 from tillworth.models.purchase_series import with_active_purchases
+from tillworth.models.time_units import TIME_UNITS, WEEKS, TimeUnit
 
 # The default horizon of a predicted value, and the default discount per month.
 MONTHS = 6
 DISCOUNT_RATE = 0.01
 # A month of discounted value, in each time unit that the features can have: hours, days, weeks, months.
-PERIODS_PER_MONTH = {"H": 720, "D": 30, "W": 4.345, "M": 1}
+PERIODS_PER_MONTH = {unit.letter: unit.per_month for unit in TIME_UNITS}
 # A month of expected sales, in weeks.
 WEEKS_PER_SALES_MONTH = 4
 
@@ -72,9 +73,12 @@ def expected_purchases(df: DataFrame, model: BetaGeo | str, horizons: Mapping[st
     return with_active_purchases(df, _parameters(model, BetaGeo), horizons, weight=_alive(model))
 
 
-def expected_sales(df: DataFrame, model: BetaGeo | str, months: Sequence[int] = (3, 6)) -> DataFrame:
+def expected_sales(
+    df: DataFrame, model: BetaGeo | str, months: Sequence[int] = (3, 6), unit: TimeUnit = WEEKS
+) -> DataFrame:
     """Add `exp_sales_N_month`: the purchases expected within N months of four weeks."""
-    return expected_purchases(df, model, {f"exp_sales_{n}_month": n * WEEKS_PER_SALES_MONTH for n in months})
+    horizons = {f"exp_sales_{n}_month": n * WEEKS_PER_SALES_MONTH * unit.per_week for n in months}
+    return expected_purchases(df, model, horizons)
 
 
 def own_weight(model: GammaGamma | str) -> Column:

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 from numbers import Real
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
 from tillworth.models.likelihood import beta_geo_sums, gamma_gamma_sums
+from tillworth.models.time_units import WEEKS, TimeUnit
 from tillworth.sources import files
 
 
@@ -53,16 +54,16 @@ class Model:
             raise InvalidModelError(f"{folder} holds no {cls.name} model")
         return cls.from_mapping(saved)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the parameters to `folder/NAME.json`."""
-        files.write_json(spark, f"{folder}/{self.name}.json", asdict(self))
+    def save(self, spark: SparkSession, folder: str, **fitted_with: object) -> None:
+        """Write the parameters, and any settings of their fit, to `folder/NAME.json`."""
+        files.write_json(spark, f"{folder}/{self.name}.json", asdict(self) | fitted_with)
 
 
 @dataclass(frozen=True)
 class BetaGeo(Model):
     """BG/NBD: purchase rates vary as Gamma(r, alpha), and dropout after a purchase as Beta(a, b).
 
-    `alpha` is in the time unit of the features, which is weeks.
+    `alpha` is in the time unit of the features.
     """
 
     r: float
@@ -84,6 +85,12 @@ class BetaGeo(Model):
         "floor(3 * log1p(t_weekly - recency_cltv_week))",
     )
 
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Self:
+        """The model whose parameters are among `values`, converted from their `time_unit` to weeks."""
+        model = super().from_mapping(values)
+        return replace(model, alpha=model.alpha / TimeUnit.named(values.get("time_unit", WEEKS.name)).per_week)
+
 
 @dataclass(frozen=True)
 class GammaGamma(Model):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillworth.models.fitting import fit_models
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS, discounted_cltv, expected_average_value, expected_sales
 from tillworth.models.parameters import ValueModels
+from tillworth.models.time_units import WEEKS, TimeUnit
 from tillworth.operators.features import FEATURES, rfm_features
 from tillworth.operators.segments import quantile_segment
 from tillworth.runtime import materialize
@@ -22,13 +23,17 @@ def with_cltv(
 
 
 def with_forecasts(
-    features: DataFrame, models: ValueModels, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
+    features: DataFrame,
+    models: ValueModels,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
+    unit: TimeUnit = WEEKS,
 ) -> DataFrame:
-    """Add expected sales, expected order value and `cltv`. Nothing is shuffled."""
+    """Add expected sales, expected order value and `cltv`, from features and models in `unit`. Nothing is shuffled."""
     return (
-        features.transform(expected_sales, models.purchases)
+        features.transform(expected_sales, models.purchases, unit=unit)
         .transform(expected_average_value, models.spend)
-        .transform(with_cltv, models, months, discount_rate)
+        .transform(discounted_cltv, *models, months, discount_rate, unit.letter)
     )
 
 

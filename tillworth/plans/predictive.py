@@ -1,17 +1,19 @@
 """Jobs that fit the models and publish predicted lifetime value.
 
-Fits and segment cuts, which are what can fail, come before any result is replaced.
+Scores and models are published in one switch, so those that a reader finds always come from one run.
 """
 
+from dataclasses import replace
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.models.fitting import Request, fit_all, fit_models
 from tillworth.models.forecast import DISCOUNT_RATE, MONTHS
-from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
+from tillworth.models.parameters import BetaGeo, GammaGamma, InvalidModelError, ValueModels
+from tillworth.models.time_units import WEEKS, TimeUnit
 from tillworth.operators.customers import customer_limits, default_analysis_date
 from tillworth.operators.features import (
     FEATURES,
@@ -22,97 +24,139 @@ from tillworth.operators.features import (
     rfm_features,
 )
 from tillworth.operators.orders import merge_orders
-from tillworth.operators.predictive import predictive_cltv, with_forecasts, with_segment
+from tillworth.operators.outliers import Limits
+from tillworth.operators.predictive import with_forecasts, with_segment
 from tillworth.operators.versions import resolve_repeats
 from tillworth.reports.fits import fit_table
-from tillworth.runtime import materialize
+from tillworth.runtime import materialize, staging_scope
 from tillworth.sources import files
 from tillworth.sources.customer_csv import parse_exports
-from tillworth.sources.tables import COMPLETE_MARKER, publish
+from tillworth.sources.tables import COMPLETE_MARKER, as_stored, publish, replacing, write_tables
+
+_PREPARATION = "preparation.json"
+
+
+class _Choices(NamedTuple):
+    """What the user of a whole predictive job decides."""
+
+    months: int
+    discount_rate: float
+    purchase_penalizer: float
+    spend_penalizer: float
+    time_unit: str
 
 
 class _Forecast(NamedTuple):
     """Scores from freshly fitted models, and everything that they rest on."""
 
     scores: DataFrame
-    rejected_customers: DataFrame
     models: ValueModels
-    caps: dict[str, float | None]
-    analysis_date: date
+    choices: _Choices
+    more_tables: dict[str, DataFrame]
+    preparation: dict[str, Any] | None = None
 
 
-def _forecast(customers: DataFrame, analysis_date: date | None, months: int, discount_rate: float) -> _Forecast:
+def _fit_and_score(weekly_features: DataFrame, choices: _Choices) -> _Forecast:
+    unit = TimeUnit.named(choices.time_unit)
+    features = unit.convert(weekly_features)
+    models = fit_models(features, choices.purchase_penalizer, choices.spend_penalizer)
+    scores = with_segment(with_forecasts(features, models, choices.months, choices.discount_rate, unit))
+    return _Forecast(unit.label(scores), models, choices, {})
+
+
+def _forecast(customers: DataFrame, analysis_date: date | None, choices: _Choices, **more: DataFrame) -> _Forecast:
     analysis_date, limits = analysis_date or default_analysis_date(customers), customer_limits(customers)
     assessed = assess_customers(customers, analysis_date, limits)
     assessed = materialize(assessed.select("customer_id", *FEATURES, "reason"))
-    features = accepted(assessed)
-    models = fit_models(features)
-    scores = with_segment(with_forecasts(features, models, months, discount_rate))
-    caps = {name: limit.up_limit for name, limit in limits.items()}
-    return _Forecast(scores, rejected(assessed), models, caps, analysis_date)
+    return _fit_and_score(accepted(assessed), choices)._replace(
+        more_tables={"rejected_customers": rejected(assessed), **more},
+        preparation={"analysis_date": analysis_date, "caps": {name: limit.up_limit for name, limit in limits.items()}},
+    )
 
 
-def _publish(forecast: _Forecast, output: str, **more_tables: DataFrame) -> DataFrame:
-    scores = publish(
-        output, predictive_cltv=forecast.scores, rejected_customers=forecast.rejected_customers, **more_tables
-    )
-    preparation = {"analysis_date": forecast.analysis_date, "caps": forecast.caps}
-    forecast.models.save(scores.sparkSession, f"{output}/models")
-    files.write_json(scores.sparkSession, f"{output}/models/preparation.json", preparation)
-    return scores
+def _publish(forecast: _Forecast, output: str) -> DataFrame:
+    scores, (purchases, spend), choices, more_tables, preparation = forecast
+    spark = scores.sparkSession
+    with replacing(spark, output, ["predictive_cltv", "models", *more_tables]) as folder:
+        write_tables(folder, predictive_cltv=scores, **more_tables)
+        purchases.save(spark, f"{folder}/models", penalizer=choices.purchase_penalizer, time_unit=choices.time_unit)
+        spend.save(spark, f"{folder}/models", penalizer=choices.spend_penalizer, time_unit=choices.time_unit)
+        if preparation:
+            files.write_json(spark, f"{folder}/models/{_PREPARATION}", preparation)
+    return as_stored(scores, f"{output}/predictive_cltv")
 
 
+@staging_scope()
 def run_predictive(
     customers: DataFrame,
     output: str,
     analysis_date: date | None = None,
     months: int = MONTHS,
     discount_rate: float = DISCOUNT_RATE,
+    purchase_penalizer: float = BetaGeo.default_penalizer,
+    spend_penalizer: float = GammaGamma.default_penalizer,
+    time_unit: str = WEEKS.name,
 ) -> DataFrame:
     """Fit both models and publish each repeat customer's predicted value and segment.
 
-    Replaces `predictive_cltv`, `rejected_customers` and, in `models`, both models with the caps and the
-    analysis date.
+    Replaces `predictive_cltv`, `rejected_customers` and, in `models`, both models with their penalties and
+    time unit, the caps and the analysis date.
     """
-    return _publish(_forecast(customers, analysis_date, months, discount_rate), output)
+    choices = _Choices(months, discount_rate, purchase_penalizer, spend_penalizer, time_unit)
+    return _publish(_forecast(customers, analysis_date, choices), output)
 
 
+@staging_scope()
 def run_predictive_from_exports(
     exports: DataFrame,
     output: str,
     analysis_date: date | None = None,
     months: int = MONTHS,
     discount_rate: float = DISCOUNT_RATE,
+    purchase_penalizer: float = BetaGeo.default_penalizer,
+    spend_penalizer: float = GammaGamma.default_penalizer,
+    time_unit: str = WEEKS.name,
 ) -> DataFrame:
     """Fit both models and publish predicted values from the pooled records of many CSV exports.
 
     Writes what the predictive job writes, plus `quarantine` for unusable files and records and
     `unresolved_ids` for records whose id is missing or is shared by differing records.
     """
+    choices = _Choices(months, discount_rate, purchase_penalizer, spend_penalizer, time_unit)
     intake = parse_exports(exports).parsed_once()
     customers, unresolved = resolve_repeats(intake.accepted())
-    forecast = _forecast(customers, analysis_date, months, discount_rate)
-    return _publish(forecast, output, quarantine=intake.quarantine(), unresolved_ids=unresolved)
+    forecast = _forecast(customers, analysis_date, choices, quarantine=intake.quarantine(), unresolved_ids=unresolved)
+    return _publish(forecast, output)
 
 
+@staging_scope()
 def run_predictive_from_lines(
     lines: DataFrame,
     output: str,
     analysis_date: date | None = None,
     months: int = MONTHS,
     discount_rate: float = DISCOUNT_RATE,
+    purchase_penalizer: float = BetaGeo.default_penalizer,
+    spend_penalizer: float = GammaGamma.default_penalizer,
+    time_unit: str = WEEKS.name,
 ) -> DataFrame:
     """Fit both models and publish predicted values straight from raw invoice lines.
 
     Replaces `predictive_cltv` and `models`.
     """
-    features = invoice_rfm_features(lines, analysis_date)
-    models = fit_models(features)
-    scores = publish(output, predictive_cltv=with_segment(with_forecasts(features, models, months, discount_rate)))
-    models.save(lines.sparkSession, f"{output}/models")
-    return scores
+    choices = _Choices(months, discount_rate, purchase_penalizer, spend_penalizer, time_unit)
+    return _publish(_fit_and_score(invoice_rfm_features(lines, analysis_date), choices), output)
+
+
+def load_caps(spark: SparkSession, folder: str) -> dict[str, Limits]:
+    """The outlier caps that a predictive job left in its `models` folder."""
+    preparation = files.read_json(spark, f"{folder}/{_PREPARATION}")
+    if preparation is None:
+        raise InvalidModelError(f"{folder} holds no caps")
+    return {name: Limits(up_limit=cap) for name, cap in preparation["caps"].items()}
 
 
+@staging_scope()
 def run_scoring(
     customers: DataFrame,
     models: ValueModels,
@@ -120,18 +164,25 @@ def run_scoring(
     analysis_date: date | None = None,
     months: int = MONTHS,
     discount_rate: float = DISCOUNT_RATE,
+    caps: dict[str, Limits] | None = None,
+    time_unit: str = WEEKS.name,
 ) -> DataFrame:
     """Score and segment every repeat customer with saved models, without fitting.
 
-    Replaces `predictive_cltv`.
+    Replaces `predictive_cltv`. Without saved `caps`, outliers are capped at these customers' own limits.
     """
-    return publish(output, predictive_cltv=predictive_cltv(customers, analysis_date, months, discount_rate, models))
+    unit = TimeUnit.named(time_unit)
+    features = unit.convert(accepted(assess_customers(customers, analysis_date, caps)))
+    in_unit = models._replace(purchases=replace(models.purchases, alpha=models.purchases.alpha * unit.per_week))
+    scores = with_segment(with_forecasts(features, in_unit, months, discount_rate, unit))
+    return publish(output, predictive_cltv=unit.label(scores))
 
 
+@staging_scope()
 def _fit_and_save(customers: DataFrame, output: str, analysis_date: date | None, request: Request) -> DataFrame:
     features = materialize(rfm_features(customers, analysis_date).select(*request.kind.inputs))
     (fit,) = fit_all(features, [request])
-    fit.model.save(customers.sparkSession, f"{output}/models")
+    fit.model.save(customers.sparkSession, f"{output}/models", penalizer=request.penalizer)
     return fit_table(customers.sparkSession, fit)
 
 
@@ -161,8 +212,16 @@ def published_versions(spark: SparkSession, output: str) -> list[str]:
     return [f"{parent}/{name}" for name in files.marked_folders(spark, parent, COMPLETE_MARKER)]
 
 
+@staging_scope()
 def run_refit(
-    customers: DataFrame, orders: DataFrame, output: str, months: int = MONTHS, discount_rate: float = DISCOUNT_RATE
+    customers: DataFrame,
+    orders: DataFrame,
+    output: str,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
+    purchase_penalizer: float = BetaGeo.default_penalizer,
+    spend_penalizer: float = GammaGamma.default_penalizer,
+    time_unit: str = WEEKS.name,
 ) -> DataFrame:
     """Add new orders, advance the analysis date, refit and publish the result as a new version.
 
@@ -170,13 +229,14 @@ def run_refit(
     date goes to `versions/DATE.0001`, so no finished version is ever touched.
     """
     spark = customers.sparkSession
-    forecast = _forecast(materialize(merge_orders(customers, orders)), None, months, discount_rate)
-    key, *others = forecast.scores.columns
-    dated = forecast.scores.select(key, F.lit(forecast.analysis_date).alias("analysis_date"), *others)
+    choices = _Choices(months, discount_rate, purchase_penalizer, spend_penalizer, time_unit)
+    forecast = _forecast(materialize(merge_orders(customers, orders)), None, choices)
+    analysis_date, (key, *others) = forecast.preparation["analysis_date"], forecast.scores.columns
+    dated = forecast.scores.select(key, F.lit(analysis_date).alias("analysis_date"), *others)
 
-    folder = f"{output}/versions/{forecast.analysis_date}"
+    folder = f"{output}/versions/{analysis_date}"
     if earlier := sum(version.startswith(folder) for version in published_versions(spark, output)):
         folder += f".{earlier:04d}"
     scores = _publish(forecast._replace(scores=dated), folder)
-    files.write_json(spark, f"{folder}/{COMPLETE_MARKER}", {"analysis_date": forecast.analysis_date})
+    files.write_json(spark, f"{folder}/{COMPLETE_MARKER}", {"analysis_date": analysis_date})
     return scores

@@ -1,11 +1,11 @@
 """The step-by-step analyses as restartable jobs that write every intermediate report."""
 
-import hashlib
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworth.models.fitting import BOTH_MODELS, fit_all
 from tillworth.models.parameters import ValueModels
@@ -15,27 +15,41 @@ from tillworth.operators.features import accepted, assess_customers
 from tillworth.operators.historical import PROFIT_RATE, historical_cltv, repeat_churn_rate
 from tillworth.operators.outliers import Limits, outlier_thresholds
 from tillworth.operators.predictive import with_forecasts, with_segment
+from tillworth.operators.ranking import preview
 from tillworth.reports import historical, predicted
 from tillworth.reports.fits import fit_table
 from tillworth.reports.lines import describe_lines, preview_lines
 from tillworth.reports.validation import frequency_calibration
-from tillworth.runtime import materialize, run_together
+from tillworth.runtime import materialize, run_together, staging_scope
 from tillworth.sources import files
-from tillworth.sources.schemas import CUSTOMER_MEASURES
+from tillworth.sources.feeds import input_digest
+from tillworth.sources.schemas import CUSTOMER_MEASURES, SHEET_LINES
 from tillworth.sources.tables import COMPLETE_MARKER, claim_output, is_written, small_frame, write_table
+from tillworth.sources.workbooks import parse_workbooks
+
+# The column of each historical report whose sum serves to reconcile it with a copy.
+CONTROL_COLUMNS = {
+    "preview_invoice_lines": "quantity",
+    "table_shape": "row_count",
+    "null_counts": "null_count",
+    "describe_invoice_lines": "value_count",
+    "repeat_churn_rate": "churn_rate",
+    "historical_cltv": "cltv",
+    "top_historical_cltv": "cltv",
+    "historical_segment_summary": "cltv_mean",
+}
 
 
 class ReportRun:
     """A folder of tables that all describe one input under one set of settings.
 
-    Finished tables are kept when the run is repeated. A folder that was begun for other input files or
-    settings is refused, since its tables would not agree with the new ones.
+    Finished tables are kept when the run is repeated. A folder that was begun under other settings, or for
+    input files that differ in name, size or modification time, is refused: its tables would not agree.
     """
 
     def __init__(self, source: DataFrame, output: str, **settings: object) -> None:
         self.spark, self._output, self.tables = source.sparkSession, output, {}
-        listing = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
-        claim_output(self.spark, output, input_files=listing, **settings)
+        claim_output(self.spark, output, input=input_digest(source), **settings)
 
     def is_finished(self, table: str) -> bool:
         """Whether this or an earlier attempt has written the table."""
@@ -59,13 +73,10 @@ class ReportRun:
         return small_frame(self.spark, counts, "report string, row_count long")
 
 
-def run_historical_report(lines: DataFrame, output: str, profit_rate: float = PROFIT_RATE) -> DataFrame:
-    """Write the profiles, customer table and reports of the historical analysis; resumable."""
-    run = ReportRun(lines, output, profit_rate=profit_rate)
-
+def _complete_historical(run: ReportRun, lines: DataFrame, first_lines: DataFrame, profit_rate: float) -> DataFrame:
     def profiles() -> None:
         run.write(
-            preview_invoice_lines=lambda: preview_lines(lines),
+            preview_invoice_lines=lambda: first_lines,
             table_shape=lambda: profiling.table_shape(lines),
             null_counts=lambda: profiling.null_counts(lines),
             describe_invoice_lines=lambda: describe_lines(lines),
@@ -83,6 +94,37 @@ def run_historical_report(lines: DataFrame, output: str, profit_rate: float = PR
     return run.complete(profiles, values)
 
 
+@staging_scope()
+def run_historical_report(lines: DataFrame, output: str, profit_rate: float = PROFIT_RATE) -> DataFrame:
+    """Write the profiles, customer table and reports of the historical analysis; resumable."""
+    run = ReportRun(lines, output, profit_rate=profit_rate)
+    return _complete_historical(run, lines, preview_lines(lines), profit_rate)
+
+
+@staging_scope()
+def run_historical_report_from_workbooks(
+    workbooks: DataFrame, output: str, sheet_name: str, profit_rate: float = PROFIT_RATE
+) -> DataFrame:
+    """Load one sheet of many workbooks and write the historical analysis of their pooled lines; resumable.
+
+    Also writes `invoice_lines` and `quarantine`. Returns each report's row count and control total.
+    """
+    run = ReportRun(workbooks, output, sheet_name=sheet_name, profit_rate=profit_rate)
+    intake = parse_workbooks(workbooks, sheet_name)
+    if not (run.is_finished("invoice_lines") or run.is_finished("quarantine")):
+        intake = intake.parsed_once()
+    run.write(invoice_lines=intake.accepted, quarantine=intake.quarantine)
+    stored = run.tables["invoice_lines"]
+    first_lines = preview(stored, order_by=["workbook_id", "row_no"]).select(SHEET_LINES.names)
+    _complete_historical(run, stored.select(SHEET_LINES.names), first_lines, profit_rate)
+
+    def control(report: str, column: str) -> DataFrame:
+        total = F.zeroifnull(F.sum(F.col(column).cast("double"))).alias("control_total")
+        return run.tables[report].select(F.lit(report).alias("report"), F.count("*").alias("row_count"), total)
+
+    return reduce(DataFrame.union, (control(*entry) for entry in CONTROL_COLUMNS.items()))
+
+
 def _stored_limits(run: ReportRun, customers: DataFrame) -> dict[str, Limits]:
     run.write(outlier_thresholds=lambda: outlier_thresholds(customers, customer_limits(customers)))
     rows = run.tables["outlier_thresholds"].select("column_name", *Limits._fields).collect()
@@ -105,6 +147,7 @@ def _fit_and_score(run: ReportRun, features: DataFrame) -> ValueModels:
     return models
 
 
+@staging_scope()
 def run_predictive_report(customers: DataFrame, output: str, analysis_date: date | None = None) -> DataFrame:
     """Write the profiles, fits, scores and reports of the predictive analysis; resumable."""
     run = ReportRun(customers, output, analysis_date=analysis_date)

@@ -1,7 +1,10 @@
 """Queries that fit the models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworth.models.parameters import BetaGeo, GammaGamma
+from tillworth.models.time_units import TimeUnit
 from tillworth.operators import features
 from tillworth.plans.predictive import run_predictive, run_predictive_from_lines, run_purchase_fit, run_spend_fit
 from tillworth.queries import inputs
@@ -21,6 +24,26 @@ def predictive_cltv_from_invoice_lines(spark: SparkSession, data_dir: str) -> Da
     return run_predictive_from_lines(inputs.lines(spark, data_dir), scratch_folder(spark))
 
 
+def _showing(scores: DataFrame, name: str, parameter: float | None) -> DataFrame:
+    """The scores with a fitted figure between their features and their forecasts."""
+    at = scores.columns.index("exp_sales_3_month")
+    return scores.select(*scores.columns[:at], F.lit(parameter).cast("double").alias(name), *scores.columns[at:])
+
+
+def predictive_cltv_chosen_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web shop's forecasts under penalties light enough for its order values, with the population's mean."""
+    lines, output = inputs.lines(spark, data_dir), scratch_folder(spark)
+    scores = run_predictive_from_lines(lines, output, purchase_penalizer=0.0001, spend_penalizer=0.00001)
+    return _showing(scores, "population_mean", GammaGamma.load(spark, f"{output}/models").population_mean)
+
+
+def predictive_cltv_time_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's forecasts with all times in days, and the purchase model's `alpha` in days."""
+    days, output = TimeUnit.named("days"), scratch_folder(spark)
+    scores = run_predictive(inputs.customers(spark, data_dir), output, ANALYSIS_DATE, time_unit=days.name)
+    return _showing(scores, "alpha", BetaGeo.load(spark, f"{output}/models").alpha * days.per_week)
+
+
 def fit_bgnbd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase model fitted to all repeat customers."""
     return run_purchase_fit(inputs.customers(spark, data_dir), scratch_folder(spark), ANALYSIS_DATE)

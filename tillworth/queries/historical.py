@@ -187,8 +187,7 @@ FROM products QUALIFY place <= 10"""
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that earn the most in each segment."""
-    lines = inputs.lines(spark, data_dir)
-    return reports.segment_top_products(lines, steps.historical_cltv(lines))
+    return reports.segment_top_products(inputs.lines(spark, data_dir))
 
 
 HISTORICAL_CLTV_BY_COUNTRY_SQL = f"""

@@ -1,12 +1,17 @@
 """Queries that bring stored tables and forecasts up to date."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworth.models.fitting import fit_models
+from tillworth.models.parameters import ValueModels
 from tillworth.operators.features import FEATURES, rfm_features
+from tillworth.operators.orders import merge_orders
 from tillworth.operators.predictive import with_cltv, with_segment
 from tillworth.operators.versions import apply_updates
+from tillworth.plans.erasure import run_purge
 from tillworth.plans.incremental import run_customer_upsert, run_incremental_historical, run_order_merge
 from tillworth.plans.predictive import run_refit
 from tillworth.queries import inputs
@@ -15,7 +20,7 @@ from tillworth.queries.historical import valued_sql
 from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS
 from tillworth.queries.lines import CLEAN_INVOICE_LINES_SQL
 from tillworth.queries.predicted import COUNTABLE_ORDERS, SCORED_CUSTOMERS, scored_sql
-from tillworth.reports.predicted import segment_changes
+from tillworth.reports.predicted import segment_changes, value_bridge
 from tillworth.reports.validation import feature_drift
 from tillworth.runtime import materialize, run_together, scratch_folder
 
@@ -31,11 +36,17 @@ UNION ALL BY NAME {LIVING_UPDATES}"""
 
 
 def upsert_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer table after merging the corrections week by week."""
+    """The stored customer table after merging the corrections."""
     customers, updates = inputs.customers(spark, data_dir), inputs.updates(spark, data_dir)
     return run_customer_upsert(customers, updates, scratch_folder(spark))
 
 
+def purge_erased_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and customers the erasures take out of the stored customers, updates, scores and orders."""
+    tables = (read(spark, data_dir) for read in (inputs.customers, inputs.updates, inputs.orders))
+    return run_purge(*tables, SAVED_MODELS, scratch_folder(spark), ANALYSIS_DATE)
+
+
 def _before_and_after_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     before = inputs.customers(spark, data_dir)
     return before, materialize(apply_updates(before, inputs.updates(spark, data_dir)))
@@ -112,7 +123,7 @@ FROM ({PARSE_DATE_COLUMNS_SQL}) AS stored FULL JOIN added USING (master_id)"""
 
 
 def merge_orders_into_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer summaries after rolling in the orders quarter by quarter."""
+    """The stored customer summaries after rolling in the orders."""
     return run_order_merge(inputs.customers(spark, data_dir), inputs.orders(spark, data_dir), scratch_folder(spark))
 
 
@@ -121,6 +132,22 @@ def refit_after_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refit(inputs.customers(spark, data_dir), inputs.orders(spark, data_dir), scratch_folder(spark))
 
 
+def _fitted(build: Callable[[], DataFrame]) -> tuple[DataFrame, ValueModels]:
+    features = materialize(build())
+    return features, fit_models(features)
+
+
+def cltv_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far time, new orders and new models each moved a customer's value at the refit."""
+    customers, orders = inputs.customers(spark, data_dir), inputs.orders(spark, data_dir)
+    old, new = run_together(
+        spark,
+        partial(_fitted, lambda: rfm_features(customers, ANALYSIS_DATE)),
+        partial(_fitted, lambda: rfm_features(materialize(merge_orders(customers, orders)), keep=["new_orders"])),
+    )
+    return value_bridge(*old, *new)
+
+
 INCREMENTAL_HISTORICAL_CLTV_SQL = f"""
 WITH loads AS (SELECT DISTINCT date_trunc('quarter', loaded_at)::DATE AS load_quarter FROM invoice_lines),
 clean AS (SELECT *, date_trunc('quarter', loaded_at)::DATE AS own_load FROM ({CLEAN_INVOICE_LINES_SQL})),

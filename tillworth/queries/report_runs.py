@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworth.plans.report_runs import run_historical_report, run_predictive_report
+from tillworth.plans.report_runs import (
+    run_historical_report,
+    run_historical_report_from_workbooks,
+    run_predictive_report,
+)
 from tillworth.queries import inputs
 from tillworth.runtime import scratch_folder
 
@@ -12,6 +16,12 @@ def historical_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_historical_report(inputs.lines(spark, data_dir), scratch_folder(spark))
 
 
+def historical_report_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight tables of the historical analysis of the branches' workbooks, with row counts and control totals."""
+    workbooks = inputs.workbooks(spark, data_dir)
+    return run_historical_report_from_workbooks(workbooks, scratch_folder(spark), inputs.SHEET_NAME)
+
+
 def predictive_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tables of the predictive analysis, with their row counts."""
     customers = inputs.customers(spark, data_dir)

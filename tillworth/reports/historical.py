@@ -51,17 +51,21 @@ def decile_concentration(valued: DataFrame) -> DataFrame:
     )
 
 
-def segment_top_products(lines: DataFrame, valued: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` products with the most revenue in each segment.
+def segment_top_products(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` products with the most revenue in each historical segment.
 
-    Lines are summed per customer and product first, so even the largest customer brings only one row per
-    product to the join.
+    One scan sums the lines both per invoice, for the segments, and per customer and product. So even the
+    largest customer brings only one row per product to the join.
     """
-    bought = (
+    grains = [("customer_id", "invoice"), ("customer_id", "stock_code")]
+    sums = materialize(
         clean_lines(lines)
-        .groupBy("customer_id", "stock_code")
+        .groupingSets(grains, "customer_id", "invoice", "stock_code")
         .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"))
     )
+    bought, invoices = sums.where("invoice IS NULL"), sums.where("invoice IS NOT NULL")
+    totals = [F.count("*").alias("total_transaction"), money(F.sum("revenue")).alias("total_price")]
+    valued = value_customers(invoices.groupBy("customer_id").agg(*totals))
     products = (
         bought.join(valued.select("customer_id", "segment").dropna(), "customer_id")
         .groupBy("segment", "stock_code")
