@@ -67,13 +67,15 @@ def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(spark)
     indexed = [chance.getrandbits(64) for _ in range(5)]
     flips = [sum(1 << bit for bit in chance.sample(range(64), chance.randint(11, 16))) for _ in range(600)]
     probes = {chance.choice(indexed) ^ flipped for flipped in flips}
-    frames = (small_frame(spark, [(1, own - 2**63) for own in side], "size int, fingerprint long") for side in (probes, indexed))
+    signed = ([(1, own - 2**63) for own in side] for side in (probes, indexed))
+    frames = (small_frame(spark, rows, "size int, fingerprint long") for rows in signed)
     near = [(1, one - 2**63, other - 2**63) for one in probes for other in indexed if (one ^ other).bit_count() <= 14]
     assert_rows(within_radius(*frames, search), near)
 
 
 def test_only_leaking_rows_go_and_empty_tables_are_fine(spark):
-    rows = [(1, ITEMS[1][1]), (1, "clean"), (None, ITEMS[0][1]), (2, None), (3, prose("long", 50_000) + " " + ITEMS[0][1])]
+    long = f"{prose('long', 50_000)} {ITEMS[0][1]}"
+    rows = [(1, ITEMS[1][1]), (1, "clean"), (None, ITEMS[0][1]), (2, None), (3, long)]
     docs = documents(spark, rows, clashing=["contaminated"])
     assert_rows(drop_leaks(docs, benchmark(spark)), docs.where("text IS NULL OR text = 'clean'"))
     assert_rows(drop_leaks(docs, benchmark(spark, [])), docs)

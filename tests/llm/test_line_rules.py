@@ -30,7 +30,10 @@ def brute_force(rows, rules):
     for _, text, host in rows:
         texts[host].add(text)
     spread = Counter(
-        (host, line) for host in texts for text in texts[host] for line in set(map(normalised, (text or "").split("\n")))
+        (host, line)
+        for host in texts
+        for text in texts[host]
+        for line in set(map(normalised, (text or "").split("\n")))
     )
     for doc_id, text, host in rows:
         limit, lines = max(rules.max_documents, rules.max_host_share * len(texts[host])), (text or "").split("\n")

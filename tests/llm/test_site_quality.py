@@ -27,7 +27,8 @@ def test_held_out_labels_are_predicted(spark, medium_tables):
 
 
 def test_a_doubtful_text_follows_its_path_and_a_sparse_site_follows_the_corpus(spark):
-    sites = {"good.test/a": 1, "good.test/b": 1, "good.test/c": 1, "good.test/spam": 0, "bad.test/a": 0, "bad.test/b": 0}
+    sites = dict.fromkeys(["good.test/a", "good.test/b", "good.test/c"], 1)
+    sites |= dict.fromkeys(["good.test/spam", "bad.test/a", "bad.test/b"], 0)
     pages = [(prose((site, n), 40), site, good) for site, good in sites.items() for n in range(20)]
     rows = [(n, text if good else text.upper(), f"https://{site}/{n}") for n, (text, site, good) in enumerate(pages)]
     doubtful = prose("half", 20) + " " + prose("other half", 20).upper()

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.columns import computed_once, let
+from tillworth.llm.columns import computed_once
 
 TURNS_PER_SEGMENT = 1024
 
@@ -87,7 +87,8 @@ def _loss_spans(pieces: Column) -> Column:
     def add(so_far: Column, piece: Column) -> Column:
         length, spans = F.length(piece["text"]), so_far["spans"]
         span = F.struct(so_far["position"].alias("start"), length.alias("length"))
-        return state(so_far["position"] + length, F.when(piece["trained"], F.array_append(spans, span)).otherwise(spans))
+        extended = F.when(piece["trained"], F.array_append(spans, span)).otherwise(spans)
+        return state(so_far["position"] + length, extended)
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
     return F.aggregate(pieces, state(F.lit(0), no_spans), add, lambda done: done["spans"])
@@ -134,7 +135,8 @@ def parse_turns(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Colu
         return F.transform(texts, lambda own: F.struct(role.alias("role"), template.unescape(own).alias("text")))
 
     messages = F.array_remove(F.split(text, rf"\Q{template.closing}\E"), "")
-    return F.flatten(F.transform(messages, lambda message: let(F.split(message, rf"\Q{template.separator}\E"), turns_of)))
+    fields = F.transform(messages, lambda message: F.split(message, rf"\Q{template.separator}\E"))
+    return F.flatten(F.transform(fields, turns_of))
 
 
 def loss_text(text: Column, loss_spans: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:

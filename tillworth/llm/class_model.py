@@ -125,7 +125,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
     """At most `limit` rows by falling count. The counts of counts give a cut-off, so only those rows move."""
-    levels = vocabulary.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
+    by_count = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
+    levels = by_count.orderBy(F.desc("count")).limit(limit).toArrow()
     fitting = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= limit]
     rows = vocabulary.where(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
     return rows.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()

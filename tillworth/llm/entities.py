@@ -52,7 +52,8 @@ KINDS = {
         kept_end=r"\.\p{L}+$",
     ),
     "secret": Kind(
-        rf"""{_KEY_PREFIX}(?=[\w-]*[\dA-Z])[\w-]{{16,}}|{_ASSIGNMENT}(?=\p{{Punct}}{{0,8}}\p{{Alnum}})[^\s"',;]{{6,}}""",
+        rf"{_KEY_PREFIX}(?=[\w-]*[\dA-Z])[\w-]{{16,}}"
+        rf"""|{_ASSIGNMENT}(?=\p{{Punct}}{{0,8}}\p{{Alnum}})[^\s"',;]{{6,}}""",
         kept_start=f"^(?:{_ASSIGNMENT})?{_KEY_PREFIX}?(?=.)",
     ),
     "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?", grouped=True),

@@ -76,7 +76,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition figures, the boilerplate of its source that it holds, and whether it is kept."""
-    return apply_line_rules(table(spark, data_dir, "documents").select("doc_id", "text", "source")).drop("text", "source")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return apply_line_rules(docs).drop("text", "source")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,8 @@ def _address(identity: Column, seed: Column) -> Column:
     """An IPv4 address whose octets have as many digits as before."""
 
     def replace(octet: Column, place: Column) -> Column:
-        least, choices = (F.element_at(F.lit(by_digits), F.length(octet)) for by_digits in ([0, 10, 100], [10, 90, 156]))
-        return (least + F.pmod(F.xxhash64(seed, place), choices)).cast("string")
+        least, beyond = (F.element_at(F.lit(limits), F.length(octet)) for limits in ([0, 10, 100], [10, 100, 256]))
+        return (least + F.pmod(F.xxhash64(seed, place), beyond - least)).cast("string")
 
     return F.array_join(F.transform(F.split(identity, r"\."), replace), ".")
 
