@@ -17,7 +17,9 @@ from tillworth.runtime import materialize
 MAX_EXAMPLES = 20_000
 WORD_BUCKETS = 2**19
 CHARACTER_GROUPS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>{}[]=_~^\\/@+", "\n")
-N_FEATURES = len(CHARACTER_GROUPS) + 8
+# So many of the words that speak most for a label, and as many against it, are features of their own.
+STRONGEST_WORDS = 5
+N_FEATURES = len(CHARACTER_GROUPS) + 2 * STRONGEST_WORDS + 6
 # A word's label rate is shrunk toward the overall rate as if by this many more documents.
 WORD_PRIOR_DOCUMENTS = 10
 RIDGE = 1.0
@@ -67,7 +69,7 @@ class WordCounts(NamedTuple):
     rate: float
 
     def features(self, profiles: Profiles, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Each text's shape and the greatest, least and mean log-odds ratio of its words.
+        """Each text's shape and the greatest, the least and the mean of its words' log-odds ratios.
 
         Training examples pass `own_labels`, which takes each one out of the counts that it is judged by.
         """
@@ -78,8 +80,11 @@ class WordCounts(NamedTuple):
         for_label = 1 + positive / (WORD_PRIOR_DOCUMENTS * self.rate)
         against = 1 + (labelled - positive) / (WORD_PRIOR_DOCUMENTS * (1 - self.rate))
         ratios = np.log(for_label / against)
-        high, low, summed = (_reduce(step, ratios, profiles.offsets) for step in (np.maximum, np.minimum, np.add))
-        return np.column_stack([profiles.shapes, high, low, summed / np.maximum(sizes, 1)])
+        greatest, least = np.zeros((2, len(sizes), STRONGEST_WORDS))
+        for row, own in enumerate(map(np.sort, np.split(ratios, profiles.offsets[1:-1]))):
+            greatest[row, : len(own)], least[row, : len(own)] = own[::-1][:STRONGEST_WORDS], own[:STRONGEST_WORDS]
+        mean = _reduce(np.add, ratios, profiles.offsets) / np.maximum(sizes, 1)
+        return np.column_stack([profiles.shapes, greatest, least, mean])
 
 
 class TextClassifier(NamedTuple):
