@@ -12,6 +12,7 @@ from tests.llm.corpus import documents, odd_rows, prose, split_words
 from tillworth.llm.components import connected_components
 from tillworth.llm.forest import Forest
 from tillworth.llm.near_duplicates import drop_near_duplicates, jaccard_join
+from tillworth.operators import joins
 from tillworth.sources.tables import small_frame
 
 
@@ -44,14 +45,17 @@ def rows():
     return [*odd_rows(), *enumerate(texts)]
 
 
-def test_classes_and_link_counts_match_brute_force_across_many_tiles(spark, rows):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_classes_and_link_counts_match_brute_force_across_many_tiles(spark, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins.attach_by_key, "__defaults__", ("inner", broadcast_bytes))
     docs = documents(spark, rows, clashing=["variant", "class_id", "digest"])
     assert_rows(jaccard_join(docs, block_variants=16), brute_force(rows))
 
 
-def test_exactly_one_row_of_each_class_stays(spark, rows):
+@pytest.mark.parametrize("block_variants", [512, 5])
+def test_exactly_one_row_of_each_class_stays_with_and_without_a_crowd(spark, rows, block_variants):
     docs = documents(spark, [row for row in rows if row[0] is not None], clashing=["stays", "count"])
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_variants=block_variants)
     classes = {class_id for _, class_id, *_ in brute_force([row for row in rows if row[0] is not None])}
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == sorted([*classes, -5])

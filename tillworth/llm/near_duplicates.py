@@ -7,6 +7,9 @@
    form a tile. One task sorts a tile's labels, shortens the matched prefixes and verifies the candidates.
 4. A pair belongs to exactly one tile, which returns link counts and spanning edges but never the pairs. So
    a crowded subtrie is spread over many tasks and searched in full.
+
+Counting links means verifying every pair in a crowd of near copies. Deduplication needs only the classes, so
+it first connects a crowd through a chain of its blocks and then skips the pairs that are already connected.
 """
 
 import numpy as np
@@ -26,6 +29,8 @@ DEFAULT_FOREST = Forest()
 # A block holds about this many variants. One with more shingles than a unit counts as several.
 BLOCK_VARIANTS = 512
 SHINGLES_PER_UNIT = 1024
+# Neighbours that fill more blocks than this are a crowd.
+CROWD_BLOCKS = 8
 
 
 def _sign(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -47,23 +52,34 @@ def _sign(rows: DataFrame, forest: Forest) -> DataFrame:
     return rows.mapInArrow(sign_partition, f"row {key}, digest binary, size long, subtries array<long>")
 
 
-def _visits(variants: DataFrame, block_variants: int) -> DataFrame:
-    """For each variant that shares a subtrie, its `block` and each `other` block present in those subtries."""
+def _members(variants: DataFrame) -> DataFrame:
+    """The variants that share `subtries`, each with the least variant in them as its `leader`."""
     leaves = variants.select("variant", "size", F.explode("subtries").alias("subtrie"))
     shared = leaves.groupBy("subtrie").agg(F.min("variant").alias("first"), F.count("*").alias("leaves"))
-    members = materialize(
+    return materialize(
         attach_by_key(leaves, shared.where("leaves > 1").drop("leaves"), ["subtrie"])
         .groupBy("variant", "size")
         .agg(F.min("first").alias("leader"), F.collect_list("subtrie").alias("subtries"))
     )
+
+
+def _in_blocks(members: DataFrame, block_variants: int) -> DataFrame:
+    """Deal each leader's members into as many `parts` as they fill; a member's `part` gives its `block`."""
     units = F.sum(F.greatest(F.col("size") / SHINGLES_PER_UNIT, F.lit(1)))
-    crowds = members.groupBy("leader").agg(F.ceil(units / block_variants).alias("parts")).where("parts > 1")
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("variant"), F.coalesce("parts", F.lit(1))))
-    placed = attach_by_key(members, crowds, ["leader"], "left").select(
-        "variant", block.alias("block"), F.explode("subtries").alias("subtrie")
-    )
-    present = placed.selectExpr("subtrie", "block AS other").distinct()
-    return placed.join(present, "subtrie").drop("subtrie").distinct()
+    several = members.groupBy("leader").agg(F.ceil(units / block_variants).alias("parts")).where("parts > 1")
+    dealt = attach_by_key(members, several, ["leader"], "left")
+    return dealt.selectExpr("*", "pmod(xxhash64(variant), nvl(parts, 1)) AS part", "xxhash64(leader, part) AS block")
+
+
+def _visits(members: DataFrame) -> DataFrame:
+    """Each member's `block` and every `other` block present in its subtries, but for those of its own `crowd`."""
+    placed = members.select("variant", "block", "crowd", F.explode("subtries").alias("subtrie"))
+    present = placed.selectExpr("subtrie", "crowd AS other_crowd", "block AS other").distinct()
+    crowded = present.where("other_crowd IS NOT NULL")
+    foreign = placed.join(crowded.drop("other").distinct(), "subtrie").where("crowd IS DISTINCT FROM other_crowd")
+    met = placed.join(present.where("other_crowd IS NULL"), "subtrie")
+    met = met.unionByName(foreign.join(crowded, ["subtrie", "other_crowd"]))
+    return met.select("variant", "block", "other").distinct()
 
 
 def _with_shingles(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -97,29 +113,58 @@ def _search_tiles(visitors: DataFrame, forest: Forest) -> DataFrame:
     return tiles.groupBy("low", "high").applyInArrow(search_tile, "variant long, links long, root long")
 
 
-def _classify(docs: DataFrame, forest: Forest, block_variants: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's `digest`, and for each digest its `n_links`, its class's size and the class's `first_row`."""
-    rows = docs.select(row_key().cast("struct<doc_id: long, content: long>").alias("row"), whole_text())
-    signed = materialize(_sign(rows, forest))
-    alike = [F.first(name).alias(name) for name in ("size", "subtries")]
-    collapsed = signed.groupBy("digest").agg(F.count("*").alias("copies"), F.min("row").alias("row"), *alike)
-    variants = materialize(collapsed.withColumn("variant", F.monotonically_increasing_id()))
-
-    visits = materialize(_visits(variants, block_variants))
-    wanted = variants.select("row", "variant", "copies").join(visits.where("block = other"), "variant", "left_semi")
-    texts = rows.join(wanted, "row").drop("row").dropDuplicates(["variant"])
-    found = materialize(_search_tiles(_with_shingles(texts, forest).join(visits, "variant"), forest))
-
-    roots = connected_components(found.where("root < variant").selectExpr("variant AS member", "root"))
-    links = found.groupBy("variant").agg(F.sum("links").alias("links"))
-    linked = materialize(
-        variants.join(links, "variant", "left")
-        .join(roots.withColumnRenamed("member", "variant"), "variant", "left")
-        .selectExpr("digest", "row", "copies", "copies - 1 + nvl(links, 0) AS n_links", "nvl(root, variant) AS root")
-    ).where("n_links > 0")
-    classes = linked.groupBy("root").agg(F.min("row").alias("first_row"), F.sum("copies").alias("class_size"))
-    results = attach_by_key(linked, classes, ["root"]).select("digest", "n_links", "first_row", "class_size")
-    return signed.select("row", "digest"), results
+class _Corpus:
+    """The signed rows of a table and their variants."""
+
+    def __init__(self, docs: DataFrame, forest: Forest, block_variants: int) -> None:
+        self._forest, self._block_variants = forest, block_variants
+        self._texts = docs.select(row_key().cast("struct<doc_id: long, content: long>").alias("row"), whole_text())
+        signed = materialize(_sign(self._texts, forest))
+        alike = [F.first(name).alias(name) for name in ("size", "subtries")]
+        collapsed = signed.groupBy("digest").agg(F.count("*").alias("copies"), F.min("row").alias("row"), *alike)
+        self._variants = materialize(collapsed.withColumn("variant", F.monotonically_increasing_id()))
+        self._members = _members(self._variants)
+        self._blocks = _in_blocks(self._members, block_variants).withColumn("crowd", F.lit(None).cast("long"))
+        self.rows = signed.select("row", "digest")
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        visits = materialize(visits)
+        wanted = self._variants.select("row", "variant", "copies").join(visits.select("variant").distinct(), "variant")
+        texts = self._texts.join(wanted, "row").drop("row").dropDuplicates(["variant"])
+        return materialize(_search_tiles(_with_shingles(texts, self._forest).join(visits, "variant"), self._forest))
+
+    def all_links(self) -> DataFrame:
+        """What the search of every tile finds."""
+        return self._search(_visits(self._blocks))
+
+    def spanning_links(self) -> DataFrame:
+        """Findings that connect the same variants as `all_links`, but do not count every link within a crowd."""
+        crowds = self._blocks.where(F.col("parts") > CROWD_BLOCKS)
+        if crowds.isEmpty():
+            return self.all_links()
+        adjacent = F.array(*(F.xxhash64("leader", F.col("part") + step) for step in (-1, 0, 1)))
+        chained = self._search(crowds.select("variant", "block", F.explode(adjacent).alias("other")))
+        roots = _roots(chained)
+        large = roots.groupBy("root").count().where(F.col("count") > self._block_variants)
+        connected = attach_by_key(roots, large, ["root"]).selectExpr("variant", "root AS crowd")
+        # A negative leader keeps a crowd's blocks apart from all others.
+        regrouped = self._members.join(connected, "variant", "left").withColumn("leader", F.expr("nvl(~crowd, leader)"))
+        return chained.union(self._search(_visits(_in_blocks(materialize(regrouped), self._block_variants))))
+
+    def classes(self, found: DataFrame) -> DataFrame:
+        """For each `digest` with links: `n_links`, and its class's `first_row` and `class_size`."""
+        links = found.groupBy("variant").agg(F.sum("links").alias("links"))
+        figures = ["copies - 1 + nvl(links, 0) AS n_links", "nvl(root, variant) AS root"]
+        joined = self._variants.join(links, "variant", "left").join(_roots(found), "variant", "left")
+        linked = materialize(joined.selectExpr("digest", "row", "copies", *figures).where("n_links > 0"))
+        classes = linked.groupBy("root").agg(F.min("row").alias("first_row"), F.sum("copies").alias("class_size"))
+        return attach_by_key(linked, classes, ["root"]).select("digest", "n_links", "first_row", "class_size")
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    """Each linked `variant` with the least of its component as `root`, but for those roots themselves."""
+    edges = found.where("root < variant").selectExpr("variant AS member", "root")
+    return connected_components(edges).withColumnRenamed("member", "variant")
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block_variants: int = BLOCK_VARIANTS) -> DataFrame:
@@ -128,10 +173,11 @@ def jaccard_join(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block_variant
     `n_links` counts the other rows that are at least as similar as the threshold, ties and repeated rows
     included. A class is a connected component of the links, named by its least `doc_id`; a null id is least.
     Words are split at white space and compared in lower case. A text shorter than a shingle links only to
-    texts of the same words, so null and empty texts link to each other. Other columns are ignored.
+    texts of the same words, so null and empty texts link to each other. Texts of any length are compared
+    whole, other columns are ignored, and no rows give no rows.
     """
-    rows, results = _classify(docs, forest, block_variants)
-    return attach_by_key(rows, results, ["digest"], "left").selectExpr(
+    corpus = _Corpus(docs, forest, block_variants)
+    return attach_by_key(corpus.rows, corpus.classes(corpus.all_links()), ["digest"], "left").selectExpr(
         "row.doc_id",
         "nvl(first_row, row).doc_id AS class_id",
         "nvl(n_links, 0) AS n_links",
@@ -143,10 +189,10 @@ def drop_near_duplicates(
     docs: DataFrame, forest: Forest = DEFAULT_FOREST, block_variants: int = BLOCK_VARIANTS
 ) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, with all its columns: one with the least `doc_id`."""
-    rows, results = _classify(docs, forest, block_variants)
-    linked = attach_by_key(rows, results, ["digest"]).groupBy("row", F.expr("row = first_row AS stays")).count()
-    marked = set_aside(docs, row=row_key())
-    decided = materialize(linked.where("NOT stays OR count > 1"))
+    corpus = _Corpus(docs, forest, block_variants)
+    linked = attach_by_key(corpus.rows, corpus.classes(corpus.spanning_links()), ["digest"])
+    verdicts = linked.groupBy("row", F.expr("row = first_row AS stays")).count()
+    marked, decided = set_aside(docs, row=row_key()), materialize(verdicts.where("NOT stays OR count > 1"))
     kept = marked.join(decided, "row", "left_anti")
     repeated = decided.where("stays")
     if not repeated.isEmpty():
