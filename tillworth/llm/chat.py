@@ -108,6 +108,7 @@ def format_chats(
 
     A null role or text is empty, a null turn comes last, and rows without a `conv_id` are one conversation.
     Equal turn numbers are ordered by role and text, repeated rows all appear, and other columns are ignored.
+    No text is truncated, and no rows give no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))

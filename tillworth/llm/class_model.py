@@ -216,7 +216,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     `score` is the model's log10 probability of the text, and `base_score` that of an add-one unigram model
     of the same training tokens. `n_known` counts the tokens seen in training. A null or empty text is scored
-    as its end token. Repeated rows are scored alike, and other columns are ignored.
+    as its end token, and a long one whole. Repeated rows are scored alike, other columns are ignored, and no
+    rows give no rows.
     """
     partial = materialize(_score_with_lexicon(docs, model).withColumn("row", F.monotonically_increasing_id()))
     count = F.coalesce("count", F.lit(0))

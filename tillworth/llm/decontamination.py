@@ -176,7 +176,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = DEFAU
     `matches` has each leaked item once, with the `similarity` and zero-based `start_word` of its best window;
     ties go to the earliest. A document shorter than an item is one window. Null and empty texts, and items of
     fewer words than one shingle, match nothing. Repeated rows get the same result, and input columns named
-    like the results are replaced.
+    like the results are replaced. Long texts are searched whole. No documents give no rows, and with no items
+    every document is clean.
     """
     rows = set_aside(docs, row=row_key(), text=whole_text())
     found = rows.drop("text").join(materialize(_matches(rows.select("row", "text"), benchmark, search)), "row", "left")

@@ -52,7 +52,7 @@ KINDS = {
         kept_end=r"\.\p{L}+$",
     ),
     "secret": Kind(
-        rf"{_KEY_PREFIX}(?=[\w-]*[\dA-Z])[\w-]{{16,}}"
+        rf"{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,}}"
         rf"""|{_ASSIGNMENT}(?=\p{{Punct}}{{0,8}}\p{{Alnum}})[^\s"',;]{{6,}}""",
         kept_start=f"^(?:{_ASSIGNMENT})?{_KEY_PREFIX}?(?=.)",
     ),
@@ -86,7 +86,8 @@ def name_words(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """The pattern for all identifiers and secrets, and for every mention of the given `name_words`, even alone."""
     identifiers = f"{_PROMISING}(?:{'|'.join(kind.pattern for kind in KINDS.values())})"
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(identifiers), names), F.lit(f"){_END}"))
+    before_names = rf"{_START}(?:{identifiers}|(?=\p{{Lu}})(?:(?!)"
+    return F.concat(F.concat_ws("|", F.lit(before_names), names), F.lit(f")){_END}"))
 
 
 def kind_of(mention: Column) -> Column:

@@ -114,7 +114,8 @@ def apply_line_rules(docs: DataFrame, host: str = "source", rules: LineRules = D
     original text; `removed_lines` and `removed_words` what went. Input columns of these names are replaced.
 
     Exact copies count as one document, so they do not make each other boilerplate, and they share a verdict.
-    Rows without a host form one host. A null text has no words, stays null and is not kept.
+    Rows without a host form one host. A null or empty text has no words, stays as it is and is not kept.
+    A count that equals a limit passes, long texts are judged whole, and no rows give no rows.
     """
     rows = set_aside(docs, row=row_key(F.col(host)), host=F.col(host), text=whole_text(), null_text=F.isnull("text"))
     lines = materialize(_hashed_lines(rows))

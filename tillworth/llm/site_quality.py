@@ -95,7 +95,7 @@ def classify_documents(
     `NAME_probability`: the text's likelihood ratio applied to the rate that the other documents give its path.
 
     All rows count toward their sites, repeats included. A null host or path is a site of its own, a null text
-    is empty, and other columns are ignored.
+    is empty, and a long one is read whole. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(doc_id(), host.cast("string").alias("host"), path.cast("string").alias("path"), whole_text())
     evidence = materialize(_evidence(rows, classifiers))

@@ -219,6 +219,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     Whoever has `secret`, or the query plan with its hash, can test guesses at the originals.
 
     A null text stays null, repeated rows change alike, and input columns named like the results are replaced.
+    An empty text stays empty, a long one is searched whole, and no rows give no rows.
     """
     if not secret:
         raise ValueError("surrogates need a secret")
