@@ -1,10 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymise and encode.
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. All but the
-last return the columns that they were given. Null and empty texts fail the first stage; the operators'
-docstrings say what each stage does with other odd rows.
+last return the columns that they were given, whatever their names and with any nulls in them. Every stage
+takes long texts whole, treats a null id like any other, and turns an empty table into an empty table.
+
+Run it with `spark-submit corpus_pipeline.py DATA OUTPUT`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.llm import bpe
@@ -14,31 +18,46 @@ from tillworth.llm.line_rules import clean_documents
 from tillworth.llm.near_duplicates import drop_near_duplicates
 from tillworth.llm.queries import surrogate_secret, table
 from tillworth.llm.surrogates import pseudonymise
-from tillworth.runtime import materialize
+from tillworth.runtime import materialize, staging_folder, staging_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, without their source's boilerplate lines."""
+    """The documents that pass the quality rules, without their source's boilerplate lines.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     return clean_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact and near copies."""
+    """One document of each group of exact and near copies: the one with the least id.
+
+    Of repeated rows one stays, and so does one of all null and empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the folder's benchmark."""
+    """The documents that hold no item of the folder's benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with surrogates in place of personal data and credentials."""
+    """The documents with surrogates in place of personal data and credentials.
+
+    Null and empty texts stay as they are, and repeated rows change alike.
+    """
     return pseudonymise(docs, surrogate_secret(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, their number, and a digest of the text that they decode to."""
+    """Each document's token ids, their number, and a digest of the text that they decode to.
+
+    Null and empty texts have no ids, and repeated rows are each encoded.
+    """
     encoded = bpe.encode(docs, load_vocabulary(), round_trip=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
@@ -56,5 +75,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, storing each result as Parquet in the shared folder."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result_folder = staging_folder(spark)
+        with staging_scope():
+            docs = materialize(stage(spark, docs, sf_dir), result_folder)
     return docs
+
+
+if __name__ == "__main__":
+    data, output = sys.argv[1:]
+    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, data).write.parquet(output)
