@@ -10,7 +10,8 @@ import pytest
 from tests.building import customer, frame, order, update
 from tests.comparing import assert_rows
 from tests.stopping import data_files, stopped_while_writing
-from tillworth.plans.erasure import LeftoverWarning, current_version, run_purge
+from tillworth.plans.erasure import LeftoverWarning, current_version, run_compaction, run_purge
+from tillworth.plans.incremental import run_customer_upsert
 from tillworth.queries.inputs import ANALYSIS_DATE, SAVED_MODELS
 from tillworth.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDERS
 
@@ -63,3 +64,14 @@ def test_a_stopped_purge_resumes_and_a_later_one_names_the_versions_to_remove(pu
     with pytest.warns(LeftoverWarning):
         purge([update(7, "2021-07-01", "later", is_deleted=True)])
     assert set(json.loads(Path(output, "_TO_REMOVE").read_text())) == folders_holding(output, "later")
+
+
+def test_compacting_upserted_customers_leaves_only_a_marker_of_the_erased(spark, output):
+    customers = frame(spark, [customer("gone", order_channel="telltale"), *map(customer, "abc")], CUSTOMERS)
+    erasure = frame(spark, UPDATES[1:2], CUSTOMER_UPDATES)
+    remaining = run_customer_upsert(customers, erasure, output)
+    with pytest.warns(LeftoverWarning):
+        leftovers = {row.folder for row in run_compaction(output).collect()}
+    assert folders_holding(output, "telltale") < leftovers
+    assert len(folders_holding(output, "gone") - leftovers) == 1
+    assert_rows(run_customer_upsert(customers, erasure, output), remaining)

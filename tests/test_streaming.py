@@ -128,11 +128,12 @@ def test_exports_arriving_as_files_load_once_each(spark, small_tables, tmp_path,
         assert ledger.count() == ledger.select("file_id").distinct().count() == count
 
 
-def test_a_file_of_zero_bytes_gets_one_empty_row_in_the_ledger(spark, tmp_path, output, set_conf):
+def test_empty_and_oversized_files_get_one_row_each_in_the_ledger(spark, tmp_path, output, set_conf, monkeypatch):
+    monkeypatch.setattr("tillworth.sources.customer_csv.WHOLE_FILE_BYTES", 5)
     set_conf("spark.sql.streaming.fileSource.log.compactInterval", "2")
     (inbox := tmp_path / "in box").mkdir()
     (inbox / "header é.csv").write_text("master_id")
     for count in (1, 2):
-        (inbox / f"nothing {count}.csv").touch()
+        (inbox / f"nothing [{count}].csv").touch()
         ledger = customers.stream_export_load(stream_export_folder(spark, str(inbox)), output)
         assert_rows(ledger.drop("file_id"), [("bad_header", 0, 0), *[("empty", 0, 0)] * count])

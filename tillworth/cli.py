@@ -45,6 +45,7 @@ JOBS = {
     "upsert-customers": incremental.run_customer_upsert,
     "merge-orders": incremental.run_order_merge,
     "purge-erased": erasure.run_purge,
+    "compact": erasure.run_compaction,
     "refit": predictive.run_refit,
     "stream-clean-lines": lines.stream_line_cleaning,
     "stream-historical": lines.stream_historical,

@@ -17,6 +17,7 @@ from tillworth.models.parameters import ValueModels
 from tillworth.operators.joins import attach_by_key
 from tillworth.operators.predictive import predictive_cltv
 from tillworth.operators.versions import latest_updates
+from tillworth.plans.stores import customer_table, score_table
 from tillworth.runtime import run_together, staging_scope
 from tillworth.sources import files
 from tillworth.sources.tables import SUCCESS_MARKER, small_frame, write_table
@@ -76,6 +77,13 @@ def _purge(source: Callable[[], DataFrame], erasures: DataFrame, table: str, key
     return rows, purged, rows if unlink else rows - purged, erased, customers - erased
 
 
+def _report_leftovers(spark: SparkSession, output: str, folders: list[str]) -> None:
+    files.write_json(spark, f"{output}/_TO_REMOVE", folders)
+    if folders:
+        advice = f"to complete the erasures, remove the Parquet files in the folders that {output}/_TO_REMOVE lists"
+        warnings.warn(advice, LeftoverWarning, stacklevel=3)
+
+
 @staging_scope()
 def run_purge(
     customers: DataFrame,
@@ -105,8 +113,16 @@ def run_purge(
     audit = [(name, *figures) for name, figures in zip(tables, run_together(spark, *purges), strict=True)]
 
     versions = {f"{output}/{name}/{version}" for name in tables for version in _versions(spark, f"{output}/{name}")}
-    leftovers = sorted(versions - {current_version(spark, f"{output}/{name}") for name in tables})
-    files.write_json(spark, f"{output}/_TO_REMOVE", leftovers)
-    if leftovers:
-        warnings.warn(f"remove these folders to complete the erasures: {leftovers}", LeftoverWarning, stacklevel=3)
+    _report_leftovers(spark, output, sorted(versions - {current_version(spark, f"{output}/{name}") for name in tables}))
     return small_frame(spark, audit, _AUDIT)
+
+
+def run_compaction(output: str) -> DataFrame:
+    """Store the upserted `customers` or the streamed `scores` whole, without the rows that were replaced or erased.
+
+    Returns the folders that still hold such rows, which are also named in a warning and in `_TO_REMOVE`.
+    """
+    spark = SparkSession.active()
+    leftovers = [folder for table in (customer_table, score_table) for folder in table(spark, output).compact()]
+    _report_leftovers(spark, output, leftovers)
+    return small_frame(spark, [(folder,) for folder in leftovers], "folder string")

@@ -15,12 +15,11 @@ from tillworth.operators.historical import METRICS, PROFIT_RATE, value_customers
 from tillworth.operators.joins import matching
 from tillworth.operators.orders import add_orders, closing_summaries, opening_summaries
 from tillworth.operators.versions import as_updates, latest_updates, living_customers
-from tillworth.plans.stores import InvoiceTotals, OrderLedger, countable_lines
+from tillworth.plans.stores import InvoiceTotals, OrderLedger, countable_lines, customer_table
 from tillworth.runtime import materialize, run_together, staging_scope
 from tillworth.sources import files
 from tillworth.sources.batches import BatchLog, KeyedTable
 from tillworth.sources.feeds import Feed, digest
-from tillworth.sources.schemas import CUSTOMER_UPDATES
 from tillworth.sources.tables import claim_output, publish, require_columns
 
 
@@ -32,7 +31,7 @@ def run_customer_upsert(customers: DataFrame, updates: DataFrame, output: str) -
     order does not matter. An erasure stays as a marker row, so an older update that arrives later revives
     nobody. Returns the customers who remain.
     """
-    table = KeyedTable(customers.sparkSession, f"{output}/customers", CUSTOMER_UPDATES, ["master_id"])
+    table = customer_table(customers.sparkSession, output)
     table.open_with(lambda: as_updates(customers))
     feed = Feed(updates, f"{output}/consumed_files")
     if not feed.fresh.isEmpty():

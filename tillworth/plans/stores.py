@@ -15,12 +15,24 @@ from tillworth.operators.lines import with_drop_reason
 from tillworth.operators.orders import order_fault
 from tillworth.runtime import run_together
 from tillworth.sources.batches import BatchLog, KeyedTable, among
-from tillworth.sources.schemas import ORDERS
+from tillworth.sources.schemas import CUSTOMER_UPDATES, ORDERS
 
 _FIGURES = """total_unit long, total_price double, first_invoice_date timestamp_ntz, last_invoice_date timestamp_ntz,
     clean_lines long, load date"""
 
 
+def customer_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Each customer's latest row, or the marker of their erasure."""
+    return KeyedTable(spark, f"{folder}/customers", CUSTOMER_UPDATES, ["master_id"])
+
+
+def score_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The score that each corrected customer's latest row gives, or a marker without one."""
+    schema = """customer_id string, update_id long, frequency long, monetary_cltv_avg double, cltv double,
+        cltv_segment string, changed_at timestamp_ntz"""
+    return KeyedTable(spark, f"{folder}/scores", schema, ["customer_id"])
+
+
 def countable_lines(lines: DataFrame, load: Column, *more: Column) -> DataFrame:
     """What totals need of each raw line, with its `load`. A line that is not clean keeps only that and `more`."""
     needed = ("customer_id", "invoice", "quantity", "price", "invoice_date")

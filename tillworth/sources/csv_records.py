@@ -64,7 +64,9 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     return _chain(splits, in_file).select("address", "split", F.expr("before0 = 1 AS inside"), earlier.alias("earlier"))
 
 
-def large_file_records(spark: SparkSession, path: str, above_bytes: int, pattern: str = "*") -> DataFrame | None:
+def large_file_records(
+    spark: SparkSession, path: str | list[str], above_bytes: int, pattern: str = "*"
+) -> DataFrame | None:
     """The `address`, `number` from 1 and text of each `record` in the files above a size; None if there are none.
 
     Blank lines between records are left out, as are byte-order marks and the records' line ends.

@@ -6,6 +6,8 @@ reads each file by its own header, with built-in string functions. Either way, a
 is cut into records by several tasks.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +15,9 @@ from pyspark.sql.types import StructType
 from tillworth.functions.numbers import finite_or_null
 from tillworth.functions.text import first_match
 from tillworth.operators.joins import attach_by_key
+from tillworth.sources import files
 from tillworth.sources.csv_records import BYTE_ORDER_MARK, FIELD, QUOTED_TEXT, large_file_records
-from tillworth.sources.intake import Intake, as_file_table, empty_files, read_folder, stream_folder
+from tillworth.sources.intake import Intake, as_file_table, read_folder, stream_folder
 from tillworth.sources.schemas import CSV_FILES, CUSTOMER_MEASURES, CUSTOMERS
 from tillworth.sources.tables import FILES_PER_BATCH
 
@@ -41,7 +44,7 @@ def _records(exports: DataFrame) -> DataFrame:
     """One row per record after the header and one per file, each with what the header says."""
     header = F.transform(_fields(F.get("records", 0)), _unquoted)
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in CUSTOMERS.names)
-    skipped = F.col("skipped") if "skipped" in exports.columns else F.lit(0).alias("skipped")
+    skipped = (F.zeroifnull("skipped") if "skipped" in exports.columns else F.lit(0)).alias("skipped")
     records = F.regexp_extract_all("file_text", F.lit(_RECORD)).alias("records")
     return (
         exports.select("file_id", "file_name", skipped, records)
@@ -103,26 +106,31 @@ def _parts(records: DataFrame, records_per_part: int) -> DataFrame:
 
 
 def read_export_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, records_per_part: int = RECORDS_PER_PART
+    spark: SparkSession,
+    folder: str | list[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    records_per_part: int = RECORDS_PER_PART,
 ) -> DataFrame:
     """The `.csv` files of a folder, in the form that `parse_exports` takes. A large file comes in several rows."""
     whole = read_folder(spark, folder, _FILE_PATTERN, CSV_FILES, whole_file_bytes)
     records = large_file_records(spark, folder, whole_file_bytes, _FILE_PATTERN)
-    if records is None:
-        return whole
-    return whole.withColumn("skipped", F.lit(0)).unionByName(_parts(records, records_per_part))
-
-
-def with_empty_exports(exports: DataFrame, listed: DataFrame) -> DataFrame:
-    """A batch of exports, and the `.csv` files of zero bytes among those `listed` for it."""
-    named_like_exports = listed.where(F.lower("address").endswith(".csv"))
-    empty = empty_files(named_like_exports, exports.selectExpr("file_name AS address"))
-    return exports if named_like_exports.isEmpty() else exports.unionByName(as_file_table(empty, CSV_FILES))
+    return whole if records is None else whole.unionByName(_parts(records, records_per_part), allowMissingColumns=True)
 
 
 def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The `.csv` files that are in, or later arrive in, a folder."""
-    return stream_folder(spark, folder, _FILE_PATTERN, CSV_FILES, files_per_batch)
+    """The `.csv` files that are in, or later arrive in, a folder. Complete a batch with `with_passed_over`."""
+    return stream_folder(spark, folder, _FILE_PATTERN, CSV_FILES, files_per_batch, WHOLE_FILE_BYTES)
+
+
+def with_passed_over(exports: DataFrame, listed: DataFrame) -> DataFrame:
+    """A stream's batch of exports, and the empty and the large `.csv` files among those `listed` for it."""
+    listed = listed.where(F.lower("address").endswith(".csv"))
+    # The stream's limit on files per batch bounds this list.
+    missing = [] if listed.isEmpty() else listed.join(exports, F.expr("address = file_name"), "left_anti").collect()
+    if not missing:
+        return exports
+    paths = [files.literal(unquote(row.address)) for row in missing]
+    return exports.unionByName(read_export_folder(exports.sparkSession, paths), allowMissingColumns=True)
 
 
 def read_customers_csv(

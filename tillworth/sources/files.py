@@ -38,10 +38,14 @@ def folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(found.getPath().getName() for found in system.listStatus(location) if found.isDirectory())
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in `parent` that hold a file called `marker`."""
-    literal_parent = re.sub(r"[\[\]{}*?]", r"\\\g<0>", parent)
-    system, pattern = _locate(spark, f"{literal_parent}/*/{marker}")
+    system, pattern = _locate(spark, f"{literal(parent)}/*/{marker}")
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or ())
 
 

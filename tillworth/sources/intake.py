@@ -68,23 +68,24 @@ def _listed(scan: DataFrame) -> DataFrame:
     return DataFrame(addresses.toDF(), spark).toDF("address")
 
 
-def empty_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
-    """The listed files that were not scanned. Spark passes over files of zero bytes, but they must be reported."""
-    return listed.join(scanned.select("address"), "address", "left_anti").withColumn("content", F.lit(b""))
-
-
 def read_folder(
-    spark: SparkSession, folder: str, pattern: str, schema: StructType, max_bytes: int | None = None
+    spark: SparkSession, folder: str | list[str], pattern: str, schema: StructType, max_bytes: int | None = None
 ) -> DataFrame:
     """The files that match `pattern` in a folder, one per row. The caller reads those over `max_bytes` itself."""
     scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
     whole = scan if max_bytes is None else scan.where(F.col("length") <= max_bytes)
-    return as_file_table(_addressed(whole).unionByName(empty_files(_listed(scan), _addressed(scan))), schema)
+    # Spark lists files of zero bytes but does not scan them, and they have to be reported too.
+    blank = _listed(scan).join(_addressed(scan).select("address"), "address", "left_anti")
+    return as_file_table(_addressed(whole).unionByName(blank.withColumn("content", F.lit(b""))), schema)
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int
+    spark: SparkSession, folder: str, pattern: str, schema: StructType, files_per_batch: int, max_bytes: int
 ) -> DataFrame:
-    """Like `read_folder`, as a stream that delivers each file once. Only its checkpoint shows the empty ones."""
+    """Like `read_folder`, as a stream that delivers each file once.
+
+    Files of zero bytes or over `max_bytes` give no row. They show only in the stream's checkpoint.
+    """
     options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": files_per_batch}
-    return as_file_table(_addressed(spark.readStream.load(folder, "binaryFile", _LISTING, **options)), schema)
+    scan = spark.readStream.load(folder, "binaryFile", _LISTING, **options)
+    return as_file_table(_addressed(scan.where(F.col("length") <= max_bytes)), schema)

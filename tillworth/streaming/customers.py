@@ -14,10 +14,11 @@ from tillworth.operators.outliers import Limits
 from tillworth.operators.predictive import with_cltv
 from tillworth.operators.segments import segment_by_cuts, segment_cuts
 from tillworth.operators.versions import latest_updates
+from tillworth.plans.stores import score_table
 from tillworth.runtime import materialize, run_together
 from tillworth.sources import files
-from tillworth.sources.batches import BatchLog, KeyedTable
-from tillworth.sources.customer_csv import parse_exports, with_empty_exports
+from tillworth.sources.batches import BatchLog
+from tillworth.sources.customer_csv import parse_exports, with_passed_over
 from tillworth.sources.intake import Intake
 from tillworth.sources.tables import claim_output
 from tillworth.streaming.runner import consume, delivered_files
@@ -37,7 +38,7 @@ def stream_export_load(export_stream: DataFrame, output: str, every: str | None
     logs = {table: BatchLog(spark, f"{output}/{table}", rows.schema) for table, rows in tables.items()}
 
     def apply_batch(name: str, exports: DataFrame) -> None:
-        intake = parse_exports(with_empty_exports(exports, delivered_files(exports.sparkSession, output, name)))
+        intake = parse_exports(with_passed_over(exports, delivered_files(exports.sparkSession, output, name)))
         intake.rows.persist()
         try:
             batch = _export_tables(intake)
@@ -71,15 +72,13 @@ def stream_update_scoring(
     """Score corrected and added customers on arrival, with the caps and segment cuts of `customers`.
 
     Keeps `scores` current and returns them. An erased or unscorable customer keeps only a marker row
-    there, so that an older update cannot bring their score back. Their old score is left behind
-    when the table is next stored whole; see `KeyedTable.compact`.
+    there, so that an older update cannot bring their score back. A compaction leaves their old
+    score behind.
     """
     claim_output(customers.sparkSession, output, models=models, analysis_date=analysis_date)
     basis = _frozen_basis(customers, models, analysis_date, f"{output}/scoring_basis.json")
     limits = {name: Limits(*values) for name, values in basis["limits"].items()}
-    schema = """customer_id string, update_id long, frequency long, monetary_cltv_avg double, cltv double,
-        cltv_segment string, changed_at timestamp_ntz"""
-    scores = KeyedTable(update_stream.sparkSession, f"{output}/scores", schema, ["customer_id"])
+    scores = score_table(update_stream.sparkSession, output)
 
     def apply_batch(name: str, updates: DataFrame) -> None:
         assessed = assess_customers(latest_updates(updates), analysis_date, limits)
