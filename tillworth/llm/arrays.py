@@ -24,10 +24,10 @@ def ranges_of(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(lengths)])
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in non-empty slices with about `CHUNK_BYTES` in their `text` column."""
+def chunks(batches: Iterable[pa.RecordBatch], text_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in non-empty slices with about `text_bytes` in their `text` column."""
     for batch in batches:
-        for first, end in ranges_of(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for first, end in ranges_of(pc.binary_length(batch["text"]).to_numpy(), text_bytes):
             yield batch.slice(first, end - first)
 
 

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from tillworth.llm.arrays import CHUNK_BYTES, chunks, lists_of, ranges_of
 from tillworth.llm.columns import doc_id, whole_text
-from tillworth.llm.fragments import FragmentEncoder, Vocabulary, decode_lists
+from tillworth.llm.fragments import ENCODING_BYTES, FragmentEncoder, Vocabulary, decode_lists
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """`doc_id` and `ids` for each row, repeats included. A null or empty text has no ids; none is truncated.
 
-    With `round_trip`, the same pass decodes the ids again into a column `decoded`.
+    No rows give no rows. With `round_trip`, the same pass decodes the ids again into a column `decoded`.
     """
 
     def encode_partition(batches):
         encoder = FragmentEncoder(vocabulary)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, ENCODING_BYTES):
             encoding = encoder.encode(chunk["text"])
             columns = {"doc_id": chunk["doc_id"], "ids": lists_of(encoding.ids, encoding.id_offsets)}
             if round_trip:

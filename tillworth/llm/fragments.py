@@ -22,6 +22,8 @@ from tillworth.llm.arrays import as_bytes, bytes_of, cut_bytes, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_FRAGMENTS = 600_000
+# Encoding needs some forty bytes of working arrays per byte of text, so it takes this much at a time.
+ENCODING_BYTES = 2**20
 
 UNKNOWN, LETTER, NUMBER, OTHER, SPACE = range(5)
 # The English endings that the byte-level pre-tokenizer makes pre-tokens of their own.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworth.llm.arrays import chunks
 from tillworth.llm.columns import doc_id, whole_text
-from tillworth.llm.fragments import Encoding, FragmentEncoder, Vocabulary
+from tillworth.llm.fragments import ENCODING_BYTES, Encoding, FragmentEncoder, Vocabulary
 
 PRE_TOKENS_PER_LEAF = 32
 # Apart from added tokens, no character further away than this decides on a pre-token boundary.
@@ -121,12 +121,13 @@ def _columns(ids: pa.Array, counted: Sequence[CountedText]) -> dict[str, pa.Arra
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, pre_tokens_per_leaf: int = PRE_TOKENS_PER_LEAF) -> DataFrame:
     """`doc_id`, `text`, `n_tokens` and the two trees for each row; store them to apply edits later.
 
-    A null or empty text counts 0. Repeated rows each count, and other columns are ignored.
+    A null or empty text counts 0, and a long one only has a deeper tree. Repeated rows each count, other
+    columns are ignored, and no rows give no rows.
     """
 
     def count_partition(batches):
         encoder = FragmentEncoder(vocabulary)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, ENCODING_BYTES):
             leaves = _leaves(encoder.encode(chunk["text"]), pre_tokens_per_leaf)
             counted = [
                 CountedText(text, SumTree.over(chars), SumTree.over(tokens))
@@ -150,7 +151,7 @@ def apply_edits(
 
     def edit_partition(batches):
         encoder = FragmentEncoder(vocabulary)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, ENCODING_BYTES):
             stored = zip(*(chunk[name].to_pylist() for name in ("text", "char_sums", "token_sums")), strict=True)
             counted = [CountedText(text, SumTree(chars), SumTree(tokens)) for text, chars, tokens in stored]
             pending = [(doc, own[::-1]) for doc, own in zip(counted, chunk["edits"].to_pylist(), strict=True) if own]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillworth.llm.arrays import CHUNK_BYTES, chunks, lists_of, offsets_of, ranges_of
 from tillworth.llm.columns import doc_id, whole_text
 from tillworth.llm.elias_fano import EliasFano
-from tillworth.llm.fragments import FragmentEncoder, Vocabulary
+from tillworth.llm.fragments import ENCODING_BYTES, FragmentEncoder, Vocabulary
 from tillworth.sources.files import arrow_uri
 
 MAGIC = b"TOKEF001"
@@ -93,7 +93,7 @@ def _write_shard(
 def _by_shard(batches: Iterable[pa.RecordBatch], docs_per_shard: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices of a partition's rows, each with the number of the shard that it belongs to."""
     seen = 0
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, ENCODING_BYTES):
         while len(chunk):
             taken = chunk.slice(0, docs_per_shard - seen % docs_per_shard)
             yield seen // docs_per_shard, taken
@@ -105,8 +105,9 @@ def write_token_files(
 ) -> None:
     """Encode every row, append `end_id` to it, and write the ids in ascending `doc_id` order to a new folder.
 
-    A null or empty text is the end id alone. Null ids come first, and rows with one id are ordered by a hash
-    of their text. Other columns are ignored. An empty table gives a manifest without shards.
+    A null or empty text is the end id alone, and a long one stays whole in one shard. Null ids come first,
+    and rows with one id, repeats included, are ordered by a hash of their text. Other columns are ignored.
+    An empty table gives a manifest without shards.
     """
     shards = arrow_uri(docs.sparkSession, f"{folder}/shards")
     id_bytes = 2 if max(len(vocabulary.tokens) - 1, end_id) < 2**16 else 4
