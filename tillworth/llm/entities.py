@@ -27,9 +27,10 @@ GENDERED_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|sk[ia]|ová
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", r"\p{XDigit}{1,4}"
 _KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abpr]-|sk-|[sr]k_live_)"
+_VALUE = r"""[^\s"',;]"""
 _ASSIGNMENT = (
     r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-    r"""(?:=|:(?= {0,3}(?:["']|\S{0,64}\d))) {0,3}["']?"""
+    rf"""(?:=|:(?= {{0,3}}(?:["']|{_VALUE}{{0,64}}\d))) {{0,3}}["']?"""
 )
 
 
@@ -53,7 +54,7 @@ KINDS = {
     ),
     "secret": Kind(
         rf"{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,}}"
-        rf"""|{_ASSIGNMENT}(?=\p{{Punct}}{{0,8}}\p{{Alnum}})[^\s"',;]{{6,}}""",
+        rf"|{_ASSIGNMENT}(?={_VALUE}{{0,8}}[\p{{L}}\p{{N}}]){_VALUE}{{6,}}",
         kept_start=f"^(?:{_ASSIGNMENT})?{_KEY_PREFIX}?(?=.)",
     ),
     "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?", grouped=True),

@@ -156,10 +156,12 @@ def assign_surrogates(identities: DataFrame, key: bytes) -> DataFrame:
     """A distinct `surrogate` for each distinct `kind` and `identity`.
 
     A candidate goes to its earliest claim. Real values and settled surrogates claim first, so they are
-    never given out. Given names need no check, since they are permuted among themselves.
+    never given out. Given names need no check, since they are permuted among themselves, and an identity
+    without letters or digits has nothing to hide.
     """
     given = F.when(F.col("kind") == "given", _lookup(_given_name_cycle(key), F.col("identity")))
-    table = materialize(identities.select("kind", "identity").distinct().withColumn("surrogate", given))
+    at_once = given.when(~F.col("identity").rlike(r"[\p{L}\p{N}]"), F.col("identity"))
+    table = materialize(identities.select("kind", "identity").distinct().withColumn("surrogate", at_once))
     for number in count():
         pending = table.where("surrogate IS NULL")
         if pending.isEmpty():
