@@ -68,10 +68,12 @@ LOAD_LOG = [
 
 
 @pytest.mark.parametrize("stop_at", ["received_lines", "customer_totals/0+1_", "load_log"])
-def test_loads_resume_after_a_stop_and_change_nothing_when_applied_again(spark, output, stop_at):
+def test_loads_resume_after_a_stop_and_change_nothing_when_applied_again(spark, output, stop_at, monkeypatch):
+    monkeypatch.setattr("tillworth.plans.incremental.BYTES_PER_BATCH", 1)
     lines = frame(spark, LOADS, INVOICE_LINES)
     with stopped_while_writing(stop_at):
         run_incremental_historical(lines, output)
+    monkeypatch.undo()
     for _ in range(2):
         assert_rows(run_incremental_historical(lines, output), LOAD_LOG)
     assert_rows(spark.read.parquet(f"{output}/historical_cltv"), historical_cltv(lines))

@@ -42,8 +42,12 @@ def _take_latest_first(events: DataFrame, group: Sequence[str]) -> DataFrame:
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, stack = None, []
         for batch in batches:
+            # Times stay numbers, which is faster and takes years that Python's calendar lacks.
+            columns = [
+                own.cast(f"int{own.type.bit_width}") if pa.types.is_temporal(own.type) else own for own in batch.columns
+            ]
             matches = []
-            for *key, moment, cancels, invoice, units in zip(*batch.to_pydict().values(), strict=True):
+            for *key, moment, cancels, invoice, units in zip(*(own.to_pylist() for own in columns), strict=True):
                 if key != current:
                     current, stack = key, []
                 if not cancels:

@@ -3,10 +3,11 @@
 Each takes either its whole feed or only the new part of it, and skips the files that it has consumed.
 """
 
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworth.functions.dates import date_array, period_start
@@ -22,6 +23,9 @@ from tillworth.sources.batches import BatchLog, KeyedTable
 from tillworth.sources.feeds import Feed, digest
 from tillworth.sources.tables import claim_output, publish, require_columns
 
+# Consecutive loads are merged together until they have this many stored bytes, so small loads share their passes.
+BYTES_PER_BATCH = 2**30
+
 
 @staging_scope()
 def run_customer_upsert(customers: DataFrame, updates: DataFrame, output: str) -> DataFrame:
@@ -102,6 +106,22 @@ def _receive(lines: DataFrame, output: str, period: str) -> BatchLog:
     return log
 
 
+def _loads_in(spark: SparkSession, path: str) -> list[str]:
+    return [folder.removeprefix("load=") for folder in files.folders(spark, path)]
+
+
+def _pending_batches(spark: SparkSession, received: BatchLog, admitted: list[str]) -> Iterator[tuple[str, DataFrame]]:
+    """The received lines that are not admitted yet, oldest load first, in batches named `RUN_LASTLOAD`."""
+    admitted_until = dict(name.split("_") for name in admitted)
+    for run, path in received.paths.items():
+        pending, taken, size = [load for load in _loads_in(spark, path) if load > admitted_until.get(run, "")], [], 0
+        for load in pending:
+            taken, size = [*taken, load], size + files.size(spark, f"{path}/load={load}")
+            if size >= BYTES_PER_BATCH or load == pending[-1]:
+                yield f"{run}_{load}", received.batch(run).where(f"load BETWEEN DATE '{taken[0]}' AND DATE '{load}'")
+                taken, size = [], 0
+
+
 def _load_log(totals: DataFrame, loads: DataFrame, profit_rate: float) -> DataFrame:
     """The state after each load. Total value is the profit rate times summed squared spend, per lost customer."""
     own_history = Window.partitionBy("customer_id").orderBy("load")
@@ -146,21 +166,15 @@ def run_incremental_historical(
     require_columns(lines, ["loaded_at"], "the table of invoice lines")
     claim_output(spark, output, profit_rate=profit_rate, period=period)
     received, store = _receive(lines, output, period), InvoiceTotals(spark, output)
-    parts = sorted(
-        (date.fromisoformat(folder.removeprefix("load=")), run)
-        for run, path in received.paths.items()
-        for folder in files.folders(spark, path)
-    )
-    for load, run in parts:
-        if not store.is_admitted(name := f"{load}_{run}"):
-            # One load is summed while the one before it is merged.
-            own = received.batch(run).where(f"load = DATE '{load}'")
-            run_together(spark, store.catch_up, partial(store.admit, name, own))
+    for name, batch in _pending_batches(spark, received, store.admitted):
+        # One batch is summed while the one before it is merged.
+        run_together(spark, store.catch_up, partial(store.admit, name, batch))
     store.catch_up()
 
     sums = [F.sum(name).alias(name) for name in ("total_transaction", "total_unit")]
     totals = store.read().groupBy("customer_id").agg(*sums, money(F.sum("total_price")).alias("total_price"))
-    loads = spark.range(1).select(F.explode(date_array({load for load, _ in parts})).alias("load"))
+    starts = {date.fromisoformat(load) for path in received.paths.values() for load in _loads_in(spark, path)}
+    loads = spark.range(1).select(F.explode(date_array(starts)).alias("load"))
     return publish(
         output,
         load_log=_load_log(store.read(), loads, profit_rate).withColumnRenamed("load", f"load_{period}"),

@@ -6,7 +6,7 @@ tables then catch up with the log, so a stop between the two is repaired by the
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,8 @@ from tillworth.runtime import run_together
 from tillworth.sources.batches import BatchLog, KeyedTable, among
 from tillworth.sources.schemas import CUSTOMER_UPDATES, ORDERS
 
-_FIGURES = """total_unit long, total_price double, first_invoice_date timestamp_ntz, last_invoice_date timestamp_ntz,
-    clean_lines long, load date"""
+_FIGURES = """total_transaction long, total_unit long, total_price double, first_invoice_date timestamp_ntz,
+    last_invoice_date timestamp_ntz, clean_lines long, load date"""
 
 
 def customer_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -53,23 +53,25 @@ class InvoiceTotals:
 
         invoices = f"customer_id long, invoice string, {_FIGURES}"
         self._invoices = BatchLog(spark, f"{folder}/invoices", invoices, by_number)
-        totals = f"customer_id long, total_transaction long, {_FIGURES}"
-        self._totals = KeyedTable(spark, f"{folder}/customer_totals", totals, ["customer_id"])
+        self._totals = KeyedTable(spark, f"{folder}/customer_totals", f"customer_id long, {_FIGURES}", ["customer_id"])
 
-    def is_admitted(self, name: str) -> bool:
-        """Whether a batch of this name is logged."""
-        return name in self._invoices.paths
+    @property
+    def admitted(self) -> list[str]:
+        """The names of the logged batches."""
+        return self._invoices.names
 
     def admit(self, name: str, lines: DataFrame) -> None:
-        """Log `countable_lines` of one load, summed per invoice, unless a batch of this name is there."""
-        invoices = lines.where("customer_id IS NOT NULL").groupBy("customer_id", "invoice", "load").agg(
+        """Log `countable_lines`, summed per invoice and load, unless a batch of this name is there."""
+        invoices = lines.where("customer_id IS NOT NULL").groupBy("invoice", "customer_id", "load").agg(
             F.sum("quantity").alias("total_unit"),
             F.expr("sum(quantity * price) AS total_price"),
             F.min("invoice_date").alias("first_invoice_date"),
             F.max("invoice_date").alias("last_invoice_date"),
             F.count("*").alias("clean_lines"),
         )
-        self._invoices.append(name, invoices.sortWithinPartitions("invoice"))
+        is_first = F.row_number().over(Window.partitionBy("invoice", "customer_id").orderBy("load")) == 1
+        counted = invoices.withColumn("total_transaction", is_first.cast("long"))
+        self._invoices.append(name, counted.sortWithinPartitions("invoice"))
 
     def catch_up(self) -> None:
         """Merge the logged batches that the totals do not hold yet."""
@@ -83,11 +85,11 @@ class InvoiceTotals:
         key = ["customer_id", "invoice"]
         earlier = matching(within_range_of(self._invoices.before(name), batch, "invoice"), batch, key)
         known = earlier.groupBy(key).agg(F.min("load").alias("first_load"))
-        return known.join(batch, key).select("customer_id", F.greatest("first_load", "load").alias("load"))
+        again = known.join(batch.where("total_transaction = 1"), key)
+        return again.select("customer_id", F.greatest("first_load", "load").alias("load"))
 
     def _merge(self, name: str) -> None:
-        batch = self._invoices.batch(name)
-        changes = batch.withColumn("total_transaction", F.lit(1))
+        batch = changes = self._invoices.batch(name)
         if self._totals.names:
             corrections = self._counted_twice(name, batch).withColumn("total_transaction", F.lit(-1))
             changes = changes.unionByName(corrections, allowMissingColumns=True)

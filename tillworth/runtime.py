@@ -18,6 +18,7 @@ from tillworth.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_staging_roots: dict[str, str] = {}
 _scope: ContextVar[ExitStack | None] = ContextVar("staging scope", default=None)
 
 
@@ -42,19 +43,21 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
-@functools.cache
-def _staging_root(spark: SparkSession, shared: str) -> str:
-    return files.make_temporary_folder(spark, shared, prefix="staging")
+def _staging_root(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _staging_roots:
+        _staging_roots[shared] = files.make_temporary_folder(spark, shared, prefix="staging")
+    return _staging_roots[shared]
 
 
 def scratch_folder(spark: SparkSession, label: str = "run") -> str:
     """A new path in the shared folder for results that have no other home. It lasts until Spark shuts down."""
-    return files.OwnFolder(spark, _staging_root(spark, shared_folder(spark)), label).path
+    return files.OwnFolder(spark, _staging_root(spark), label).path
 
 
 def staging_folder(spark: SparkSession) -> str:
     """Like `scratch_folder`, for an intermediate table that the innermost `staging_scope` frees, if there is one."""
-    folder = files.OwnFolder(spark, _staging_root(spark, shared_folder(spark)), "table")
+    folder = files.OwnFolder(spark, _staging_root(spark), "table")
     if scope := _scope.get():
         scope.callback(folder.remove)
     return folder.path

@@ -130,7 +130,8 @@ def with_passed_over(exports: DataFrame, listed: DataFrame) -> DataFrame:
     if not missing:
         return exports
     paths = [files.literal(unquote(row.address)) for row in missing]
-    return exports.unionByName(read_export_folder(exports.sparkSession, paths), allowMissingColumns=True)
+    passed_over = read_export_folder(exports.sparkSession, paths, WHOLE_FILE_BYTES)
+    return exports.unionByName(passed_over, allowMissingColumns=True)
 
 
 def read_customers_csv(

@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in `parent`."""
     system, location = _locate(spark, parent)
