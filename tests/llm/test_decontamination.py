@@ -74,7 +74,7 @@ def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(spark)
 
 
 def test_only_leaking_rows_go_and_empty_tables_are_fine(spark):
-    long = f"{prose('long', 50_000)} {ITEMS[0][1]}"
+    long = f"{prose('long', 1000)} {ITEMS[1][1]} " * 200
     rows = [(1, ITEMS[1][1]), (1, "clean"), (None, ITEMS[0][1]), (2, None), (3, long)]
     docs = documents(spark, rows, clashing=["contaminated"])
     assert_rows(drop_leaks(docs, benchmark(spark)), docs.where("text IS NULL OR text = 'clean'"))

@@ -134,9 +134,9 @@ def _feasible_windows(rows: DataFrame, items: DataFrame, search: LeakSearch) ->
         .agg(F.max(F.length("shingle") / F.col("weight")).alias("share"))
     )
     worded = computed_once(rows, words=_words(F.col("text")))
-    places = F.greatest(F.size("words") - search.shingle_words + 1, F.lit(0))
-    shifted = [F.slice("words", shift + 1, places) for shift in range(search.shingle_words)]
-    shingles = worded.select("row", places.alias("places"), F.posexplode(F.arrays_zip(*shifted)).alias("at", "shingle"))
+    worded = computed_once(worded, places=F.greatest(F.size("words") - search.shingle_words + 1, F.lit(0)))
+    shifted = [F.slice("words", shift + 1, F.col("places")) for shift in range(search.shingle_words)]
+    shingles = worded.select("row", "places", F.posexplode(F.arrays_zip(*shifted)).alias("at", "shingle"))
     hits = shingles.select("row", "places", "at", F.xxhash64("shingle").alias("hash")).join(materialize(shares), "hash")
 
     at, size = F.col("at"), F.col("size")
@@ -147,15 +147,25 @@ def _feasible_windows(rows: DataFrame, items: DataFrame, search: LeakSearch) ->
     return feasible.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
 
 
+def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
+    """One row per window with its `shingles` and `fingerprint`. It gets its own words only, never the whole text."""
+
+    def cut_out(words: Column) -> Column:
+        return F.transform(
+            "windows", lambda own: own.withField("words", F.slice(words, own["start"] + 1, own["size"] + width - 1))
+        )
+
+    windows = suspects.select("row", F.inline(let(_words(F.col("text")), cut_out)))
+    shingled = computed_once(windows, shingles=_shingles(F.col("words"), width)).drop("words")
+    return shingled.withColumn("fingerprint", simhash(F.col("shingles")))
+
+
 def _matches(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The sorted `matches` of each `row` that has any."""
     width = search.shingle_words
     items = materialize(_items(benchmark, width))
     suspects = rows.join(materialize(_feasible_windows(rows, items, search)), "row")
-    windows = computed_once(suspects, words=_words(F.col("text"))).select("row", "words", F.inline("windows"))
-    window_words = F.slice("words", F.col("start") + 1, F.col("size") + width - 1)
-    windows = computed_once(windows, shingles=let(window_words, lambda words: _shingles(words, width)))
-    windows = materialize(windows.drop("words").withColumn("fingerprint", simhash(F.col("shingles"))))
+    windows = materialize(_fingerprinted(suspects, width))
 
     indexed = items.selectExpr("item_id", "size", "fingerprint AS neighbour", "shingles AS item_shingles")
     candidates = within_radius(windows, items, search).join(indexed, ["size", "neighbour"])
