@@ -83,3 +83,10 @@ def test_top_k_puts_nulls_last_and_breaks_ties_by_id(spark):
     table = small_frame(spark, [(1, None), (3, 5.0), (2, 5.0), (4, 1.0)], "customer_id int, x double")
     assert_rows(top_k(table, "x", 9), [(1, 2, 5.0), (2, 3, 5.0), (3, 4, 1.0), (4, 1, None)])
     assert_rows(top_k(table, "x", 1), [(1, 2, 5.0)])
+
+
+def test_a_long_ranking_within_groups_is_right_after_being_cut_in_slices(spark):
+    rows = spark.range(5000).selectExpr("id % 2 AS side", "id AS customer_id", "id DIV 10 AS score")
+    best = [sorted(range(side, 5000, 2), key=lambda key: (-(key // 10), key))[:1200] for side in (0, 1)]
+    wanted = [(side, place, key, key // 10) for side in (0, 1) for place, key in enumerate(best[side], start=1)]
+    assert_rows(top_k(rows, "score", 1200, within=["side"]), wanted)

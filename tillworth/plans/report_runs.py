@@ -7,8 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.models.fitting import BOTH_MODELS, fit_all
-from tillworth.models.parameters import ValueModels
+from tillworth.models.fitting import Request, fit_all
+from tillworth.models.parameters import BetaGeo, GammaGamma, ValueModels
 from tillworth.operators import profiling
 from tillworth.operators.customers import customer_limits, derive_analysis_date, prepare_customers
 from tillworth.operators.features import accepted, assess_customers
@@ -131,9 +131,9 @@ def _stored_limits(run: ReportRun, customers: DataFrame) -> dict[str, Limits]:
     return {name: Limits(*limits) for name, *limits in rows}
 
 
-def _fit_and_score(run: ReportRun, features: DataFrame) -> ValueModels:
+def _fit_and_score(run: ReportRun, features: DataFrame, *wanted: Request) -> ValueModels:
     """Write the unfinished ones among both fits and the scores, and return the stored models."""
-    requests = {f"fit_{request.kind.name}": request for request in BOTH_MODELS}
+    requests = {f"fit_{request.kind.name}": request for request in wanted}
     pending = {table: request for table, request in requests.items() if not run.is_finished(table)}
     fits = {}
     if pending:
@@ -148,9 +148,16 @@ def _fit_and_score(run: ReportRun, features: DataFrame) -> ValueModels:
 
 
 @staging_scope()
-def run_predictive_report(customers: DataFrame, output: str, analysis_date: date | None = None) -> DataFrame:
+def run_predictive_report(
+    customers: DataFrame,
+    output: str,
+    analysis_date: date | None = None,
+    purchase_penalizer: float = BetaGeo.default_penalizer,
+    spend_penalizer: float = GammaGamma.default_penalizer,
+) -> DataFrame:
     """Write the profiles, fits, scores and reports of the predictive analysis; resumable."""
-    run = ReportRun(customers, output, analysis_date=analysis_date)
+    run = ReportRun(customers, output, analysis_date=analysis_date, penalizers=(purchase_penalizer, spend_penalizer))
+    requests = Request(BetaGeo, purchase_penalizer), Request(GammaGamma, spend_penalizer)
     limits = _stored_limits(run, customers)
 
     def profiles() -> None:
@@ -161,7 +168,7 @@ def run_predictive_report(customers: DataFrame, output: str, analysis_date: date
         )
 
     def forecasts() -> None:
-        models = _fit_and_score(run, accepted(assess_customers(customers, analysis_date, limits)))
+        models = _fit_and_score(run, accepted(assess_customers(customers, analysis_date, limits)), *requests)
         scored = run.tables["predictive_cltv"]
         run.write(
             top_expected_purchases=lambda: predicted.top_expected_purchases(scored, models.purchases),
