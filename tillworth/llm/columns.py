@@ -21,6 +21,15 @@ def row_key(*others: Column) -> Column:
     return F.struct(doc_id(), F.xxhash64("text", *others).alias("content"))
 
 
+def join_rows(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow results, at most one per `row` key, to rows that carry texts.
+
+    The texts stream past a hash table of their partition's results. So they are never sorted or spilled, and
+    the plan is the same at every size.
+    """
+    return rows.join(results.hint("shuffle_hash"), "row", how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` reads it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

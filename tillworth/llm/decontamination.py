@@ -14,7 +14,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.columns import computed_once, indices, let, restore, row_key, set_aside, total, whole_text
+from tillworth.llm.columns import computed_once, indices, join_rows, let, restore, row_key, set_aside, total, whole_text
 from tillworth.runtime import materialize
 
 FINGERPRINT_BITS = 64
@@ -164,7 +164,7 @@ def _matches(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataF
     """The sorted `matches` of each `row` that has any."""
     width = search.shingle_words
     items = materialize(_items(benchmark, width))
-    suspects = rows.join(materialize(_feasible_windows(rows, items, search)), "row")
+    suspects = join_rows(rows, materialize(_feasible_windows(rows, items, search)))
     windows = materialize(_fingerprinted(suspects, width))
 
     indexed = items.selectExpr("item_id", "size", "fingerprint AS neighbour", "shingles AS item_shingles")
@@ -190,7 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = DEFAU
     every document is clean.
     """
     rows = set_aside(docs, row=row_key(), text=whole_text())
-    found = rows.drop("text").join(materialize(_matches(rows.select("row", "text"), benchmark, search)), "row", "left")
+    found = join_rows(rows.drop("text"), materialize(_matches(rows.select("row", "text"), benchmark, search)), "left")
     matches = F.coalesce("matches", F.array().cast(MATCHES))
     return restore(found, docs, contaminated=F.isnotnull("matches"), matches=matches)
 

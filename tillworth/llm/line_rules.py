@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillworth.llm.columns import (
     computed_once,
     indices,
+    join_rows,
     let,
     restore,
     restore_with_text,
@@ -125,7 +126,7 @@ def apply_line_rules(docs: DataFrame, host: str = "source", rules: LineRules = D
         .agg(F.collect_set(F.struct("number", "words")).alias("removed"))
         .select("row", F.col("removed.number").alias("removed"), total(F.col("removed.words")).alias("removed_words"))
     )
-    judged = _measure(rows, rules).join(materialize(removals), "row", "left")
+    judged = join_rows(_measure(rows, rules), materialize(removals), "left")
 
     def without_removed(own: Column) -> Column:
         return F.array_join(F.transform(F.array_except(indices(F.size(own)), "removed"), lambda at: own[at]), "\n")

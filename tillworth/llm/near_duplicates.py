@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.llm.arrays import bytes_of, chunks, lists_of
-from tillworth.llm.columns import restore, row_key, set_aside, whole_text
+from tillworth.llm.columns import join_rows, restore, row_key, set_aside, whole_text
 from tillworth.llm.components import connected_components
 from tillworth.llm.forest import Forest, least_reachable
 from tillworth.operators.joins import attach_by_key
@@ -130,7 +130,7 @@ class _Corpus:
     def _search(self, visits: DataFrame) -> DataFrame:
         visits = materialize(visits)
         wanted = self._variants.select("row", "variant", "copies").join(visits.select("variant").distinct(), "variant")
-        texts = self._texts.join(wanted, "row").drop("row").dropDuplicates(["variant"])
+        texts = join_rows(self._texts, wanted).drop("row").dropDuplicates(["variant"])
         return materialize(_search_tiles(_with_shingles(texts, self._forest).join(visits, "variant"), self._forest))
 
     def all_links(self) -> DataFrame:
@@ -193,8 +193,8 @@ def drop_near_duplicates(
     linked = attach_by_key(corpus.rows, corpus.classes(corpus.spanning_links()), ["digest"])
     verdicts = linked.groupBy("row", F.expr("row = first_row AS stays")).count()
     marked, decided = set_aside(docs, row=row_key()), materialize(verdicts.where("NOT stays OR count > 1"))
-    kept = marked.join(decided, "row", "left_anti")
+    kept = join_rows(marked, decided, "left_anti")
     repeated = decided.where("stays")
     if not repeated.isEmpty():
-        kept = kept.unionByName(marked.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+        kept = kept.unionByName(join_rows(marked, repeated, "left_semi").dropDuplicates(["row"]))
     return restore(kept, docs)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillworth.llm.columns import (
     computed_once,
     indices,
+    join_rows,
     let,
     restore,
     restore_with_text,
@@ -237,7 +238,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     between = F.split("text", mention_pattern(name_words(F.col("text"))))
     rewritten = F.array_join(F.zip_with(between, "changes.replacement", lambda gap, new: F.concat_ws("", gap, new)), "")
     return restore(
-        rows.join(materialize(changes), "row", "left"),
+        join_rows(rows, materialize(changes), "left"),
         docs,
         text=F.when(F.isnotnull("changes"), rewritten).when(~F.col("null_text"), F.col("text")),
         n_replaced=F.coalesce(F.array_size("changes"), F.lit(0)).cast("long"),
