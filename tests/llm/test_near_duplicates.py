@@ -45,11 +45,11 @@ def rows():
     return [*odd_rows(), *enumerate(texts)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
-def test_classes_and_link_counts_match_brute_force_across_many_tiles(spark, rows, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(("block_variants", "broadcast_bytes"), [(24, 0), (6, joins.MAX_BROADCAST_BYTES)])
+def test_links_match_brute_force_across_tiles_and_in_crowds(spark, rows, monkeypatch, block_variants, broadcast_bytes):
     monkeypatch.setattr(joins.attach_by_key, "__defaults__", ("inner", broadcast_bytes))
     docs = documents(spark, rows, clashing=["variant", "class_id", "digest"])
-    assert_rows(jaccard_join(docs, block_variants=16), brute_force(rows))
+    assert_rows(jaccard_join(docs, block_variants=block_variants), brute_force(rows))
 
 
 @pytest.mark.parametrize("block_variants", [512, 5])

@@ -12,6 +12,8 @@ import xxhash
 from tillworth.llm.arrays import hashes_of, offsets_of, words_of
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Few shingles are permuted in many ways at once, up to this many values in all.
+PERMUTED_AT_ONCE = 2**18
 
 
 def _chain(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -49,6 +51,12 @@ class Forest:
         """The prefix length at which every search has reached the target recall."""
         return next(prefix for prefix in range(self.depth, 0, -1) if self.recall_at(prefix) >= self.recall)
 
+    @cached_property
+    def _permutations(self) -> np.ndarray:
+        """For each tree and level, the odd multiplier that permutes the shingles' hashes."""
+        seeds = [xxhash.xxh32_intdigest(b"%d %d" % place) | 1 for place in np.ndindex(self.trees, self.depth)]
+        return np.array(seeds, np.uint32).reshape(self.trees, self.depth)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted 64-bit hashes of each text's distinct shingles. A text shorter than a shingle is one shingle."""
         words = words_of(pc.utf8_lower(texts))
@@ -65,12 +73,13 @@ class Forest:
     def labels(self, sets: list[np.ndarray], length: int) -> np.ndarray:
         """The first `length` values of each set's label in each tree, indexed by set, tree and level."""
         values = (np.concatenate(sets) >> 32).astype(np.uint32) | 1
-        firsts, permuted = offsets_of(list(map(len, sets)))[:-1], np.empty_like(values)
-        labels = np.empty((len(sets), self.trees, length), np.uint32)
-        for tree, level in np.ndindex(self.trees, length):
-            np.multiply(values, np.uint32(xxhash.xxh32_intdigest(b"%d %d" % (tree, level)) | 1), out=permuted)
-            labels[:, tree, level] = np.minimum.reduceat(permuted, firsts)
-        return labels
+        firsts, step = offsets_of(list(map(len, sets)))[:-1], max(PERMUTED_AT_ONCE // len(values), 1)
+        multipliers = self._permutations[:, :length].reshape(-1, 1)
+        minima = [
+            np.minimum.reduceat(multipliers[first : first + step] * values, firsts, axis=1)
+            for first in range(0, len(multipliers), step)
+        ]
+        return np.concatenate(minima).T.reshape(len(sets), self.trees, length)
 
     def subtries(self, sets: list[np.ndarray]) -> np.ndarray:
         """For each set and tree, a hash that names the node at the shortest prefix. No search leaves that node."""
@@ -98,11 +107,11 @@ class Forest:
             unmet[searching] &= (nodes[searching, None] != nodes).all(axis=2)
         return eligible & ~unmet
 
-    def links(self, sets: list[np.ndarray], labels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    def links(self, sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
         """Of the pairs marked in a square matrix, those that meet in the forest and are exactly similar enough."""
         sizes = np.array(list(map(len, sets)))
         close_in_size = np.minimum.outer(sizes, sizes) / np.maximum.outer(sizes, sizes) >= self.threshold
-        linked = self.candidates(labels, pairs & close_in_size)
+        linked = self.candidates(self.labels(sets, self.depth), pairs & close_in_size)
         if linked.any():
             bits = _shared_shingle_bits(sets, sizes)
             for left in np.flatnonzero(linked.any(axis=1)):
@@ -111,6 +120,21 @@ class Forest:
                 linked[left, rights] = shared / (sizes[left] + sizes[rights] - shared) >= self.threshold
         return linked
 
+    def is_in_core(self, own: np.ndarray, centre: np.ndarray) -> bool:
+        """Whether a set is so near `centre` that it is linked with every other set for which this holds.
+
+        Two sets that lack m and n of the centre's c shingles and add e and f have a similarity of at least
+        (c - m - n) / (c + e + f), which lies between what each of them would have with its like.
+        """
+        shared = len(np.intersect1d(own, centre, assume_unique=True))
+        return (2 * shared - len(centre)) / (len(centre) + 2 * (len(own) - shared)) >= self.threshold
+
+
+def consensus(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets hold."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
 
 def _shared_shingle_bits(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """Each set as a bit vector over the shingles that two or more of the sets hold."""

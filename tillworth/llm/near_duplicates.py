@@ -2,14 +2,15 @@
 
 1. Documents with the same shingle set collapse into one variant, so exact copies cost nothing further.
 2. The tries are cut at the shortest prefix that the target recall can call for. A variant that is alone in
-   all of its subtries has no partner, and its shingles never leave the task that read it.
+   all of its subtries has no partner, and is done with.
 3. The others are packed into blocks of bounded size, neighbours together. Two blocks that share a subtrie
-   form a tile. One task sorts a tile's labels, shortens the matched prefixes and verifies the candidates.
+   form a tile. One task gets its texts, which are smaller than their shingles, sorts their labels, shortens
+   the matched prefixes and verifies the candidates.
 4. A pair belongs to exactly one tile, which returns link counts and spanning edges but never the pairs. So
    a crowded subtrie is spread over many tasks and searched in full.
 
-Counting links means verifying every pair in a crowd of near copies. Deduplication needs only the classes, so
-it first connects a crowd through a chain of its blocks and then skips the pairs that are already connected.
+A crowd of near copies would fill quadratically many tiles. So members that are provably all linked with each
+other are counted rather than compared, and deduplication also skips pairs that are already connected.
 """
 
 import numpy as np
@@ -18,16 +19,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.arrays import bytes_of, chunks, lists_of
+from tillworth.llm.arrays import chunks, lists_of
 from tillworth.llm.columns import join_rows, restore, row_key, set_aside, whole_text
 from tillworth.llm.components import connected_components
-from tillworth.llm.forest import Forest, least_reachable
+from tillworth.llm.forest import Forest, consensus, least_reachable
 from tillworth.operators.joins import attach_by_key
 from tillworth.runtime import materialize
 
 DEFAULT_FOREST = Forest()
 # A block holds about this many variants. One with more shingles than a unit counts as several.
-BLOCK_VARIANTS = 512
+BLOCK_VARIANTS = 256
 SHINGLES_PER_UNIT = 1024
 # Neighbours that fill more blocks than this are a crowd.
 CROWD_BLOCKS = 8
@@ -82,29 +83,14 @@ def _visits(members: DataFrame) -> DataFrame:
     return met.select("variant", "block", "other").distinct()
 
 
-def _with_shingles(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each `variant` and its `copies`, with its packed `shingles` and whole `labels` in place of its text."""
-
-    def shingle_partition(batches):
-        for chunk in chunks(batches):
-            sets = forest.shingle_sets(chunk["text"])
-            packed = {"shingles": sets, "labels": forest.labels(sets, forest.depth)}
-            columns = {name: [own.tobytes() for own in arrays] for name, arrays in packed.items()}
-            yield pa.record_batch({"variant": chunk["variant"], "copies": chunk["copies"]} | columns)
-
-    return texts.mapInArrow(shingle_partition, "variant long, copies long, shingles binary, labels binary")
-
-
 def _search_tiles(visitors: DataFrame, forest: Forest) -> DataFrame:
     """Per tile and linked variant: the documents it `links` to there, and the least variant that it reaches."""
 
     def search_tile(tile: pa.Table) -> pa.Table:
         rows = tile.sort_by("variant").combine_chunks().to_batches()[0]
         variants, copies, blocks, others = (rows[name].to_numpy() for name in ("variant", "copies", "block", "other"))
-        shingles, offsets = bytes_of(rows["shingles"])
-        labels = bytes_of(rows["labels"])[0].view(np.uint32).reshape(len(rows), forest.trees, forest.depth)
         own_pairs = (others[:, None] == blocks) & (variants[:, None] < variants)
-        linked = forest.links(np.split(shingles.view(np.uint64), offsets[1:-1] // 8), labels, own_pairs)
+        linked = forest.links(forest.shingle_sets(rows["text"]), own_pairs) if own_pairs.any() else own_pairs
         linked |= linked.T
         found = {"variant": variants, "links": linked @ copies, "root": variants[least_reachable(linked)]}
         return pa.table({name: values[found["links"] > 0] for name, values in found.items()})
@@ -113,43 +99,74 @@ def _search_tiles(visitors: DataFrame, forest: Forest) -> DataFrame:
     return tiles.groupBy("low", "high").applyInArrow(search_tile, "variant long, links long, root long")
 
 
+def _core_members(crowds: DataFrame, forest: Forest) -> DataFrame:
+    """The members so close to the consensus of their crowd's first block that any two of them must be linked."""
+
+    def agree(block: pa.Table) -> pa.Table:
+        common = consensus(forest.shingle_sets(block["text"].combine_chunks()))
+        return pa.table({"leader": block["leader"][:1], "consensus": [common.tobytes()]})
+
+    def test_partition(batches):
+        for chunk in chunks(batches):
+            pairs = zip(forest.shingle_sets(chunk["text"]), chunk["consensus"].to_pylist(), strict=True)
+            close = [forest.is_in_core(own, np.frombuffer(common, np.uint64)) for own, common in pairs]
+            yield chunk.select(["variant", "copies", "leader"]).filter(close)
+
+    agreed = crowds.where("part = 0").groupBy("leader").applyInArrow(agree, "leader long, consensus binary")
+    compared = attach_by_key(crowds, agreed, ["leader"])
+    return materialize(compared.mapInArrow(test_partition, "variant long, copies long, leader long"))
+
+
 class _Corpus:
     """The signed rows of a table and their variants."""
 
     def __init__(self, docs: DataFrame, forest: Forest, block_variants: int) -> None:
         self._forest, self._block_variants = forest, block_variants
-        self._texts = docs.select(row_key().cast("struct<doc_id: long, content: long>").alias("row"), whole_text())
-        signed = materialize(_sign(self._texts, forest))
+        texts = docs.select(row_key().cast("struct<doc_id: long, content: long>").alias("row"), whole_text())
+        signed = materialize(_sign(texts, forest))
+        self.rows = signed.select("row", "digest")
         alike = [F.first(name).alias(name) for name in ("size", "subtries")]
         collapsed = signed.groupBy("digest").agg(F.count("*").alias("copies"), F.min("row").alias("row"), *alike)
         self._variants = materialize(collapsed.withColumn("variant", F.monotonically_increasing_id()))
+
         self._members = _members(self._variants)
+        wanted = self._variants.select("row", "variant", "copies").join(self._members, "variant", "left_semi")
+        self._texts = materialize(join_rows(texts, wanted).drop("row").dropDuplicates(["variant"]))
         self._blocks = _in_blocks(self._members, block_variants).withColumn("crowd", F.lit(None).cast("long"))
-        self.rows = signed.select("row", "digest")
+        self._crowds = self._blocks.where(F.col("parts") > CROWD_BLOCKS).select("variant", "leader", "part", "block")
+
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        return self._texts.join(members.hint("shuffle_hash"), "variant")
 
     def _search(self, visits: DataFrame) -> DataFrame:
-        visits = materialize(visits)
-        wanted = self._variants.select("row", "variant", "copies").join(visits.select("variant").distinct(), "variant")
-        texts = join_rows(self._texts, wanted).drop("row").dropDuplicates(["variant"])
-        return materialize(_search_tiles(_with_shingles(texts, self._forest).join(visits, "variant"), self._forest))
+        return materialize(_search_tiles(self._with_texts(visits), self._forest))
+
+    def _search_between(self, settled: DataFrame) -> DataFrame:
+        """Search all pairs but those whose two variants have the same `crowd` in `settled`."""
+        # A negative leader keeps a crowd's blocks apart from all others.
+        regrouped = self._members.join(settled, "variant", "left").withColumn("leader", F.expr("nvl(~crowd, leader)"))
+        return self._search(_visits(_in_blocks(materialize(regrouped), self._block_variants)))
 
     def all_links(self) -> DataFrame:
-        """What the search of every tile finds."""
-        return self._search(_visits(self._blocks))
+        """Findings, as those of `_search_tiles`, that count every link once."""
+        if self._crowds.isEmpty():
+            return self._search(_visits(self._blocks))
+        cores = _core_members(self._with_texts(self._crowds), self._forest)
+        totals = cores.groupBy("leader").agg(F.min("variant").alias("crowd"), F.sum("copies").alias("documents"))
+        counted = attach_by_key(cores, totals, ["leader"])
+        within = counted.selectExpr("variant", "documents - copies AS links", "crowd AS root")
+        return within.union(self._search_between(counted.select("variant", "crowd")))
 
     def spanning_links(self) -> DataFrame:
-        """Findings that connect the same variants as `all_links`, but do not count every link within a crowd."""
-        crowds = self._blocks.where(F.col("parts") > CROWD_BLOCKS)
-        if crowds.isEmpty():
-            return self.all_links()
+        """Findings that connect the same variants as `all_links`; a crowd is first searched as a chain of blocks."""
+        if self._crowds.isEmpty():
+            return self._search(_visits(self._blocks))
         adjacent = F.array(*(F.xxhash64("leader", F.col("part") + step) for step in (-1, 0, 1)))
-        chained = self._search(crowds.select("variant", "block", F.explode(adjacent).alias("other")))
+        chained = self._search(self._crowds.select("variant", "block", F.explode(adjacent).alias("other")))
         roots = _roots(chained)
         large = roots.groupBy("root").count().where(F.col("count") > self._block_variants)
         connected = attach_by_key(roots, large, ["root"]).selectExpr("variant", "root AS crowd")
-        # A negative leader keeps a crowd's blocks apart from all others.
-        regrouped = self._members.join(connected, "variant", "left").withColumn("leader", F.expr("nvl(~crowd, leader)"))
-        return chained.union(self._search(_visits(_in_blocks(materialize(regrouped), self._block_variants))))
+        return chained.union(self._search_between(connected))
 
     def classes(self, found: DataFrame) -> DataFrame:
         """For each `digest` with links: `n_links`, and its class's `first_row` and `class_size`."""
