@@ -47,7 +47,10 @@ def test_hand_worked_values(lines):
     )
 
 
-def test_cleaning_accounts_for_every_line_and_is_complete(spark, lines, output):
+@pytest.mark.parametrize("large", [False, True])
+def test_cleaning_accounts_for_every_line_and_is_complete(spark, lines, output, large, monkeypatch):
+    monkeypatch.setattr("tillworth.plans.intake.fills_all_cores", lambda _: large)
+    assert run_line_cleaning(lines.limit(0), output).isEmpty()
     kept = run_line_cleaning(lines, output)
     assert_rows(kept.drop("total_price"), [row.values() for row in KEPT])
     assert_rows(clean_lines(kept), kept)

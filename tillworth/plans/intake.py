@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillworth.operators.customers import prepare_customers, unreadable_dates
-from tillworth.operators.lines import clean_lines, line_total, with_drop_reason
-from tillworth.runtime import staging_scope
+from tillworth.operators.lines import clean_lines, dropped_lines, line_total, with_drop_reason
+from tillworth.runtime import fills_all_cores, staging_scope
 from tillworth.sources.customer_csv import parse_exports
 from tillworth.sources.tables import as_stored, publish, replacing, write_split, write_table
 from tillworth.sources.workbooks import parse_workbooks
@@ -34,8 +34,10 @@ def run_line_cleaning(lines: DataFrame, output: str) -> DataFrame:
     """Separate the invoice lines that count toward customer value from the rest.
 
     Replaces `clean_lines` and `quarantine`, which has each dropped line with the first test it failed.
-    The lines are scanned once.
+    The lines are scanned once, unless they are so few that idle cores can scan them again meanwhile.
     """
+    if not fills_all_cores(lines):
+        return publish(output, clean_lines=clean_lines(lines), quarantine=dropped_lines(lines))
     with replacing(lines.sparkSession, output, ["clean_lines", "quarantine"]) as folder:
         dropped = write_split(line_total(with_drop_reason(lines)), f"{folder}/clean_lines", "reason", f"{folder}/rest")
         write_table(dropped.select(*lines.columns, "reason"), f"{folder}/quarantine")

@@ -81,13 +81,17 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def fills_all_cores(df: DataFrame) -> bool:
+    """Whether a stored table has more partitions than there are cores."""
+    return df.rdd.getNumPartitions() > df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a stored table before heavy per-row work.
 
     An input that already has enough partitions is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    return df if fills_all_cores(df) else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
