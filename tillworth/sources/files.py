@@ -79,7 +79,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A folder under a name that nothing else can have. It is the only thing that this library ever removes."""
+    """A new folder under a name that nothing else can have, which its maker may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self._spark, self.path = spark, f"{parent}/{prefix}-{uuid.uuid4().hex}"
