@@ -69,3 +69,9 @@ def test_cleaning_keeps_copies_and_drops_what_is_mostly_boilerplate(spark):
     assert cleaned.dtypes == docs.dtypes
     assert_rows(cleaned.select("doc_id", "text", "n_chars", "kept"), [(*row, len(row[1]), "other") for row in kept])
     assert clean_documents(docs.limit(0)).isEmpty()
+
+
+def test_windows_of_an_odd_width_are_compared_whole(spark):
+    rows = [(1, "a b c d e x a b c d e", "s"), (2, "a b c d e x a b y d e", "s"), (3, "ab c d e f a bc d e f", "s")]
+    judged = apply_line_rules(documents(spark, rows, "source string"), rules=LineRules(window_words=5))
+    assert_rows(judged.select("doc_id", "n_repeat_words"), [(1, 10), (2, 0), (3, 0)])

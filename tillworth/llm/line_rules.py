@@ -51,6 +51,19 @@ class LineRules:
 DEFAULT_RULES = LineRules()
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each window of `width` words, from those of its two halves, which may overlap."""
+    if width == 1:
+        return words
+
+    def combine(halves: Column) -> Column:
+        windows = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        first, second = (F.slice(halves, start, windows) for start in (1, 1 + width // 2))
+        return F.zip_with(first, second, lambda left, right: F.xxhash64(left, right))
+
+    return let(_window_hashes(words, width - width // 2), combine)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of `width` words that occurs more than once."""
 
@@ -68,8 +81,7 @@ def _repeated_words(words: Column, width: int) -> Column:
         repeated = let(let(F.sort_array(windows), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeated).otherwise(0)
 
-    starts = indices(F.size(words) - width + 1)
-    return let(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, width))), count)
+    return let(_window_hashes(words, width), count)
 
 
 def _measure(rows: DataFrame, rules: LineRules) -> DataFrame:
