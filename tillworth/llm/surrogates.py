@@ -134,8 +134,10 @@ def _draws(pending: DataFrame, key: bytes, number: int) -> DataFrame:
     kind, identity, seed, scrambled = map(F.col, ("kind", "identity", "seed", "scrambled"))
     attempts = F.explode(F.sequence(F.lit(number * DRAWS_PER_PASS), F.lit((number + 1) * DRAWS_PER_PASS - 1)))
     inner = F.sha2(F.concat_ws(":", F.lit(key.hex()), kind, F.col("attempt").cast("string"), identity), 256)
+    # Identities are short but costly to draw for, so their number of bytes says too little about the work.
+    dealt = pending.repartition(pending.sparkSession.sparkContext.defaultParallelism, "identity")
     draws = computed_once(
-        pending.select("kind", "identity", attempts.alias("attempt")),
+        dealt.select("kind", "identity", attempts.alias("attempt")),
         seed=F.sha2(F.concat(F.lit(key.hex()), inner), 256),
         hexadecimal=kind.isin("secret", "ipv6") & identity.rlike(r"^[\p{XDigit}:-]+$"),
     )
