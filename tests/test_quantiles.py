@@ -72,6 +72,7 @@ def test_a_quantile_between_two_slices_uses_both(spark, set_conf):
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
 def test_group_figures_reach_every_row_whether_broadcast_or_salted(spark, max_broadcast_bytes, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     rows = [*(("hot", number) for number in range(300)), (None, 0), ("unknown", 0)]
     stats = small_frame(spark, [("hot", 1), (None, 2), ("unused", 3)], "key string, figure int")
     joined = attach_by_key(small_frame(spark, rows, "key string, n int"), stats, ["key"], "left", max_broadcast_bytes)

@@ -9,9 +9,11 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from tillworth.runtime import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
-# Only this many of the most frequent keys are salted; any other key has less than a thousandth of the rows.
-HOT_KEYS = 1_000
-SALTS = 512
+# A hot key gets one salt for so many of its rows, so the copies add about a thousandth to a join's output.
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 2**16
+# The hashes of at most this many keys are broadcast; any other key has under a hundred-thousandth of the rows.
+HOT_KEYS = 100_000
 
 
 def attach_globals(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -30,14 +32,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salted_join(df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over many tasks by their hash, and copy its `stats` row to all of those."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
-    salts = F.when(F.isnull("_rows"), 1).otherwise(SALTS)
-    salted = join_null_safe(df, hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*df.columns), salts))
-    copies = join_null_safe(stats, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted.drop("_rows"), copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
+def with_salts(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`df` with each hot key's rows dealt over several values of `_salt`, and `other` with a copy for each value."""
+    # Equal keys have equal hashes only if they are of one type.
+    common = df.select(*keys).union(other.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    sizes = df.groupBy(key_hash.alias("_hash")).count().where(F.col("count") > ROWS_PER_SALT)
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+    hot = F.broadcast(materialize(sizes.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hash", needed)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_hash"), "left").withColumn("_salt", salt).drop("_hash", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    return salted(df, F.pmod(F.hash("*"), salts)), salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def salted_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_null_safe`, with each hot key of `df` spread over tasks in proportion to its rows.
+
+    `df` is read twice, first to count its keys.
+    """
+    return join_null_safe(*with_salts(df, other, keys), [*keys, "_salt"], how).drop("_salt")
 
 
 def _bytes_of(field: StructField) -> Column:
@@ -54,7 +70,7 @@ def attach_by_key(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join one row of `stats` per key onto `df`, however skewed the keys of `df` are.
+    """Join the one or few rows of `stats` per key onto `df`, however skewed the keys of `df` are.
 
     `stats` is measured while it is stored, and broadcast only if it is small. Otherwise the join is salted.
     """
@@ -62,7 +78,7 @@ def attach_by_key(
     stats = materialize(stats.observe(written, F.sum(sum(map(_bytes_of, stats.schema))).alias("bytes")))
     if (written.get["bytes"] or 0) <= max_broadcast_bytes:
         return join_null_safe(df, F.broadcast(stats), keys, how)
-    return _salted_join(df, stats, keys, how)
+    return salted_join(df, stats, keys, how)
 
 
 def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
