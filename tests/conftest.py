@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     # This zone once skipped midnight for summer time, which exposes any reliance on the session's zone.
+    # A failed task gets a second attempt, as it would on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.ui.enabled", "false")
