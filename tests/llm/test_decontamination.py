@@ -8,7 +8,8 @@ import xxhash
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_native, documents, odd_rows, prose
-from tillworth.llm.decontamination import LeakSearch, drop_leaks, find_leaks, within_radius
+from tillworth.llm.decontamination import LeakSearch, drop_leaks, find_leaks, sift, within_radius
+from tillworth.operators import joins
 from tillworth.sources.tables import small_frame
 
 ITEMS = [(1, prose("a", 14)), (2, prose("b", 60)), (3, prose("c", 60)), (4, "la li " * 9 + "lo"), (5, prose("a", 14))]
@@ -73,6 +74,22 @@ def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(spark)
     assert_rows(within_radius(*frames, search), near)
 
 
+def test_the_sieve_passes_every_wanted_hash_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id < 5000 AS wanted", "xxhash64(id) AS hash")
+    passed = dict(sift(rows, rows.where("wanted"), slots=1024).groupBy("wanted").count().collect())
+    assert passed[True] == 5000
+    assert passed[False] < 0.02 * 95_000
+
+
+def test_an_item_in_a_third_of_all_texts_is_found_without_broadcasting_the_benchmark(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins.attach_by_key, "__defaults__", ("inner", 0))
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = [(doc_id, f"{prose(doc_id, 9)} {'' if doc_id % 3 else ITEMS[0][1]}") for doc_id in range(300)]
+    found = find_leaks(documents(spark, rows), benchmark(spark)).select("doc_id", "matches.item_id")
+    assert sorted(map(tuple, found.collect())) == [(doc_id, [] if doc_id % 3 else [1, 5]) for doc_id, _ in rows]
+
+
 def test_only_leaking_rows_go_and_empty_tables_are_fine(spark):
     long = f"{prose('long', 1000)} {ITEMS[1][1]} " * 200
     rows = [(1, ITEMS[1][1]), (1, "clean"), (None, ITEMS[0][1]), (2, None), (3, long)]

@@ -5,21 +5,27 @@ multi-index of the items' fingerprints, which returns every item of that size wi
 The exact weighted Jaccard similarity of the two shingle sets then decides.
 
 Nearly all windows hold too few benchmark shingles to reach the threshold with any item. A first pass
-rules those out, which loses no match and spares their fingerprints.
+rules those out, which loses no match and spares their fingerprints. It sifts the corpus's shingles where they
+are read, so few of them are shuffled even when the benchmark is too large to broadcast.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.llm.columns import computed_once, indices, join_rows, let, restore, row_key, set_aside, total, whole_text
+from tillworth.operators.joins import attach_by_key, salted_join
 from tillworth.runtime import materialize
 
 FINGERPRINT_BITS = 64
 WORD = r"[\p{L}\p{M}\p{N}]+"
 MATCHES = "array<struct<item_id: bigint, similarity: double, start_word: int>>"
+# The sieve is at most this many rows of two longs, whatever the benchmark. A shingle marks a few bits in one row.
+SIEVE_SLOTS = 2**20
+SIEVE_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -105,7 +111,7 @@ def within_radius(probes: DataFrame, indexed: DataFrame, search: LeakSearch) ->
     own_keys = _block_keys(F.col("fingerprint"), search, flips=0)
     lookups = probes.select("size", "fingerprint").distinct().select("*", F.inline(own_keys))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("neighbour")))
-    found = lookups.join(index, ["size", "block", "key"]).where(distance <= search.radius)
+    found = attach_by_key(lookups, index, ["size", "block", "key"]).where(distance <= search.radius)
     return found.select("size", "fingerprint", "neighbour").distinct()
 
 
@@ -122,13 +128,26 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
+def sift(rows: DataFrame, wanted: DataFrame, slots: int = SIEVE_SLOTS) -> DataFrame:
+    """All rows whose 64-bit `hash` is among the wanted, and few others: a blocked Bloom filter, as a broadcast join.
+
+    `slots` is a power of two. With five wanted hashes to a slot, about one other row in a hundred gets through.
+    """
+    slot = F.col("hash").bitwiseAND(slots - 1)
+    picks = (F.expr(f"shiftleft(1L, int(shiftright(hash, {58 - 6 * pick}) & 63))") for pick in range(SIEVE_BITS))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), picks)
+    sieve = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("marked"))
+    passes = (slot == F.col("slot")) & (F.col("marked").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes).drop("slot", "marked")
+
+
 def _feasible_windows(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """Per row, the `start` and `size` of the `windows` in which the threshold can be reached at all.
 
     A window's similarity to an item is at most the share of the item's weight that it holds. Each shingle is
     credited with the greatest share that it has in any item of the size, so the sum is an upper bound.
     """
-    shares = (
+    shares = materialize(
         items.select("size", "weight", F.explode("shingles").alias("shingle"))
         .groupBy(F.xxhash64(F.split("shingle", " ")).alias("hash"), "size")
         .agg(F.max(F.length("shingle") / F.col("weight")).alias("share"))
@@ -137,18 +156,25 @@ def _feasible_windows(rows: DataFrame, items: DataFrame, search: LeakSearch) ->
     worded = computed_once(worded, places=F.greatest(F.size("words") - search.shingle_words + 1, F.lit(0)))
     shifted = [F.slice("words", shift + 1, F.col("places")) for shift in range(search.shingle_words)]
     shingles = worded.select("row", "places", F.posexplode(F.arrays_zip(*shifted)).alias("at", "shingle"))
-    hits = shingles.select("row", "places", "at", F.xxhash64("shingle").alias("hash")).join(materialize(shares), "hash")
+    hashed = shingles.select("row", "places", "at", F.xxhash64("shingle").alias("hash"))
+    hits = attach_by_key(materialize(sift(hashed, shares)), shares, ["hash"])
+
+    def reaches_threshold(bound: Column) -> Column:
+        return F.round(bound, 9) >= search.threshold
 
+    # Stock phrases hit in most texts. A text's total rules those out before each hit is dealt to all its windows.
+    texts = hits.groupBy("row", "places", "size").agg(F.collect_set(F.struct("at", "share")).alias("hits"))
+    texts = texts.where(reaches_threshold(F.aggregate("hits.share", F.lit(0.0), lambda so_far, own: so_far + own)))
     at, size = F.col("at"), F.col("size")
-    last_start = F.least(at, F.greatest(F.col("places") - size, F.lit(0)))
-    covering = hits.withColumn("start", F.explode(F.sequence(F.greatest(at - size + 1, F.lit(0)), last_start)))
-    bounds = covering.groupBy("row", "size", "start").agg(F.sum("share").alias("bound"))
-    feasible = bounds.where(F.round("bound", 9) >= search.threshold)
+    starts = F.sequence(F.greatest(at - size + 1, F.lit(0)), F.least(at, F.greatest(F.col("places") - size, F.lit(0))))
+    covering = texts.select("row", "places", "size", F.inline("hits")).withColumn("start", F.explode(starts))
+    bounds = covering.groupBy("row", "places", "size", "start").agg(F.sum("share").alias("bound"))
+    feasible = bounds.where(reaches_threshold(F.col("bound")))
     return feasible.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
 
 
 def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
-    """One row per window with its `shingles` and `fingerprint`. It gets its own words only, never the whole text."""
+    """One row per window with its `fingerprint` and its own `words`, never the whole text."""
 
     def cut_out(words: Column) -> Column:
         return F.transform(
@@ -156,8 +182,7 @@ def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
         )
 
     windows = suspects.select("row", F.inline(let(_words(F.col("text")), cut_out)))
-    shingled = computed_once(windows, shingles=_shingles(F.col("words"), width)).drop("words")
-    return shingled.withColumn("fingerprint", simhash(F.col("shingles")))
+    return windows.withColumn("fingerprint", simhash(_shingles(F.col("words"), width)))
 
 
 def _matches(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -168,9 +193,11 @@ def _matches(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataF
     windows = materialize(_fingerprinted(suspects, width))
 
     indexed = items.selectExpr("item_id", "size", "fingerprint AS neighbour", "shingles AS item_shingles")
-    candidates = within_radius(windows, items, search).join(indexed, ["size", "neighbour"])
+    near = salted_join(windows, materialize(within_radius(windows, items, search)), ["size", "fingerprint"])
+    candidates = attach_by_key(near, indexed, ["size", "neighbour"])
     shared, either = (_weight(combine("shingles", "item_shingles")) for combine in (F.array_intersect, F.array_union))
-    verified = computed_once(windows.join(candidates, ["size", "fingerprint"]), similarity=shared / either)
+    shingled = computed_once(candidates, shingles=_shingles(F.col("words"), width))
+    verified = computed_once(shingled, similarity=shared / either)
     best = (
         verified.where(F.col("similarity") >= search.threshold)
         .groupBy("row", "item_id")
