@@ -23,7 +23,7 @@ from tillworth.llm.arrays import chunks, lists_of
 from tillworth.llm.columns import join_rows, restore, row_key, set_aside, whole_text
 from tillworth.llm.components import connected_components
 from tillworth.llm.forest import Forest, consensus, least_reachable
-from tillworth.operators.joins import attach_by_key
+from tillworth.operators.joins import attach_by_key, salted_join
 from tillworth.runtime import materialize
 
 DEFAULT_FOREST = Forest()
@@ -76,11 +76,12 @@ def _visits(members: DataFrame) -> DataFrame:
     """Each member's `block` and every `other` block present in its subtries, but for those of its own `crowd`."""
     placed = members.select("variant", "block", "crowd", F.explode("subtries").alias("subtrie"))
     present = placed.selectExpr("subtrie", "crowd AS other_crowd", "block AS other").distinct()
-    crowded = present.where("other_crowd IS NOT NULL")
-    foreign = placed.join(crowded.drop("other").distinct(), "subtrie").where("crowd IS DISTINCT FROM other_crowd")
-    met = placed.join(present.where("other_crowd IS NULL"), "subtrie")
-    met = met.unionByName(foreign.join(crowded, ["subtrie", "other_crowd"]))
-    return met.select("variant", "block", "other").distinct()
+    # A crowd is first met as a whole, so that its own members are never paired with its blocks.
+    parties = placed.selectExpr("subtrie", "crowd AS other_crowd", "if(crowd IS NULL, block, NULL) AS other")
+    met = salted_join(placed, parties.distinct(), ["subtrie"])
+    foreign = met.where("other_crowd IS NOT NULL AND crowd IS DISTINCT FROM other_crowd").drop("other")
+    in_crowds = salted_join(foreign, present.where("other_crowd IS NOT NULL"), ["subtrie", "other_crowd"])
+    return met.where("other_crowd IS NULL").unionByName(in_crowds).select("variant", "block", "other").distinct()
 
 
 def _search_tiles(visitors: DataFrame, forest: Forest) -> DataFrame:
