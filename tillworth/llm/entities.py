@@ -1,4 +1,4 @@
-"""What personal data looks like: patterns for identifiers and secrets, and word lists for names."""
+"""What personal data looks like: patterns for identifiers, addresses and secrets, and word lists for names."""
 
 from typing import NamedTuple
 
@@ -23,6 +23,15 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.spli
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
 # Surname endings that tell the bearer's gender in Slavic languages and Greek.
 GENDERED_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|sk[ia]|ová|ος|ου|ης|ας)$"
+# Words for a street. The English follow its name, the German end it, and the French and Spanish precede it.
+ENGLISH_STREETS = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Terrace"
+GERMAN_STREETS = "straße|strasse|gasse|allee"
+FRENCH_STREETS = "rue|avenue|boulevard|chemin|impasse|quai"
+SPANISH_STREETS = "Calle|Avenida|Paseo|Plaza"
+# Articles and prepositions within French and Spanish street names.
+PARTICLES = "de|del|des|du|la|las|le|les|los"
+# The part of one word of an address that says nothing about where it is.
+GENERIC_STREET_PART = f"(?i)(?:^(?:{ENGLISH_STREETS}|{FRENCH_STREETS}|{SPANISH_STREETS}|{PARTICLES})|{GERMAN_STREETS})$"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", r"\p{XDigit}{1,4}"
@@ -30,20 +39,32 @@ _KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abpr]-|sk-|[sr]k_live_)"
 _VALUE = r"""[^\s"',;]"""
 _ASSIGNMENT = (
     r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-    rf"""(?:=|:(?= {{0,3}}(?:["']|{_VALUE}{{0,64}}\d))) {{0,3}}["']?"""
+    rf"""(?:=|:(?= {{0,3}}(?:["']|{_VALUE}{{0,64}}\d))) {{0,3}}["']?(?:Bearer )?+"""
+)
+_WEB_TOKEN = r"(?:Bearer (?=[\w.~+/-]{0,64}\d)|(?=eyJ[\w-]{8,}+\.eyJ))[\w~+/-]{16,}+(?:\.[\w~+/-]++){0,4}"
+_KEY_HEADER, _KEY_FOOTER = (f"-----{edge} [A-Z ]{{0,24}}PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+_PLACE = r"\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+){0,3}"
+# Neither a year nor a part of a longer figure is taken for a house number.
+_HOUSE = r"(?<!\d[.,:])(?!(?:19|20)\d\d\b)[1-9]\d{0,4}+[A-Za-z]?(?![.,:-]\d)"
+_NAMED_STREET = rf"(?:(?:{PARTICLES}) ){{0,2}}{_PLACE}(?: {_PLACE})?"
+_STREET_ADDRESS = (
+    rf"{_HOUSE}(?: (?:{_PLACE} ){{1,3}}(?:{ENGLISH_STREETS})|,? (?i:{FRENCH_STREETS}) {_NAMED_STREET})"
+    rf"|(?:(?:{SPANISH_STREETS}) {_NAMED_STREET},?|\p{{Lu}}[\p{{L}}-]{{2,40}}(?i:{GERMAN_STREETS})) {_HOUSE}"
 )
 
 
 class Kind(NamedTuple):
     """How to find one kind of value, which start and end of it say nothing about a person, and how to compare it.
 
-    Of a `grouped` value only the digits and capitals count, so its spacing and punctuation may vary.
+    Of a `grouped` value only the digits and capitals count, so its spacing and punctuation may vary. Of a
+    `verbatim` one every character counts. Any other is compared in lower case.
     """
 
     pattern: str
     kept_start: str = "^"
     kept_end: str = "$"
     grouped: bool = False
+    verbatim: bool = False
 
 
 # Where several kinds match at one place, the first wins.
@@ -52,13 +73,21 @@ KINDS = {
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}",
         kept_end=r"\.\p{L}+$",
     ),
+    "private_key": Kind(
+        rf"{_KEY_HEADER}[A-Za-z0-9+/=\\\s]{{16,}}+{_KEY_FOOTER}",
+        kept_start=f"^{_KEY_HEADER}",
+        kept_end=f"{_KEY_FOOTER}$",
+        verbatim=True,
+    ),
     "secret": Kind(
-        rf"{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,}}"
-        rf"|{_ASSIGNMENT}(?={_VALUE}{{0,8}}[\p{{L}}\p{{N}}]){_VALUE}{{6,}}",
-        kept_start=f"^(?:{_ASSIGNMENT})?{_KEY_PREFIX}?(?=.)",
+        rf"{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,}}|{_WEB_TOKEN}"
+        rf"|{_ASSIGNMENT}(?!{_KEY_HEADER})(?={_VALUE}{{0,8}}[\p{{L}}\p{{N}}]){_VALUE}{{6,}}",
+        kept_start=f"^(?:{_ASSIGNMENT}|Bearer )?(?:{_KEY_PREFIX}|eyJ)?(?=.)",
+        verbatim=True,
     ),
     "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?", grouped=True),
     "ipv6": Kind(rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})"),
+    "mac": Kind(r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     "card": Kind(r"\d{4}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", grouped=True),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", grouped=True),
@@ -67,13 +96,15 @@ KINDS = {
         kept_start=r"^(?:\+\d{1,3}(?=[ .(-])|\+\d|1(?=[ .(-]))?",
         grouped=True,
     ),
+    "street": Kind(_STREET_ADDRESS),
 }
-# Every kind has a digit or a sign in or right after its first word, or starts like a key; other words are passed fast.
-_PROMISING = rf"""(?=\p{{L}}*+(?:[^\s.,]|\.\S| {{1,3}}[=:])|{_KEY_PREFIX})"""
+# Every kind has a digit or a sign in or right after its first word, or has a fixed start; other words are passed fast.
+_PROMISING = rf"""(?=\p{{L}}*+(?:[^\s.,]|\.\S| {{1,3}}[=:\d])|{_KEY_PREFIX}|(?=[A-Z])(?:Bearer|{SPANISH_STREETS}) )"""
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _SURNAME = r"(?:Ma?c|O')?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_NO_STREET = rf"(?!(?<=\d[A-Za-z]? )(?:{_PLACE} ){{1,3}}(?:{ENGLISH_STREETS}){_END})"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?={_GIVEN} ))"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}{_NO_STREET}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?={_GIVEN} ))"
     rf"((?:{_GIVEN} ){{0,3}}{_SURNAME}){_END}"
 )
 
@@ -85,7 +116,7 @@ def name_words(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern for all identifiers and secrets, and for every mention of the given `name_words`, even alone."""
+    """The pattern for all values of the `KINDS`, and for every mention of the given `name_words`, even alone."""
     identifiers = f"{_PROMISING}(?:{'|'.join(kind.pattern for kind in KINDS.values())})"
     before_names = rf"{_START}(?:{identifiers}|(?=\p{{Lu}})(?:(?!)"
     return F.concat(F.concat_ws("|", F.lit(before_names), names), F.lit(f")){_END}"))

@@ -7,6 +7,7 @@ another's surrogate. That surrogate is then laid out as each mention was.
 
 import hashlib
 import hmac
+import string
 from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ from tillworth.llm.columns import (
 from tillworth.llm.entities import (
     ALL_GIVEN_NAMES,
     GENDERED_ENDING,
+    GENERIC_STREET_PART,
     GIVEN_NAMES,
     KINDS,
     kind_of,
@@ -53,7 +55,9 @@ ALPHABETS = {
     r"\p{IsHan}": "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
+BASE64 = f"{string.ascii_letters}{string.digits}+/"
 GROUPED_KINDS = [name for name, kind in KINDS.items() if kind.grouped]
+VERBATIM_KINDS = [name for name, kind in KINDS.items() if kind.verbatim]
 
 
 def _characters(text: Column) -> Column:
@@ -105,6 +109,27 @@ def _address(identity: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(identity, r"\."), replace), ".")
 
 
+def _street(identity: Column, scrambled: Column) -> Column:
+    """A street address with another name and number, but the same word for the street."""
+
+    def keep_generic(original: Column, fresh: Column) -> Column:
+        generic = F.regexp_extract(original, GENERIC_STREET_PART, 0)
+        return F.concat(F.left(fresh, F.length(fresh) - F.length(generic)), generic)
+
+    words = F.zip_with(F.split(identity, " "), F.split(scrambled, " "), keep_generic)
+    return F.regexp_replace(F.array_join(words, " "), r"(?<!\d)0", "1")
+
+
+def _key_material(identity: Column, seed: Column) -> Column:
+    """Base64 in the same lines. Even the case and class of its characters would give away part of a key."""
+
+    def replace(character: Column, place: Column) -> Column:
+        drawn = F.substring(F.lit(BASE64), F.pmod(F.xxhash64(seed, place), len(BASE64)) + 1, 1)
+        return F.when(F.lit(BASE64).contains(character), drawn).otherwise(character)
+
+    return F.array_join(F.transform(F.regexp_extract_all(identity, F.lit(r"(?s)\\?."), 0), replace), "")
+
+
 def _luhn_sum(number: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
@@ -139,7 +164,7 @@ def _draws(pending: DataFrame, key: bytes, number: int) -> DataFrame:
     draws = computed_once(
         dealt.select("kind", "identity", attempts.alias("attempt")),
         seed=F.sha2(F.concat(F.lit(key.hex()), inner), 256),
-        hexadecimal=kind.isin("secret", "ipv6") & identity.rlike(r"^[\p{XDigit}:-]+$"),
+        hexadecimal=kind.isin("secret", "ipv6", "mac") & identity.rlike(r"^[\p{XDigit}:-]+$"),
     )
     last = F.regexp_extract(identity, r"([\p{L}\p{N}])[^\p{L}\p{N}]*$", 1)
     padding = F.repeat(last, max(number + 1 - PASSES_IN_FORMAT, 0))
@@ -148,6 +173,8 @@ def _draws(pending: DataFrame, key: bytes, number: int) -> DataFrame:
         F.when(kind == "ipv4", F.concat(_address(identity, seed), _after(scrambled, F.length(identity))))
         .when(kind == "card", _card(identity, scrambled))
         .when(kind == "iban", _iban(identity, scrambled))
+        .when(kind == "street", _street(identity, scrambled))
+        .when(kind == "private_key", _key_material(F.concat(identity, padding), seed))
         .otherwise(scrambled)
     )
     like_other_name = F.col("candidate").rlike(f"(?iu){GENDERED_ENDING}|^(?:{'|'.join(ALL_GIVEN_NAMES)})$")
@@ -190,10 +217,10 @@ def _mentions(rows: DataFrame) -> DataFrame:
     ends = {name: own.kept_end for name, own in KINDS.items()} | {"surname": GENDERED_ENDING}
     start, end = (F.coalesce(F.regexp_substr(mention, _lookup(kept, kind)), F.lit("")) for kept in (starts, ends))
     mentions = computed_once(computed_once(mentions, kind=kind_of(mention)), start=start, end=end)
-    identity = F.when(kind.isin(GROUPED_KINDS), F.regexp_replace(core, "[^0-9A-Z]", "")).when(kind == "secret", core)
+    identity = F.when(kind.isin(GROUPED_KINDS), F.regexp_replace(core, "[^0-9A-Z]", ""))
     return (
         mentions.withColumn("core", _after(F.left(mention, F.length(mention) - F.length("end")), F.length("start")))
-        .withColumn("identity", identity.otherwise(F.lower(core)))
+        .withColumn("identity", identity.when(kind.isin(VERBATIM_KINDS), core).otherwise(F.lower(core)))
         .drop("mention")
     )
 
@@ -212,15 +239,16 @@ def _laid_out() -> Column:
 
     original = F.when(grouped, F.regexp_extract_all("core", F.lit("[^0-9A-Z]*[0-9A-Z]"), 0))
     original, fresh = original.otherwise(_characters(F.col("core"))), _characters(F.col("surrogate"))
-    return F.concat("start", let(original, lambda old: let(fresh, lambda new: lay_out(old, new))), "end")
+    core = let(original, lambda old: let(fresh, lambda new: lay_out(old, new)))
+    return F.concat("start", F.when(F.col("kind").isin(VERBATIM_KINDS), F.col("surrogate")).otherwise(core), "end")
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """Every row with surrogates in its `text`, the number `n_replaced` and the sorted `replaced_kinds`.
 
-    It finds e-mail and IP addresses, phone, card, account and social security numbers, credentials, and
-    names; once a text has named someone, their bare given name or surname counts too. Surrogates keep the
-    format, script and gender. Across the corpus, equal values get equal surrogates and distinct ones distinct.
+    It finds street, e-mail, IP and MAC addresses, phone, card, account and social security numbers, credentials,
+    private keys and names; once a text has named someone, their bare given name or surname counts too. Surrogates
+    keep the format, script and gender. Across the corpus, equal values get equal surrogates and distinct ones distinct.
     Whoever has `secret`, or the query plan with its hash, can test guesses at the originals.
 
     A null text stays null, repeated rows change alike, and input columns named like the results are replaced.
