@@ -25,19 +25,29 @@ def figures(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def unlike_texts(texts, rules):
+    unlike = []
+    for words in (set(split_words(text)) for text in sorted(texts)):
+        if all(len(words & other) / len(words | other) < rules.copy_similarity for other in unlike):
+            unlike.append(words)
+    return len(unlike)
+
+
 def brute_force(rows, rules):
-    texts = defaultdict(set)
+    texts, holders = defaultdict(set), defaultdict(set)
     for _, text, host in rows:
         texts[host].add(text)
-    spread = Counter(
+        for line in filter(None, map(normalised, (text or "").split("\n"))):
+            holders[host, line].add(text)
+    boilerplate = {
         (host, line)
-        for host in texts
-        for text in texts[host]
-        for line in set(map(normalised, (text or "").split("\n")))
-    )
+        for (host, line), own in holders.items()
+        if len(split_words(line)) > rules.chance_words or len(own) > rules.max_host_share * len(texts[host])
+        if len(own) > rules.max_documents and unlike_texts(own, rules) > rules.max_documents
+    }
     for doc_id, text, host in rows:
-        limit, lines = max(rules.max_documents, rules.max_host_share * len(texts[host])), (text or "").split("\n")
-        left = [line for line in lines if not split_words(line) or spread[host, normalised(line)] <= limit]
+        lines = (text or "").split("\n")
+        left = [line for line in lines if (host, normalised(line)) not in boilerplate]
         own, words_left = figures(text or ""), len(split_words("\n".join(left)))
         kept = not own[-1] and words_left >= max(rules.min_words, rules.min_share_left * own[0])
         yield doc_id, text and "\n".join(left), *own, kept, len(lines) - len(left), own[0] - words_left
@@ -75,3 +85,20 @@ def test_windows_of_an_odd_width_are_compared_whole(spark):
     rows = [(1, "a b c d e x a b c d e", "s"), (2, "a b c d e x a b y d e", "s"), (3, "ab c d e f a bc d e f", "s")]
     judged = apply_line_rules(documents(spark, rows, "source string"), rules=LineRules(window_words=5))
     assert_rows(judged.select("doc_id", "n_repeat_words"), [(1, 10), (2, 0), (3, 0)])
+
+
+def test_a_passage_goes_on_a_small_and_on_a_hot_host(spark):
+    # The notice and the two-word line are made up for the test.
+    planted, rows, expected = f"{prose('passage', 60)}\nAll rights reserved.\nof course", [], []
+    for host, size, removed in (("small", 500, 65), ("hot", 4000, 63)):
+        rows += [(n, prose(n, 22) + f"\n{planted}" * (n < 30), host) for n in range(size)]
+        expected += [(host, removed, False, 30), (host, 0, True, size - 30)]
+    judged = apply_line_rules(documents(spark, rows, "source string"))
+    assert_rows(judged.groupBy("source", "removed_words", "kept").count(), expected)
+
+
+def test_near_copies_keep_their_text_and_lose_the_footer_of_their_host(spark):
+    footer, body = prose("footer", 8), f"{prose('first', 150)}\n{prose('second', 150)}"
+    texts = [f"{body} {prose(n, 2)}" for n in range(40)] + [prose(n, 30) for n in range(3)]
+    rows = [(n, f"{text}\n{footer}", "a") for n, text in enumerate(texts)]
+    assert_rows(clean_documents(documents(spark, rows, "source string")).select("doc_id", "text"), enumerate(texts))

@@ -28,6 +28,8 @@ SYMBOL = r"[#*$%&|<>]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 # White space within a line, other than a single plain space.
 ODD_SPACING = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
+# Texts are compared by the least hashes of their words, which is exact up to this many distinct words in a pair.
+SKETCH_WORDS = 128
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,9 @@ class LineRules:
 
     A document fails by itself with fewer than `min_words` words, or with over `max_repeat_percent` of them in
     windows of `window_words` that it repeats. A line is removed if it is in more than `max_documents` of its
-    host's documents and in more than `max_host_share` of them. A document is depleted if that leaves it fewer
+    host's documents, however large the host. Near copies, whose sets of words have a Jaccard similarity of at
+    least `copy_similarity`, count as one. A line of at most `chance_words` words repeats by chance, so it must
+    also be in more than `max_host_share` of the host's documents. A document is depleted if that leaves it fewer
     than `min_words` words or less than `min_share_left` of those it had.
     """
 
@@ -46,6 +50,8 @@ class LineRules:
     max_documents: int = 3
     max_host_share: float = 0.01
     min_share_left: float = 0.3
+    chance_words: int = 2
+    copy_similarity: float = 0.8
 
 
 DEFAULT_RULES = LineRules()
@@ -84,11 +90,15 @@ def _repeated_words(words: Column, width: int) -> Column:
     return let(_window_hashes(words, width), count)
 
 
+def _words() -> Column:
+    return F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
+
+
 def _measure(rows: DataFrame, rules: LineRules) -> DataFrame:
     """Add the figures that each text gives by itself."""
     split = computed_once(
         rows,
-        words=F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), ""),
+        words=_words(),
         worded_lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_CHARACTER)),
     )
     figures = {
@@ -111,13 +121,45 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _boilerplate(lines: DataFrame, rules: LineRules) -> DataFrame:
-    """The `host` and `line` pairs above the limits. Both counts are spread by document before they are summed."""
+def _sketches(rows: DataFrame) -> DataFrame:
+    """The `sketch` of each text's set of words, by its `content` key."""
+    hashes = F.array_distinct(F.transform(_words(), lambda word: F.hash(word)))
+    return rows.select("row.content", F.slice(F.sort_array(hashes), 1, SKETCH_WORDS).alias("sketch"))
+
+
+def _similarity(left: str, right: str) -> Column:
+    either = F.slice(F.sort_array(F.array_union(left, right)), 1, SKETCH_WORDS)
+    return let(either, lambda least: F.size(F.array_intersect(least, F.array_intersect(left, right))) / F.size(least))
+
+
+def _repeated_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """The `host` and `line` pairs above the limits while near copies still count singly.
+
+    Both counts are spread by document before they are summed.
+    """
     documents = F.count_distinct("row.content")
     hosts = lines.where("number = 0").groupBy("host").agg(documents.alias("host_documents"))
-    counts = lines.where("words > 0").groupBy("host", "line").agg(documents.alias("documents"))
+    counts = lines.where("words > 0").groupBy("host", "line", "words").agg(documents.alias("documents"))
     frequent = attach_by_key(counts.where(F.col("documents") > rules.max_documents), hosts, ["host"])
-    return frequent.where(F.col("documents") > rules.max_host_share * F.col("host_documents")).select("host", "line")
+    widespread = F.col("documents") > rules.max_host_share * F.col("host_documents")
+    return frequent.where((F.col("words") > rules.chance_words) | widespread).select("host", "line")
+
+
+def _boilerplate(rows: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
+    """The repeated `host` and `line` pairs that more than `max_documents` unlike documents hold.
+
+    Each pass takes from every line one of its documents and the near copies of that one. The lines that still
+    have a document after `max_documents` passes are boilerplate.
+    """
+    keys = ["host", "line"]
+    holders = attach_by_key(lines, _repeated_lines(lines, rules), keys).select(*keys, "row.content").distinct()
+    sketches = attach_by_key(_sketches(rows), holders.select("content").distinct(), ["content"]).distinct()
+    holders = materialize(holders.join(sketches.hint("shuffle_hash"), "content"))
+    for _ in range(rules.max_documents):
+        firsts = holders.groupBy(keys).agg(F.min_by("sketch", "content").alias("first"))
+        compared = attach_by_key(holders, firsts, keys)
+        holders = materialize(compared.where(_similarity("sketch", "first") < rules.copy_similarity).drop("first"))
+    return holders.select(keys).distinct()
 
 
 def apply_line_rules(docs: DataFrame, host: str = "source", rules: LineRules = DEFAULT_RULES) -> DataFrame:
@@ -126,14 +168,14 @@ def apply_line_rules(docs: DataFrame, host: str = "source", rules: LineRules = D
     `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words` and `base_failed` describe the
     original text; `removed_lines` and `removed_words` what went. Input columns of these names are replaced.
 
-    Exact copies count as one document, so they do not make each other boilerplate, and they share a verdict.
+    Exact and near copies do not make each other boilerplate, and exact copies share a verdict.
     Rows without a host form one host. A null or empty text has no words, stays as it is and is not kept.
     A count that equals a limit passes, long texts are judged whole, and no rows give no rows.
     """
     rows = set_aside(docs, row=row_key(F.col(host)), host=F.col(host), text=whole_text(), null_text=F.isnull("text"))
     lines = materialize(_hashed_lines(rows))
     removals = (
-        attach_by_key(lines, _boilerplate(lines, rules), ["host", "line"])
+        attach_by_key(lines, _boilerplate(rows, lines, rules), ["host", "line"])
         .groupBy("row")
         .agg(F.collect_set(F.struct("number", "words")).alias("removed"))
         .select("row", F.col("removed.number").alias("removed"), total(F.col("removed.words")).alias("removed_words"))
