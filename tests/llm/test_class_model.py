@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from functools import cache
 from math import log10
 
 import numpy as np
@@ -11,12 +12,12 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, split_words
-from tillworth.llm.class_model import ClassModelSettings, fit_class_model, score_documents, witten_bell
-from tillworth.llm.exchange import joining_gains, log_likelihood
+from tillworth.llm.class_model import ClassModelSettings, ending_groups, fit_class_model, score_documents, witten_bell
+from tillworth.llm.exchange import joining_gains, log_likelihood, moving_gains
 
 END = " "
 PARTS_OF_SPEECH = [["the", "a", "this"], ["cat", "Dog", "bird", "Émeu"], ["sees", "hears", "likes"]]
-SETTINGS = ClassModelSettings(classes=8, frequent_words=10, ending_groups=5, pseudo_count=0.5, lexicon_words=6)
+SETTINGS = ClassModelSettings(classes=8, ending_groups=5, pseudo_count=0.5, lexicon_words=6)
 
 
 def sentences(seed):
@@ -36,8 +37,14 @@ def model(spark):
     return fit_class_model(documents(spark, TRAINING, clashing=["word", "count"]), SETTINGS)
 
 
+@cache
+def units_of(vocabulary):
+    return dict(vocabulary.select("word", "unit").collect())
+
+
 def classes_of(model, words):
-    return model.classes[model.units.of(pa.array(words, pa.string()))].tolist()
+    unseen = 1 + model.n_words + ending_groups(pa.array(words, pa.string()), model.settings.ending_groups)
+    return model.classes.value[list(map(units_of(model.vocabulary).get, words, unseen))].tolist()
 
 
 def test_exchange_finds_the_parts_of_speech(model):
@@ -96,3 +103,25 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
         joined[:, target] += before
         joined[target, target] += 3
         assert gain == pytest.approx(log_likelihood(joined) - log_likelihood(pairs))
+
+
+def test_thousands_of_rare_words_of_one_ending_are_classed_by_their_own_neighbours(spark):
+    # The numbered words are made up for the test.
+    rows = [(n, f"the n{n}ing will v{n}ing now") for n in range(3000)] * 5
+    model = fit_class_model(documents(spark, rows))
+    swapped = [(n, f"the v{n}ing will n{n}ing now") for n in range(3000)]
+    right, wrong = (score_documents(documents(spark, own), model).select("doc_id", "score") for own in (rows, swapped))
+    right = dict(right.collect())
+    assert all(right[doc_id] > score + 1 for doc_id, score in wrong.collect())
+
+
+def test_gains_of_many_units_are_those_of_each_alone():
+    chance = np.random.default_rng(3)
+    stream, old, bigrams = chance.zipf(1.3, 400) % 40, chance.integers(5, size=40), np.zeros((40, 40))
+    np.add.at(bigrams, (stream, np.roll(stream, -1)), 1)
+    member, loops = np.eye(5)[old], bigrams.diagonal()
+    after, before = ((side - np.diag(loops)) @ member for side in (bigrams, bigrams.T))
+    for unit, gains in enumerate(moving_gains(member.T @ bigrams @ member, np.hstack([after, before]), loops, old)):
+        others = member * (np.arange(40) != unit)[:, None]
+        alone = joining_gains(others.T @ bigrams @ others, after[unit], before[unit], loops[unit])
+        assert np.allclose(gains - gains[0], alone - alone[0])

@@ -4,11 +4,12 @@ P(word | history) = P(class | classes of the history) * P(word | class). Transit
 Witten-Bell interpolation, and emissions by adding a pseudo-count to each word of a class and to one unknown.
 
 Tokens are the words between ASCII white space with A-Z in lower case, and then one end token. Exchange
-clustering moves units: each frequent word is a unit, and the others move in groups that end in the same
-letters. So every word, seen or not, has a learned class. Every word also keeps its own count over the whole
-corpus. That vocabulary stays a table; only a bounded lexicon of its commonest words is sent to the tasks.
+clustering moves every training word by its own neighbours. Only an unseen word is classed by its ending: it
+gets the class that most training words of that ending have. Every word keeps its own count over the whole
+corpus. That vocabulary stays a table; tasks are sent a bounded lexicon of its commonest words, and the classes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 from typing import NamedTuple
@@ -16,26 +17,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.arrays import Words, bytes_of, chunks, lists_of, offsets_of, words_of
-from tillworth.llm.columns import doc_id, whole_text
+from tillworth.llm.arrays import Words, bytes_of, chunks, cut_bytes, lists_of, offsets_of, words_of
+from tillworth.llm.columns import doc_id, join_rows, whole_text
 from tillworth.llm.exchange import exchange_classes
 from tillworth.runtime import materialize
 
 ENDING_BYTES = 3
-# No table of n-grams that a task or the model holds may have more cells than this.
+# No table by class that a task or the model holds may have more cells than this.
 MAX_CELLS = 2**24
 
 
 @dataclass(frozen=True)
 class ClassModelSettings:
-    """The shape of the model. `lexicon_words` only decides which counts are sent and which are joined."""
+    """The shape of the model. `lexicon_words` only decides which words are sent and which are joined."""
 
     order: int = 3
     classes: int = 64
-    frequent_words: int = 1_500
     ending_groups: int = 1_500
     max_sweeps: int = 8
     pseudo_count: float = 1.0
@@ -44,74 +45,128 @@ class ClassModelSettings:
     def __post_init__(self) -> None:
         if self.order < 2 or self.classes < 2 or self.ending_groups < 1 or self.pseudo_count <= 0:
             raise ValueError(f"impossible settings: {self}")
-        if max(self.classes**self.order, (1 + self.frequent_words + self.ending_groups) ** 2) > MAX_CELLS:
-            raise ValueError(f"the n-gram tables would have more than {MAX_CELLS} cells")
+        if max(self.classes**self.order, self.classes * self.ending_groups) > MAX_CELLS:
+            raise ValueError(f"the tables by class would have more than {MAX_CELLS} cells")
 
 
 DEFAULT_SETTINGS = ClassModelSettings()
 
 
-class Units(NamedTuple):
-    """Numbers what the clustering moves: 0 is the text boundary, then come frequent words, then ending groups."""
-
-    frequent: pa.Array
-    ending_groups: int
-
-    @property
-    def size(self) -> int:
-        """The number of units."""
-        return 1 + len(self.frequent) + self.ending_groups
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        data, offsets = bytes_of(words)
-        endings = np.zeros(len(words), np.int64)
-        for back in range(1, ENDING_BYTES + 1):
-            endings = endings << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
-        groups = (endings * 0x9E3779B1 >> 16) % self.ending_groups
-        ranks = pc.index_in(words, value_set=self.frequent).fill_null(-1).to_numpy()
-        return 1 + np.where(ranks >= 0, ranks, len(self.frequent) + groups)
-
-
 class ClassModel(NamedTuple):
-    """A fitted model. `vocabulary` has every training `word` and its `count`; `lexicon` its commonest rows."""
+    """A fitted model. `vocabulary` has every training `word`, its `count` and `unit`; `lexicon` its commonest rows.
+
+    `classes` is indexed by unit: 0 is the text boundary, then come the `n_words` training words by falling count,
+    and then the ending groups that stand for unseen words.
+    """
 
     settings: ClassModelSettings
     vocabulary: DataFrame
     lexicon: pa.Table
-    units: Units
-    classes: np.ndarray
+    n_words: int
+    classes: Broadcast
     log_transitions: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
 
 
+class Tokens(NamedTuple):
+    """The unit of each word of several texts, and how many words each text has."""
+
+    units: np.ndarray
+    lengths: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        """The text of each word."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+
+def ending_groups(words: pa.Array, n_groups: int) -> np.ndarray:
+    """The group of each word, by a hash of its last bytes."""
+    data, offsets = bytes_of(words)
+    endings = np.zeros(len(words), np.int64)
+    for back in range(1, ENDING_BYTES + 1):
+        endings = endings << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
+    return (endings * 0x9E3779B1 >> 16) % n_groups
+
+
 def _words(chunk: pa.RecordBatch) -> Words:
     return words_of(pc.ascii_lower(chunk["text"]))
 
 
-def _ngram_cells(words: Words, symbols: np.ndarray, n_symbols: int, order: int) -> np.ndarray:
-    """For every token, ends included, its n-gram of symbols as one number. Symbol 0 stands around each text."""
-    places = np.arange(len(words.codes)) + (order - 1) * (words.rows + 1)
-    ends = offsets_of(words.counts + order - 1)[1:]
+def _encode(docs: DataFrame, vocabulary: DataFrame, lexicon: pa.Table, n_words: int, n_groups: int) -> DataFrame:
+    """Each row's `text` as packed units, for `_tokens` to read.
+
+    A word outside the lexicon stands there as its ending group. If it is a training word, a join adds its
+    place, unit and count to `rare`.
+    """
+    common = lexicon["word"]
+
+    def encode_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = _words(chunk)
+        ranks = pc.index_in(words.distinct, value_set=common).fill_null(-1).to_numpy()
+        units = 1 + np.where(ranks >= 0, ranks, n_words + ending_groups(words.distinct, n_groups))
+        rare, offsets = np.flatnonzero((ranks < 0)[words.codes]), offsets_of(words.counts)
+        rare_offsets = offsets_of(np.bincount(words.rows[rare], minlength=len(chunk)))
+        return pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "text": cut_bytes(units.astype(np.int32)[words.codes], 4 * offsets).cast(pa.binary()),
+                "at": lists_of((rare - offsets[words.rows[rare]]).astype(np.int32), rare_offsets),
+                "word": lists_of(words.distinct.take(words.codes[rare]), rare_offsets),
+            }
+        )
+
+    texts, schema = docs.select(doc_id(), whole_text()), "doc_id long, text binary, at array<int>, word array<string>"
+    partial = texts.mapInArrow(lambda batches: map(encode_chunk, chunks(batches)), schema)
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    rest = (
+        partial.select("row", F.inline(F.arrays_zip("at", "word")))
+        .join(vocabulary.where(F.col("unit") > len(lexicon)).hint("shuffle_hash"), "word")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("at", "unit", "count")).alias("rare"))
+    )
+    return join_rows(partial.select("row", "doc_id", "text"), rest, "left").drop("row")
+
+
+def _fill_rare(values: np.ndarray, chunk: pa.RecordBatch, lengths: np.ndarray, field: str) -> np.ndarray:
+    """`values`, one for each word of the chunk, with those of the joined words set to a field of `rare`."""
+    rare, sizes = chunk["rare"].flatten(), chunk["rare"].value_lengths().fill_null(0).to_numpy()
+    values[np.repeat(offsets_of(lengths)[:-1], sizes) + rare.field("at").to_numpy()] = rare.field(field).to_numpy()
+    return values
+
+
+def _tokens(chunk: pa.RecordBatch) -> Tokens:
+    data, offsets = bytes_of(chunk["text"])
+    lengths = np.diff(offsets) // 4
+    return Tokens(_fill_rare(data.view(np.int32).astype(np.int64), chunk, lengths, "unit"), lengths)
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.insert(tokens.units, offsets_of(tokens.lengths), 0) for tokens in map(_tokens, chunks(batches)))
+
+
+def _ngram_cells(tokens: Tokens, classes: np.ndarray, n_classes: int, order: int) -> np.ndarray:
+    """For every token, ends included, its n-gram of classes as one number. Class 0 stands around each text."""
+    places = np.arange(len(tokens.units)) + (order - 1) * (tokens.rows + 1)
+    ends = offsets_of(tokens.lengths + order - 1)[1:]
     stream, is_token = np.zeros(ends[-1] + 1, np.int64), np.zeros(ends[-1] + 1, bool)
-    stream[places] = symbols[words.codes]
+    stream[places] = classes[tokens.units]
     is_token[places] = is_token[ends] = True
-    return sum(np.roll(stream, back) * n_symbols**back for back in range(order))[is_token]
+    return sum(np.roll(stream, back) * n_classes**back for back in range(order))[is_token]
 
 
-def _count_ngrams(texts: DataFrame, units: Units, symbol_of_unit: np.ndarray, n_symbols: int, order: int) -> DataFrame:
-    """The `counts` of each n-gram `cell`. A task adds up all of its texts before it returns any."""
+def _count_ngrams(encoded: DataFrame, classes: Broadcast, n_classes: int, order: int) -> np.ndarray:
+    """The count of each n-gram of classes. A task adds up all of its texts before it returns any."""
 
     def count_partition(batches):
-        counts = np.zeros(n_symbols**order, np.int64)
-        for words in map(_words, chunks(batches)):
-            np.add.at(counts, _ngram_cells(words, symbol_of_unit[units.of(words.distinct)], n_symbols, order), 1)
+        counts = np.zeros(n_classes**order, np.int64)
+        for tokens in map(_tokens, chunks(batches)):
+            np.add.at(counts, _ngram_cells(tokens, classes.value, n_classes, order), 1)
         cells = np.flatnonzero(counts)
         yield from pa.table({"cell": cells.astype(np.int32), "counts": counts[cells]}).to_batches(2**18)
 
-    partial = texts.mapInArrow(count_partition, "cell int, counts long")
-    return partial.groupBy("cell").agg(F.sum("counts").alias("counts"))
+    return _dense(encoded.mapInArrow(count_partition, "cell int, counts long"), (n_classes,) * order)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -123,27 +178,34 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` rows by falling count. The counts of counts give a cut-off, so only those rows move."""
-    by_count = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
-    levels = by_count.orderBy(F.desc("count")).limit(limit).toArrow()
-    fitting = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= limit]
-    rows = vocabulary.where(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
-    return rows.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+def _numbered(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The words with their `unit`, which runs from 1 by falling count, and the numbers of words and of their uses."""
+    ranked = materialize(counts).orderBy(F.desc("count"), "word")
+    ranked = materialize(ranked.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    parts = sorted(ranked.groupBy("part").agg(F.min("id"), F.count("*"), F.sum("count")).collect())
+    shifts, n_words, n_tokens = [0] * (parts[-1].part + 1 if parts else 1), 0, 0
+    for part, first, words, tokens in parts:
+        shifts[part], n_words, n_tokens = n_words + 1 - first, n_words + words, n_tokens + tokens
+    unit = (F.col("id") + F.lit(shifts)[F.col("part")]).cast("int")
+    return ranked.select("word", "count", unit.alias("unit")), n_words, n_tokens
 
 
-def _words_per_class(vocabulary: DataFrame, units: Units, classes: np.ndarray) -> DataFrame:
+def _words_by_ending(vocabulary: DataFrame, classes: np.ndarray, settings: ClassModelSettings) -> np.ndarray:
+    """The number of training words of each ending group and class."""
+
     def classify_partition(batches):
+        counts = np.zeros((settings.ending_groups, settings.classes), np.int64)
         for batch in batches:
-            cells, counts = np.unique(classes[units.of(batch["word"])], return_counts=True)
-            yield pa.record_batch({"cell": cells, "counts": counts})
+            np.add.at(counts, (ending_groups(batch["word"], len(counts)), classes[batch["unit"].to_numpy()]), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "counts": counts.flat[cells]})
 
-    partial = vocabulary.select("word").mapInArrow(classify_partition, "cell long, counts long")
-    return partial.groupBy("cell").agg(F.sum("counts").alias("counts"))
+    partial = vocabulary.select("word", "unit").mapInArrow(classify_partition, "cell long, counts long")
+    return _dense(partial, (settings.ending_groups, settings.classes))
 
 
-def _dense(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    found, counts = cells.toArrow(), np.zeros(shape, np.int64)
+def _dense(partial: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    found, counts = partial.groupBy("cell").agg(F.sum("counts").alias("counts")).toArrow(), np.zeros(shape, np.int64)
     counts.flat[found["cell"].to_numpy()] = found["counts"].to_numpy()
     return counts
 
@@ -157,89 +219,68 @@ def witten_bell(counts: np.ndarray) -> np.ndarray:
 
 def fit_class_model(docs: DataFrame, settings: ClassModelSettings = DEFAULT_SETTINGS) -> ClassModel:
     """Learn from every row, repeats included. A null or empty text is one end token; no rows give a uniform model."""
-    texts = docs.select(whole_text())
-    vocabulary = materialize(_count_words(texts))
-    lexicon = _commonest(vocabulary, settings.lexicon_words)
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(settings.frequent_words).toArrow()
-    units = Units(frequent["word"].combine_chunks(), settings.ending_groups)
-
-    bigrams = _count_ngrams(texts, units, np.arange(units.size), units.size, order=2)
-    bigrams = bigrams.selectExpr(f"int(cell DIV {units.size}) AS left", f"cell % {units.size} AS right", "counts")
-    classes = exchange_classes(bigrams, units.size, settings.classes, settings.max_sweeps)
-
-    shape = (settings.classes,) * settings.order
-    ngrams = _dense(_count_ngrams(texts, units, classes, settings.classes, settings.order), shape)
+    vocabulary, n_words, n_tokens = _numbered(_count_words(docs.select(whole_text())))
+    lexicon = vocabulary.where(F.col("unit") <= settings.lexicon_words).toArrow().sort_by("unit").combine_chunks()
+    texts = docs.select(F.lit(None).alias("doc_id"), "text")
+    encoded = materialize(_encode(texts, vocabulary, lexicon, n_words, settings.ending_groups))
+
+    learned = exchange_classes(encoded, _streams, 1 + n_words, n_tokens, settings.classes, settings.max_sweeps)
+    by_ending = _words_by_ending(vocabulary, learned, settings)
+    class_words = by_ending.sum(axis=0)
+    # Ties, and endings that no training word has, go to the class with the most words.
+    unseen = 1 + (by_ending + class_words / (n_words + 1))[:, 1:].argmax(axis=1)
+    classes = docs.sparkSession.sparkContext.broadcast(np.concatenate([learned, unseen.astype(learned.dtype)]))
+
+    ngrams = _count_ngrams(encoded, classes, settings.classes, settings.order)
     class_tokens = ngrams.reshape(-1, settings.classes).sum(axis=0)
-    class_words = _dense(_words_per_class(vocabulary, units, classes), shape[:1])
     class_words[0] = class_tokens[0] > 0
     log_transitions = np.log10(witten_bell(ngrams))
-    return ClassModel(settings, vocabulary, lexicon, units, classes, log_transitions, class_tokens, class_words)
+    return ClassModel(settings, vocabulary, lexicon, n_words, classes, log_transitions, class_tokens, class_words)
 
 
-def _score_with_lexicon(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Each row's sums over all that the task knows, and the `rare` words whose counts are still to be added."""
-    settings, lexicon, units, classes = model.settings, model.lexicon, model.units, model.classes
-    ends = int(model.class_tokens[0])
+def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """For every row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score`, `score` and `perplexity`.
+
+    `score` is the model's log10 probability of the text, and `base_score` that of an add-one unigram model
+    of the same training tokens. `n_known` counts the tokens seen in training. A null or empty text is scored
+    as its end token, and a long one whole. Repeated rows are scored alike, other columns are ignored, and no
+    rows give no rows.
+    """
+    settings, classes, ends = model.settings, model.classes, int(model.class_tokens[0])
+    train_tokens, distinct = int(model.class_tokens.sum()), int(model.class_words.sum())
     emission_totals = model.class_tokens + settings.pseudo_count * (model.class_words + 1)
     emission_totals[0] = 1
     class_scores = (model.log_transitions - np.log10(emission_totals)).ravel()
+    common_counts = np.pad(model.lexicon["count"].to_numpy(), 1)
 
     def score_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = _words(chunk)
-        cells = _ngram_cells(words, classes[units.of(words.distinct)], settings.classes, settings.order)
-        entries = pc.index_in(words.distinct, value_set=lexicon["word"])
-        counts = lexicon["count"].take(entries).fill_null(0).to_numpy()
-        rare = np.flatnonzero((counts == 0)[words.codes])
-        n_rare = np.bincount(words.rows[rare], minlength=len(chunk))
+        tokens = _tokens(chunk)
+        rows, n_tokens = tokens.rows, tokens.lengths + 1
+        counts = _fill_rare(common_counts.take(tokens.units, mode="clip"), chunk, tokens.lengths, "count")
+        cells = _ngram_cells(tokens, classes.value, settings.classes, settings.order)
 
         def log_counts(added: float) -> np.ndarray:
-            return np.bincount(words.rows, np.where(counts > 0, np.log10(counts + added), 0)[words.codes], len(chunk))
+            return np.bincount(rows, np.log10(counts + added), len(chunk))
 
-        by_class = np.add.reduceat(class_scores[cells], offsets_of(words.counts + 1)[:-1])
+        by_class = np.add.reduceat(class_scores[cells], offsets_of(n_tokens)[:-1])
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "n_tokens": words.counts + 1,
-                "n_known": words.counts - n_rare + (ends > 0),
-                "base_score": log_counts(1) + log10(ends + 1),
+                "n_tokens": n_tokens,
+                "n_known": np.bincount(rows[counts > 0], minlength=len(chunk)) + (ends > 0),
+                "base_score": log_counts(1) + log10(ends + 1) - n_tokens * log10(train_tokens + distinct + 1),
                 "score": log_counts(settings.pseudo_count) + by_class,
-                "rare": lists_of(words.distinct.take(words.codes[rare]), offsets_of(n_rare)),
             }
         )
 
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<string>"
-    return docs.select(doc_id(), whole_text()).mapInArrow(lambda batches: map(score_chunk, chunks(batches)), schema)
-
-
-def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """For every row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score`, `score` and `perplexity`.
-
-    `score` is the model's log10 probability of the text, and `base_score` that of an add-one unigram model
-    of the same training tokens. `n_known` counts the tokens seen in training. A null or empty text is scored
-    as its end token, and a long one whole. Repeated rows are scored alike, other columns are ignored, and no
-    rows give no rows.
-    """
-    partial = materialize(_score_with_lexicon(docs, model).withColumn("row", F.monotonically_increasing_id()))
-    count = F.coalesce("count", F.lit(0))
-    rest = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("rare_known"),
-            F.sum(F.log10(count + 1)).alias("rare_base_score"),
-            F.sum(F.log10(count + model.settings.pseudo_count)).alias("rare_score"),
-        )
-    )
-    tokens, distinct = int(model.class_tokens.sum()), int(model.class_words.sum())
-    base_score = F.expr("base_score + nvl(rare_base_score, 0)") - F.col("n_tokens") * log10(tokens + distinct + 1)
-    score = F.expr("score + nvl(rare_score, 0)")
-    return partial.join(rest, "row", "left").select(
+    encoded = _encode(docs, model.vocabulary, model.lexicon, model.n_words, settings.ending_groups)
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return encoded.mapInArrow(lambda batches: map(score_chunk, chunks(batches)), schema).select(
         "doc_id",
         "n_tokens",
-        F.expr("n_known + nvl(rare_known, 0)").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        "n_known",
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

@@ -1,11 +1,15 @@
 """Exchange clustering (Kneser and Ney, 1993), distributed in the manner of Uszkoreit and Brants (2008).
 
-It looks for the classes under which a class bigram model gives the corpus the highest likelihood. Units
-are dealt into blocks. A task moves each unit of its block to the class that gains most, while it takes the
-units of other blocks to stand still. Unit 0, the text boundary, keeps class 0 to itself.
+It looks for the classes under which a class bigram model gives the corpus the highest likelihood. Units,
+the numbered words, are dealt into blocks, and the sparse bigram counts are a table with a row per block. A task
+moves each unit of its block to the class that gains most, while it takes the units of other blocks to stand
+still. It is sent only the classes, one byte per unit for up to 256 of them. Unit 0, the text boundary, keeps
+class 0 to itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,47 +17,87 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.arrays import offsets_of
+from tillworth.llm.arrays import offsets_of, ranges_of
 from tillworth.runtime import materialize
 
-BLOCKS = 16
+MIN_BLOCKS = 16
+TOKENS_PER_BLOCK = 2**20
+# Rare units choose side by side before the class counts are updated: at most so many, with this share of the tokens.
+STEP_UNITS = 2048
+STEP_SHARE = 1e-3
 # A sweep that gains less log-likelihood per token than this is the last.
 MIN_GAIN = 1e-3
 
+Streams = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+
 
 class Contexts(NamedTuple):
-    """A block's bigram counts, sorted by side: 2 * unit for what follows a unit, 2 * unit + 1 for what precedes."""
+    """Bigram counts by sorted key. A key's upper half is a unit; then come a bit for the side and the neighbour."""
 
-    sides: np.ndarray
-    neighbours: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
 
+    def fields(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each entry's unit, whether its neighbour precedes it, and that neighbour."""
+        return self.keys >> 32, self.keys >> 31 & 1, self.keys & 2**31 - 1
+
+
+BLOCK_SCHEMA = "block long, keys binary, counts binary"
+
 
-CONTEXT_TYPES = Contexts(np.int32, np.int32, np.int64)
+def _pack(block: int, contexts: Contexts) -> pa.RecordBatch:
+    return pa.record_batch({"block": [block], "keys": [contexts.keys.tobytes()], "counts": [contexts.counts.tobytes()]})
 
 
-def _blocks(bigrams: DataFrame) -> DataFrame:
-    """One row of packed contexts per block. It has at most two entries for each pair of units."""
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Contexts]]:
+    for batch in batches:
+        for block, *packed in zip(*batch.columns, strict=True):
+            yield block.as_py(), Contexts(*(np.frombuffer(values.as_py(), np.int64) for values in packed))
 
-    def pack(entries: pa.Table) -> pa.Table:
-        order = np.argsort(entries["sides"].to_numpy())
-        packed = {name: entries[name].to_numpy()[order].astype(kind) for name, kind in CONTEXT_TYPES._asdict().items()}
-        return pa.table({name: [values.tobytes()] for name, values in packed.items()})
 
-    entries = bigrams.selectExpr("stack(2, 2 * left, right, 2 * right + 1, left) AS (sides, neighbours)", "counts")
-    dealt = entries.withColumn("block", F.shiftright("sides", 1) % BLOCKS).repartition(BLOCKS, "block")
-    return materialize(dealt.groupBy("block").applyInArrow(pack, "sides binary, neighbours binary, counts binary"))
+def _merged(parts: list[Contexts]) -> Contexts:
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return Contexts(keys[order[firsts]], np.add.reduceat(counts[order], firsts))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Contexts]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        yield Contexts(*(np.frombuffer(row[name], kind) for name, kind in CONTEXT_TYPES._asdict().items()))
+def _blocks(texts: DataFrame, streams: Streams, n_blocks: int) -> DataFrame:
+    """One row per block with the counts of every neighbour on both sides of each of its units."""
+
+    def deal(batches):
+        for stream in streams(batches):
+            left, right = stream[:-1], stream[1:]
+            keys = np.concatenate([(left << 32 | right)[left > 0], (right << 32 | 2**31 | left)[right > 0]])
+            keys, counts = np.unique(keys, return_counts=True)
+            blocks = ((keys >> 32) % n_blocks).astype(np.min_scalar_type(n_blocks))
+            order = np.argsort(blocks, kind="stable")
+            for block, (first, end) in enumerate(pairwise(offsets_of(np.bincount(blocks)))):
+                if first < end:
+                    yield _pack(block, Contexts(keys[order[first:end]], counts[order[first:end]]))
+
+    def merge(batches):
+        for block, arriving in groupby(_unpack(batches), itemgetter(0)):
+            parts, waiting = [], 0
+            for _, part in arriving:
+                parts.append(part)
+                waiting += len(part.keys)
+                if waiting > max(TOKENS_PER_BLOCK, len(parts[0].keys)):
+                    parts, waiting = [_merged(parts)], 0
+            yield _pack(block, _merged(parts))
+
+    dealt = texts.mapInArrow(deal, BLOCK_SCHEMA).repartition(n_blocks, "block").sortWithinPartitions("block")
+    return materialize(dealt.mapInArrow(merge, BLOCK_SCHEMA))
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def log_likelihood(pairs: np.ndarray) -> float:
     """The part of the corpus's log-likelihood that depends on the classes, from their bigram counts."""
     return _x_log_x(pairs).sum() - _x_log_x(pairs.sum(axis=0)).sum() - _x_log_x(pairs.sum(axis=1)).sum()
@@ -65,76 +109,131 @@ def joining_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loop
     `after` and `before` count its other neighbours by class, and `loops` how often it follows itself.
     """
 
-    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _x_log_x(counts + added) - _x_log_x(counts)
-
     def margin(totals: np.ndarray, anyway: np.ndarray, if_joined: float) -> np.ndarray:
-        return growth(totals, anyway).sum() + growth(totals + anyway, if_joined)
+        return _growth(totals, anyway).sum() + _growth(totals + anyway, if_joined)
 
     own = pairs.diagonal()
-    cells = growth(pairs, after).sum(axis=1) + growth(pairs.T, before).sum(axis=1)
-    diagonal = growth(own, after + before + loops) - growth(own, after) - growth(own, before)
+    cells = _growth(pairs, after).sum(axis=1) + _growth(pairs.T, before).sum(axis=1)
+    diagonal = _growth(own, after + before + loops) - _growth(own, after) - _growth(own, before)
     as_first = margin(pairs.sum(axis=1), before, after.sum() + loops)
     as_second = margin(pairs.sum(axis=0), after, before.sum() + loops)
     return cells + diagonal - as_first - as_second
 
 
-def _exchange_block(contexts: Contexts, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The classes after each unit of a block has in turn gone where it gains most."""
-    classes, pairs = classes.copy(), pairs.copy()
-    offsets = offsets_of(np.bincount(contexts.sides, minlength=2 * len(classes)))
-    for unit in np.flatnonzero(np.diff(offsets[2::2])) + 1:
-        following, preceding = (slice(offsets[side], offsets[side + 1]) for side in (2 * unit, 2 * unit + 1))
-        after, before = (
-            np.bincount(classes[contexts.neighbours[side]], contexts.counts[side], len(pairs))
-            for side in (following, preceding)
-        )
-        loops, old = contexts.counts[following][contexts.neighbours[following] == unit].sum(), classes[unit]
-        after[old] -= loops
-        before[old] -= loops
-        pairs[old] -= after
-        pairs[:, old] -= before
-        pairs[old, old] -= loops
-        new = classes[unit] = 1 + joining_gains(pairs, after, before, loops)[1:].argmax()
-        pairs[new] += after
-        pairs[:, new] += before
-        pairs[new, new] += loops
-    return classes
+def moving_gains(pairs: np.ndarray, sides: np.ndarray, loops: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """`joining_gains` of many units, up to a constant for each, as if it alone had left its `old` class.
+
+    A row of `sides` is a unit's `after` followed by its `before`. Logarithms are taken only where those are not 0.
+    """
+    n_classes, rows = len(pairs), np.arange(len(old))
+    after, before, cells = sides[:, :n_classes], sides[:, n_classes:], np.vstack([pairs.T, pairs])
+    tokens, totals = after.sum(axis=1) + loops, pairs.sum(axis=1)
+    levels, level = np.unique(tokens, return_inverse=True)
+    gains = (sides == 1).astype(float) @ _growth(cells, 1) - 2 * _growth(totals, levels[:, None])[level]
+
+    unit, cell = np.nonzero(sides > 1)
+    kinds, kind = np.unique(sides[unit, cell].astype(np.int64) * len(cells) + cell, return_inverse=True)
+    grown = _growth(cells[kinds % len(cells)], (kinds // len(cells))[:, None])
+    firsts = np.flatnonzero(np.diff(unit, prepend=-1))
+    gains[unit[firsts]] += np.add.reduceat(grown[kind], firsts)
+
+    # The cells where the row and column of the new class cross each other and those of the old class.
+    unit, new = np.nonzero((after > 0) | (before > 0) | (loops > 0)[:, None])
+    home, out, into, own = old[unit], after[unit, new], before[unit, new], pairs[new, new]
+    leaving_out, leaving_into = _growth(pairs[home, new], -out), _growth(pairs[new, home], -into)
+    crossing = _growth(pairs[home, new] + before[unit, home], -out) - leaving_out
+    crossing += _growth(pairs[new, home] + after[unit, home], -into) - leaving_into
+    gains[unit, new] += crossing + _growth(own + out, into + loops[unit]) - _growth(own, into)
+
+    leaving = np.bincount(unit, np.where(new != home, leaving_out + leaving_into, 0), len(old))
+    inner = after[rows, old] + before[rows, old] + loops
+    gains[rows, old] = 2 * _growth(totals[old], -tokens) - leaving - _growth(pairs[old, old], -inner)
+    return gains
+
+
+def _exchange_block(contexts: Contexts, classes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The units of a block, and their classes after each has gone where it gains most.
+
+    A move must gain more than the log(classes) that it takes to name the new class. Otherwise rare words would
+    fit their chance neighbours, and the model would predict new text worse.
+    """
+    classes, pairs, n_classes = classes.copy(), pairs.copy(), len(pairs)
+    owners, *entries = *contexts.fields(), contexts.counts
+    offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
+    units, tokens = owners[offsets[:-1]], np.add.reduceat(contexts.counts, offsets[:-1]) / 2
+    room = np.ceil(STEP_UNITS * tokens / (STEP_SHARE * pairs.sum())).astype(np.int64)
+    for first, end in ranges_of(room, STEP_UNITS):
+        precedes, neighbours, counts = (values[offsets[first] : offsets[end]] for values in entries)
+        own, rows = units[first:end], np.repeat(np.arange(end - first), np.diff(offsets[first : end + 1]))
+        old, others, is_loop = classes[own], classes[neighbours], neighbours == own[rows]
+        sides = np.bincount((2 * rows + precedes) * n_classes + others, counts * ~is_loop, 2 * len(own) * n_classes)
+        gains = moving_gains(pairs, sides.reshape(len(own), -1), np.bincount(rows, counts * is_loop) / 2, old)
+        gains[np.arange(len(own)), old] += np.log(n_classes)
+        new = classes[own] = 1 + gains[:, 1:].argmax(axis=1)
+
+        # A bigram of two moved units is listed under both, and must be moved once.
+        now = classes[neighbours]
+        moved = np.flatnonzero((new != old)[rows] & ((precedes == 0) | (now == others)))
+        for sign, mine, theirs in ((-1, old, others), (1, new, now)):
+            pairs += sign * _pair_counts(mine[rows[moved]], theirs[moved], precedes[moved], counts[moved], n_classes)
+    return units, classes[units]
+
+
+def _pair_counts(own: np.ndarray, other: np.ndarray, precedes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    following, preceding = np.bincount((precedes * size + own) * size + other, counts, 2 * size**2).reshape(2, size, -1)
+    return following + preceding.T
 
 
 def _class_pairs(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches):
-        for contexts in _unpack(batches):
-            sides, neighbours, counts = (values[contexts.sides % 2 == 0] for values in contexts)
-            cells = classes[sides // 2] * n_classes + classes[neighbours]
-            yield pa.record_batch({"pairs": [np.bincount(cells, counts, n_classes**2).astype(float).tobytes()]})
-
+        pairs = np.zeros((n_classes, n_classes))
+        for _, contexts in _unpack(batches):
+            units, precedes, neighbours = contexts.fields()
+            once = contexts.counts * ((precedes == 0) | (neighbours == 0))
+            pairs += _pair_counts(sent.value[units], sent.value[neighbours], precedes, once, n_classes)
+        yield pa.record_batch({"pairs": [pairs.tobytes()]})
+
+    sent = blocks.sparkSession.sparkContext.broadcast(classes)
     parts = [np.frombuffer(row.pairs) for row in blocks.mapInArrow(count, "pairs binary").collect()]
+    sent.destroy()
     return sum(parts, np.zeros(n_classes**2)).reshape(n_classes, n_classes)
 
 
-def _proposal(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def _proposal(blocks: DataFrame, n_blocks: int, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     def exchange(batches):
-        for contexts in _unpack(batches):
-            yield pa.record_batch({"changes": [(_exchange_block(contexts, classes, pairs) - classes).tobytes()]})
+        for block, contexts in _unpack(batches):
+            units, chosen = _exchange_block(contexts, sent.value, pairs)
+            own = sent.value[block::n_blocks].copy()
+            own[units // n_blocks] = chosen
+            yield pa.record_batch({"block": [block], "classes": [own.tobytes()]})
 
-    changes = blocks.mapInArrow(exchange, "changes binary").collect()
-    return sum((np.frombuffer(row.changes, classes.dtype) for row in changes), classes)
+    sent, proposed = blocks.sparkSession.sparkContext.broadcast(classes), classes.copy()
+    for row in blocks.mapInArrow(exchange, "block long, classes binary").collect():
+        proposed[row.block :: n_blocks] = np.frombuffer(row.classes, classes.dtype)
+    sent.destroy()
+    return proposed
 
 
-def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, max_sweeps: int) -> np.ndarray:
-    """The class of each unit, from the `counts` of all pairs of a `left` and a `right` unit.
+def exchange_classes(
+    texts: DataFrame, streams: Streams, n_units: int, n_tokens: int, n_classes: int, max_sweeps: int
+) -> np.ndarray:
+    """The class of each unit. `streams` turns batches of `texts` into arrays of units with 0 around each text.
 
     Moves in different blocks can undo each other's gain. A sweep that does not raise the likelihood is
-    therefore cut down to half as many blocks, and one block alone never lowers it.
+    therefore cut down to half as many blocks, and is dropped if one block alone does not raise it either.
     """
-    blocks, units = _blocks(bigrams), np.arange(n_units)
-    classes = np.where(units == 0, 0, 1 + (units - 1) % (n_classes - 1))
+    n_blocks = max(MIN_BLOCKS, n_tokens // TOKENS_PER_BLOCK)
+    blocks, last = _blocks(texts, streams, n_blocks), n_classes - 1
+    # The commonest units start with a class each, and all others together (Martin, Liermann and Ney, 1998).
+    classes = np.full(n_units, last, np.min_scalar_type(last))
+    classes[:last] = np.arange(min(last, n_units))
     pairs = _class_pairs(blocks, classes, n_classes)
     for sweep in range(max_sweeps):
-        proposed, moving, gain = _proposal(blocks, classes, pairs), BLOCKS, 0.0
+        proposed, moving, gain = _proposal(blocks, n_blocks, classes, pairs), n_blocks, 0.0
         while moving and gain <= 0 and (proposed != classes).any():
-            tried = np.where((units + sweep) % BLOCKS < moving, proposed, classes)
+            tried = classes.copy()
+            for block in (np.arange(moving) - sweep * moving) % n_blocks:
+                tried[block::n_blocks] = proposed[block::n_blocks]
             tried_pairs = _class_pairs(blocks, tried, n_classes)
             gain, moving = log_likelihood(tried_pairs) - log_likelihood(pairs), moving // 2
         if gain > 0:
