@@ -6,9 +6,11 @@ import re
 import pytest
 import xxhash
 
+from corpus_pipeline import decontaminate
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_native, documents, odd_rows, prose
 from tillworth.llm.decontamination import LeakSearch, drop_leaks, find_leaks, sift, within_radius
+from tillworth.llm.queries import benchmark_leaks
 from tillworth.operators import joins
 from tillworth.sources.tables import small_frame
 
@@ -97,3 +99,22 @@ def test_only_leaking_rows_go_and_empty_tables_are_fine(spark):
     assert_rows(drop_leaks(docs, benchmark(spark)), docs.where("text IS NULL OR text = 'clean'"))
     assert_rows(drop_leaks(docs, benchmark(spark, [])), docs)
     assert drop_leaks(docs.limit(0), benchmark(spark)).isEmpty()
+
+
+def test_the_query_and_the_stage_find_quotations_with_one_changed_word(spark, output):
+    # The items and their corrupted quotations are made up for the test.
+    items, quotations = [(size, prose(size, size)) for size in (8, 15, 24, 38, 59)], []
+    for item_id, item in items:
+        words = item.split()
+        quotations += [(words[: len(words) // 2], []), (words[::-1], []), ([], [])]
+        for at in range(len(words)):
+            for put in (["changed"], ["added", words[at]], []):
+                quotations.append(([*words[:at], *put, *words[at + 1 :]], [item_id]))
+    rows = [(n, " ".join([prose((n, 0), 9), *words, prose((n, 1), n % 2)])) for n, (words, _) in enumerate(quotations)]
+    documents(spark, rows).write.parquet(f"{output}/documents.parquet")
+    benchmark(spark, items).write.parquet(f"{output}/benchmark.parquet")
+
+    found = dict(benchmark_leaks(spark, output).select("doc_id", "item_ids").collect())
+    assert found == {n: item_ids for n, (_, item_ids) in enumerate(quotations)}
+    kept = decontaminate(spark, documents(spark, rows), output)
+    assert_rows(kept.select("doc_id", "text"), [row for row in rows if not found[row[0]]])

@@ -2,7 +2,7 @@
 
 Windows of each item size slide over a document one word at a time. A window's SimHash is looked up in a
 multi-index of the items' fingerprints, which returns every item of that size within the Hamming radius.
-The exact weighted Jaccard similarity of the two shingle sets then decides.
+The exact weighted overlap of the two shingle sets then decides.
 
 Nearly all windows hold too few benchmark shingles to reach the threshold with any item. A first pass
 rules those out, which loses no match and spares their fingerprints. It sifts the corpus's shingles where they
@@ -11,7 +11,8 @@ are read, so few of them are shuffled even when the benchmark is too large to br
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
+from math import acos, comb, pi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,17 @@ MATCHES = "array<struct<item_id: bigint, similarity: double, start_word: int>>"
 # The sieve is at most this many rows of two longs, whatever the benchmark. A shingle marks a few bits in one row.
 SIEVE_SLOTS = 2**20
 SIEVE_BITS = 4
+RADIUS_RECALL = 0.999
+
+
+def radius_for(similarity: float) -> int:
+    """The radius that holds `RADIUS_RECALL` of the pairs of equally heavy shingle sets of this Jaccard similarity.
+
+    Each bit of two fingerprints differs with a chance of the angle between the sets over pi (Charikar, 2002).
+    """
+    flip, bits = acos(2 * similarity / (1 + similarity)) / pi, FINGERPRINT_BITS
+    within = accumulate(comb(bits, count) * flip**count * (1 - flip) ** (bits - count) for count in range(bits + 1))
+    return next(radius for radius, chance in enumerate(within) if chance >= RADIUS_RECALL)
 
 
 @dataclass(frozen=True)
@@ -35,15 +47,21 @@ class LeakSearch:
     Words are runs of letters and digits in lower case. A shingle of `shingle_words` weighs as much as it is
     long, so strings of short function words count least. A window matches if its fingerprint is within `radius`
     bits of the item's and its similarity is at least `threshold`. `blocks` changes only the cost of the search.
+
+    One changed word takes a short item far below any useful threshold. So a window also matches if it lacks no
+    more of the item's weight than `changed_words` replaced, added or dropped words can cost, and the item's radius
+    widens to suit. This does not hold for an item that could lose over half of its shingles that way.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 14
     blocks: int = 5
+    changed_words: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and self.shingle_words > 0 and self.radius >= 0 and 2 <= self.blocks <= 64):
+        counts = self.shingle_words - 1, self.radius, self.changed_words
+        if not (0 < self.threshold <= 1 and min(counts) >= 0 and 2 <= self.blocks <= 64):
             raise ValueError(f"impossible settings: {self}")
 
     @property
@@ -52,7 +70,8 @@ class LeakSearch:
         return list(pairwise(FINGERPRINT_BITS * block // self.blocks for block in range(self.blocks + 1)))
 
 
-DEFAULT_SEARCH = LeakSearch()
+# Shingles of three words let items of eight words or more be found with a changed word.
+DEFAULT_SEARCH = LeakSearch(shingle_words=3, changed_words=1)
 
 
 def _words(text: Column) -> Column:
@@ -85,15 +104,15 @@ def simhash(shingles: Column) -> Column:
     return let(features, lambda bound: let(total(bound["weight"]), lambda weight: fingerprint(bound, weight)))
 
 
-def _block_keys(fingerprint: Column, search: LeakSearch, flips: int) -> Column:
+def _block_keys(fingerprint: Column, search: LeakSearch, flips: Column, max_flips: int) -> Column:
     """Each `block` number with every `key` that differs from that block of the fingerprint in at most `flips` bits."""
 
     def keys(block: int, first: int, end: int) -> Column:
         value = F.shiftrightunsigned(fingerprint, first).bitwiseAND((1 << end - first) - 1)
         bits = [1 << bit for bit in range(end - first)]
-        masks = ", ".join(f"{sum(chosen)}L" for count in range(flips + 1) for chosen in combinations(bits, count))
+        masks = ",".join(str(sum(chosen)) for count in range(max_flips + 1) for chosen in combinations(bits, count))
         return F.transform(
-            F.expr(f"array({masks})"),
+            F.filter(F.split(F.lit(masks), ",").cast("array<long>"), lambda mask: F.bit_count(mask) <= flips),
             lambda mask: F.struct(F.lit(block).alias("block"), value.bitwiseXOR(mask).alias("key")),
         )
 
@@ -105,25 +124,39 @@ def within_radius(probes: DataFrame, indexed: DataFrame, search: LeakSearch) ->
 
     Two fingerprints within the radius differ by at most radius // blocks bits in one of their blocks. So an
     index that holds each block under all keys that near misses none, and the lookup is an equi-join.
+    A `radius` column of `indexed` takes the place of the search's.
     """
-    near_keys = _block_keys(F.col("neighbour"), search, search.radius // search.blocks)
-    index = indexed.select("size", F.col("fingerprint").alias("neighbour")).distinct().select("*", F.inline(near_keys))
-    own_keys = _block_keys(F.col("fingerprint"), search, flips=0)
+    radius = F.col("radius") if "radius" in indexed.columns else F.lit(search.radius)
+    index = indexed.select("size", F.col("fingerprint").alias("neighbour"), radius.alias("radius"))
+    flips = F.floor(F.col("radius") / search.blocks)
+    near_keys = _block_keys(F.col("neighbour"), search, flips, index.agg(F.max(flips)).first()[0] or 0)
+    index = index.distinct().select("*", F.inline(near_keys))
+    own_keys = _block_keys(F.col("fingerprint"), search, F.lit(0), max_flips=0)
     lookups = probes.select("size", "fingerprint").distinct().select("*", F.inline(own_keys))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("neighbour")))
-    found = attach_by_key(lookups, index, ["size", "block", "key"]).where(distance <= search.radius)
+    found = attach_by_key(lookups, index, ["size", "block", "key"]).where(distance <= F.col("radius"))
     return found.select("size", "fingerprint", "neighbour").distinct()
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each item's shingles, their weight, its fingerprint and its `size`, the number of places for a shingle."""
+def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's shingles, their weight, its fingerprint and its `size`, the number of places for a shingle.
+
+    `intact` is the weight that the changed words leave at worst, or null if the item tolerates none. `radius`
+    covers how far they move the fingerprint.
+    """
+    width, spoilt = search.shingle_words, search.shingle_words * search.changed_words
     items = computed_once(benchmark.select(F.col("item_id").cast("long"), "text"), words=_words(whole_text()))
     items = computed_once(items.where(F.size("words") >= width), shingles=_shingles(F.col("words"), width))
-    return items.select(
+    weights = F.sort_array(F.transform("shingles", lambda shingle: F.length(shingle)), asc=False)
+    lost = F.when(F.size("shingles") >= 2 * spoilt, total(F.slice(weights, 1, spoilt))).otherwise(0)
+    radii = F.lit([max(search.radius, radius_for(percent / 100)) for percent in range(101)])
+    return computed_once(items, weight=total(weights), lost=lost).select(
         "item_id",
         "shingles",
         (F.size("words") - width + 1).alias("size"),
-        _weight(F.col("shingles")).alias("weight"),
+        "weight",
+        F.expr("weight - nullif(lost, 0)").alias("intact"),
+        radii[F.expr("int(100 * (weight - lost) DIV (weight + lost))")].alias("radius"),
         simhash(F.col("shingles")).alias("fingerprint"),
     )
 
@@ -142,15 +175,16 @@ def sift(rows: DataFrame, wanted: DataFrame, slots: int = SIEVE_SLOTS) -> DataFr
 
 
 def _feasible_windows(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Per row, the `start` and `size` of the `windows` in which the threshold can be reached at all.
+    """Per row, the `start` and `size` of the `windows` in which a match is possible at all.
 
-    A window's similarity to an item is at most the share of the item's weight that it holds. Each shingle is
-    credited with the greatest share that it has in any item of the size, so the sum is an upper bound.
+    To match an item, a window needs the threshold's part of its weight or else the `intact` weight. Each shingle
+    is credited with its greatest share of what any item of the size needs, so the sum is an upper bound.
     """
+    needed = F.least(search.threshold * F.col("weight"), "intact").alias("needed")
     shares = materialize(
-        items.select("size", "weight", F.explode("shingles").alias("shingle"))
+        items.select("size", needed, F.explode("shingles").alias("shingle"))
         .groupBy(F.xxhash64(F.split("shingle", " ")).alias("hash"), "size")
-        .agg(F.max(F.length("shingle") / F.col("weight")).alias("share"))
+        .agg(F.max(F.length("shingle") / F.col("needed")).alias("share"))
     )
     worded = computed_once(rows, words=_words(F.col("text")))
     worded = computed_once(worded, places=F.greatest(F.size("words") - search.shingle_words + 1, F.lit(0)))
@@ -160,7 +194,7 @@ def _feasible_windows(rows: DataFrame, items: DataFrame, search: LeakSearch) ->
     hits = attach_by_key(materialize(sift(hashed, shares)), shares, ["hash"])
 
     def reaches_threshold(bound: Column) -> Column:
-        return F.round(bound, 9) >= search.threshold
+        return F.round(bound, 9) >= 1
 
     # Stock phrases hit in most texts. A text's total rules those out before each hit is dealt to all its windows.
     texts = hits.groupBy("row", "places", "size").agg(F.collect_set(F.struct("at", "share")).alias("hits"))
@@ -188,18 +222,18 @@ def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
 def _matches(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The sorted `matches` of each `row` that has any."""
     width = search.shingle_words
-    items = materialize(_items(benchmark, width))
+    items = materialize(_items(benchmark, search))
     suspects = join_rows(rows, materialize(_feasible_windows(rows, items, search)))
     windows = materialize(_fingerprinted(suspects, width))
 
-    indexed = items.selectExpr("item_id", "size", "fingerprint AS neighbour", "shingles AS item_shingles")
+    indexed = items.selectExpr("item_id", "size", "intact", "fingerprint AS neighbour", "shingles AS item_shingles")
     near = salted_join(windows, materialize(within_radius(windows, items, search)), ["size", "fingerprint"])
     candidates = attach_by_key(near, indexed, ["size", "neighbour"])
     shared, either = (_weight(combine("shingles", "item_shingles")) for combine in (F.array_intersect, F.array_union))
     shingled = computed_once(candidates, shingles=_shingles(F.col("words"), width))
-    verified = computed_once(shingled, similarity=shared / either)
+    verified = computed_once(shingled, shared=shared, similarity=shared / either)
     best = (
-        verified.where(F.col("similarity") >= search.threshold)
+        verified.where((F.col("similarity") >= search.threshold) | (F.col("shared") >= F.col("intact")))
         .groupBy("row", "item_id")
         .agg(F.max("similarity").alias("similarity"), F.expr("min_by(start, (-similarity, start)) AS start_word"))
     )
