@@ -65,14 +65,15 @@ def test_matches_are_those_of_all_windows(spark, search):
     assert_native(found)
 
 
-def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(spark):
-    chance, search = random.Random(4), LeakSearch()
+@pytest.mark.parametrize(("search", "bits"), [(LeakSearch(radius=14), 14), (LeakSearch(), 19)])
+def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(spark, search, bits):
+    chance = random.Random(4)
     indexed = [chance.getrandbits(64) for _ in range(5)]
     flips = [sum(1 << bit for bit in chance.sample(range(64), chance.randint(11, 16))) for _ in range(600)]
     probes = {chance.choice(indexed) ^ flipped for flipped in flips}
     signed = ([(1, own - 2**63) for own in side] for side in (probes, indexed))
     frames = (small_frame(spark, rows, "size int, fingerprint long") for rows in signed)
-    near = [(1, one - 2**63, other - 2**63) for one in probes for other in indexed if (one ^ other).bit_count() <= 14]
+    near = [(1, one - 2**63, other - 2**63) for one in probes for other in indexed if (one ^ other).bit_count() <= bits]
     assert_rows(within_radius(*frames, search), near)
 
 
@@ -118,3 +119,13 @@ def test_the_query_and_the_stage_find_quotations_with_one_changed_word(spark, ou
     assert found == {n: item_ids for n, (_, item_ids) in enumerate(quotations)}
     kept = decontaminate(spark, documents(spark, rows), output)
     assert_rows(kept.select("doc_id", "text"), [row for row in rows if not found[row[0]]])
+
+
+def test_windows_just_above_the_threshold_are_found_as_without_a_radius(spark):
+    # The corrupted quotations are made up for the test.
+    words = ITEMS[1][1].split()
+    rows = [(n, " ".join([*words[: n % 60], f"new{n}", *words[n % 60 + 1 :]])) for n in range(300)]
+    expected = {doc_id for doc_id, text in rows if any(brute_force(text, LeakSearch(radius=64)))}
+    assert {doc_id for doc_id, text in rows if any(brute_force(text, LeakSearch(radius=14)))} < expected
+    found = find_leaks(documents(spark, rows), benchmark(spark), LeakSearch()).where("contaminated")
+    assert {row.doc_id for row in found.collect()} == expected

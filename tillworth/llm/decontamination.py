@@ -47,6 +47,7 @@ class LeakSearch:
     Words are runs of letters and digits in lower case. A shingle of `shingle_words` weighs as much as it is
     long, so strings of short function words count least. A window matches if its fingerprint is within `radius`
     bits of the item's and its similarity is at least `threshold`. `blocks` changes only the cost of the search.
+    Unless it is given, the radius follows from the threshold.
 
     One changed word takes a short item far below any useful threshold. So a window also matches if it lacks no
     more of the item's weight than `changed_words` replaced, added or dropped words can cost, and the item's radius
@@ -55,14 +56,16 @@ class LeakSearch:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 14
+    radius: int | None = None
     blocks: int = 5
     changed_words: int = 0
 
     def __post_init__(self) -> None:
-        counts = self.shingle_words - 1, self.radius, self.changed_words
+        counts = self.shingle_words - 1, self.radius or 0, self.changed_words
         if not (0 < self.threshold <= 1 and min(counts) >= 0 and 2 <= self.blocks <= 64):
             raise ValueError(f"impossible settings: {self}")
+        if self.radius is None:
+            object.__setattr__(self, "radius", radius_for(self.threshold))
 
     @property
     def block_ranges(self) -> list[tuple[int, int]]:
