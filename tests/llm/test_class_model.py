@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from functools import cache
+from itertools import pairwise
 from math import log10
 
 import numpy as np
@@ -11,9 +13,11 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, odd_rows, split_words
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, split_words
+from tillworth.llm import exchange
 from tillworth.llm.class_model import ClassModelSettings, ending_groups, fit_class_model, score_documents, witten_bell
 from tillworth.llm.exchange import joining_gains, log_likelihood, moving_gains
+from tillworth.runtime import materialize
 
 END = " "
 PARTS_OF_SPEECH = [["the", "a", "this"], ["cat", "Dog", "bird", "Émeu"], ["sees", "hears", "likes"]]
@@ -125,3 +129,34 @@ def test_gains_of_many_units_are_those_of_each_alone():
         others = member * (np.arange(40) != unit)[:, None]
         alone = joining_gains(others.T @ bigrams @ others, after[unit], before[unit], loops[unit])
         assert np.allclose(gains - gains[0], alone - alone[0])
+
+
+def test_bigram_counts_reach_tasks_in_a_few_bytes_each(spark, monkeypatch):
+    def measure(blocks):
+        stored = materialize(blocks)
+        sent.append(stored.toArrow().nbytes)
+        return stored
+
+    sent, texts = [], [prose(seed, 500, SYLLABLES[:5]) for seed in range(60)]
+    monkeypatch.setattr(exchange, "materialize", measure)
+    fit_class_model(documents(spark, enumerate(texts)), replace(SETTINGS, max_sweeps=1))
+    assert 0 < sum(sent) < 8 * len({bigram for text in texts for bigram in pairwise(tokens(text))})
+
+
+def test_packing_keeps_the_largest_units_and_counts():
+    largest = 2**31 - 1
+    keys = np.array([1 << 32 | largest, 1 << 32 | 2**31, largest << 32 | 7, largest << 32 | 2**31 | largest])
+    counts = np.array([1, 300, 2**40, 70_000])
+    row = exchange._pack(3, exchange.Bigrams(keys, counts))
+    ((block, contexts),) = exchange._unpack([pa.RecordBatch.from_pylist([row])])
+    assert block == 3
+    assert [values.tolist() for values in contexts.bigrams()] == [keys.tolist(), counts.tolist()]
+
+
+def test_words_seen_once_choose_as_if_each_were_judged_alone():
+    chance, member = np.random.default_rng(4), np.eye(6)
+    pairs = chance.choice([2.0, 50.0, 5000.0], (6, 6))
+    neighbours, old = chance.integers(6, size=(500, 2)), chance.integers(1, 6, 500)
+    alone = exchange._best_classes(pairs, member[neighbours].reshape(500, -1), np.zeros(500), old)
+    assert (alone != old).any()
+    assert exchange._best_for_single_uses(pairs, neighbours, old).tolist() == alone.tolist()

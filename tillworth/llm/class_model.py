@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillworth.llm.arrays import Words, bytes_of, chunks, cut_bytes, lists_of, offsets_of, words_of
 from tillworth.llm.columns import doc_id, join_rows, whole_text
 from tillworth.llm.exchange import exchange_classes
-from tillworth.runtime import materialize
+from tillworth.runtime import materialize, staging_folder, staging_scope
 
 ENDING_BYTES = 3
 # No table by class that a task or the model holds may have more cells than this.
@@ -222,16 +222,19 @@ def fit_class_model(docs: DataFrame, settings: ClassModelSettings = DEFAULT_SETT
     vocabulary, n_words, n_tokens = _numbered(_count_words(docs.select(whole_text())))
     lexicon = vocabulary.where(F.col("unit") <= settings.lexicon_words).toArrow().sort_by("unit").combine_chunks()
     texts = docs.select(F.lit(None).alias("doc_id"), "text")
-    encoded = materialize(_encode(texts, vocabulary, lexicon, n_words, settings.ending_groups))
+    with staging_scope():
+        folder = staging_folder(docs.sparkSession)
+        with staging_scope():
+            encoded = materialize(_encode(texts, vocabulary, lexicon, n_words, settings.ending_groups), folder)
+
+        learned = exchange_classes(encoded, _streams, 1 + n_words, n_tokens, settings.classes, settings.max_sweeps)
+        by_ending = _words_by_ending(vocabulary, learned, settings)
+        class_words = by_ending.sum(axis=0)
+        # Ties, and endings that no training word has, go to the class with the most words.
+        unseen = 1 + (by_ending + class_words / (n_words + 1))[:, 1:].argmax(axis=1)
+        classes = docs.sparkSession.sparkContext.broadcast(np.concatenate([learned, unseen.astype(learned.dtype)]))
+        ngrams = _count_ngrams(encoded, classes, settings.classes, settings.order)
 
-    learned = exchange_classes(encoded, _streams, 1 + n_words, n_tokens, settings.classes, settings.max_sweeps)
-    by_ending = _words_by_ending(vocabulary, learned, settings)
-    class_words = by_ending.sum(axis=0)
-    # Ties, and endings that no training word has, go to the class with the most words.
-    unseen = 1 + (by_ending + class_words / (n_words + 1))[:, 1:].argmax(axis=1)
-    classes = docs.sparkSession.sparkContext.broadcast(np.concatenate([learned, unseen.astype(learned.dtype)]))
-
-    ngrams = _count_ngrams(encoded, classes, settings.classes, settings.order)
     class_tokens = ngrams.reshape(-1, settings.classes).sum(axis=0)
     class_words[0] = class_tokens[0] > 0
     log_transitions = np.log10(witten_bell(ngrams))

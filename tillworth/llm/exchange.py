@@ -1,10 +1,10 @@
 """Exchange clustering (Kneser and Ney, 1993), distributed in the manner of Uszkoreit and Brants (2008).
 
 It looks for the classes under which a class bigram model gives the corpus the highest likelihood. Units,
-the numbered words, are dealt into blocks, and the sparse bigram counts are a table with a row per block. A task
-moves each unit of its block to the class that gains most, while it takes the units of other blocks to stand
-still. It is sent only the classes, one byte per unit for up to 256 of them. Unit 0, the text boundary, keeps
-class 0 to itself.
+the numbered words, are dealt into blocks, and the sparse bigram counts are a table with a compressed row per block.
+A task moves each unit of its block to the class that gains most, while it takes the units of other blocks to
+stand still. It is sent only the classes, one byte per unit for up to 256 of them. Unit 0, the text boundary,
+keeps class 0 to itself.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.llm.arrays import offsets_of, ranges_of
-from tillworth.runtime import materialize
+from tillworth.runtime import materialize, staging_scope
 
 MIN_BLOCKS = 16
 TOKENS_PER_BLOCK = 2**20
@@ -31,35 +31,76 @@ MIN_GAIN = 1e-3
 Streams = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
-class Contexts(NamedTuple):
-    """Bigram counts by sorted key. A key's upper half is a unit; then come a bit for the side and the neighbour."""
+class Bigrams(NamedTuple):
+    """Counts by sorted key. A key's upper half is a unit; then come a bit for the side and the neighbour."""
 
     keys: np.ndarray
     counts: np.ndarray
 
-    def fields(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each entry's unit, whether its neighbour precedes it, and that neighbour."""
-        return self.keys >> 32, self.keys >> 31 & 1, self.keys & 2**31 - 1
+
+class Contexts(NamedTuple):
+    """`Bigrams` in narrow arrays. Each of the `sides` has so many `neighbours` and `counts` as `sizes` says.
+
+    A side is twice its unit, plus 1 if the neighbours precede the unit.
+    """
+
+    sides: np.ndarray
+    sizes: np.ndarray
+    neighbours: np.ndarray
+    counts: np.ndarray
+
+    def bigrams(self) -> Bigrams:
+        """The same counts with a key each."""
+        return Bigrams(np.repeat(self.sides << 31, self.sizes) | self.neighbours, self.counts)
+
+
+BLOCK_SCHEMA = "block long, sides binary, sizes binary, neighbours binary, counts binary"
 
 
-BLOCK_SCHEMA = "block long, keys binary, counts binary"
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 up in the narrowest type, with bytes of like significance together so that they shrink."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max()), copy=False)
+    planes = narrow.view(np.uint8).reshape(len(narrow), -1).T
+    return np.array(planes.shape, np.uint32).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _pack(block: int, contexts: Contexts) -> pa.RecordBatch:
-    return pa.record_batch({"block": [block], "keys": [contexts.keys.tobytes()], "counts": [contexts.counts.tobytes()]})
+def _decompressed(packed: pa.Buffer) -> np.ndarray:
+    width, length = np.frombuffer(packed[:8], np.uint32).tolist()
+    planes = np.frombuffer(pa.decompress(packed[8:], width * length, "zstd", asbytes=True), np.uint8)
+    return np.stack(list(planes.reshape(width, length)), axis=1).ravel().view(f"u{width}")
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def _pack(block: int, bigrams: Bigrams) -> dict[str, int | bytes]:
+    """A row of `Contexts`. Sides and neighbours mostly ascend, so their differences are stored, modulo 2**32."""
+    sides, neighbours = (bigrams.keys >> 31).astype(np.uint32), bigrams.keys.astype(np.uint32) & 2**31 - 1
+    firsts, zero = _run_starts(sides), np.uint32(0)
+    return {
+        "block": block,
+        "sides": _compressed(np.diff(sides[firsts], prepend=zero)),
+        "sizes": _compressed(np.diff(firsts, append=len(sides))),
+        "neighbours": _compressed(np.diff(neighbours, prepend=zero)),
+        "counts": _compressed(bigrams.counts),
+    }
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Contexts]]:
     for batch in batches:
         for block, *packed in zip(*batch.columns, strict=True):
-            yield block.as_py(), Contexts(*(np.frombuffer(values.as_py(), np.int64) for values in packed))
+            sides, sizes, neighbours, counts = (_decompressed(values.as_buffer()) for values in packed)
+            sides, neighbours = np.cumsum(sides, dtype=np.int64), np.cumsum(neighbours, dtype=np.uint32)
+            yield block.as_py(), Contexts(sides, sizes.astype(np.int64), neighbours, counts)
 
 
-def _merged(parts: list[Contexts]) -> Contexts:
+def _merged(parts: list[Bigrams]) -> Bigrams:
     keys, counts = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return Contexts(keys[order[firsts]], np.add.reduceat(counts[order], firsts))
+    keys, counts = keys[order], counts[order]
+    firsts = _run_starts(keys)
+    return Bigrams(keys[firsts], np.add.reduceat(counts, firsts, dtype=np.uint64))
 
 
 def _blocks(texts: DataFrame, streams: Streams, n_blocks: int) -> DataFrame:
@@ -70,28 +111,33 @@ def _blocks(texts: DataFrame, streams: Streams, n_blocks: int) -> DataFrame:
             left, right = stream[:-1], stream[1:]
             keys = np.concatenate([(left << 32 | right)[left > 0], (right << 32 | 2**31 | left)[right > 0]])
             keys, counts = np.unique(keys, return_counts=True)
-            blocks = ((keys >> 32) % n_blocks).astype(np.min_scalar_type(n_blocks))
+            blocks = ((keys >> 32).astype(np.uint32) % n_blocks).astype(np.min_scalar_type(n_blocks))
             order = np.argsort(blocks, kind="stable")
-            for block, (first, end) in enumerate(pairwise(offsets_of(np.bincount(blocks)))):
-                if first < end:
-                    yield _pack(block, Contexts(keys[order[first:end]], counts[order[first:end]]))
+            rows = [
+                _pack(block, Bigrams(keys[order[first:end]], counts[order[first:end]]))
+                for block, (first, end) in enumerate(pairwise(offsets_of(np.bincount(blocks))))
+                if first < end
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
 
     def merge(batches):
         for block, arriving in groupby(_unpack(batches), itemgetter(0)):
             parts, waiting = [], 0
             for _, part in arriving:
-                parts.append(part)
-                waiting += len(part.keys)
+                parts.append(part.bigrams())
+                waiting += len(part.counts)
                 if waiting > max(TOKENS_PER_BLOCK, len(parts[0].keys)):
                     parts, waiting = [_merged(parts)], 0
-            yield _pack(block, _merged(parts))
+            yield pa.RecordBatch.from_pylist([_pack(block, _merged(parts))])
 
     dealt = texts.mapInArrow(deal, BLOCK_SCHEMA).repartition(n_blocks, "block").sortWithinPartitions("block")
     return materialize(dealt.mapInArrow(merge, BLOCK_SCHEMA))
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    values = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(values, out=values), out=values)
 
 
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
@@ -129,17 +175,19 @@ def moving_gains(pairs: np.ndarray, sides: np.ndarray, loops: np.ndarray, old: n
     after, before, cells = sides[:, :n_classes], sides[:, n_classes:], np.vstack([pairs.T, pairs])
     tokens, totals = after.sum(axis=1) + loops, pairs.sum(axis=1)
     levels, level = np.unique(tokens, return_inverse=True)
-    gains = (sides == 1).astype(float) @ _growth(cells, 1) - 2 * _growth(totals, levels[:, None])[level]
+    gains = (sides == 1).astype(float) @ _growth(cells, 1)
+    gains -= (2 * _growth(totals, levels[:, None])).take(level, axis=0)
 
-    unit, cell = np.nonzero(sides > 1)
+    unit, cell = np.divmod(np.flatnonzero(sides > 1), len(cells))
     kinds, kind = np.unique(sides[unit, cell].astype(np.int64) * len(cells) + cell, return_inverse=True)
-    grown = _growth(cells[kinds % len(cells)], (kinds // len(cells))[:, None])
+    added, cell = np.divmod(kinds, len(cells))
+    grown = _x_log_x(cells[cell] + added[:, None]) - _x_log_x(cells)[cell]
     firsts = np.flatnonzero(np.diff(unit, prepend=-1))
-    gains[unit[firsts]] += np.add.reduceat(grown[kind], firsts)
+    gains[unit[firsts]] += np.add.reduceat(grown.take(kind, axis=0), firsts)
 
     # The cells where the row and column of the new class cross each other and those of the old class.
-    unit, new = np.nonzero((after > 0) | (before > 0) | (loops > 0)[:, None])
-    home, out, into, own = old[unit], after[unit, new], before[unit, new], pairs[new, new]
+    unit, new = np.divmod(np.flatnonzero((after > 0) | (before > 0) | (loops > 0)[:, None]), n_classes)
+    home, out, into, own = old[unit], after[unit, new], before[unit, new], pairs.diagonal()[new]
     leaving_out, leaving_into = _growth(pairs[home, new], -out), _growth(pairs[new, home], -into)
     crossing = _growth(pairs[home, new] + before[unit, home], -out) - leaving_out
     crossing += _growth(pairs[new, home] + after[unit, home], -into) - leaving_into
@@ -151,31 +199,56 @@ def moving_gains(pairs: np.ndarray, sides: np.ndarray, loops: np.ndarray, old: n
     return gains
 
 
-def _exchange_block(contexts: Contexts, classes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The units of a block, and their classes after each has gone where it gains most.
+def _best_classes(pairs: np.ndarray, sides: np.ndarray, loops: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """The class in which each unit of `moving_gains` gains most.
 
     A move must gain more than the log(classes) that it takes to name the new class. Otherwise rare words would
     fit their chance neighbours, and the model would predict new text worse.
     """
+    gains = moving_gains(pairs, sides, loops, old)
+    gains[np.arange(len(old)), old] += np.log(len(pairs))
+    gains[:, 0] = -np.inf
+    return gains.argmax(axis=1)
+
+
+def _best_for_single_uses(pairs: np.ndarray, neighbours: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """`_best_classes` of units seen once, from the classes after and before each. Like cases are judged once."""
+    shape = (len(pairs),) * 3
+    cases, case = np.unique(np.ravel_multi_index((old, *neighbours.T), shape), return_inverse=True)
+    old, after, before = np.unravel_index(cases, shape)
+    sides, rows = np.zeros((len(cases), 2 * len(pairs))), np.arange(len(cases))
+    sides[rows, after] = sides[rows, len(pairs) + before] = 1
+    return _best_classes(pairs, sides, np.zeros(len(cases)), old)[case]
+
+
+def _exchange_block(contexts: Contexts, classes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The units of a block, and their classes after each has gone where it gains most."""
     classes, pairs, n_classes = classes.copy(), pairs.copy(), len(pairs)
-    owners, *entries = *contexts.fields(), contexts.counts
-    offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
-    units, tokens = owners[offsets[:-1]], np.add.reduceat(contexts.counts, offsets[:-1]) / 2
+    starts = _run_starts(contexts.sides >> 1)
+    units, side_offsets = contexts.sides[starts] >> 1, np.append(starts, len(contexts.sides))
+    offsets = offsets_of(contexts.sizes)[side_offsets]
+    tokens = np.add.reduceat(contexts.counts, offsets[:-1], dtype=np.uint64) / 2
     room = np.ceil(STEP_UNITS * tokens / (STEP_SHARE * pairs.sum())).astype(np.int64)
     for first, end in ranges_of(room, STEP_UNITS):
-        precedes, neighbours, counts = (values[offsets[first] : offsets[end]] for values in entries)
-        own, rows = units[first:end], np.repeat(np.arange(end - first), np.diff(offsets[first : end + 1]))
-        old, others, is_loop = classes[own], classes[neighbours], neighbours == own[rows]
-        sides = np.bincount((2 * rows + precedes) * n_classes + others, counts * ~is_loop, 2 * len(own) * n_classes)
-        gains = moving_gains(pairs, sides.reshape(len(own), -1), np.bincount(rows, counts * is_loop) / 2, old)
-        gains[np.arange(len(own)), old] += np.log(n_classes)
-        new = classes[own] = 1 + gains[:, 1:].argmax(axis=1)
+        entries, own_sides = slice(offsets[first], offsets[end]), slice(side_offsets[first], side_offsets[end])
+        neighbours, counts = contexts.neighbours[entries], contexts.counts[entries]
+        own, sizes = units[first:end], np.diff(offsets[first : end + 1])
+        precedes = np.repeat((contexts.sides[own_sides] & 1).astype(np.int32), contexts.sizes[own_sides])
+        rows = np.repeat(np.arange(len(own), dtype=np.int32), sizes)
+        old, others = classes[own], classes.take(neighbours)
+        if (tokens[first:end] == 1).all():
+            new = _best_for_single_uses(pairs, others.reshape(-1, 2), old)
+        else:
+            cells, is_loop = (2 * rows + precedes) * n_classes + others, neighbours == np.repeat(own, sizes)
+            sides = np.bincount(cells, counts * ~is_loop, 2 * len(own) * n_classes).reshape(len(own), -1)
+            new = _best_classes(pairs, sides, np.bincount(rows[is_loop], counts[is_loop], len(own)) / 2, old)
+        classes[own] = new
 
         # A bigram of two moved units is listed under both, and must be moved once.
-        now = classes[neighbours]
-        moved = np.flatnonzero((new != old)[rows] & ((precedes == 0) | (now == others)))
-        for sign, mine, theirs in ((-1, old, others), (1, new, now)):
-            pairs += sign * _pair_counts(mine[rows[moved]], theirs[moved], precedes[moved], counts[moved], n_classes)
+        moved = np.flatnonzero(np.repeat(new != old, sizes))
+        moved = moved[(precedes[moved] == 0) | (classes[neighbours[moved]] == others[moved])]
+        for sign, mine, theirs in ((-1, old, others[moved]), (1, new, classes[neighbours[moved]])):
+            pairs += sign * _pair_counts(mine[rows[moved]], theirs, precedes[moved], counts[moved], n_classes)
     return units, classes[units]
 
 
@@ -187,10 +260,13 @@ def _pair_counts(own: np.ndarray, other: np.ndarray, precedes: np.ndarray, count
 def _class_pairs(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches):
         pairs = np.zeros((n_classes, n_classes))
-        for _, contexts in _unpack(batches):
-            units, precedes, neighbours = contexts.fields()
-            once = contexts.counts * ((precedes == 0) | (neighbours == 0))
-            pairs += _pair_counts(sent.value[units], sent.value[neighbours], precedes, once, n_classes)
+        for _, (sides, sizes, neighbours, counts) in _unpack(batches):
+            cells = np.repeat(((sides & 1) * n_classes + sent.value[sides >> 1]) * n_classes, sizes)
+            cells += sent.value.take(neighbours)
+            following, preceding = np.bincount(cells, counts, 2 * n_classes**2).reshape(2, n_classes, -1)
+            pairs += following
+            # The boundary has no contexts, so the bigrams that it begins are listed only under their second unit.
+            pairs[0] += preceding[:, 0]
         yield pa.record_batch({"pairs": [pairs.tobytes()]})
 
     sent = blocks.sparkSession.sparkContext.broadcast(classes)
@@ -214,6 +290,7 @@ def _proposal(blocks: DataFrame, n_blocks: int, classes: np.ndarray, pairs: np.n
     return proposed
 
 
+@staging_scope()
 def exchange_classes(
     texts: DataFrame, streams: Streams, n_units: int, n_tokens: int, n_classes: int, max_sweeps: int
 ) -> np.ndarray:
