@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, split_words
+from tillworth.llm import near_duplicates
 from tillworth.llm.components import connected_components
 from tillworth.llm.forest import Forest
 from tillworth.llm.near_duplicates import drop_near_duplicates, jaccard_join
@@ -61,6 +62,37 @@ def test_exactly_one_row_of_each_class_stays_with_and_without_a_crowd(spark, row
     assert sorted(row.doc_id for row in kept.collect()) == sorted([*classes, -5])
 
 
+def visits_of(spark, subtries):
+    """The visits, in blocks of four, of variants that lie in these subtries."""
+    rows = [(variant, 1, own) for variant, own in enumerate(subtries)]
+    members = near_duplicates._members(small_frame(spark, rows, "variant long, size long, subtries array<long>"))
+    blocks = near_duplicates._in_blocks(members, 4).selectExpr("*", "bigint(NULL) AS crowd")
+    return near_duplicates._visits(blocks).collect()
+
+
+def test_no_join_multiplies_the_members_of_a_crowd_by_its_blocks(spark, monkeypatch):
+    def record(*args, **kwargs):
+        joined.append(join(*args, **kwargs))
+        return joined[-1]
+
+    frame = type(spark.range(0))
+    joined, join = [], frame.join
+    monkeypatch.setattr(frame, "join", record)
+    visits_of(spark, [[(variant + step) % 8 for step in range(4)] for variant in range(200)])
+    assert max(rows.count() for rows in joined) <= 4 * 200
+
+
+def test_all_who_share_a_subtrie_meet_once_and_an_outsider_visits_only_its_partner(spark):
+    subtries = [[1], [1, 2], [2, 3], [3, 4], *[[9]] * 40, [9, 5], [4, 5]]
+    visits = visits_of(spark, subtries)
+    blocks, met = {row.variant: row.block for row in visits}, {(row.variant, row.other) for row in visits}
+    assert len(met) == len(visits)
+    for left, right in combinations(range(len(subtries)), 2):
+        if set(subtries[left]) & set(subtries[right]):
+            assert {(left, blocks[right]), (right, blocks[left])} <= met
+    assert {other for variant, other in met if variant == 45} == {blocks[3], blocks[44], blocks[45]}
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 

@@ -23,7 +23,7 @@ from tillworth.llm.arrays import chunks, lists_of
 from tillworth.llm.columns import join_rows, restore, row_key, set_aside, whole_text
 from tillworth.llm.components import connected_components
 from tillworth.llm.forest import Forest, consensus, least_reachable
-from tillworth.operators.joins import attach_by_key
+from tillworth.operators.joins import attach_by_key, matching
 from tillworth.runtime import materialize
 
 DEFAULT_FOREST = Forest()
@@ -54,14 +54,20 @@ def _sign(rows: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _members(variants: DataFrame) -> DataFrame:
-    """The variants that share `subtries`, each with the least variant in them as its `leader`."""
+    """The variants that share `subtries`, each with a `leader`: the least neighbour of its least neighbour.
+
+    The second step gathers a loose crowd, whose members do not all meet the least of them, under few leaders.
+    """
     leaves = variants.select("variant", "size", F.explode("subtries").alias("subtrie"))
     shared = leaves.groupBy("subtrie").agg(F.min("variant").alias("first"), F.count("*").alias("leaves"))
-    return materialize(
+    members = materialize(
         attach_by_key(leaves, shared.where("leaves > 1").drop("leaves"), ["subtrie"])
         .groupBy("variant", "size")
-        .agg(F.min("first").alias("leader"), F.collect_list("subtrie").alias("subtries"))
+        .agg(F.min("first").alias("least"), F.collect_list("subtrie").alias("subtries"))
     )
+    steps = members.where("least < variant").selectExpr("variant AS least", "least AS leader")
+    led = attach_by_key(members, matching(steps, members, ["least"]), ["least"], "left")
+    return materialize(led.selectExpr("variant", "size", "nvl(leader, least) AS leader", "subtries"))
 
 
 def _in_blocks(members: DataFrame, block_variants: int) -> DataFrame:
@@ -73,14 +79,27 @@ def _in_blocks(members: DataFrame, block_variants: int) -> DataFrame:
 
 
 def _visits(members: DataFrame) -> DataFrame:
-    """Each member's `block` and every `other` block present in its subtries, but for those of its own `crowd`."""
-    placed = members.select("variant", "block", "crowd", F.explode("subtries").alias("subtrie"))
-    present = placed.selectExpr("subtrie", "crowd AS other_crowd", "block AS other").distinct()
-    crowded = present.where("other_crowd IS NOT NULL")
-    foreign = placed.join(crowded.drop("other").distinct(), "subtrie").where("crowd IS DISTINCT FROM other_crowd")
-    met = placed.join(present.where("other_crowd IS NULL"), "subtrie")
-    met = met.unionByName(foreign.join(crowded, ["subtrie", "other_crowd"]))
-    return met.select("variant", "block", "other").distinct()
+    """Each member's `block` and every `other` block present in its subtries, but for those of its own `crowd`.
+
+    A member is joined to the leaders in its subtries, which stay few however many blocks they fill. If one of
+    those subtries holds most of a leader's blocks, it visits them all. Only the others are looked up one by one.
+    """
+    placed = members.selectExpr("variant", "block", "leader", "parts", "crowd", "explode(subtries) AS subtrie")
+    present = placed.selectExpr("subtrie", "leader AS host", "nvl(parts, 1) AS parts", "block AS other").distinct()
+    present = materialize(present)
+    hosts = present.groupBy("subtrie", "host", "parts").agg(F.expr("2 * count(*) > parts AS holds_most"))
+    met = materialize(
+        attach_by_key(placed.drop("parts"), hosts, ["subtrie"])
+        .where("crowd IS NULL OR host != leader")
+        .groupBy("variant", "block", "host", "parts")
+        .agg(F.bool_or("holds_most").alias("visits_all"), F.collect_list("subtrie").alias("subtries"))
+    )
+    whole = met.where("visits_all").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    visits = whole.selectExpr("variant", "block", "xxhash64(host, part) AS other")
+    scattered = met.where("NOT visits_all").selectExpr("variant", "block", "host", "explode(subtries) AS subtrie")
+    if scattered.isEmpty():
+        return visits
+    return visits.union(scattered.join(present, ["subtrie", "host"]).select(visits.columns).distinct())
 
 
 def _search_tiles(visitors: DataFrame, forest: Forest) -> DataFrame:
