@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import at, customer, frame, line, order, update, write_parquet
@@ -110,6 +111,18 @@ def test_a_new_load_does_not_read_the_rows_of_consumed_files(spark, tmp_path, ou
     assert_rows(run_incremental_historical(spark.read.parquet(str(inbox)), output), LOAD_LOG)
 
 
+def test_a_large_load_from_one_file_is_logged_by_several_tasks(spark, tmp_path, output, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = [line(f"{kind}{number // 2}", number // 4) for number in range(1000) for kind in ("", "C")]
+    write_parquet(tmp_path / "inbox" / "lines.parquet", rows, INVOICE_LINES)
+    log = run_incremental_historical(spark.read.parquet(str(tmp_path / "inbox")), output)
+    assert_rows(log.select("clean_lines", "customers", "invoices"), [(1000, 250, 500)])
+    written = [pq.read_metadata(path).num_rows for path in data_files(f"{output}/received_lines")]
+    assert sum(written) == len(rows)
+    assert max(written) < len(rows) / 3
+
+
 def test_half_a_year_of_updates_takes_no_more_jobs_than_one_week(spark, customers, tmp_path):
     def jobs(days_apart):
         rows = [update(n, f"{date(2021, 6, 1) + timedelta(n * days_apart)}", f"c{n}") for n in range(26)]

@@ -25,6 +25,8 @@ from tillworth.sources.tables import claim_output, publish, require_columns
 
 # Consecutive loads are merged together until they have this many stored bytes, so small loads share their passes.
 BYTES_PER_BATCH = 2**30
+# Spark never divides what one reading task sends under one key, so a load is sent under this many keys.
+SLICES_PER_LOAD = 32
 
 
 @staging_scope()
@@ -93,6 +95,15 @@ def _not_logged(feed: Feed, log: BatchLog, period: str) -> DataFrame:
     return given.exceptAll(logged.select(given.columns))
 
 
+def _in_even_tasks(receipts: DataFrame) -> DataFrame:
+    """The receipts in tasks of Spark's advisory size, with an invoice's lines together.
+
+    A task sorts all of its rows to write a folder per load, and a split of a compressed file has many millions.
+    """
+    sliced = receipts.withColumn("slice", F.pmod(F.expr("nvl2(invoice, xxhash64(invoice), line)"), SLICES_PER_LOAD))
+    return sliced.hint("rebalance", "load", "slice").drop("slice")
+
+
 def _receive(lines: DataFrame, output: str, period: str) -> BatchLog:
     """Log the lines that no earlier run has logged, in a folder per load, and return that log."""
     feed = Feed(lines, f"{output}/consumed_files")
@@ -101,7 +112,7 @@ def _receive(lines: DataFrame, output: str, period: str) -> BatchLog:
     log = BatchLog(lines.sparkSession, f"{output}/received_lines", schema, bundle_by="load")
     if not feed.fresh.isEmpty():
         new = _not_logged(feed, log, period) if log.names else _receipts(lines, period)
-        log.append(f"run{len(log.names)}", new.withColumns(stamp), partition_by="load")
+        log.append(f"run{len(log.names)}", _in_even_tasks(new).withColumns(stamp), partition_by="load")
     feed.mark_consumed()
     return log
 
