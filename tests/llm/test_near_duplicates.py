@@ -93,6 +93,23 @@ def test_all_who_share_a_subtrie_meet_once_and_an_outsider_visits_only_its_partn
     assert {other for variant, other in met if variant == 45} == {blocks[3], blocks[44], blocks[45]}
 
 
+def test_connected_members_visit_only_loose_ones_without_a_join_row_for_each_block(spark, monkeypatch):
+    def record(*args, **kwargs):
+        joined.append(join(*args, **kwargs))
+        return joined[-1]
+
+    frame = type(spark.range(0))
+    joined, join = [], frame.join
+    monkeypatch.setattr(frame, "join", record)
+    rows = [(variant, 1, [1, 2, 3], *((~0, 0) if variant < 100 else (0, None))) for variant in range(200)]
+    members = small_frame(spark, rows, "variant long, size long, subtries array<long>, leader long, crowd long")
+    visits = near_duplicates._visits(near_duplicates._in_blocks(members, 10)).collect()
+    loose = {row.block for row in visits if row.variant >= 100}
+    assert {row.other for row in visits if row.variant < 100} == loose
+    assert len(visits) == 100 * 10 + 100 * 20
+    assert max(rows.count() for rows in joined) <= 2 * 3 * 200
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 
