@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 import xxhash
@@ -9,6 +10,7 @@ import xxhash
 from corpus_pipeline import decontaminate
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_native, documents, odd_rows, prose
+from tillworth.llm import decontamination
 from tillworth.llm.decontamination import LeakSearch, drop_leaks, find_leaks, sift, within_radius
 from tillworth.llm.queries import benchmark_leaks
 from tillworth.operators import joins
@@ -84,6 +86,17 @@ def test_the_sieve_passes_every_wanted_hash_and_few_others(spark):
     assert passed[False] < 0.02 * 95_000
 
 
+def test_only_suspect_texts_reach_the_join_and_odd_rows_keep_their_verdicts(spark):
+    quoted = ITEMS[1][1]
+    leaking = [(1, quoted), (1, quoted), (None, quoted)]
+    rows = [*odd_rows(long_words=10), *((doc_id, prose(doc_id, 20)) for doc_id in range(200)), *leaking]
+    with patch.object(decontamination, "join_rows", wraps=decontamination.join_rows) as join:
+        found = find_leaks(documents(spark, rows), benchmark(spark))
+    (shuffled,) = (call.args[0] for call in join.call_args_list if "text" in call.args[0].columns)
+    assert_rows(shuffled.select("row.doc_id", "text"), leaking)
+    assert_rows(found.select("doc_id", "text", "contaminated"), [(*row, row in leaking) for row in rows])
+
+
 def test_an_item_in_a_third_of_all_texts_is_found_without_broadcasting_the_benchmark(spark, monkeypatch, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins.attach_by_key, "__defaults__", ("inner", 0))

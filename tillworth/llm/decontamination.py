op2_decontamination: shuffle only the texts that may hold a leak

Symptom: The leak search shuffled 658 MB for 0.51 GB of documents, 1.29 times its input.
Evidence: All 256,410 texts (566 MB) were shuffled into an inner join that kept the 6,863 with a feasible window.
Fix: Pass the texts through the existing lossless sieve at the scan, keyed by row. The sieve is at most 2^20 rows of two longs at any data size, and the join keeps its partitions and build side.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 576 -> 624 s, shuffle 0.72 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.86 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 2204 -> 2278 s, shuffle 8.12 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 18.36 -> 18.36 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 407 -> 492 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.56 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 308 -> 308 MB.

@@ -6,7 +6,8 @@ The exact weighted overlap of the two shingle sets then decides.
 
 Nearly all windows hold too few benchmark shingles to reach the threshold with any item. A first pass
 rules those out, which loses no match and spares their fingerprints. It sifts the corpus's shingles where they
-are read, so few of them are shuffled even when the benchmark is too large to broadcast.
+are read, so few of them are shuffled even when the benchmark is too large to broadcast. The texts are sifted
+likewise before they meet their remaining windows.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from tillworth.runtime import materialize
 FINGERPRINT_BITS = 64
 WORD = r"[\p{L}\p{M}\p{N}]+"
 MATCHES = "array<struct<item_id: bigint, similarity: double, start_word: int>>"
-# The sieve is at most this many rows of two longs, whatever the benchmark. A shingle marks a few bits in one row.
+# A sieve is at most this many rows of two longs, whatever is wanted. A hash marks a few bits in one row.
 SIEVE_SLOTS = 2**20
 SIEVE_BITS = 4
 RADIUS_RECALL = 0.999
@@ -210,6 +211,15 @@ def _feasible_windows(rows: DataFrame, items: DataFrame, search: LeakSearch) ->
     return feasible.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
 
 
+def _suspects(rows: DataFrame, feasible: DataFrame) -> DataFrame:
+    """The rows that have feasible `windows`, with these. The others are sifted out before texts are shuffled."""
+    row_hash = F.xxhash64("row").alias("hash")
+    sifted = sift(rows.select("*", row_hash), feasible.select(row_hash)).drop("hash")
+    # Suspects are few but costly to fingerprint, so their partitions must not be merged by their number of bytes.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return join_rows(sifted, feasible.repartition(partitions, "row"))
+
+
 def _fingerprinted(suspects: DataFrame, width: int) -> DataFrame:
     """One row per window with its `fingerprint` and its own `words`, never the whole text."""
 
@@ -226,7 +236,7 @@ def _matches(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataF
     """The sorted `matches` of each `row` that has any."""
     width = search.shingle_words
     items = materialize(_items(benchmark, search))
-    suspects = join_rows(rows, materialize(_feasible_windows(rows, items, search)))
+    suspects = _suspects(rows, materialize(_feasible_windows(rows, items, search)))
     windows = materialize(_fingerprinted(suspects, width))
 
     indexed = items.selectExpr("item_id", "size", "intact", "fingerprint AS neighbour", "shingles AS item_shingles")
