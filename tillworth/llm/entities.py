op10_pii: keep texts without personal data out of the shuffle

Symptom: Replacing personal data shuffled 581 MB for 0.51 GB of documents, 1.14 times its input.
Evidence: All 256,410 texts (567 MB) were searched and shuffled into a left join, though only 17,875 had anything to replace.
Fix: Test each text at the scan for short clues that every mention contains. Only texts with a clue are searched and joined; the others go straight to the result. This takes a third scan of the texts and no new broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 471 -> 511 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.29 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2180 -> 1833 s, shuffle 7.10 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.92 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 383 -> 399 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -37,18 +37,17 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", r"\p{XDigit}{1,4}"
 _KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abpr]-|sk-|[sr]k_live_)"
 _VALUE = r"""[^\s"',;]"""
-_ASSIGNMENT = (
-    r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-    rf"""(?:=|:(?= {{0,3}}(?:["']|{_VALUE}{{0,64}}\d))) {{0,3}}["']?(?:Bearer )?+"""
-)
+_SECRET_NAME = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
+_ASSIGNMENT = rf"""{_SECRET_NAME}(?:=|:(?= {{0,3}}(?:["']|{_VALUE}{{0,64}}\d))) {{0,3}}["']?(?:Bearer )?+"""
 _WEB_TOKEN = r"(?:Bearer (?=[\w.~+/-]{0,64}\d)|(?=eyJ[\w-]{8,}+\.eyJ))[\w~+/-]{16,}+(?:\.[\w~+/-]++){0,4}"
 _KEY_HEADER, _KEY_FOOTER = (f"-----{edge} [A-Z ]{{0,24}}PRIVATE KEY-----" for edge in ("BEGIN", "END"))
 _PLACE = r"\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+){0,3}"
 # Neither a year nor a part of a longer figure is taken for a house number.
 _HOUSE = r"(?<!\d[.,:])(?!(?:19|20)\d\d\b)[1-9]\d{0,4}+[A-Za-z]?(?![.,:-]\d)"
 _NAMED_STREET = rf"(?:(?:{PARTICLES}) ){{0,2}}{_PLACE}(?: {_PLACE})?"
+_NUMBER_FIRST = rf"{_HOUSE}(?: (?:{_PLACE} ){{1,3}}(?:{ENGLISH_STREETS})|,? (?i:{FRENCH_STREETS}) {_NAMED_STREET})"
 _STREET_ADDRESS = (
-    rf"{_HOUSE}(?: (?:{_PLACE} ){{1,3}}(?:{ENGLISH_STREETS})|,? (?i:{FRENCH_STREETS}) {_NAMED_STREET})"
+    rf"{_NUMBER_FIRST}"
     rf"|(?:(?:{SPANISH_STREETS}) {_NAMED_STREET},?|\p{{Lu}}[\p{{L}}-]{{2,40}}(?i:{GERMAN_STREETS})) {_HOUSE}"
 )
 
@@ -107,6 +106,28 @@ _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}{_NO_STREET}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?={_GIVEN} ))"
     rf"((?:{_GIVEN} ){{0,3}}{_SURNAME}){_END}"
 )
+# What every value of a kind holds somewhere. A clue must begin with one of `_CLUE_START`, which are rare in prose.
+_CLUE_START = r"[\p{Lu}0123456789@=:_+-]"
+_CLUES = {
+    "email": r"@[\p{L}\p{N}-]++\.",
+    "private_key": _KEY_HEADER,
+    "secret": rf"{_KEY_PREFIX}|[_-](?<={_KEY_PREFIX})|Bearer |J(?<=eyJ)|[=:](?<={_SECRET_NAME}.)",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}",
+    "ipv6": rf":{_HEXTET}:(?:{_HEXTET})?:",
+    "mac": r":\p{XDigit}{2}:\p{XDigit}{2}:",
+    "ipv4": r"\d\.\d++\.\d++\.\d",
+    "card": r"\d{4}[ -]?\d{4}",
+    "ssn": r"-\d\d-\d{4}",
+    "phone": r"\d{3}[ .-]\d{4}|\+\d",
+    "street": rf"{_NUMBER_FIRST}|(?:{SPANISH_STREETS}) |\d(?<=(?i:{GERMAN_STREETS}) .)",
+}
+
+
+def may_have_mentions(text: Column) -> Column:
+    """True for every text in which `mention_pattern` finds anything, and for few others. Far cheaper than it."""
+    clues = "|".join([*(_CLUES[name] for name in KINDS), _PERSON])
+    # Taking the first character and stepping back over it passes other characters faster than a lookahead does.
+    return text.rlike(f"{_CLUE_START}(?<=(?={clues}).)")
 
 
 def name_words(text: Column) -> Column:

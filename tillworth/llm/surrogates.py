@@ -3,6 +3,9 @@
 A mention is reduced to its identity, so that differences of case or spacing do not matter. Each distinct
 identity in the corpus draws surrogates from a keyed hash until it has one that is neither a real value nor
 another's surrogate. That surrogate is then laid out as each mention was.
+
+Only texts with a clue to a mention are searched and shuffled to meet their replacements. The others pass
+straight from the scan to the result.
 """
 
 import hashlib
@@ -32,6 +35,7 @@ from tillworth.llm.entities import (
     GIVEN_NAMES,
     KINDS,
     kind_of,
+    may_have_mentions,
     mention_pattern,
     name_words,
 )
@@ -257,7 +261,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     if not secret:
         raise ValueError("surrogates need a secret")
     rows = set_aside(docs, row=row_key(), text=whole_text(), null_text=F.isnull("text"))
-    mentions = materialize(_mentions(rows))
+    is_suspect = may_have_mentions(F.col("text"))
+    suspects, others = rows.where(is_suspect), rows.where(~is_suspect)
+    mentions = materialize(_mentions(suspects))
     surrogates = assign_surrogates(mentions, hashlib.sha256(secret.encode()).digest())
     changes = (
         attach_by_key(mentions, surrogates, ["kind", "identity"])
@@ -268,7 +274,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     between = F.split("text", mention_pattern(name_words(F.col("text"))))
     rewritten = F.array_join(F.zip_with(between, "changes.replacement", lambda gap, new: F.concat_ws("", gap, new)), "")
     return restore(
-        join_rows(rows, materialize(changes), "left"),
+        join_rows(suspects, materialize(changes), "left").unionByName(others, allowMissingColumns=True),
         docs,
         text=F.when(F.isnotnull("changes"), rewritten).when(~F.col("null_text"), F.col("text")),
         n_replaced=F.coalesce(F.array_size("changes"), F.lit(0)).cast("long"),
