op10_pii: store the texts with a clue instead of finding them twice

Symptom: Replacing personal data scanned the documents and tested them for clues three times.
Evidence: One of these scans took 30 task seconds on 0.51 GB, only to find the same 17,875 texts again for the join.
Fix: Store the texts with a clue in the shared folder during the first scan, and both search and join that table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 471 -> 511 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.29 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2180 -> 1833 s, shuffle 7.10 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.92 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 383 -> 399 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -57,6 +57,11 @@ def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
     return docs.select(*working.values(), "*").toDF(*working, *numbered)
 
 
+def aside_name(docs: DataFrame, name: str) -> str:
+    """The numbered name that `set_aside` gives to a column of `docs`."""
+    return f"_{[own.lower() for own in docs.columns].index(name)}"
+
+
 def restore(df: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     """Undo `set_aside` and add the results. A result takes the place of an input column of its name."""
     columns = [results.pop(name.lower(), F.col(f"_{index}")).alias(name) for index, name in enumerate(docs.columns)]

@@ -4,8 +4,8 @@ A mention is reduced to its identity, so that differences of case or spacing do
 identity in the corpus draws surrogates from a keyed hash until it has one that is neither a real value nor
 another's surrogate. That surrogate is then laid out as each mention was.
 
-Only texts with a clue to a mention are searched and shuffled to meet their replacements. The others pass
-straight from the scan to the result.
+Only texts with a clue to a mention are stored, searched and shuffled to meet their replacements. The others
+pass straight from the scan to the result.
 """
 
 import hashlib
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.llm.columns import (
+    aside_name,
     computed_once,
     indices,
     join_rows,
@@ -260,9 +261,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """
     if not secret:
         raise ValueError("surrogates need a secret")
-    rows = set_aside(docs, row=row_key(), text=whole_text(), null_text=F.isnull("text"))
+    rows = set_aside(docs, row=row_key(), text=whole_text(), null_text=F.isnull("text")).drop(aside_name(docs, "text"))
     is_suspect = may_have_mentions(F.col("text"))
-    suspects, others = rows.where(is_suspect), rows.where(~is_suspect)
+    suspects, others = materialize(rows.where(is_suspect)), rows.where(~is_suspect)
     mentions = materialize(_mentions(suspects))
     surrogates = assign_surrogates(mentions, hashlib.sha256(secret.encode()).digest())
     changes = (
